@@ -1,0 +1,134 @@
+"""Training rows packed into numpy blocks, for models that need many passes over them.
+
+A pass measures each block where it lies, adds the measurements up through a shuffle and finishes each sum on an
+executor. Only the finished results, such as coefficients or tree splits, are collected.
+"""
+
+import math
+import pickle
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from holdshort.session import checkpointed
+
+MIN_ROWS_PER_TASK = 6_000
+MAX_ROWS_PER_TASK = 2_000_000
+FAN_IN = 64
+_HELD_BYTES = 256 * 2**20
+_PARTS = "slot int, payload binary"
+
+Arrays = Sequence[np.ndarray]
+
+
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to use the cluster and bound each one's share, but not so many that they idle."""
+    useful = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_ROWS_PER_TASK))
+    return max(2, useful, math.ceil(rows / MAX_ROWS_PER_TASK))
+
+
+def matrix(lists: pa.ListArray) -> np.ndarray:
+    """Equally long lists as the rows of a matrix."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+@dataclass(frozen=True)
+class Blocks[B]:
+    """A checkpointed and cached DataFrame with one pickled block per row. Use it as a context to free the cache."""
+
+    frame: DataFrame
+    tasks: int
+
+    @classmethod
+    def pack(cls, rows: DataFrame, tasks: int, convert: Callable[[pa.RecordBatch], Iterable[B]]) -> "Blocks[B]":
+        """Convert ``rows``, which lie in ``tasks`` partitions, batch by batch."""
+
+        def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block in convert(batch) if batch.num_rows else ():
+                    yield pa.record_batch({"payload": [pickle.dumps(block)]})
+
+        return cls(checkpointed(rows.mapInArrow(pack_batches, "payload binary")).cache(), tasks)
+
+    def map(self, change: Callable[[B], B]) -> "Blocks[B]":
+        return Blocks.pack(self.frame, self.tasks, lambda batch: map(change, _unpickle(batch)))
+
+    def reduce[K: Hashable](
+        self,
+        keys: Sequence[K],
+        measure: Callable[[B], Iterable[tuple[K, Arrays]]],
+        finish: Callable[[K, Arrays], Any] = lambda _, sums: sums,
+        fan_in: int = FAN_IN,
+    ) -> dict[K, Any]:
+        """Sum the arrays that ``measure`` yields for each of ``keys``, and return ``finish`` of each sum."""
+        slots = {key: slot for slot, key in enumerate(keys)}
+
+        def measure_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = (block for batch in batches for block in _unpickle(batch))
+            return _send(_add_up((slots[key], arrays) for block in blocks for key, arrays in measure(block)))
+
+        def finish_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for slot, sums in _add_up(_receive(batches), in_order=True):
+                yield _row(slot, finish(keys[slot], sums))
+
+        parts, senders = self.frame.mapInArrow(measure_blocks, _PARTS), self.tasks
+        while senders > fan_in:
+            senders = math.ceil(senders / fan_in)
+            salted = parts.withColumn("salt", F.spark_partition_id() % senders).repartition(self.tasks, "slot", "salt")
+            parts = salted.mapInArrow(lambda batches: _send(_add_up(_receive(batches))), _PARTS)
+        finishers = min(len(keys), self.frame.sparkSession.sparkContext.defaultParallelism)
+        results = parts.repartitionById(finishers, "slot").sortWithinPartitions("slot").mapInArrow(finish_sums, _PARTS)
+        return {keys[slot]: pickle.loads(payload) for slot, payload in results.collect()}
+
+    def release(self) -> None:
+        self.frame.unpersist()
+
+    def __enter__(self) -> "Blocks[B]":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release()
+
+
+def _unpickle(batch: pa.RecordBatch) -> Iterator:
+    return (pickle.loads(payload.as_buffer()) for payload in batch["payload"])
+
+
+def _row(slot: int, value: object) -> pa.RecordBatch:
+    return pa.record_batch({"slot": pa.array([slot], pa.int32()), "payload": [pickle.dumps(value)]})
+
+
+def _add_up(parts: Iterable[tuple[int, Arrays]], in_order: bool = False) -> Iterator[tuple[int, Arrays]]:
+    """Sum parts by slot. Sorted input gives each slot once; otherwise sums are let go when memory fills up."""
+    sums, held = {}, 0
+    for slot, arrays in parts:
+        if slot in sums:
+            for total, array in zip(sums[slot], arrays):
+                total += array
+            continue
+        if in_order or held > _HELD_BYTES:
+            yield from sums.items()
+            sums, held = {}, 0
+        sums[slot] = [np.array(array, np.result_type(array, np.int64)) for array in arrays]
+        held += sum(total.nbytes for total in sums[slot])
+    yield from sums.items()
+
+
+def _send(sums: Iterable[tuple[int, Arrays]]) -> Iterator[pa.RecordBatch]:
+    return (_row(slot, [_shrink(array) for array in arrays]) for slot, arrays in sums)
+
+
+def _receive(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Arrays]]:
+    return (part for batch in batches for part in zip(batch["slot"].to_pylist(), _unpickle(batch)))
+
+
+def _shrink(array: np.ndarray) -> np.ndarray:
+    """Counts travel in the narrowest type that holds them."""
+    if array.dtype.kind != "i" or not array.size:
+        return array
+    return array.astype(np.min_scalar_type(-max(int(array.max()), -int(array.min())) - 1))
