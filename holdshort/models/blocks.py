@@ -4,6 +4,8 @@ A pass measures each block where it lies, adds the measurements up through a shu
 executor. Only the finished results, such as coefficients or tree splits, are collected.
 """
 
+from __future__ import annotations
+
 import math
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
@@ -45,7 +47,7 @@ class Blocks[B]:
     tasks: int
 
     @classmethod
-    def pack(cls, rows: DataFrame, tasks: int, convert: Callable[[pa.RecordBatch], Iterable[B]]) -> "Blocks[B]":
+    def pack(cls, rows: DataFrame, tasks: int, convert: Callable[[pa.RecordBatch], Iterable[B]]) -> Blocks[B]:
         """Convert ``rows``, which lie in ``tasks`` partitions, batch by batch."""
 
         def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,7 +57,7 @@ class Blocks[B]:
 
         return cls(checkpointed(rows.mapInArrow(pack_batches, "payload binary")).cache(), tasks)
 
-    def map(self, change: Callable[[B], B]) -> "Blocks[B]":
+    def map(self, change: Callable[[B], B]) -> Blocks[B]:
         return Blocks.pack(self.frame, self.tasks, lambda batch: map(change, _unpickle(batch)))
 
     def reduce[K: Hashable](
@@ -88,7 +90,7 @@ class Blocks[B]:
     def release(self) -> None:
         self.frame.unpersist()
 
-    def __enter__(self) -> "Blocks[B]":
+    def __enter__(self) -> Blocks[B]:
         return self
 
     def __exit__(self, *_) -> None:

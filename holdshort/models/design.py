@@ -5,6 +5,8 @@ gathers its normal equations. Matrices too wide for that are solved by conjugate
 vector per pass.
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -35,7 +37,7 @@ class Layout:
     starts: Sequence[int]
 
     @classmethod
-    def of(cls, preprocessor: Preprocessor, fit: int) -> "Layout":
+    def of(cls, preprocessor: Preprocessor, fit: int) -> Layout:
         return cls(np.cumsum([1 + len(preprocessor.dense_features), *preprocessor.block_sizes(fit)]).tolist())
 
     @property
@@ -127,10 +129,42 @@ class NormalEquations:
             weights[size:] = (self.target[size:] - self.cross @ weights[:size]) / (self.totals[size:] + self.ridge)
         return weights
 
+    def solve_sparse(self, lasso: float, iterations: int = 50_000) -> np.ndarray:
+        """The best weights with ``2 * lasso * |w|`` as a further penalty.
+
+        This is accelerated soft-thresholding with restarts (Beck and Teboulle, 2009) on the centred columns.
+        """
+        size, means = len(self.core), self.totals / self.totals[0]
+
+        def curvature(w: np.ndarray) -> np.ndarray:
+            head, tail = w[:size], w[size:]
+            product = np.concatenate([self.core @ head + tail @ self.cross, self.cross @ head + self.totals[size:] * tail])
+            return product - self.totals * (means @ w) + self.ridge * w
+
+        variation = self.diagonal() - self.totals * means
+        steps = np.where(variation > 1e-9 * self.diagonal(), 1 / (np.abs(variation) + self.ridge), 0.0)
+        steepest = np.random.default_rng(0).random(len(steps))
+        for _ in range(50):
+            steepest = steps * curvature(steepest / (np.linalg.norm(steepest) or 1))
+        steps /= 1.1 * np.linalg.norm(steepest) or 1
+
+        pull = self.target - means * self.target[0]
+        weights = ahead = np.zeros(len(steps))
+        streak, negligible = 0, 1e-14 * (steps @ pull**2)
+        for _ in range(iterations):
+            moved = ahead + steps * (pull - curvature(ahead))
+            previous, weights = weights, np.sign(moved) * np.maximum(np.abs(moved) - steps * lasso, 0)
+            if variation @ (weights - ahead) ** 2 <= negligible:
+                break
+            streak = streak + 1 if (variation * (weights - ahead)) @ (weights - previous) > 0 else 0
+            ahead = weights + streak / (streak + 3) * (weights - previous)
+        weights[0] = self.target[0] / self.totals[0] - means @ weights
+        return weights
+
 
 @dataclass(frozen=True)
 class RidgeProblem:
-    """Minimise the weighted squared distance to a target plus ``ridge`` times the squared weights.
+    """Minimise the weighted squared distance to a target plus ``ridge * w²`` and ``2 * lasso * |w|``.
 
     ``weigh`` gets a block's labels and its predictions under ``start``. It returns the row weights, the targets and
     an array of further measurements to be summed.
@@ -140,6 +174,7 @@ class RidgeProblem:
     ridge: float
     start: np.ndarray
     weigh: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+    lasso: float = 0.0
 
 
 @dataclass(frozen=True)
@@ -154,7 +189,7 @@ class Design:
     max_cells: int = MAX_EQUATION_CELLS
 
     @classmethod
-    def learn(cls, train: DataFrame, roles: Roles, by: str | None = None) -> "Design":
+    def learn(cls, train: DataFrame, roles: Roles, by: str | None = None) -> Design:
         """Learn each fit's encoding from ``train`` and encode it."""
         steps = [lambda: build_preprocessor(train, roles, by).widest_last(), lambda: summarize_labels(train, by)]
         preprocessor, training = concurrently(train.sparkSession, steps)
@@ -163,7 +198,7 @@ class Design:
     @classmethod
     def of(
         cls, encoded: DataFrame, preprocessor: Preprocessor, by: str | None = None, training: Mapping[int, Labels] | None = None
-    ) -> "Design":
+    ) -> Design:
         """Pack rows that ``preprocessor`` has encoded. Each fit is dealt to as few tasks as its size allows."""
         training = summarize_labels(encoded, by) if training is None else training
         layouts = {fit: Layout.of(preprocessor, fit) for fit in training}
@@ -182,7 +217,7 @@ class Design:
 
         return cls(preprocessor, by, training, rows, Blocks.pack(rows, tasks, convert))
 
-    def __enter__(self) -> "Design":
+    def __enter__(self) -> Design:
         return self
 
     def __exit__(self, *_) -> None:
@@ -229,8 +264,9 @@ def _solve_directly(blocks: Blocks[Rows], layouts: Mapping[int, Layout], problem
             yield key, [*moments(dense, hot, layouts[fit], weight, target), extra]
 
     def finish(key: Hashable, sums: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        products, target, extra = sums
-        return NormalEquations(layouts[problems[key].fit], products, target, problems[key].ridge).solve(), extra
+        (products, target, extra), problem = sums, problems[key]
+        equations = NormalEquations(layouts[problem.fit], products, target, problem.ridge)
+        return equations.solve_sparse(problem.lasso) if problem.lasso else equations.solve(), extra
 
     return blocks.reduce(list(problems), measure, finish)
 
@@ -238,7 +274,7 @@ def _solve_directly(blocks: Blocks[Rows], layouts: Mapping[int, Layout], problem
 def _solve_iteratively(
     blocks: Blocks[Rows], layouts: Mapping[int, Layout], problems: Mapping, tolerance: float = 1e-5, passes: int = 1_000
 ) -> dict:
-    """Conjugate gradients from each problem's start, preconditioned by the diagonal."""
+    """Conjugate gradients from each problem's start, preconditioned by the diagonal. There is no lasso here."""
 
     def measure_start(rows: Rows) -> Iterator:
         fit, _, dense, hot = rows

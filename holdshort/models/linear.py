@@ -1,9 +1,11 @@
 """Linear predictors: least squares, ridge, lasso, elastic net, Huber and generalized linear models.
 
-Penalties with an L1 term go to MLlib. The others are one or more weighted ridge regressions, so any number of
-settings and fits advance together in each pass. Training rows need a unique ``sample_id``.
+Each is one or more penalized, weighted least-squares problems, so any number of settings and fits advance
+together in each pass. L1 penalties on very wide designs go to MLlib. Training rows need a unique ``sample_id``.
 """
 
+from __future__ import annotations
+
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -26,7 +28,7 @@ MAX_PASSES = 200
 Weighing = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-class Reweighted:
+class Learner:
     """A loss that is minimised by repeating a weighted ridge regression until it improves by under ``tolerance``."""
 
     tolerance: ClassVar[float] = np.inf
@@ -34,6 +36,9 @@ class Reweighted:
     def ridge(self, labels: Labels) -> float:
         return 0.0
 
+    def lasso(self, labels: Labels) -> float:
+        return 0.0
+
     def intercept(self, labels: Labels) -> float:
         return labels.mean
 
@@ -46,7 +51,7 @@ class Reweighted:
 
 
 @dataclass(frozen=True)
-class Ridge(Reweighted):
+class Ridge(Learner):
     """Squared errors plus ``alpha`` times the squared weights. Least squares is ``Ridge(0)``."""
 
     alpha: float = 1.0
@@ -56,15 +61,21 @@ class Ridge(Reweighted):
 
 
 @dataclass(frozen=True)
-class ElasticNet:
+class ElasticNet(Learner):
     """Half the mean squared error plus ``alpha * (l1_ratio * |w| + (1 - l1_ratio) * w² / 2)``; a lasso at ratio 1."""
 
     alpha: float = 1.0
     l1_ratio: float = 0.5
 
+    def ridge(self, labels: Labels) -> float:
+        return self.alpha * (1 - self.l1_ratio) * labels.rows
+
+    def lasso(self, labels: Labels) -> float:
+        return self.alpha * self.l1_ratio * labels.rows
+
 
 @dataclass(frozen=True)
-class Tweedie(Reweighted):
+class Tweedie(Learner):
     """Half the mean deviance plus ``alpha * w² / 2``. Power 0 is normal; 1 (Poisson) to 2 (gamma) use a log link."""
 
     power: float
@@ -92,7 +103,7 @@ class Tweedie(Reweighted):
 
 
 @dataclass(frozen=True)
-class Huber(Reweighted):
+class Huber(Learner):
     """Squared errors up to ``epsilon`` scales and absolute ones beyond, plus ``alpha`` times the squared weights.
 
     The scale is estimated along with the weights (Owen, "A robust hybrid of lasso and ridge regression", 2007).
@@ -124,8 +135,6 @@ class Huber(Reweighted):
         return max(scale * self._TRIALS[measured[1:-1].argmin()], self.tolerance * objective / measured[-1], 1e-9)
 
 
-Learner = Reweighted | ElasticNet
-
 # The settings of the production model.
 TUNED_HUBER = Huber(alpha=0.4, epsilon=1.0)
 
@@ -141,7 +150,7 @@ class LinearModels:
     log_link: tuple[str, ...] = ()
 
     @classmethod
-    def on(cls, design: Design, weights: Mapping[str, Mapping[int, np.ndarray]], log_link=()) -> "LinearModels":
+    def on(cls, design: Design, weights: Mapping[str, Mapping[int, np.ndarray]], log_link=()) -> LinearModels:
         return cls(design.preprocessor, design.by, design.training, weights, tuple(log_link))
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -178,16 +187,15 @@ def linear_models(
 
 
 def fit_learners(design: Design, learners: Mapping[str, Learner]) -> LinearModels:
-    sparse = {name: learner for name, learner in learners.items() if isinstance(learner, ElasticNet)}
+    sparse = {name: learner for name, learner in learners.items() if isinstance(learner, ElasticNet) and not design.is_narrow}
     smooth = {name: learner for name, learner in learners.items() if name not in sparse}
-    steps = [lambda: fit_reweighted(design, smooth), lambda: _fit_elastic_nets(design, sparse)]
-    first, second = concurrently(design.encoded.sparkSession, steps)
-    weights = {name: {fit: (first | second)[name, fit] for fit in design.training} for name in learners}
+    solutions = fit_reweighted(design, smooth) | _fit_with_mllib(design, sparse)
+    weights = {name: {fit: solutions[name, fit] for fit in design.training} for name in learners}
     return LinearModels.on(design, weights, [name for name, learner in smooth.items() if getattr(learner, "power", 0)])
 
 
 def fit_reweighted(
-    design: Design, learners: Mapping[str, Reweighted], start: np.ndarray | None = None
+    design: Design, learners: Mapping[str, Learner], start: np.ndarray | None = None
 ) -> dict[tuple[str, int], np.ndarray]:
     """The weights per learner and fit. Those that have converged drop out of later passes."""
     layouts, training = design.layouts, design.training
@@ -197,16 +205,16 @@ def fit_reweighted(
             flat = np.pad([float(learner.intercept(labels))], (0, layouts[fit].width - 1))
             weights[name, fit], scales[name, fit] = flat if start is None else start, labels.spread or 1.0
 
+    def next_problem(name: str, fit: int) -> RidgeProblem:
+        learner, labels = learners[name], training[fit]
+        weigh = partial(learner.weigh, scales[name, fit])
+        return RidgeProblem(fit, learner.ridge(labels), weights[name, fit], weigh, learner.lasso(labels))
+
     unsettled = list(weights)
     for _ in range(MAX_PASSES):
         if not unsettled:
             break
-        problems = {
-            (name, fit): RidgeProblem(
-                fit, learners[name].ridge(training[fit]), weights[name, fit], partial(learners[name].weigh, scales[name, fit])
-            )
-            for name, fit in unsettled
-        }
+        problems = {key: next_problem(*key) for key in unsettled}
         for key, (solution, measured) in design.solve(problems).items():
             learner = learners[key[0]]
             objective = measured[0] + problems[key].ridge * (weights[key][1:] ** 2).sum()
@@ -216,7 +224,7 @@ def fit_reweighted(
     return weights
 
 
-def _fit_elastic_nets(design: Design, learners: Mapping[str, ElasticNet]) -> dict[tuple[str, int], np.ndarray]:
+def _fit_with_mllib(design: Design, learners: Mapping[str, ElasticNet]) -> dict[tuple[str, int], np.ndarray]:
     def fit_one(learner: ElasticNet, fit: int) -> np.ndarray:
         labels = design.training[fit]
         if not labels.spread:

@@ -1,5 +1,7 @@
 """Linear models that choose something first: their penalty, their rows or their columns."""
 
+from __future__ import annotations
+
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from holdshort.columns import LABEL
 from holdshort.models.design import Design, Rows, times
 from holdshort.models.encoding import NULL_CATEGORY
-from holdshort.models.linear import Learner, LinearModels, Reweighted, Ridge, Weighing, fit_learners, fit_reweighted
+from holdshort.models.linear import Learner, LinearModels, Ridge, Weighing, fit_learners, fit_reweighted
 from holdshort.operators.dedup import top_places
 from holdshort.operators.lookups import local_table
 from holdshort.operators.ranking import even_quantiles, ranked
@@ -36,7 +38,7 @@ def cross_validate(design: Design, timeline: DataFrame, learners: Mapping[str, L
 
 
 @dataclass(frozen=True)
-class _Inliers(Reweighted):
+class _Inliers(Learner):
     """Least squares on the rows that the starting weights predict within ``margin``."""
 
     margin: float

@@ -28,7 +28,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options
 
     ``options`` override the dialect, for example ``timeZone`` for times written without an offset.
     """
-    reading = {"multiLine": True, "mode": "FAILFAST", "nullValue": _NULL_MARKER, "lineSep": "\n"}
+    reading = {"multiLine": True, "mode": "FAILFAST", "nullValue": _NULL_MARKER}
     return spark.read.schema(schema).options(**{**_DIALECT, **reading, **options}).csv(path)
 
 

@@ -1,13 +1,16 @@
 """Helpers for building small tables and comparing results."""
 
 import os
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -50,6 +53,20 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+@contextmanager
+def stop_at(owner: type, method: str, condition):
+    """Make the enclosed job crash just before the first call of a method whose arguments meet ``condition``."""
+    original = getattr(owner, method)
+
+    def guarded(*arguments, **options):
+        if condition(*arguments):
+            raise RuntimeError("stopped for the test")
+        return original(*arguments, **options)
+
+    with patch.object(owner, method, guarded), pytest.raises(Exception, match="stopped for the test"):
+        yield
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET enable_progress_bar = false")
