@@ -25,7 +25,9 @@ from holdshort.jobs import (
 )
 from holdshort.session import build_session
 
-_JOB_MODULES = (loading, surface, flights, departures, audits, datasets, baselines, linear, trees, searches, feedback, reports, live)
+_JOB_MODULES = (
+    loading, surface, flights, departures, audits, datasets, baselines, linear, trees, searches, feedback, reports, live
+)
 
 
 def jobs() -> dict[str, Callable]:
@@ -72,7 +74,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_argument(command, parameter)
-        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table instead of showing it")
+        command.add_argument(
+            "--save", metavar="PATH", help="write the result to a new Parquet table instead of showing it"
+        )
         command.set_defaults(job=job)
     return parser
 

@@ -38,16 +38,16 @@ class Airport:
 
     @cached_property
     def track_states(self) -> DataFrame:
-        return checkpointed(tracks.reduce_tracks(self.table("positions"), self.zone_index))
+        return tracks.reduce_tracks(self.table("positions"), self.zone_index)
 
     @cached_property
     def movements(self) -> DataFrame:
-        return checkpointed(movements.taxi_movements(self.track_states))
+        return checkpointed(movements.taxi_movements(checkpointed(self.track_states)))
 
     @cached_property
     def taxi_times(self) -> DataFrame:
         """The part of ``movements`` that does not depend on queues, which is much cheaper to derive."""
-        states = checkpointed(tracks.reduce_tracks(self.table("positions"), self.zone_index, queues=False))
+        states = tracks.reduce_tracks(self.table("positions"), self.zone_index, queues=False)
         return checkpointed(movements.classify_movements(states).drop("s_missed_rwy", "s_missed_red_zone"))
 
     @cached_property
@@ -56,11 +56,17 @@ class Airport:
 
     @cached_property
     def flight_updates(self) -> DataFrame:
-        return checkpointed(flights.clean_flight_log(self.table("flight_log"), self.table("aircraft_types")))
+        return flights.clean_flight_log(self.table("flight_log"), self.table("aircraft_types"))
+
+    @cached_property
+    def flights(self) -> DataFrame:
+        updates = self.flight_updates.select("sfplid", "acid", "t", "adep", "dest", "atd", "ata")
+        return flights.identify_flights(checkpointed(updates))
 
     @cached_property
     def flight_versions(self) -> DataFrame:
-        return checkpointed(flights.flight_versions(self.flight_updates))
+        """The versions with only the columns that the feature table needs."""
+        return checkpointed(flights.flight_versions(self.flight_updates.select(*departures.UPDATE_COLUMNS)))
 
     @cached_property
     def commercial_flights(self) -> DataFrame:
@@ -68,7 +74,9 @@ class Airport:
 
     @cached_property
     def horizon_states(self) -> DataFrame:
-        return checkpointed(departures.horizon_states(self.commercial_flights, self.flight_versions, self.aircraft_types))
+        return checkpointed(
+            departures.horizon_states(self.commercial_flights, self.flight_versions, self.aircraft_types)
+        )
 
     @cached_property
     def screened_forecasts(self) -> DataFrame:

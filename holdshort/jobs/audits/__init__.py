@@ -9,6 +9,7 @@ from holdshort.operators.checks import key_profile, null_profile
 from holdshort.operators.dedup import top_per_key, union_all
 from holdshort.plans import audits
 from holdshort.plans.departures import match_tracks
+from holdshort.plans.tracks import first_reports, track_summaries
 from holdshort.session import checkpointed
 from holdshort.sources.store import Store
 from holdshort.sources.tables import read_table
@@ -46,6 +47,24 @@ def track_match_funnel(spark: SparkSession, data_dir: str, out_dir: str | None =
     return audits.match_funnel(flights, movements)
 
 
+def unlogged_movement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the measured arrivals and departures that no logged flight accounts for."""
+    movements, flights = Airport(spark, data_dir).together("taxi_times", "flights")
+    return audits.unlogged_movements(movements, flights).select("f_id_sep", "movement_type", "t_taxi", "rwy")
+
+
+def track_flight_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each track with the flight plan that the tower last saw for its callsign when the track began."""
+    airport = Airport(spark, data_dir)
+    return audits.plans_at_track_start(track_summaries(airport.table("positions")), airport.flight_updates)
+
+
+def zone_usage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the hand-drawn zones against the traffic: how full each gets, which stay empty, and what lies outside."""
+    airport = Airport(spark, data_dir)
+    return audits.zone_usage(first_reports(airport.table("positions"), "x", "y"), airport.zones)
+
+
 def flight_summary_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each departure's greatest logged start-up request with the one in its last version."""
     return audits.request_time_differences(Airport(spark, data_dir).flight_versions)
@@ -57,13 +76,17 @@ def horizon_coverage_audit(spark: SparkSession, data_dir: str, out_dir: str | No
     states, movements = airport.together("horizon_states", "taxi_times")
     matched = match_tracks(airport.commercial_flights, movements).select("flt_sep_id", "t0_predict")
     covered = checkpointed(audits.covered_horizons(matched, states))
-    Store(spark, out_dir).report("uncovered_at_request", covered.where("array_contains(covered, 0) IS NOT TRUE").drop("covered"))
+    Store(spark, out_dir).report(
+        "uncovered_at_request", covered.where("array_contains(covered, 0) IS NOT TRUE").drop("covered")
+    )
     return audits.horizon_coverage(covered)
 
 
 def runway_plan_overlap_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the predictions for which one publication offers several runway plans."""
-    ambiguous = checkpointed(audits.ambiguous_plans(*Airport(spark, data_dir).together("horizon_states", "runway_plans")))
+    ambiguous = checkpointed(
+        audits.ambiguous_plans(*Airport(spark, data_dir).together("horizon_states", "runway_plans"))
+    )
     Store(spark, out_dir).report("ambiguous_plans", ambiguous)
     return ambiguous
 
@@ -71,7 +94,9 @@ def runway_plan_overlap_audit(spark: SparkSession, data_dir: str, out_dir: str |
 def runway_mismatch_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count planned and final runways that differ from the observed one, and list each flight with a final mismatch."""
     history = read_table(spark, data_dir, "departure_history")
-    wrong = top_per_key(history.where(audits.mismatches_observed("final_trwy")), ["flt_sep_id"], ["horizon", "sample_id"])
+    wrong = top_per_key(
+        history.where(audits.mismatches_observed("final_trwy")), ["flt_sep_id"], ["horizon", "sample_id"]
+    )
     Store(spark, out_dir).report("final_runway_mismatches", wrong.select("flt_sep_id", "final_trwy", "rwy"))
     return audits.runway_mismatches(history)
 

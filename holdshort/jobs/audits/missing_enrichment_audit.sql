@@ -1,4 +1,5 @@
-SELECT horizon, count(*) AS n_rows, count(*) FILTER (no_weather) AS n_no_weather, count(*) FILTER (no_plan) AS n_no_plan,
+SELECT horizon, count(*) AS n_rows,
+    count(*) FILTER (no_weather) AS n_no_weather, count(*) FILTER (no_plan) AS n_no_plan,
     count(*) FILTER (no_weather AND no_plan) AS n_neither
 FROM (
     SELECT horizon, coalesce(plr1, plr2, ptr1, ptr2, alr1, alr2, atr1, atr2) IS NULL AS no_plan,

@@ -19,7 +19,9 @@ from holdshort.sources.store import Store
 from holdshort.sources.tables import check_schemas
 
 BASELINES = {"mean": mean_model, "group_mean": hierarchical_mean_model}
-RAW_TABLES = ("positions", "zone_files", "flight_log", "aircraft_types", "forecast_meta", "forecast_values", "runway_forms")
+RAW_TABLES = (
+    "positions", "zone_files", "flight_log", "aircraft_types", "forecast_meta", "forecast_values", "runway_forms"
+)
 
 
 def mean_baseline_horizons(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -68,7 +70,9 @@ def raw_data_to_model_scores(spark: SparkSession, data_dir: str, out_dir: str |
     airport, store = Airport(spark, data_dir), Store(spark, out_dir)
 
     def taxi_movements() -> DataFrame:
-        states = store.stage("track_states", lambda: tracks.reduce_tracks(airport.table("positions"), airport.zone_index))
+        states = store.stage(
+            "track_states", lambda: tracks.reduce_tracks(airport.table("positions"), airport.zone_index)
+        )
         return movements.taxi_movements(states)
 
     def features() -> DataFrame:
@@ -79,7 +83,9 @@ def raw_data_to_model_scores(spark: SparkSession, data_dir: str, out_dir: str |
             "forecasts": lambda: forecasts.forecast_table(airport.screened_forecasts),
             "runway_plans": lambda: runway_plans.runway_plan_table(airport.table("runway_forms")),
         }
-        return departures.departure_features(*concurrently(spark, [partial(store.stage, *stage) for stage in stages.items()]))
+        return departures.departure_features(
+            *concurrently(spark, [partial(store.stage, *stage) for stage in stages.items()])
+        )
 
     def scores() -> DataFrame:
         table = store.stage("departures", features, **FEATURE_LAYOUT)
@@ -93,4 +99,5 @@ def raw_data_to_model_scores(spark: SparkSession, data_dir: str, out_dir: str |
 
 def _own_horizon_scores(dataset: DataFrame, name: str, trainer: Trainer) -> DataFrame:
     scores = horizon_scores(horizon_matrix(dataset, trainer).where("horizon = train_horizon"))
-    return scores.select(F.lit(name).alias("model_name"), "*").drop("train_horizon").withColumnRenamed("test_horizon", "horizon")
+    per_horizon = scores.drop("train_horizon").withColumnRenamed("test_horizon", "horizon")
+    return per_horizon.select(F.lit(name).alias("model_name"), "*")

@@ -59,13 +59,17 @@ def _with_training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 def numeric_feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill and standardise the numeric features by the statistics of each horizon's training rows."""
     dataset, train = _with_training_rows(spark, data_dir)
-    return impute_scale(train, ALL_FEATURES.numeric, "horizon").transform(dataset.select(*_SAMPLE, *ALL_FEATURES.numeric))
+    return impute_scale(train, ALL_FEATURES.numeric, "horizon").transform(
+        dataset.select(*_SAMPLE, *ALL_FEATURES.numeric)
+    )
 
 
 def category_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say which indicator each categorical value sets, among the categories of its horizon's training rows."""
     dataset, train = _with_training_rows(spark, data_dir)
-    return one_hot(train, ALL_FEATURES.categorical, "horizon").transform(dataset.select(*_SAMPLE, *ALL_FEATURES.categorical))
+    return one_hot(train, ALL_FEATURES.categorical, "horizon").transform(
+        dataset.select(*_SAMPLE, *ALL_FEATURES.categorical)
+    )
 
 
 def calendar_quantile_features(spark: SparkSession, data_dir: str) -> DataFrame:

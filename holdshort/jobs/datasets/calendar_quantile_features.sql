@@ -23,6 +23,7 @@ WITH cells AS (
         ELSE below[1] + (above[1] - below[1]) * (x - below[2]) / (above[2] - below[2]) END AS level
     FROM brackets
 )
-SELECT sample_id, horizon, dtype, max(level) FILTER (wanted = 24) AS doy_level, max(level) FILTER (wanted = 48) AS mod_level
+SELECT sample_id, horizon, dtype,
+    max(level) FILTER (wanted = 24) AS doy_level, max(level) FILTER (wanted = 48) AS mod_level
 FROM cells LEFT JOIN mapped USING (horizon, wanted, x)
 GROUP BY ALL

@@ -3,7 +3,8 @@
 WITH cells AS (
     SELECT sample_id, horizon, dtype, unnest(range(21)) AS feature, unnest([
         trwy, actype, depgnr, sid, wtc, rvrcat, wind_dir::VARCHAR, plr1, plr2, ptr1, ptr2, alr1, alr2, atr1, atr2,
-        local_doy::VARCHAR, local_dow::VARCHAR, local_mod::VARCHAR, local_week::VARCHAR, trwy_ext, center_crossing]) AS x
+        local_doy::VARCHAR, local_dow::VARCHAR, local_mod::VARCHAR, local_week::VARCHAR,
+        trwy_ext, center_crossing]) AS x
     FROM model_datasets_export
 ), categories AS (
     SELECT *, count(*) OVER (PARTITION BY horizon, feature) AS n_codes, row_number() OVER (

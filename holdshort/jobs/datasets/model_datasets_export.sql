@@ -4,7 +4,8 @@ WITH kept AS (
         row_number() OVER (PARTITION BY horizon ORDER BY t_predict, sample_id) AS place,
         (count(*) OVER (PARTITION BY horizon))::DOUBLE AS n
     FROM departure_history
-    WHERE temp >= 3 AND s_missed_rwy = 0 AND s_missed_red_zone = 0 AND regexp_extract(depgnr, '[A-Za-z]+') NOT IN ('', 'S')
+    WHERE temp >= 3 AND s_missed_rwy = 0 AND s_missed_red_zone = 0
+        AND regexp_extract(depgnr, '[A-Za-z]+') NOT IN ('', 'S')
 )
 SELECT sample_id, horizon,
     CASE WHEN place <= n * 0.7e0 THEN 'TRAIN' WHEN place <= n * 0.85e0 THEN 'VALIDATE' ELSE 'TEST' END AS dtype,

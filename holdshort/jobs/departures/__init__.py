@@ -20,7 +20,9 @@ def forecast_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def runway_period_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the hand-typed period of every runway form row and work out when it ends."""
-    return runway_plans.with_periods(read_table(spark, data_dir, "runway_forms")).select("row_id", "period_minutes", "valid_to")
+    return runway_plans.with_periods(read_table(spark, data_dir, "runway_forms")).select(
+        "row_id", "period_minutes", "valid_to"
+    )
 
 
 def commercial_departures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +44,9 @@ def departure_horizon_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def departure_traffic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the traffic expected within ten minutes of each departure, by the plans current at the time."""
     airport = Airport(spark, data_dir)
-    return departures.traffic_counts(airport.horizon_states, airport.flight_versions).select(*PREDICTION_KEY, *TRAFFIC_COUNTS)
+    return departures.traffic_counts(airport.horizon_states, airport.flight_versions).select(
+        *PREDICTION_KEY, *TRAFFIC_COUNTS
+    )
 
 
 def departure_forecast_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,5 +65,9 @@ def departure_runway_plan_lookup(spark: SparkSession, data_dir: str) -> DataFram
 
 def departure_features_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store, per horizon, each departure's measured taxi time beside only what was known at prediction time."""
-    inputs = Airport(spark, data_dir).together("flight_versions", "movements", "aircraft_types", "forecasts", "runway_plans")
-    return flatten(Store(spark, out_dir).materialize("departures", departures.departure_features(*inputs), **FEATURE_LAYOUT))
+    inputs = Airport(spark, data_dir).together(
+        "flight_versions", "movements", "aircraft_types", "forecasts", "runway_plans"
+    )
+    return flatten(
+        Store(spark, out_dir).materialize("departures", departures.departure_features(*inputs), **FEATURE_LAYOUT)
+    )

@@ -10,5 +10,6 @@ WITH repaired AS (
         END AS minutes
     FROM repaired
 )
-SELECT row_id, if(minutes < 0, minutes + 1440, minutes) AS period_minutes, start + to_minutes(period_minutes) AS valid_to
+SELECT row_id, if(minutes < 0, minutes + 1440, minutes) AS period_minutes,
+    start + to_minutes(period_minutes) AS valid_to
 FROM lengths

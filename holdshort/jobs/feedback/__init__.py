@@ -66,7 +66,10 @@ def residual_database_exchange(
     """
     target = JdbcTable(url or embedded_database(spark), table, properties or {})
     errors = _outside_predictions(spark, data_dir).selectExpr(
-        "sample_id", "dtype", *(f"unix_micros({name}) AS {name}" for name in _TIMES), "t_taxi - prediction AS error_seconds"
+        "sample_id",
+        "dtype",
+        *(f"unix_micros({name}) AS {name}" for name in _TIMES),
+        "t_taxi - prediction AS error_seconds",
     )
     target.write(errors.where("dtype != 'TEST'"), "overwrite", "dtype VARCHAR(8)")
     target.write(errors.where("dtype = 'TEST'"), "append")

@@ -1,5 +1,6 @@
 -- The good flight-plan lines, numbered after every logged update.
-SELECT (SELECT coalesce(max(log_id), 0) FROM flight_log)::HUGEINT + row_number() OVER (ORDER BY file_name, line_id) AS log_id,
+SELECT (SELECT coalesce(max(log_id), 0) FROM flight_log)::HUGEINT
+        + row_number() OVER (ORDER BY file_name, line_id) AS log_id,
     try_cast(f[1] AS BIGINT) AS t, try_cast(f[2] AS BIGINT) AS sfplid, f[3] AS acid,
     f[4] AS adep, f[5] AS dest, try_cast(f[6] AS BIGINT) AS eobt,
     f[7] AS actype, try_cast(f[10] AS BIGINT) AS etd, try_cast(f[11] AS BIGINT) AS retd,

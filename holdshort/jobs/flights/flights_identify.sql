@@ -4,7 +4,7 @@ WITH starts AS (
     QUALIFY coalesce(t >= lag(t) OVER (PARTITION BY sfplid, acid ORDER BY t) + INTERVAL 8 HOUR, true)
 ), actuals AS (
     SELECT sfplid, acid, actual, max(t) AS last_seen
-    FROM (SELECT *, unnest([if(adep = 'EHAM', atd, NULL), if(dest = 'EHAM', ata, NULL)]) AS actual FROM flight_log_clean)
+    FROM flight_log_clean, unnest([if(adep = 'EHAM', atd, NULL), if(dest = 'EHAM', ata, NULL)]) times(actual)
     WHERE actual IS NOT NULL
     GROUP BY ALL
 ), flown_flights AS (

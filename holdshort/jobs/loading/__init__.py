@@ -18,7 +18,9 @@ from holdshort.sources.zones import parse_zone_files
 _QUARANTINE = "file_name string, line_text string"
 
 
-def ingest_position_files(spark: SparkSession, data_dir: str, inbox: str, out_dir: str | None = None, files_per_batch: int = 1_000) -> DataFrame:
+def ingest_position_files(
+    spark: SparkSession, data_dir: str, inbox: str, out_dir: str | None = None, files_per_batch: int = 1_000
+) -> DataFrame:
     """Load new daily position files into the position store, and return all reports that files have added.
 
     The store starts as a copy of the positions table. Stored reports are never replaced; bad lines are quarantined.
@@ -31,13 +33,17 @@ def ingest_position_files(spark: SparkSession, data_dir: str, inbox: str, out_di
     def load(lines: DataFrame, batch: int) -> None:
         good, bad = feeds.parse_position_lines(lines)
         reports = good.withColumn("report_id", F.lit(None).cast("long"))
-        concurrently(spark, [lambda: positions.add_new(reports, LINE_ORDER, batch), lambda: quarantine.append(bad, batch)])
+        concurrently(
+            spark, [lambda: positions.add_new(reports, LINE_ORDER, batch), lambda: quarantine.append(bad, batch)]
+        )
 
     ingest_new_files(inbox, feeds.POSITION_SUFFIX, store, "loaded_position_files", load, files_per_batch)
     return positions.reports(positions.table.batches()[1:]).drop("report_id")
 
 
-def ingest_flight_files(spark: SparkSession, data_dir: str, inbox: str, out_dir: str | None = None, files_per_batch: int = 1_000) -> DataFrame:
+def ingest_flight_files(
+    spark: SparkSession, data_dir: str, inbox: str, out_dir: str | None = None, files_per_batch: int = 1_000
+) -> DataFrame:
     """Load new daily flight-plan files and return the cleaned updates of all files loaded so far.
 
     A burst of updates may continue in a later file, so a batch cleans the plans it touches again.
@@ -58,16 +64,18 @@ def ingest_flight_files(spark: SparkSession, data_dir: str, inbox: str, out_dir:
 
 
 def load_zone_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Replace the zone table by the rings in a folder of JSON files, report what was skipped, and return the vertices."""
+    """Replace the zone table from a folder of JSON files, report what was skipped, and return the vertices."""
     store = Store(spark, out_dir)
     rings, skipped = parse_zone_files(read_documents(spark, folder))
-    zones, _ = concurrently(spark, [lambda: store.materialize("zones", rings), lambda: store.report("skipped_zones", skipped)])
+    zones, _ = concurrently(
+        spark, [lambda: store.materialize("zones", rings), lambda: store.report("skipped_zones", skipped)]
+    )
     return vertices(zones, "ring")
 
 
-def load_aircraft_types(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+def load_aircraft_types(spark: SparkSession, path: str, out_dir: str | None = None, numbered: bool = True) -> DataFrame:
     """Replace the aircraft type table by a CSV catalogue's last row per designator."""
-    types = flights.latest_aircraft_types(delimited.read_aircraft_types(spark, path))
+    types = flights.latest_aircraft_types(delimited.read_aircraft_types(spark, path, numbered))
     return Store(spark, out_dir).materialize("aircraft_types", types, unique=["designator"])
 
 
@@ -86,9 +94,9 @@ def load_forecasts(spark: SparkSession, values_path: str, meta_path: str, out_di
     return steps.drop("hour")
 
 
-def load_runway_forms(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+def load_runway_forms(spark: SparkSession, path: str, out_dir: str | None = None, numbered: bool = True) -> DataFrame:
     """Turn hand-typed CSV forms into the runway plan table, and report the rows that could not be used."""
-    store, forms = Store(spark, out_dir), delimited.read_runway_forms(spark, path)
+    store, forms = Store(spark, out_dir), delimited.read_runway_forms(spark, path, numbered)
     store.report("rejected_forms", runway_plans.rejected_forms(forms))
     return store.materialize("runway_plans", runway_plans.runway_plan_table(forms))
 

@@ -27,7 +27,8 @@ WITH entries AS (
     FROM (SELECT *, if(regexp_full_match(entry, '[+-]?\d+'), try_cast(entry AS BIGINT), NULL) AS number FROM entries)
     GROUP BY ALL
 ), advances AS (
-    SELECT *, (24 + clock - coalesce(lag(clock) OVER (PARTITION BY forecast_id ORDER BY step), hour(t_start_short))) % 24
+    SELECT *,
+        (24 + clock - coalesce(lag(clock) OVER (PARTITION BY forecast_id ORDER BY step), hour(t_start_short))) % 24
         AS advance
     FROM steps JOIN forecast_issues USING (forecast_id)
 ), timed AS (

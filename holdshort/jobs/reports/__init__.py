@@ -66,7 +66,9 @@ def outside_model_report(spark: SparkSession, data_dir: str, out_dir: str | None
 def residual_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the outside service's errors per horizon and split as quartiles, whiskers and outliers."""
     airport = Airport(spark, data_dir)
-    residuals = airport.with_outside_prediction(airport.dataset).selectExpr("horizon", "dtype", "prediction - t_taxi AS residual")
+    residuals = airport.with_outside_prediction(airport.dataset).selectExpr(
+        "horizon", "dtype", "prediction - t_taxi AS residual"
+    )
     return evaluation.residual_box_stats(checkpointed(residuals), ["horizon", "dtype"])
 
 

@@ -42,8 +42,7 @@ def runway_queue_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_states_reduce(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reduce the reports to each track's changes of zone or queue, and store them in time order."""
-    airport = Airport(spark, data_dir)
-    states = checkpointed(tracks.reduce_tracks(airport.table("positions"), airport.zone_index))
+    states = checkpointed(Airport(spark, data_dir).track_states.drop("previous"))
     key = ["t", "f_id_sep"]
     return flatten(Store(spark, out_dir).materialize("track_states", states, sort_by=key, unique=key))
 
@@ -89,7 +88,7 @@ def track_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def taxi_movements_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one row per track with its direction, taxi time, runway, stand area and time spent."""
-    table = movements.taxi_movements(Airport(spark, data_dir).track_states)
+    table = movements.taxi_movements(checkpointed(Airport(spark, data_dir).track_states))
     return flatten(Store(spark, out_dir).materialize("movements", table))
 
 
@@ -134,7 +133,9 @@ def red_zones_from_map(spark: SparkSession, data_dir: str, out_dir: str | None =
         spark,
         [
             lambda: write_zone_file(rings, store.path("red_zones/file_name=numbered.json")),
-            lambda: write_zone_file(rings.withColumn("zone_name", F.lit("red_zone")), store.path("red_zones/file_name=merged.json")),
+            lambda: write_zone_file(
+                rings.withColumn("zone_name", F.lit("red_zone")), store.path("red_zones/file_name=merged.json")
+            ),
         ],
     )
     return maps.vertices(zones, "ring")

@@ -12,10 +12,10 @@ WITH edges AS (
     HAVING bool_or((x2 - x1) * (y - y1) = (y2 - y1) * (x - x1) AND x BETWEEN least(x1, x2) AND greatest(x1, x2))
         OR count(*) FILTER ((y1 > y) != (y2 > y) AND x < x1 + (x2 - x1) * (y - y1) / (y2 - y1)) % 2 = 1
 ), located AS (
-    SELECT t, f_id, gs, coalesce(zones, []) AS zones
+    SELECT t, f_id, x, y, gs, coalesce(zones, []) AS zones
     FROM first_reports LEFT JOIN (SELECT x, y, list(zone_name) AS zones FROM hits GROUP BY ALL) USING (x, y)
 )
-SELECT t, f_id,
+SELECT t, f_id, x, y, list_distinct(zones) AS polygons,
     list_sort(list_distinct(if(gs >= 205, zones || ['air'], zones))) AS tags,
     list_sort(list_distinct([split_part(z, '_threshold', 1) FOR z IN zones IF gs <= 15 AND contains(z, '_threshold')]))
         AS holding

@@ -126,11 +126,21 @@ def _send(sums: Iterable[tuple[int, Arrays]]) -> Iterator[pa.RecordBatch]:
 
 
 def _receive(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Arrays]]:
-    return (part for batch in batches for part in zip(batch["slot"].to_pylist(), _unpickle(batch)))
+    for batch in batches:
+        for slot, packed in zip(batch["slot"].to_pylist(), _unpickle(batch)):
+            yield slot, [_expand(*array) for array in packed]
 
 
-def _shrink(array: np.ndarray) -> np.ndarray:
-    """Counts travel in the narrowest type that holds them."""
-    if array.dtype.kind != "i" or not array.size:
-        return array
-    return array.astype(np.min_scalar_type(-max(int(array.max()), -int(array.min())) - 1))
+def _shrink(array: np.ndarray) -> tuple:
+    """Counts travel in the narrowest type that holds them, and mostly empty arrays as their non-zero cells."""
+    if array.dtype.kind == "i" and array.size:
+        array = array.astype(np.min_scalar_type(-max(int(array.max()), -int(array.min())) - 1))
+    filled = array != 0
+    cells = np.flatnonzero(filled) if 4 * np.count_nonzero(filled) < array.size else slice(None)
+    return array.shape, cells, array.ravel()[cells]
+
+
+def _expand(shape: tuple, cells: np.ndarray | slice, values: np.ndarray) -> np.ndarray:
+    array = np.zeros(math.prod(shape), values.dtype)
+    array[cells] = values
+    return array.reshape(shape)

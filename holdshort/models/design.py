@@ -50,7 +50,9 @@ class Layout:
         return self.starts[-2:][0]
 
 
-def split_by_fit(batch: pa.RecordBatch, layouts: Mapping[int, Layout]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+def split_by_fit(
+    batch: pa.RecordBatch, layouts: Mapping[int, Layout]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Per fit in a batch of encoded rows: the row numbers, the dense columns and the set indicator columns.
 
     An unseen category points one past the last column.
@@ -74,7 +76,9 @@ def transposed_times(dense: np.ndarray, hot: np.ndarray, values: np.ndarray, wid
     return product
 
 
-def moments(dense: np.ndarray, hot: np.ndarray, layout: Layout, weight: np.ndarray, target: np.ndarray) -> list[np.ndarray]:
+def moments(
+    dense: np.ndarray, hot: np.ndarray, layout: Layout, weight: np.ndarray, target: np.ndarray
+) -> list[np.ndarray]:
     """A block's share of the weighted products of all columns with the core columns, and with the target."""
     later, earlier = np.tril_indices(len(hot), -1)
     pairs = (hot[later].astype(np.intp) * layout.core + hot[earlier]).ravel()
@@ -138,7 +142,9 @@ class NormalEquations:
 
         def curvature(w: np.ndarray) -> np.ndarray:
             head, tail = w[:size], w[size:]
-            product = np.concatenate([self.core @ head + tail @ self.cross, self.cross @ head + self.totals[size:] * tail])
+            product = np.concatenate(
+                [self.core @ head + tail @ self.cross, self.cross @ head + self.totals[size:] * tail]
+            )
             return product - self.totals * (means @ w) + self.ridge * w
 
         variation = self.diagonal() - self.totals * means
@@ -162,6 +168,27 @@ class NormalEquations:
         return weights
 
 
+class ColumnProducts:
+    """The parts of unweighted ``NormalEquations`` that fit in a vector, for wide designs. A column costs a pass."""
+
+    def __init__(self, blocks: Blocks[Rows], width: int):
+        self._blocks, self._width = blocks, width
+        self.totals = self.column(0)
+        self.target = self._sum(lambda labels, dense, hot: transposed_times(dense, hot, labels, width))
+
+    def diagonal(self) -> np.ndarray:
+        width = self._width
+        return self._sum(lambda labels, dense, hot: transposed_times(dense**2, hot, np.ones(len(labels)), width))
+
+    def column(self, number: int) -> np.ndarray:
+        picked = (np.arange(self._width) == number).astype(float)
+        return self._sum(lambda _, dense, hot: transposed_times(dense, hot, times(dense, hot, picked), len(picked)))
+
+    def _sum(self, measure: Callable[..., np.ndarray]) -> np.ndarray:
+        (total,) = self._blocks.reduce([0], lambda rows: [(0, [measure(*rows[1:])])])[0]
+        return total
+
+
 @dataclass(frozen=True)
 class RidgeProblem:
     """Minimise the weighted squared distance to a target plus ``ridge * w²`` and ``2 * lasso * |w|``.
@@ -197,7 +224,11 @@ class Design:
 
     @classmethod
     def of(
-        cls, encoded: DataFrame, preprocessor: Preprocessor, by: str | None = None, training: Mapping[int, Labels] | None = None
+        cls,
+        encoded: DataFrame,
+        preprocessor: Preprocessor,
+        by: str | None = None,
+        training: Mapping[int, Labels] | None = None,
     ) -> Design:
         """Pack rows that ``preprocessor`` has encoded. Each fit is dealt to as few tasks as its size allows."""
         training = summarize_labels(encoded, by) if training is None else training
@@ -233,9 +264,7 @@ class Design:
         return all(layout.width * layout.core <= self.max_cells for layout in self.layouts.values())
 
     def normal_equations(self, ridge: float = 0.0) -> NormalEquations:
-        """The unweighted equations of a design with one fit."""
-        if not self.is_narrow:
-            raise ValueError("too many categories to hold the normal equations; use fewer features")
+        """The unweighted equations of a narrow design with one fit."""
         (layout,) = self.layouts.values()
 
         def measure(rows: Rows) -> Iterator:
@@ -281,7 +310,11 @@ def _solve_iteratively(
         for key, weight, target, extra in _weighed(problems, rows):
             missing = weight * (target - times(dense, hot, problems[key].start))
             width = layouts[fit].width
-            yield key, [transposed_times(dense, hot, missing, width), transposed_times(dense**2, hot, weight, width), extra]
+            yield key, [
+                transposed_times(dense, hot, missing, width),
+                transposed_times(dense**2, hot, weight, width),
+                extra,
+            ]
 
     def search(problem: RidgeProblem, residual: np.ndarray, diagonal: np.ndarray, weights: np.ndarray):
         """Yields search directions, is sent the matrix's product with each, and improves ``weights`` in place."""
@@ -310,7 +343,9 @@ def _solve_iteratively(
         def measure(rows: Rows, directions: Mapping = directions) -> Iterator:
             fit, _, dense, hot = rows
             for key, weight, _, _ in _weighed({key: problems[key] for key in directions}, rows):
-                yield key, [transposed_times(dense, hot, weight * times(dense, hot, directions[key]), layouts[fit].width)]
+                yield key, [
+                    transposed_times(dense, hot, weight * times(dense, hot, directions[key]), layouts[fit].width)
+                ]
 
         products = blocks.reduce(list(directions), measure)
     return solutions

@@ -63,11 +63,11 @@ def impute_scale(train: DataFrame, features: Sequence[str], by: str | None = Non
         F.expr("count(value) / count(*) AS known"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance")
     )
     # Filling mixes the known values with a spike at the median, which gives mean and variance in closed form.
-    spread = "sqrt(known * variance + known * (1 - known) * pow(mean - quantiles[1], 2))"
-    statistics = moments.join(even_quantiles(values, ["fit", "feature"], "value", 2), ["fit", "feature"]).selectExpr(
-        "fit",
-        "feature",
-        f"array(quantiles[1], quantiles[1] + known * (mean - quantiles[1]), if(quantiles[0] < quantiles[2], {spread}, 1D))",
+    known, (least, median, greatest) = F.col("known"), (F.col("quantiles")[i] for i in range(3))
+    shift = F.col("mean") - median
+    spread = F.when(least < greatest, F.sqrt(known * F.col("variance") + known * (1 - known) * shift**2)).otherwise(1.0)
+    statistics = moments.join(even_quantiles(values, ["fit", "feature"], "value", 2), ["fit", "feature"]).select(
+        "fit", "feature", F.array(median, median + known * shift, spread)
     )
     return Scaling(_per_feature(statistics, features), by)
 
@@ -84,12 +84,15 @@ class QuantileLevels:
         for name, knots in self.knots.items():
             level = f"""
                 CASE WHEN `{name}` <= _knots[0] THEN 0D
-                     WHEN _upto = size(_knots) THEN 1D
+                     WHEN `{name}` >= element_at(_knots, -1) THEN 1D
                      WHEN _upto > _below THEN (_below + _upto - 1) / 2 / (size(_knots) - 1)
                      WHEN _below > 0 THEN (_below - 1 + (`{name}` - _knots[_below - 1])
                                            / (_knots[_below] - _knots[_below - 1])) / (size(_knots) - 1) END
             """
-            counts = {"_below": f"size(filter(_knots, k -> k < `{name}`))", "_upto": f"size(filter(_knots, k -> k <= `{name}`))"}
+            counts = {
+                "_below": f"size(filter(_knots, k -> k < `{name}`))",
+                "_upto": f"size(filter(_knots, k -> k <= `{name}`))",
+            }
             rows = (
                 rows.withColumn("_knots", per_fit(knots, "array<double>", self.by))
                 .withColumns({column: F.expr(count) for column, count in counts.items()})
@@ -179,7 +182,10 @@ class Preprocessor:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace the features by the arrays ``dense`` and ``codes``, where -1 is an unseen category."""
-        dense = [*(F.zeroifnull(f"{name}_level") for name in self.levels.knots), *map(self.scaling.column, self.scaling.statistics)]
+        dense = [
+            *(F.zeroifnull(f"{name}_level") for name in self.levels.knots),
+            *map(self.scaling.column, self.scaling.statistics),
+        ]
         codes = [F.expr(f"coalesce(`{name}_code`, -1)") for name in self.categories.sizes]
         return self.categories.transform(self.levels.transform(rows), "_code").select(
             *rows.drop(*self.dense_features, *self.categories.sizes).columns,

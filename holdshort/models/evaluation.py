@@ -62,7 +62,9 @@ def horizon_matrix(dataset: DataFrame, trainer: Trainer) -> DataFrame:
     train = dataset.where("dtype != 'TEST'").withColumn("train_horizon", F.col("horizon"))
     model = trainer(train, by="train_horizon")
     horizons = F.explode(constant(list(model.training), "array<long>"))
-    return predict_with_summary(model, dataset.where("dtype = 'TEST'").withColumn("train_horizon", horizons), "train_horizon")
+    return predict_with_summary(
+        model, dataset.where("dtype = 'TEST'").withColumn("train_horizon", horizons), "train_horizon"
+    )
 
 
 def horizon_scores(predictions: DataFrame, *leading: Column) -> DataFrame:

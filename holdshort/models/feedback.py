@@ -9,6 +9,7 @@ from holdshort.columns import LABEL
 from holdshort.models.evaluation import hit_rate
 from holdshort.models.fits import constant
 from holdshort.operators.trailing import trailing_means
+from holdshort.session import parallelism
 
 # The tuned feedback terms: a look-back window in seconds (about an hour, about a week) and its factor.
 FEEDBACK_TERMS = {"short_error": (3_316.894, 0.08), "long_error": (608_838.948, 0.14)}
@@ -21,7 +22,9 @@ Terms = Mapping[str, tuple[float, float]]
 def lookback_errors(scored: DataFrame, windows: Sequence[float], probes: DataFrame | None = None) -> DataFrame:
     """Add ``trailing_means``: per window, the mean error of the horizon's taxis that ended before ``t_predict``."""
     errors = scored.withColumn("error", F.col(LABEL) - F.col("prediction"))
-    return trailing_means(scored if probes is None else probes, errors, ["horizon"], "t_predict", "t_taxi_end", "error", windows)
+    return trailing_means(
+        scored if probes is None else probes, errors, ["horizon"], "t_predict", "t_taxi_end", "error", windows
+    )
 
 
 def _correction(terms: Terms) -> str:
@@ -41,7 +44,9 @@ def error_feedback(scored: DataFrame, terms: Terms = FEEDBACK_TERMS) -> DataFram
     )
 
 
-def tune_feedback(scored: DataFrame, windows: Sequence[float] = TRIAL_WINDOWS, fixed: Terms = FEEDBACK_TERMS) -> DataFrame:
+def tune_feedback(
+    scored: DataFrame, windows: Sequence[float] = TRIAL_WINDOWS, fixed: Terms = FEEDBACK_TERMS
+) -> DataFrame:
     """VALIDATE accuracy for one more term on top of the ``fixed`` ones, per direction, window and percent factor.
 
     ``is_best`` marks each direction's best setting if it beats the predictions without any feedback.
@@ -54,7 +59,7 @@ def tune_feedback(scored: DataFrame, windows: Sequence[float] = TRIAL_WINDOWS, f
     return (
         lookback_errors(known, all_windows, known.where("dtype = 'VALIDATE'"))
         .selectExpr(LABEL, "prediction", f"{_correction(fixed)} AS correction", "trailing_means")
-        .repartition(scored.sparkSession.sparkContext.defaultParallelism)
+        .repartition(parallelism(scored.sparkSession))
         .selectExpr("*", f"posexplode(slice(trailing_means, {len(fixed) + 1}, {len(windows)})) AS (window_no, extra)")
         .selectExpr("*", "explode(array(-1, 1)) AS direction")
         .selectExpr("*", "explode(sequence(0, 100)) AS factor_pct")

@@ -172,7 +172,9 @@ class LinearModels:
                 for fit, index, dense, hot in split_by_fit(batch, layouts) if batch.num_rows else ():
                     linear = times(dense, hot, weights[fit]).T
                     predictions = [np.exp(values) if log else values for values, log in zip(linear, logged)]
-                    yield pa.record_batch([*batch.select(columns).take(index).columns, *predictions], [*columns, *names])
+                    yield pa.record_batch(
+                        [*batch.select(columns).take(index).columns, *predictions], [*columns, *names]
+                    )
 
         schema = encoded.select(*columns, *(F.lit(0.0).alias(name) for name in names)).schema
         return encoded.withColumn("fit", fit_id(self.by)).mapInArrow(score, schema)
@@ -187,7 +189,9 @@ def linear_models(
 
 
 def fit_learners(design: Design, learners: Mapping[str, Learner]) -> LinearModels:
-    sparse = {name: learner for name, learner in learners.items() if isinstance(learner, ElasticNet) and not design.is_narrow}
+    sparse = {
+        name: learner for name, learner in learners.items() if isinstance(learner, ElasticNet) and not design.is_narrow
+    }
     smooth = {name: learner for name, learner in learners.items() if name not in sparse}
     solutions = fit_reweighted(design, smooth) | _fit_with_mllib(design, sparse)
     weights = {name: {fit: solutions[name, fit] for fit in design.training} for name in learners}
@@ -220,7 +224,9 @@ def fit_reweighted(
             objective = measured[0] + problems[key].ridge * (weights[key][1:] ** 2).sum()
             if abs(objectives.get(key, np.inf) - objective) <= learner.tolerance * max(objective, 1e-3):
                 unsettled.remove(key)
-            weights[key], scales[key], objectives[key] = solution, learner.rescale(scales[key], measured, objective), objective
+            weights[key], scales[key], objectives[key] = solution, learner.rescale(
+                scales[key], measured, objective
+            ), objective
     return weights
 
 

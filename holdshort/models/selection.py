@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.columns import LABEL
-from holdshort.models.design import Design, Rows, times
+from holdshort.models.design import ColumnProducts, Design, Rows, times
 from holdshort.models.encoding import NULL_CATEGORY
 from holdshort.models.linear import Learner, LinearModels, Ridge, Weighing, fit_learners, fit_reweighted
 from holdshort.operators.dedup import top_places
@@ -20,7 +20,9 @@ from holdshort.operators.ranking import even_quantiles, ranked
 from holdshort.session import checkpointed
 
 
-def cross_validate(design: Design, timeline: DataFrame, learners: Mapping[str, Learner], folds: int = 5) -> dict[str, float]:
+def cross_validate(
+    design: Design, timeline: DataFrame, learners: Mapping[str, Learner], folds: int = 5
+) -> dict[str, float]:
     """Each learner's squared error, averaged over ``folds`` consecutive stretches held out in turn.
 
     ``timeline`` gives the ``t_predict`` of each ``sample_id``. It takes at least one row per fold.
@@ -106,6 +108,7 @@ def greedy_sparse_model(design: Design, steps: int | None = None) -> tuple[Linea
     """Orthogonal matching pursuit, by default for a tenth of the columns. Returns the model and its steps.
 
     One pass gathers the normal equations. They hold every column's covariance with every later residual.
+    A design too wide for them takes one pass per step instead.
     """
     path, weights = [], {}
     if design.training:
@@ -114,10 +117,11 @@ def greedy_sparse_model(design: Design, steps: int | None = None) -> tuple[Linea
 
 
 def _pursue(design: Design, steps: int) -> tuple[list[tuple[int, float]], np.ndarray]:
-    equations, labels = design.normal_equations(), design.training[0]
-    means = equations.totals / labels.rows
-    variation = equations.diagonal() - equations.totals * means
-    eligible = variation > 1e-9 * equations.diagonal()
+    labels, width = design.training[0], design.layouts[0].width
+    equations = design.normal_equations() if design.is_narrow else ColumnProducts(design.blocks, width)
+    means, squares = equations.totals / labels.rows, equations.diagonal()
+    variation = squares - equations.totals * means
+    eligible = variation > 1e-9 * squares
     covariance, error = equations.target - equations.totals * labels.mean, labels.rows * labels.spread**2
 
     # Row k of the basis holds all columns' products with the k-th chosen one, made orthonormal to those before.

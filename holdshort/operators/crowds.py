@@ -7,9 +7,9 @@ and each site is reduced against the chunks around it. Pairs of points are never
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdshort.operators.dedup import top_places, union_all
+from holdshort.operators.dedup import array_union_agg, top_places, union_all
 from holdshort.operators.graph import connected_components
-from holdshort.session import checkpointed
+from holdshort.session import checkpointed, parallelism
 
 CHUNK_SITES = 256
 
@@ -45,7 +45,7 @@ def connected_groups(points: DataFrame, ts: str, key: str, radius: float, labels
     )
     summary = [F.min(key).alias("group_id"), F.count("*").alias("group_size")]
     if labels:
-        summary.append(F.sort_array(F.array_distinct(F.flatten(F.collect_set(labels)))).alias("group_labels"))
+        summary.append(array_union_agg(labels).alias("group_labels"))
     groups = checkpointed(members.groupBy(ts, "root").agg(*summary))
     return members.join(groups, [ts, "root"]).drop("cell", "root")
 
@@ -64,7 +64,9 @@ def nearest_neighbours(points: DataFrame, ts: str, key: str, radius: float) -> D
         .where("_least != _second")
     )
     other = F.when(F.col(key) == F.col("_least"), F.col("_second")).otherwise(F.col("_least"))
-    found = [points.join(checkpointed(stacks), spot).select(ts, key, other.alias("nearest_id"), F.lit(0.0).alias("distance"))]
+    found = [
+        points.join(checkpointed(stacks), spot).select(ts, key, other.alias("nearest_id"), F.lit(0.0).alias("distance"))
+    ]
 
     sites = checkpointed(_sites(points, ts, key))
     unsettled = sites.where("weight = 1")
@@ -76,7 +78,11 @@ def nearest_neighbours(points: DataFrame, ts: str, key: str, radius: float) -> D
             .agg(F.expr(f"min({closest}) AS best"))
             .where(F.col("best.squared") < reach**2)
         )
-        found.append(settled.select(ts, F.col("id").alias(key), F.expr("best.id AS nearest_id"), F.expr("sqrt(best.squared) AS distance")))
+        found.append(
+            settled.select(
+                ts, F.col("id").alias(key), F.expr("best.id AS nearest_id"), F.expr("sqrt(best.squared) AS distance")
+            )
+        )
         unsettled = unsettled.join(settled, [ts, "id"], "left_anti")
     return points.join(union_all(*found), [ts, key])
 
@@ -86,11 +92,13 @@ def _sites(points: DataFrame, ts: str, key: str) -> DataFrame:
 
 
 def _in_cells(sites: DataFrame, size: float) -> DataFrame:
-    return sites.withColumn("cell", F.struct(F.floor(F.col("x") / size).alias("i"), F.floor(F.col("y") / size).alias("j")))
+    return sites.withColumn(
+        "cell", F.struct(F.floor(F.col("x") / size).alias("i"), F.floor(F.col("y") / size).alias("j"))
+    )
 
 
 def _chunks(sites: DataFrame, ts: str) -> DataFrame:
-    """Each cell's sites in arrays of about ``CHUNK_SITES``, numbered by ``chunk`` below the cell's ``n_chunks``."""
+    """Each cell's sites in arrays of about ``CHUNK_SITES``, numbered by ``chunk``."""
     sizes = sites.groupBy(ts, "cell").agg(F.ceil(F.count("*") / CHUNK_SITES).alias("n_chunks"))
     return checkpointed(
         sites.join(checkpointed(sizes), [ts, "cell"])
@@ -108,7 +116,7 @@ def _against_chunks(probes: DataFrame, targets: DataFrame, ts: str, rings: int)
     others = (own if targets is probes else _chunks(targets, ts)).toDF(ts, "other_cell", "other_chunk", "others")
     steps = range(-rings, rings + 1)
     around = ", ".join(f"named_struct('i', cell.i + {i}, 'j', cell.j + {j})" for i in steps for j in steps)
-    tasks = probes.sparkSession.sparkContext.defaultParallelism
+    tasks = parallelism(probes.sparkSession)
     return (
         own.select(ts, "cell", "chunk", F.expr(f"explode(array({around})) AS other_cell"))
         .join(others.drop("others"), [ts, "other_cell"])

@@ -36,6 +36,11 @@ def dedup_ordered(
     return df.groupBy(*keys).agg(*values).select(*df.columns)
 
 
+def array_union_agg(arrays: Column | str) -> Column:
+    """Aggregate to the sorted union of a group's arrays, for arrays drawn from a small vocabulary."""
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays))))
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """Append frames by column name; columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -8,13 +8,15 @@ be concave or keyholed.
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.session import checkpointed
 
-CELL_BUDGET = 30_000
-BROADCAST_EDGES = 2_000_000
+# A finer grid takes longer to build and tags faster, so it grows with the cluster.
+CELLS_PER_CORE = 5_000
+MAX_CELLS = 500_000
+BROADCAST_ENTRIES = 1_000_000
 
 # Edges point upwards (y1 <= y2); the last one closes the ring.
 _EDGES = """
@@ -54,27 +56,29 @@ class ZoneIndex:
 
     @classmethod
     def build(
-        cls, zones: DataFrame, cell_budget: int = CELL_BUDGET, broadcast_edges: int = BROADCAST_EDGES
+        cls, zones: DataFrame, cell_budget: int | None = None, broadcast_entries: int = BROADCAST_ENTRIES
     ) -> "ZoneIndex":
         """Index rows of ``zone_name`` and ``ring``, an array of ``(x, y)``.
 
         The cell size is the power of two that keeps the rings' boxes near ``cell_budget`` cells. The index is
-        broadcast if it cannot hold more than ``broadcast_edges`` edges, and joined by shuffle otherwise.
+        broadcast if it holds at most ``broadcast_entries`` names and edges, and joined by shuffle otherwise.
         """
+        budget = cell_budget or min(CELLS_PER_CORE * zones.sparkSession.sparkContext.defaultParallelism, MAX_CELLS)
         rings = checkpointed(zones.select("zone_name", "ring"))
-        boxes = rings.selectExpr(
-            "array_max(ring.x) - array_min(ring.x) AS w", "array_max(ring.y) - array_min(ring.y) AS h", "size(ring) AS n"
-        )
-        totals = ("w * h", "w + h", "n * w * h", "n * (w + h)", "n")
-        area, sides, edge_area, edge_sides, edges = boxes.selectExpr(*(f"zeroifnull(sum({t}))" for t in totals)).first()
-        size = 2.0 ** math.ceil(math.log2(max(math.sqrt(area / cell_budget), sides / cell_budget) or 1))
-        most_edges = edge_area / size**2 + 2 * edge_sides / size + 4 * edges
+        width, height = (F.array_max(f"ring.{axis}") - F.array_min(f"ring.{axis}") for axis in "xy")
+        (needed,) = rings.agg(
+            F.greatest(F.sqrt(F.sum(width * height) / budget), F.sum(width + height) / budget)
+        ).first()
+        size = 2.0 ** math.ceil(math.log2(needed or 1))
         cells = checkpointed(_index_cells(rings, size))
-        return cls(F.broadcast(cells) if most_edges <= broadcast_edges else cells.hint("merge"), size)
+        (entries,) = cells.selectExpr("zeroifnull(sum(size(_covering) + size(flatten(_undecided.edges))))").first()
+        return cls(F.broadcast(cells) if entries <= broadcast_entries else cells.hint("merge"), size)
 
     def zone_sets(self, points: DataFrame, name: str = "locs", x: str = "x", y: str = "y") -> DataFrame:
         """Add the sorted, distinct names of the zones that hold each point. A null coordinate is in none."""
-        placed = points.withColumns({"_cx": F.floor(F.col(x) / self.cell_size), "_cy": F.floor(F.col(y) / self.cell_size)})
+        placed = points.withColumns(
+            {"_cx": F.floor(F.col(x) / self.cell_size), "_cy": F.floor(F.col(y) / self.cell_size)}
+        )
         hits = _RINGS_HOLDING_POINT.format(x=f"`{x}`", y=f"`{y}`")
         names = f"""
             CASE WHEN _covering IS NULL THEN array()
@@ -91,13 +95,13 @@ def point_in_polygon_join(points: DataFrame, zones: DataFrame, x: str = "x", y:
 
 
 def _index_cells(rings: DataFrame, size: float) -> DataFrame:
-    def cells_along(axis: str):
+    def cells_along(axis: str) -> Column:
         values = F.col("ring")[axis]
-        return F.explode(F.sequence(F.floor(F.array_min(values) / size), F.floor(F.array_max(values) / size)))
+        return F.sequence(F.floor(F.array_min(values) / size), F.floor(F.array_max(values) / size))
 
     rows = (
         rings.select("*", F.expr(_EDGES).alias("edges"))
-        .withColumn("_cy", cells_along("y"))
+        .withColumn("_cy", F.explode(cells_along("y")))
         .withColumns({"bottom": F.col("_cy") * size, "top": (F.col("_cy") + 1) * size})
         .withColumn("clipped", F.expr(_CLIPPED_EDGES))
     )
@@ -106,7 +110,7 @@ def _index_cells(rings: DataFrame, size: float) -> DataFrame:
     margin = size / 1024
     always_hit = "c.spans_row AND c.ends[0] > right"
     return (
-        rows.select("zone_name", "clipped", "_cy", cells_along("x").alias("_cx"))
+        rows.select("zone_name", "clipped", "_cy", F.explode(cells_along("x")).alias("_cx"))
         .withColumns({"left": F.col("_cx") * size - margin, "right": (F.col("_cx") + 1) * size + margin})
         .selectExpr(
             "_cx",

@@ -20,7 +20,8 @@ def state_changes(
     """Keep the first row of each session and every row whose ``state`` differs from the row before.
 
     Adds ``session_start``; ``s_last_contact``, the seconds since the session's previous row beyond the expected
-    ``cadence``; and ``s_missed``, the sum of those seconds over the run, including the gap that leads into it.
+    ``cadence``; ``s_missed``, the sum of those seconds over the run, including the gap that leads into it; and
+    ``previous``, the start and state of the session's run before, so that later steps need no window.
     """
     pieces = checkpointed(run_pieces(df, keys, ts, state, gap, cadence, bucket))
     return join_pieces(pieces, keys, ts, state, gap, cadence)
@@ -70,6 +71,7 @@ def join_pieces(
     silence = F.coalesce("_silence", "_edge_silence")
     opens = _opens_session(silence, gap)
     lead_in = F.when(opens, 0).otherwise(silence - cadence)
+    open_run = F.struct(F.col("_open_run").alias(ts), *(F.col("_open_state")[name].alias(name) for name in state))
     overhang = F.when(F.col(ts) == F.col("_last_piece"), F.col("_overhang"))
     return (
         pieces.join(_bucket_edges(pieces, keys, ts, state, gap, cadence), [*keys, BUCKET])
@@ -79,6 +81,7 @@ def join_pieces(
             F.coalesce(F.max(F.when(opens, F.col(ts))).over(so_far(within)), "_open_session").alias("session_start"),
             lead_in.alias("s_last_contact"),
             (lead_in + F.col("_lost") + F.zeroifnull(overhang)).alias("s_missed"),
+            F.when(~opens, F.coalesce(F.lag(F.struct(ts, *state)).over(within), open_run)).alias("previous"),
         )
     )
 
@@ -92,8 +95,8 @@ def _bucket_edges(
 ) -> DataFrame:
     """What each bucket has to know about the other buckets of its key.
 
-    That is the silence before it, the session open at its start, whether its first piece ``_continues`` an
-    earlier run, and the ``_overhang``: the seconds that its last run goes on to lose in later buckets.
+    That is the silence before it, the session and run open at its start, whether its first piece ``_continues``
+    that run, and the ``_overhang``: the seconds that its last run goes on to lose in later buckets.
     """
     across = Window.partitionBy(*keys).orderBy(BUCKET)
     buckets = pieces.groupBy(*keys, BUCKET).agg(
@@ -110,6 +113,7 @@ def _bucket_edges(
     linked = buckets.withColumns(
         {
             "_edge_silence": silence,
+            "_open_state": F.lag("_last_state").over(across),
             "_continues": ~opens & F.col("_first_state").eqNullSafe(F.lag("_last_state").over(across)),
             "_last_session": F.coalesce("_inner_session", F.when(opens, F.col("_first_piece"))),
         }
@@ -125,5 +129,5 @@ def _bucket_edges(
         )
         .withColumn("_overhang", F.sum(handed_back).over(Window.partitionBy(*keys, "_open_run")))
         .withColumn("_overhang", F.lead("_overhang").over(across))
-        .select(*keys, BUCKET, "_edge_silence", "_continues", "_open_session", "_last_piece", "_overhang")
+        .drop("_until")
     )

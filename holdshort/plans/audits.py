@@ -9,7 +9,9 @@ from holdshort.columns import HORIZONS, MEASURES, RUNWAY_SLOTS
 from holdshort.functions.tags import runway_matches
 from holdshort.functions.times import DAY, HOUR, time_bucket
 from holdshort.operators.checks import all_null, table_diff
-from holdshort.operators.intervals import interval_join
+from holdshort.operators.dedup import top_per_key
+from holdshort.operators.intervals import asof_join, interval_anti_join, interval_join
+from holdshort.operators.polygons import point_in_polygon_join
 from holdshort.operators.sequence import running, validity_ranges
 from holdshort.plans.departures import (
     PREDICTION_KEY,
@@ -19,13 +21,16 @@ from holdshort.plans.departures import (
     flight_tracks,
     is_matching_track,
 )
+from holdshort.plans.flights import FLIGHT_RANGE
 from holdshort.session import checkpointed
 
 
 def movement_counts(movements: DataFrame) -> DataFrame:
     """Tracks, callsigns and measured taxi times per movement type."""
-    return movements.fillna("none", ["movement_type"]).groupBy("movement_type").agg(
-        F.count("*").alias("n_tracks"), F.count_distinct("f_id").alias("n_callsigns"), F.count("t_taxi").alias("n_timed")
+    return movements.groupBy(F.coalesce("movement_type", F.lit("none")).alias("movement_type")).agg(
+        F.count("*").alias("n_tracks"),
+        F.count_distinct("f_id").alias("n_callsigns"),
+        F.count("t_taxi").alias("n_timed"),
     )
 
 
@@ -52,6 +57,39 @@ def match_funnel(flights: DataFrame, movements: DataFrame) -> DataFrame:
     )
 
 
+def unlogged_movements(movements: DataFrame, flights: DataFrame) -> DataFrame:
+    """Measured arrivals and departures whose track starts outside every logged flight of their callsign."""
+    timed = movements.where(F.isnotnull("t_taxi"))
+    ranges = flights.select(F.col("acid").alias("f_id"), *FLIGHT_RANGE)
+    return interval_anti_join(timed, ranges, ["f_id"], "track_start", *FLIGHT_RANGE)
+
+
+def plans_at_track_start(tracks: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each track beside the plan last logged for its callsign when it began; of two, the higher plan number."""
+    plans = top_per_key(updates, ["acid", "t"], [F.desc("sfplid")]).selectExpr(
+        "acid AS f_id", "t AS t_logged", "sfplid", "adep", "dest", "actype", "trwy", "depgnr"
+    )
+    starts = checkpointed(tracks.select("f_id_sep", "f_id", "track_start"))
+    labelled = asof_join(starts, checkpointed(plans), ["f_id"], "track_start", "t_logged")
+    return labelled.select("f_id_sep", "track_start", *plans.columns)
+
+
+def zone_usage(reports: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per zone: its reports, the seconds it was occupied and the most targets at once. Null stands for no zone."""
+    usage = (
+        point_in_polygon_join(reports.dropna(subset=["x", "y"]), zones)
+        .groupBy("zone_name", "t")
+        .count()
+        .groupBy("zone_name")
+        .agg(
+            F.sum("count").alias("n_reports"),
+            F.count("*").alias("seconds_occupied"),
+            F.max("count").alias("peak_targets"),
+        )
+    )
+    return usage.join(zones.select("zone_name").distinct(), "zone_name", "full").fillna(0)
+
+
 def request_time_differences(versions: DataFrame) -> DataFrame:
     """Departures whose greatest logged start-up request is not the one in their last version."""
     greatest = flight_summary(versions).select("flt_sep_id", "t0_predict")
@@ -75,16 +113,22 @@ def runway_mismatches(departures: DataFrame) -> DataFrame:
 
 def covered_horizons(flights: DataFrame, states: DataFrame) -> DataFrame:
     """Add ``covered``, the horizons at which a flight had an expected off-block time; null for none."""
-    return flights.join(states.groupBy("flt_sep_id").agg(F.collect_set("horizon").alias("covered")), "flt_sep_id", "left")
+    return flights.join(
+        states.groupBy("flt_sep_id").agg(F.collect_set("horizon").alias("covered")), "flt_sep_id", "left"
+    )
 
 
 def horizon_coverage(covered: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Count ``covered_horizons`` per horizon. Every horizon gets a row, also without any flight."""
     per_horizon = ", ".join(f"{minutes}L, count_if(array_contains(covered, {minutes}))" for minutes in horizons)
     return (
-        covered.selectExpr("count(*) AS n_flights", "count_if(covered IS NULL) AS n_never", f"map({per_horizon}) AS counts")
+        covered.selectExpr(
+            "count(*) AS n_flights", "count_if(covered IS NULL) AS n_never", f"map({per_horizon}) AS counts"
+        )
         .selectExpr("*", "explode(counts) AS (horizon, n_covered)")
-        .selectExpr("horizon", "n_flights", "n_covered", "n_flights - n_covered AS n_missing", "n_never AS n_never_covered")
+        .selectExpr(
+            "horizon", "n_flights", "n_covered", "n_flights - n_covered AS n_missing", "n_never AS n_never_covered"
+        )
     )
 
 

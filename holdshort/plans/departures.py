@@ -19,6 +19,11 @@ TRAFFIC_WINDOW = 600
 PREDICTION_KEY = ("flt_sep_id", "horizon")
 PREDICTION_TIMES = ("t_predict", "obt_predict")
 _PLAN_COLUMNS = ("obt_predict", "trwy", "actype", "depgnr", "sid", "center_crossing")
+# The part of a cleaned update that flights are identified by and features are made of.
+UPDATE_COLUMNS = (
+    *("t", "sfplid", "acid", "adep", "dest", "atd", "ata", "asrt", "at_predict"),
+    *("landplane", "civ_reg_gnr", "is_local", "dep_arr", *_PLAN_COLUMNS),
+)
 _TRACK_COLUMNS = ("t_taxi_start", "t_taxi_end", "rwy", "red_zone", "s_missed_rwy", "s_missed_red_zone", "t_spent")
 
 

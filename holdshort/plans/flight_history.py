@@ -18,14 +18,21 @@ class FlightHistory:
 
     def __init__(self, store: Store, name: str, schema: str, keys: Sequence[str]):
         self.table = KeyedTable(store, name, schema, keys)
-        self.deliveries = BatchTable(store, f"{name}/deliveries", f"file_name string, part string, line_id long, {FLIGHT_FIELDS}")
+        self.deliveries = BatchTable(
+            store, f"{name}/deliveries", f"file_name string, part string, line_id long, {FLIGHT_FIELDS}"
+        )
 
-    def merge(self, delivery: DataFrame, derive: Callable[[DataFrame], DataFrame], batch: int, logged: DataFrame | None = None) -> None:
-        """Store ``delivery`` and ``derive`` the plans it touches again, from all their delivered and ``logged`` updates.
+    def merge(
+        self, delivery: DataFrame, derive: Callable[[DataFrame], DataFrame], batch: int, logged: DataFrame | None = None
+    ) -> None:
+        """Store ``delivery`` and ``derive`` the plans it touches again, from their delivered and ``logged`` updates.
 
         The table changes in one commit at the end, so a merge that stopped can be run again as the same ``batch``.
         """
-        steps = [lambda: broadcast_if_small(delivery.select(*PLAN_KEY).distinct()), lambda: self.deliveries.append(delivery, batch)]
+        steps = [
+            lambda: broadcast_if_small(delivery.select(*PLAN_KEY).distinct()),
+            lambda: self.deliveries.append(delivery, batch),
+        ]
         plans, _ = concurrently(delivery.sparkSession, steps)
 
         def touched(rows: DataFrame) -> DataFrame:

@@ -82,7 +82,9 @@ def flight_direction(updates: DataFrame, home: str = HOME_AIRPORT) -> DataFrame:
 
 def best_times(updates: DataFrame) -> DataFrame:
     """Add the firmest known off-block time, ``obt_predict``, and arrival time, ``at_predict``."""
-    return updates.withColumns({"obt_predict": F.coalesce("tobt", "eobt", "sobt"), "at_predict": F.coalesce("slot", "eta")})
+    return updates.withColumns(
+        {"obt_predict": F.coalesce("tobt", "eobt", "sobt"), "at_predict": F.coalesce("slot", "eta")}
+    )
 
 
 def clean_flight_log(
@@ -105,7 +107,9 @@ def flown_flights(updates: DataFrame, rules: FlightRules = RULES) -> DataFrame:
     It ends at the last update that carries the time and begins where that update's session does. A corrected
     time therefore makes a second flight that overlaps the first.
     """
-    actuals = F.array(F.when(F.col("adep") == rules.home, F.col("atd")), F.when(F.col("dest") == rules.home, F.col("ata")))
+    actuals = F.array(
+        F.when(F.col("adep") == rules.home, F.col("atd")), F.when(F.col("dest") == rules.home, F.col("ata"))
+    )
     sessions = session_blocks(updates, PLAN_KEY, "t", rules.flight_gap)
     return (
         updates.select(*PLAN_KEY, "t", F.explode(actuals).alias("actual"))
@@ -149,6 +153,7 @@ def identify_flights(updates: DataFrame, rules: FlightRules = RULES) -> DataFram
 
 def flight_versions(updates: DataFrame, rules: FlightRules = RULES) -> DataFrame:
     """Each flight's updates, valid until its next one. A flight's last version is never valid."""
+    updates = checkpointed(updates)
     flights = checkpointed(identify_flights(updates, rules))
     members = interval_join(updates, flights, PLAN_KEY, "t", *FLIGHT_RANGE, closed=True)
     return validity_ranges(members, ["flt_sep_id"], "t").select(

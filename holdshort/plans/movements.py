@@ -8,20 +8,25 @@ from holdshort.functions.text import split_track_id
 from holdshort.functions.times import seconds_between
 from holdshort.operators.ranking import even_quantiles
 from holdshort.operators.sequence import with_neighbours
+from holdshort.plans.tracks import STATE
 
 TIMED_TYPES = ("arr", "dep")
 
 
+def with_previous_state(states: DataFrame) -> DataFrame:
+    """Add ``previous``, the track's state before, to a table that was stored without it."""
+    return states if "previous" in states.columns else with_neighbours(states, ["f_id_sep"], "t", STATE)
+
+
 def state_durations(states: DataFrame) -> DataFrame:
-    """Add ``previous_locs`` and ``duration``, the seconds until the next state; both null at a track's ends."""
-    return with_neighbours(states, ["f_id_sep"], "t", ["locs"]).select(
-        *states.columns, F.col("previous.locs").alias("previous_locs"), seconds_between("t", "next_time").alias("duration")
-    )
+    """Every state but a track's last, with its ``duration`` in seconds until the next."""
+    ended = with_previous_state(states).where(F.isnotnull("previous"))
+    return ended.select("f_id_sep", "previous.*", seconds_between("previous.t", "t").alias("duration"))
 
 
 def _transitions() -> dict[str, tuple[Column, Column]]:
     """For each kind of transition, when it happens and the runway or stand area where it does."""
-    was, now = F.col("previous_locs"), F.col("locs")
+    was, now = F.col("previous.locs"), F.col("locs")
     (was_runway, runway), (was_air, air), (was_stand, stand) = (
         (mentions(was, word), mentions(now, word)) for word in ("rwy", "air", "red_zone")
     )
@@ -40,7 +45,7 @@ def zone_transitions(states: DataFrame) -> DataFrame:
         F.when(happens, F.struct(F.lit(name).alias("transition"), place.alias("place")))
         for name, (happens, place) in _transitions().items()
     ]
-    return state_durations(states).select("f_id_sep", "t", F.inline(F.array_compact(F.array(*found))), "s_missed")
+    return with_previous_state(states).select("f_id_sep", "t", F.inline(F.array_compact(F.array(*found))), "s_missed")
 
 
 def dwell_times(states: DataFrame) -> DataFrame:
@@ -48,7 +53,6 @@ def dwell_times(states: DataFrame) -> DataFrame:
     queues = F.transform("queue", lambda runway: F.concat(runway, F.lit("_queue")))
     return (
         state_durations(states)
-        .where(F.isnotnull("duration"))
         .withColumn("label", F.explode(F.array_union(tag_outer_ramp(F.col("locs")), queues)))
         .groupBy("f_id_sep", "label")
         .agg(F.sum("duration").alias("dwell_seconds"))
@@ -77,7 +81,7 @@ def classify_movements(states: DataFrame) -> DataFrame:
     start, end = F.least(runway["t"], stand["t"]), F.greatest(runway["t"], stand["t"])
     callsign, track_start = split_track_id("f_id_sep")
     return (
-        state_durations(states)
+        with_previous_state(states)
         .groupBy("f_id_sep")
         .agg(*moments)
         .withColumn("movement_type", F.when(arrives & departs, "double").when(arrives, "arr").when(departs, "dep"))

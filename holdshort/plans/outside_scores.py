@@ -17,7 +17,9 @@ def with_outside_prediction(samples: DataFrame, scores: DataFrame, how: str = "i
 
 def match_scored_datasets(scores: DataFrame, departures: DataFrame) -> DataFrame:
     """Assign each scored file to the horizon with as many rows, and compare it with the file before it."""
-    horizons = departures.groupBy("horizon").agg(F.count("*").alias("n_rows")).groupBy("n_rows").agg(F.max("horizon").alias("horizon"))
+    horizons = departures.groupBy("horizon").agg(F.count("*").alias("n_rows")).groupBy("n_rows").agg(
+        F.max("horizon").alias("horizon")
+    )
     files = checkpointed(scores.groupBy("file_name").agg(F.count("*").alias("n_rows")).join(horizons, "n_rows", "left"))
     previous = F.lag("file_name").over(Window.partitionBy("horizon").orderBy("file_name"))
     pairs = files.where(F.isnotnull("horizon")).select("file_name", previous.alias("previous_file")).dropna()
@@ -32,4 +34,6 @@ def match_scored_datasets(scores: DataFrame, departures: DataFrame) -> DataFrame
         .agg(F.bool_and(F.col("surplus") == 0).alias("same_content"))
         .select("pair.*", "same_content")
     )
-    return files.join(verdicts, "file_name", "left").select("file_name", "n_rows", "horizon", "previous_file", "same_content")
+    return files.join(verdicts, "file_name", "left").select(
+        "file_name", "n_rows", "horizon", "previous_file", "same_content"
+    )

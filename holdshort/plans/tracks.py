@@ -43,8 +43,10 @@ def track_id(start: str) -> Column:
 
 
 def first_reports(positions: DataFrame, *columns: str) -> DataFrame:
-    """The first report loaded for each time and callsign."""
-    return dedup_ordered(positions.select("t", "f_id", "report_id", *columns), ["t", "f_id"], "report_id").drop("report_id")
+    """The first report loaded for each time and callsign. Reports without a ``report_id`` are already unique."""
+    if "report_id" in positions.columns:
+        positions = dedup_ordered(positions.select("t", "f_id", "report_id", *columns), ["t", "f_id"], "report_id")
+    return positions.select("t", "f_id", *columns)
 
 
 def track_summaries(positions: DataFrame, rules: SurfaceRules = RULES) -> DataFrame:
@@ -119,7 +121,9 @@ def queue_lengths(members: DataFrame, window: int = 600) -> DataFrame:
     )
 
 
-def reduce_tracks(positions: DataFrame, zones: ZoneIndex, rules: SurfaceRules = RULES, queues: bool = True) -> DataFrame:
+def reduce_tracks(
+    positions: DataFrame, zones: ZoneIndex, rules: SurfaceRules = RULES, queues: bool = True
+) -> DataFrame:
     """The reports at which a track starts or changes zone or queue, with the contact lost until the next.
 
     Without ``queues`` the search for neighbours is skipped, which is enough for taxi times and movement types.
@@ -128,7 +132,7 @@ def reduce_tracks(positions: DataFrame, zones: ZoneIndex, rules: SurfaceRules =
         reports = detect_queues(positions, zones, rules)
     else:
         reports = tag_positions(positions, zones, rules).withColumn("queue", no_tags()).drop("own_queue")
-    return _as_states(state_changes(reports, ["f_id"], "t", STATE, rules.track_gap, rules.cadence))
+    return _as_states(state_changes(reports, ["f_id"], "t", STATE, rules.track_gap, rules.cadence), "previous")
 
 
 def reduce_track_slices(

@@ -18,6 +18,12 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM does not compile longer methods, which the 45-column flight rows would otherwise produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Micro-batches and training passes repeat their plans; these keep the generated code at hand.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -60,6 +66,11 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks to ask for where rows are few but costly, so that they are not merged for their size."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it survives the loss of any executor."""
     shared_folder(df.sparkSession)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructType
+from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from holdshort.sources.tables import SCHEMAS
 
@@ -14,7 +14,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 # With a null marker that text never holds, an empty field reads as null and a quoted empty one as ''.
-_NULL_MARKER = "￿"
+_NULL_MARKER = "\uffff"
+_FORM_HEADERS = {"start": "t_start", "period": "period_text"}
 
 
 def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -34,18 +35,28 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options
 
 def read_aircraft_types(spark: SparkSession, path: str, numbered: bool = True, **options) -> DataFrame:
     """The type catalogue. Unless ``numbered``, it is one file without ``row_id`` and the row order stands in."""
-    return _read_in_row_order(spark, path, "aircraft_types", numbered, options)
+    schema = StructType.fromDDL(SCHEMAS["aircraft_types"])
+    rows = read_csv(spark, path, schema if numbered else schema[1:], **options)
+    return rows if numbered else _in_row_order(rows)
 
 
 def read_runway_forms(spark: SparkSession, path: str, numbered: bool = True, **options) -> DataFrame:
-    """The runway forms, read like ``read_aircraft_types``."""
-    return _read_in_row_order(spark, path, "runway_forms", numbered, options)
+    """The runway forms. Unless ``numbered``, they are one export with many more columns, picked by header."""
+    schema = StructType.fromDDL(SCHEMAS["runway_forms"])
+    if numbered:
+        return read_csv(spark, path, schema, **options)
+    header = [_FORM_HEADERS.get(name, name) for name in spark.read.options(**{**_DIALECT, **options}).csv(path).columns]
+    layout = StructType([schema[name] if name in schema.names else StructField(name, StringType()) for name in header])
+    return _in_row_order(read_csv(spark, path, layout, **options)).select(*schema.names)
 
 
-def read_forecasts(spark: SparkSession, values_path: str, meta_path: str, **options) -> tuple[DataFrame, DataFrame]:
-    """The value lists and the publication times of the weather forecasts."""
+def read_forecasts(
+    spark: SparkSession, values_path: str, meta_path: str, first_id: int | None = None, **options
+) -> tuple[DataFrame, DataFrame]:
+    """The value lists and the publication times of the weather forecasts, optionally from ``first_id`` on."""
+    wanted = F.lit(True) if first_id is None else F.col("forecast_id") >= first_id
     values = read_csv(spark, values_path, SCHEMAS["forecast_values"], **options)
-    return values, read_csv(spark, meta_path, SCHEMAS["forecast_meta"], **options)
+    return values.where(wanted), read_csv(spark, meta_path, SCHEMAS["forecast_meta"], **options).where(wanted)
 
 
 def read_horizon_datasets(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -54,8 +65,5 @@ def read_horizon_datasets(spark: SparkSession, folder: str, schema: StructType |
     return read_csv(spark, folder, schema, recursiveFileLookup=True).select(stem.alias("dataset_name"), "*")
 
 
-def _read_in_row_order(spark: SparkSession, path: str, table: str, numbered: bool, options: dict) -> DataFrame:
-    schema = StructType.fromDDL(SCHEMAS[table])
-    if numbered:
-        return read_csv(spark, path, schema, **options)
-    return read_csv(spark, path, schema[1:], **options).select(F.monotonically_increasing_id().alias("row_id"), "*")
+def _in_row_order(rows: DataFrame) -> DataFrame:
+    return rows.select(F.monotonically_increasing_id().alias("row_id"), "*")

@@ -17,7 +17,8 @@ LINE_ORDER = ("file_name", "part", "line_id")
 
 
 def _file_name(scan: DataFrame) -> Column:
-    return F.col("file_name" if "file_name" in scan.columns else "_metadata.file_name").cast("string").alias("file_name")
+    source = "file_name" if "file_name" in scan.columns else "_metadata.file_name"
+    return F.col(source).cast("string").alias("file_name")
 
 
 def read_lines(spark: SparkSession, folder: str, names: list[str] | None = None) -> DataFrame:

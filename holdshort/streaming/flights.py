@@ -7,7 +7,7 @@ from holdshort.columns import PLAN_KEY
 from holdshort.operators.sequence import sessionize
 from holdshort.plans.flights import RULES, FlightRules, best_times, usable_updates
 from holdshort.session import checkpointed
-from holdshort.sources.incremental import KeyedTable
+from holdshort.sources.incremental import KeyedTable, spans_near
 from holdshort.sources.store import Store
 from holdshort.streaming.runner import StreamingJob
 
@@ -18,7 +18,9 @@ class LiveBursts(StreamingJob):
     def __init__(self, store: Store, rules: FlightRules = RULES):
         super().__init__(store)
         self.rules = rules
-        schema = "sfplid long, acid string, burst_start timestamp, burst_end timestamp, n_updates long, last_log_id long"
+        schema = (
+            "sfplid long, acid string, burst_start timestamp, burst_end timestamp, n_updates long, last_log_id long"
+        )
         self.bursts = KeyedTable(store, "bursts", schema, [*PLAN_KEY, "burst_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -28,8 +30,8 @@ class LiveBursts(StreamingJob):
         fresh = rows.groupBy(*PLAN_KEY, F.col("t").alias("burst_start"), F.col("t").alias("burst_end")).agg(
             F.count("*").alias("n_updates"), F.max("log_id").alias("last_log_id")
         )
-        touched = rows.select(*PLAN_KEY).distinct()
-        stored = checkpointed(self.bursts.current(batch, lambda bursts: bursts.join(touched, list(PLAN_KEY), "left_semi")))
+        nearby = spans_near(rows, PLAN_KEY, "t", "burst_start", "burst_end", self.rules.burst_gap)
+        stored = checkpointed(self.bursts.current(batch, nearby))
         merged = (
             sessionize(stored.unionByName(fresh), PLAN_KEY, "burst_start", self.rules.burst_gap + 1, "burst_end")
             .groupBy(*PLAN_KEY, F.col("session_start").alias("burst_start"))

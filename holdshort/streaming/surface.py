@@ -11,13 +11,15 @@ from holdshort.operators.sequence import sessionize
 from holdshort.plans.movements import TIMED_TYPES, classify_movements
 from holdshort.plans.tracks import RULES, SurfaceRules, is_slow, queue_lengths, queue_members, reduce_tracks
 from holdshort.session import checkpointed
-from holdshort.sources.incremental import KeyedTable, PositionStore
+from holdshort.sources.incremental import KeyedTable, PositionStore, spans_near
 from holdshort.sources.store import Store
 from holdshort.streaming.runner import StreamingJob
 
 TRACK_KEY = ("f_id", "track_start")
 _TRACK = "f_id string, track_start timestamp, track_end timestamp, n_reports long"
-_MOVEMENT = "movement_type string, t_taxi_start timestamp, t_taxi_end timestamp, t_taxi long, rwy string, red_zone string"
+_MOVEMENT = (
+    "movement_type string, t_taxi_start timestamp, t_taxi_end timestamp, t_taxi long, rwy string, red_zone string"
+)
 
 
 class StoredPositions(StreamingJob):
@@ -52,15 +54,23 @@ class LiveTracks(StoredPositions):
         fresh = new_reports.groupBy("f_id", time_bucket("t", gap).alias("block")).agg(
             F.min("t").alias("track_start"), F.max("t").alias("track_end"), F.count("*").alias("n_reports")
         )
-        stored = self.tracks.current(batch, lambda rows: rows.join(new_reports.select("f_id").distinct(), "f_id", "left_semi"))
-        spans = checkpointed(sessionize(checkpointed(union_all(stored, fresh)), ["f_id"], "track_start", gap, "track_end"))
+        stored = self.tracks.current(batch, spans_near(new_reports, ["f_id"], "t", "track_start", "track_end", gap))
+        spans = checkpointed(
+            sessionize(checkpointed(union_all(stored, fresh)), ["f_id"], "track_start", gap, "track_end")
+        )
         changed = checkpointed(
             spans.groupBy("f_id", "session_start")
-            .agg(F.max("track_end").alias("track_end"), F.sum("n_reports").alias("n_reports"), F.count("block").alias("fresh"))
+            .agg(
+                F.max("track_end").alias("track_end"),
+                F.sum("n_reports").alias("n_reports"),
+                F.count("block").alias("fresh"),
+            )
             .where("fresh > 0")
         )
         superseded = spans.where("block IS NULL").join(changed, ["f_id", "session_start"], "left_semi")
-        self.tracks.replace(superseded, self.describe(changed.withColumnRenamed("session_start", "track_start"), batch), batch)
+        self.tracks.replace(
+            superseded, self.describe(changed.withColumnRenamed("session_start", "track_start"), batch), batch
+        )
 
     def describe(self, tracks: DataFrame, batch: int) -> DataFrame:
         """The rows to store for new and changed tracks."""
@@ -81,8 +91,10 @@ class LiveTaxiTimes(LiveTracks):
 
     def describe(self, tracks: DataFrame, batch: int) -> DataFrame:
         span = ("track_start", "track_end")
-        reports = interval_join(self.positions.during(tracks, *span, batch + 1), tracks, ["f_id"], "t", *span, closed=True)
-        states = checkpointed(reduce_tracks(reports, self.zones, self.rules, queues=False))
+        reports = interval_join(
+            self.positions.during(tracks, *span, batch + 1), tracks, ["f_id"], "t", *span, closed=True
+        )
+        states = reduce_tracks(reports, self.zones, self.rules, queues=False)
         return tracks.join(classify_movements(states), list(TRACK_KEY))
 
     def result(self) -> DataFrame:

@@ -186,6 +186,7 @@ def _forms(rng):
 
 def _history(rng):
     spent = ["{'36L_queue': 30, 'ramp': 5}", '{"04/22_queue": 7, "36l_queue": 2}', "{'36L_queue': 4", "{}", None]
+    gates = ["D7", "d7", "SA1", "1s", "É1B"]
     rows = []
     for flight in range(130):
         request = rng.randrange(50) * 15 * DAY + rng.choice([0, 0, 600, 3_916, 3_917])
@@ -206,7 +207,7 @@ def _history(rng):
                     "rvrcat": rng.choice(["OK", "(null)", None]),
                     "trwy": rng.choice(["36L", "36L", "24", None]),
                     "center_crossing": rng.choice(["V", "-", "", None]),
-                    "depgnr": _mostly(rng, rng.choice(["D7", "d7", "SA1", "1s", "É1B"]), "S12", "12", None) if flight else "D7",
+                    "depgnr": _mostly(rng, rng.choice(gates), "S12", "12", None) if flight else "D7",
                     "wtc": rng.choice(["M", "H", None]),
                     "actype": rng.choice(["10", "9", " JET", "𝔸", "ﬁ"]),
                 }
@@ -217,10 +218,15 @@ def _history(rng):
 def _scores(rng, history):
     def scored(name, horizon):
         samples = [row["sample_id"] for row in history if row["horizon"] == horizon]
-        return [{"sample_id": s, "file_name": name, "predicted_t_taxi": _mostly(rng, rng.uniform(500, 800))} for s in samples]
+        return [
+            {"sample_id": s, "file_name": name, "predicted_t_taxi": _mostly(rng, rng.uniform(500, 800))}
+            for s in samples
+        ]
 
     first = scored("b.csv", 30)
-    return [*first, *({**row, "file_name": "c.csv"} for row in first), *scored("a.csv", 30), *scored("Z.csv", 0)[:40] * 2]
+    return [
+        *first, *({**row, "file_name": "c.csv"} for row in first), *scored("a.csv", 30), *scored("Z.csv", 0)[:40] * 2
+    ]
 
 
 def _result_lines(rng):
@@ -236,5 +242,7 @@ def _result_lines(rng):
             rng.choice(["model_type", "model_type", "Model_Type"]): rng.choice(["tree", "Tree"]),
         }
         text = json.dumps(record)
-        lines.append(_mostly(rng, rng.choice([text, text.replace('"', "'")]), text[:-1], text + "}", f"[{text}]", "", "null"))
+        lines.append(
+            _mostly(rng, rng.choice([text, text.replace('"', "'")]), text[:-1], text + "}", f"[{text}]", "", "null")
+        )
     return [{"file_name": f"{rng.choice('xy')}.results", "line_text": text} for text in lines + lines[:20]]

@@ -66,7 +66,9 @@ def log_link(x: np.ndarray, y: np.ndarray, power: int) -> np.ndarray:
 def huber_objective(x: np.ndarray, y: np.ndarray, w: np.ndarray, alpha: float, epsilon: float) -> tuple[float, float]:
     """The objective at the best scale for the weights ``w``, and that scale."""
     scales, size = np.geomspace(1e-4, 1e3, 500)[:, None], np.abs(y - x @ w)
-    losses = (scales + np.where(size < epsilon * scales, size**2 / scales, 2 * epsilon * size - epsilon**2 * scales)).sum(axis=1)
+    losses = (
+        scales + np.where(size < epsilon * scales, size**2 / scales, 2 * epsilon * size - epsilon**2 * scales)
+    ).sum(axis=1)
     return losses.min() + alpha * (w[1:] ** 2).sum(), scales[losses.argmin(), 0]
 
 

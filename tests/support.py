@@ -3,6 +3,7 @@
 import os
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from pathlib import Path
 from unittest.mock import patch
 
@@ -11,10 +12,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from holdshort.session import concurrently
 from holdshort.sources.tables import SCHEMAS
 
 # A midnight, so that small offsets on either side cross day and hour buckets.
@@ -75,10 +77,25 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def check_statement(spark: SparkSession, job, sql: str, folders: list[str]) -> None:
+    """A job gives the rows of ``sql`` on each of several data folders, which are run side by side."""
+
+    def check(folder: str) -> None:
+        try:
+            assert_same_rows(job(spark, folder), run_sql(sql, folder))
+        except Exception as error:
+            error.add_note(f"on {folder}")
+            raise
+
+    concurrently(spark, [partial(check, folder) for folder in folders])
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order; floating-point values may differ in their last digits."""
     actual, expected = _comparable(actual), _comparable(expected)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert list(zip(actual.schema.names, actual.schema.types)) == list(
+        zip(expected.schema.names, expected.schema.types)
+    )
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for name in actual.column_names:
         if pa.types.is_floating(actual[name].type):

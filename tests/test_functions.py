@@ -16,12 +16,17 @@ def evaluate(spark, function, cases: dict, data_type: str = "string") -> dict:
 def test_periods_are_repaired_or_rejected(spark):
     cases = dict.fromkeys(["0600-1400", "0600=1400", "06001400", "2200--0600", " -0600-1400- "], 480)
     cases |= {"0000-UFN": 1439, "0730=UFN": 1439, "0600-0600": 0}
-    cases |= dict.fromkeys(["UFN", "0700-ufn", "0700UFN", "0600 - 1400", "0600---1400", "0660-1400", "0600-1400\n", "", None])
+    cases |= dict.fromkeys(
+        ["UFN", "0700-ufn", "0700UFN", "0600 - 1400", "0600---1400", "0660-1400", "0600-1400\n", "", None]
+    )
     assert evaluate(spark, times.period_minutes, cases) == cases
 
 
 def test_forecast_times_are_day_first_and_strict(spark):
-    cases = {"1/2/2023": datetime(2023, 2, 1, tzinfo=UTC), "12/03/2023 02:30:00": datetime(2023, 3, 12, 2, 30, tzinfo=UTC)}
+    cases = {
+        "1/2/2023": datetime(2023, 2, 1, tzinfo=UTC),
+        "12/03/2023 02:30:00": datetime(2023, 3, 12, 2, 30, tzinfo=UTC),
+    }
     cases |= dict.fromkeys(["29/2/2023", "1/2/23", "1/2/2023 24:00:00", "1/2/2023 ", "1/2/2023 1:00:00", None])
     assert evaluate(spark, times.parse_forecast_time, cases) == cases
 
@@ -58,7 +63,9 @@ def test_only_one_complete_object_is_a_record(spark):
 
 
 def test_track_ids_split_at_the_last_underscore(table):
-    ids = table([("TUG_4_A", at(0))], "f_id string, t timestamp").select(text.composite_id("f_id", F.unix_seconds("t")).alias("id"))
+    ids = table([("TUG_4_A", at(0))], "f_id string, t timestamp").select(
+        text.composite_id("f_id", F.unix_seconds("t")).alias("id")
+    )
     assert rows_of(ids.select(*text.split_track_id("id"))) == [("TUG_4_A", 0)]
 
 
@@ -74,7 +81,9 @@ def test_speed_thresholds_are_inclusive(spark):
     holding = {15: ["35"], 16: [], None: []}
     airborne = {204: False, 205: True, None: False}
     assert evaluate(spark, lambda gs: tags.queue_names(zones, gs), holding, "long") == holding
-    assert evaluate(spark, lambda gs: F.array_contains(tags.tag_airborne(zones, gs), "air"), airborne, "long") == airborne
+    assert evaluate(
+        spark, lambda gs: F.array_contains(tags.tag_airborne(zones, gs), "air"), airborne, "long"
+    ) == airborne
 
 
 def test_a_runway_matches_only_a_whole_end_of_a_strip(spark):

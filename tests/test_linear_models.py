@@ -10,7 +10,8 @@ from holdshort.jobs import feedback, linear, searches
 from holdshort.jobs.samples import main_samples
 from holdshort.jobs.statements import statement
 from holdshort.models.design import Design
-from holdshort.models.linear import TUNED_HUBER, Huber, Ridge, fit_learners, linear_models
+from holdshort.models.linear import TUNED_HUBER, ElasticNet, Huber, Ridge, fit_learners, linear_models
+from holdshort.models.selection import greedy_sparse_model
 from holdshort.sources.results import read_results
 from tests import dense
 from tests.dense import rms
@@ -71,22 +72,37 @@ def test_generalized_models(spark, data_dir, rows, train, design, problem):
 def test_huber_comes_close_to_its_minimum(spark, data_dir, rows, train, learner):
     x, y = dense.encode(rows, train, CHOSEN_FEATURES)[train].to_numpy(), rows.t_taxi[train].to_numpy(float)
     samples = main_samples(spark, data_dir)
-    predicted = by_sample(linear_models(samples.train, {"huber": learner}, CHOSEN_FEATURES).predict(samples.train), rows[train])
+    predicted = by_sample(
+        linear_models(samples.train, {"huber": learner}, CHOSEN_FEATURES).predict(samples.train), rows[train]
+    )
     reached, _ = dense.huber_objective(x, y, dense.ridge(x, predicted.huber, 1e-7), learner.alpha, learner.epsilon)
     assert reached < 1.002 * dense.least_huber_objective(x, y, learner.alpha, learner.epsilon)
 
 
-def test_designs_too_wide_for_normal_equations_give_the_same_weights(spark, data_dir):
+@pytest.mark.parametrize(
+    "fit",
+    [
+        lambda design: fit_learners(design, {"ridge": Ridge(30.0)}),
+        lambda design: fit_learners(design, {"elastic_net": ElasticNet()}),
+        lambda design: greedy_sparse_model(design, steps=4)[0],
+    ],
+    ids=["ridge", "elastic net", "greedy"],
+)
+def test_designs_too_wide_for_normal_equations_give_the_same_weights(spark, data_dir, fit):
     with Design.learn(main_samples(spark, data_dir).train, ALL_FEATURES.only(["n_dep", "wtc", "trwy"])) as narrow:
-        direct, iterative = (fit_learners(d, {"m": Ridge(30.0)}).weights["m"][0] for d in (narrow, replace(narrow, max_cells=0)))
-    assert iterative == pytest.approx(direct, abs=0.05)
+        (direct,), (iterative,) = (fit(design).weights.values() for design in (narrow, replace(narrow, max_cells=0)))
+    assert iterative[0] == pytest.approx(direct[0], abs=0.05)
 
 
 def test_cross_validation(spark, data_dir, problem, tmp_path):
     x, y = problem
-    result = linear.cross_validated_penalty(spark, data_dir, str(tmp_path)).toPandas().set_index(["model_name", "alpha"])
+    trials = linear.cross_validated_penalty(spark, data_dir, str(tmp_path))
+    result = trials.toPandas().set_index(["model_name", "alpha"])
     fold = 5 * np.arange(len(y)) // len(y)
-    solvers = {("ridge", 0.1): lambda *p: dense.ridge(*p, 0.1), ("lasso", 1.0): lambda *p: dense.elastic_net(*p, 1.0, 0.0)}
+    solvers = {
+        ("ridge", 0.1): lambda *p: dense.ridge(*p, 0.1),
+        ("lasso", 1.0): lambda *p: dense.elastic_net(*p, 1.0, 0.0),
+    }
     solvers["elastic_net", 0.1] = lambda *p: dense.elastic_net(*p, 0.05, 0.05)
     for trial, solve in solvers.items():
         errors = [rms(x[fold == k] @ solve(x[fold != k], y[fold != k]) - y[fold == k]) ** 2 for k in range(5)]
@@ -122,13 +138,16 @@ def test_the_sweep_scores_every_candidate(spark, data_dir, rows, train, design,
     result = linear.linear_model_sweep(spark, data_dir).toPandas().set_index("model_name")
     errors = (design @ dense.ridge(*problem, 1.0) - rows.t_taxi)[~train]
     assert list(result.status) == ["ok"] * 10 and (result.mae <= result.rmse).all()
-    assert result.loc["ridge", ["n_validate", "rmse", "pct_2min"]].tolist() == pytest.approx([len(errors), rms(errors), 100 * (errors.abs() < 120).mean()])
+    assert result.loc["ridge", ["n_validate", "rmse", "pct_2min"]].tolist() == pytest.approx(
+        [len(errors), rms(errors), 100 * (errors.abs() < 120).mean()]
+    )
     assert result.baseline_mae["ridge"] == pytest.approx((rows.t_taxi[~train] - problem[1].mean()).abs().mean())
 
 
 def test_genetic_selection_reports_reproducible_costs_and_can_continue(spark, data_dir, rows, train, tmp_path):
     def search(**options):
-        return searches.genetic_feature_selection(spark, data_dir, str(tmp_path), population=20, **options).orderBy("generation").collect()
+        generations = searches.genetic_feature_selection(spark, data_dir, str(tmp_path), population=20, **options)
+        return generations.orderBy("generation").collect()
 
     history = search(generations=6)
     assert [row.cost for row in history] == sorted((row.cost for row in history), reverse=True)
@@ -140,7 +159,9 @@ def test_genetic_selection_reports_reproducible_costs_and_can_continue(spark, da
 
 
 def test_huber_beats_the_mean_at_its_own_horizon(spark, data_dir):
-    result = linear.huber_horizon_matrix(spark, data_dir).selectExpr("*", "abs(prediction - t_taxi) AS error").toPandas()
+    result = linear.huber_horizon_matrix(spark, data_dir).selectExpr(
+        "*", "abs(prediction - t_taxi) AS error"
+    ).toPandas()
     errors = result.groupby(["train_horizon", "horizon"]).error.agg(["mean", "count"])
     for baseline in run_sql(statement("mean_baseline_horizons"), data_dir).to_pylist():
         mae, count = errors.loc[baseline["train_horizon"], baseline["test_horizon"]]
@@ -148,7 +169,12 @@ def test_huber_beats_the_mean_at_its_own_horizon(spark, data_dir):
 
 
 def test_the_backtest_has_the_folds_of_the_lookup_backtest(spark, data_dir):
-    folds, columns = linear.huber_monthly_backtest(spark, data_dir), ["window_months", "month_index", "n_train", "n_test"]
+    folds, columns = linear.huber_monthly_backtest(spark, data_dir), [
+        "window_months",
+        "month_index",
+        "n_train",
+        "n_test",
+    ]
     assert_same_rows(folds.select(*columns), run_sql(statement("group_mean_backtest"), data_dir).select(columns))
     assert folds.where("mae <= rmse AND rmse < 1e4").count() == 72
 

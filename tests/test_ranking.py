@@ -15,15 +15,25 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 def test_ranks_run_on_across_partitions(table):
     groups = {"large": random.Random(0).sample(range(10**6), 500), None: [5, 3], "lone": [1]}
     rows = table([(group, value) for group, values in groups.items() for value in values], "group string, value int")
-    expected = [(g, value, rank, len(values)) for g, values in groups.items() for rank, value in enumerate(sorted(values))]
+    expected = [
+        (g, value, rank, len(values)) for g, values in groups.items() for rank, value in enumerate(sorted(values))
+    ]
     assert rows_of(ranked(rows, ["group"], ["value"])) == in_order(expected)
 
 
 @pytest.mark.parametrize("steps", [2, 4, 47])
 def test_quantiles_are_exact(table, steps):
     rng = np.random.default_rng(0)
-    groups = {"smooth": rng.normal(size=400), "tied": rng.choice([1.0, 1.0, 1.0, 7.0], 301), "pair": [1.0, 4.0], "lone": [2.0]}
-    rows = [(group, float(value)) for group, values in groups.items() for value in values] + [("pair", None), ("none", None)]
+    groups = {
+        "smooth": rng.normal(size=400),
+        "tied": rng.choice([1.0, 1.0, 1.0, 7.0], 301),
+        "pair": [1.0, 4.0],
+        "lone": [2.0],
+    }
+    rows = [(group, float(value)) for group, values in groups.items() for value in values] + [
+        ("pair", None),
+        ("none", None),
+    ]
     result = rows_of(even_quantiles(table(rows, "group string, value double"), ["group"], "value", steps))
     assert [(group, n) for group, n, _ in result] == sorted((group, len(values)) for group, values in groups.items())
     for group, _, quantiles in result:
@@ -54,7 +64,11 @@ def test_unions_match_columns_by_name(table):
 
 def test_membership_does_not_multiply_rows(table):
     rows, members = table([("a",), ("b",), (None,)], "kind string"), table([("a",), ("a",), (None,)], "name string")
-    assert rows_of(lookups.membership_flag(rows, members, "kind", "name", "listed")) == [("a", True), ("b", False), (None, False)]
+    assert rows_of(lookups.membership_flag(rows, members, "kind", "name", "listed")) == [
+        ("a", True),
+        ("b", False),
+        (None, False),
+    ]
 
 
 def test_size_checks_never_truncate(spark):

@@ -23,15 +23,27 @@ def walks():
 
     def walk(length, changes):
         seconds = accumulate(rng.choices([1, 1, 1, 2, 3, GAP - 1, GAP, 50], k=length), initial=-300)
-        states = accumulate(range(length), lambda state, _: rng.choice(["a", "b", None]) if rng.random() < changes else state, initial="a")
+        states = accumulate(
+            range(length),
+            lambda state, _: rng.choice(["a", "b", None]) if rng.random() < changes else state,
+            initial="a",
+        )
         return list(zip(seconds, states))
 
-    return {"busy": walk(300, 0.5), "calm": walk(150, 0.03), "steady": [(s, "a") for s in range(-99, 99, 2)], "lone": [(0, None)]}
+    return {
+        "busy": walk(300, 0.5),
+        "calm": walk(150, 0.03),
+        "steady": [(s, "a") for s in range(-99, 99, 2)],
+        "lone": [(0, None)],
+    }
 
 
 @pytest.fixture
 def events(table, walks):
-    return table([(key, at(s), state) for key, walk in walks.items() for s, state in walk], "key string, t timestamp, state string")
+    return table(
+        [(key, at(s), state) for key, walk in walks.items() for s, state in walk],
+        "key string, t timestamp, state string",
+    )
 
 
 def sessions_of(seconds):
@@ -58,9 +70,13 @@ def test_neighbours_and_validity_ranges(events, walks, bucket):
     none = [(None, None)]
     triples = [(key, *rows) for key, walk in walks.items() for rows in zip(none + walk, walk, walk[1:] + none)]
     neighbours = sequence.with_neighbours(events, ["key"], "t", ["state"], bucket)
-    assert rows_of(neighbours, "key", "t", "previous.state", "next_time") == in_order((k, b[0], a[1], c[0]) for k, a, b, c in triples)
+    assert rows_of(neighbours, "key", "t", "previous.state", "next_time") == in_order(
+        (k, b[0], a[1], c[0]) for k, a, b, c in triples
+    )
     ranges = sequence.validity_ranges(events, ["key"], "t", bucket)
-    assert rows_of(ranges, "key", "valid_from", "valid_to") == in_order((k, b[0], b[0] if c[0] is None else c[0]) for k, _, b, c in triples)
+    assert rows_of(ranges, "key", "valid_from", "valid_to") == in_order(
+        (k, b[0], b[0] if c[0] is None else c[0]) for k, _, b, c in triples
+    )
 
 
 @BUCKETS
@@ -97,7 +113,9 @@ def test_session_summary_ignores_repeated_instants(events, walks):
 @BUCKETS
 def test_bursts_keep_their_last_row(events, walks, bucket):
     copies = events.withColumn("copy", F.explode(F.lit([1, 2])))
-    expected = [(key, a[0], 2) for key, walk in walks.items() for a, b in zip(walk, [*walk[1:], (10**6,)]) if b[0] - a[0] > 2]
+    expected = [
+        (key, a[0], 2) for key, walk in walks.items() for a, b in zip(walk, [*walk[1:], (10**6,)]) if b[0] - a[0] > 2
+    ]
     result = sequence.collapse_bursts(copies, ["key"], "t", ["copy"], 2, bucket)
     assert rows_of(result, "key", "t", "copy") == in_order(expected)
 
@@ -113,4 +131,7 @@ def test_state_changes_count_the_gap_into_each_run(events, walks, bucket):
                 expected.append([key, second, state, start, silent, 0])
             expected[-1][-1] += silent
     result = state_changes(events, ["key"], "t", ["state"], GAP, bucket=bucket)
-    assert rows_of(result, "key", "t", "state", "session_start", "s_last_contact", "s_missed") == in_order(map(tuple, expected))
+    runs = rows_of(result, *events.columns, "session_start", "s_last_contact", "s_missed")
+    assert runs == in_order(map(tuple, expected))
+    lagged = sequence.with_neighbours(result.drop("previous"), ["key", "session_start"], "t", ["state"])
+    assert rows_of(result, "key", "t", "previous") == rows_of(lagged, "key", "t", "previous")

@@ -39,22 +39,33 @@ def update(second: int, gate: str) -> str:
 
 
 def test_feed_readers_type_their_fields(spark, tmp_path):
-    positions = deliver(tmp_path / "a", {"1.ast.gz": [report(0, " A"), report(1, ""), report(2, "A", 7.5), f"{report(3, 'A')}\r"]})
-    assert rows_of(feeds.read_positions(spark, positions), "t", "f_id", "ssr", "y") == [(0, " A", None, 2.0), (3, "A", None, 2.0)]
+    positions = deliver(
+        tmp_path / "a", {"1.ast.gz": [report(0, " A"), report(1, ""), report(2, "A", 7.5), f"{report(3, 'A')}\r"]}
+    )
+    assert rows_of(feeds.read_positions(spark, positions), "t", "f_id", "ssr", "y") == [
+        (0, " A", None, 2.0),
+        (3, "A", None, 2.0),
+    ]
     flights = deliver(tmp_path / "f", {"1.flt.gz": [update(0, " D 7") + ";extra", update(1, "D7")[:-1]]})
-    assert rows_of(feeds.read_flight_log(spark, flights), "t", "acid", "depgnr", "reg") == [(BASE_EPOCH, "AB1", "D7", None)]
+    assert rows_of(feeds.read_flight_log(spark, flights), "t", "acid", "depgnr", "reg") == [
+        (BASE_EPOCH, "AB1", "D7", None)
+    ]
 
 
 def test_position_files_load_once_and_never_replace(spark, tmp_path):
     data = write_tables(tmp_path / "data", positions=[{"report_id": 1, "t": at(0), "f_id": "A", "trk": 0}])
-    first = {"2.ast.gz": [report(0, "A"), report(1, "A", 2), report(1, "A", 3), "broken"], "notes.txt.gz": [report(9, "A")]}
+    first = {
+        "2.ast.gz": [report(0, "A"), report(1, "A", 2), report(1, "A", 3), "broken"],
+        "notes.txt.gz": [report(9, "A")],
+    }
     inbox, out = deliver(tmp_path / "inbox", first), str(tmp_path / "out")
     assert rows_of(loading.ingest_position_files(spark, data, inbox, out), "t", "trk") == [(1, 2)]
 
     deliver(tmp_path / "inbox", {"1.ast.gz": [report(1, "A", 4), report(2, "A", 5)], "2.ast.gz": [report(3, "A")]})
     for _ in range(2):
         assert rows_of(loading.ingest_position_files(spark, data, inbox, out), "t", "trk") == [(1, 2), (2, 5)]
-    assert rows_of(spark.read.parquet(f"{out}/bad_position_lines"), "file_name", "line_text") == [("2.ast.gz", "broken")]
+    quarantine = spark.read.parquet(f"{out}/bad_position_lines")
+    assert rows_of(quarantine, "file_name", "line_text") == [("2.ast.gz", "broken")]
 
 
 def test_a_later_file_can_continue_a_burst(spark, tmp_path, empty_dir):
@@ -85,13 +96,25 @@ def test_zone_files_skip_what_is_not_a_ring(table):
         "d": f"{{'moved': {ring}}}",
     }
     good, bad = parse_zone_files(table(bodies.items(), "file_name string, body string"))
-    assert rows_of(good, "zone_name", "ring_no", "file_name", "ring.x") == [("moved", 0, "b", [0, 10, 0]), ("twice", 1, "a", [0, 10, 0])]
-    skipped = [("a", "twice"), *(("b", name) for name in ("3d", "gap", "none", "quoted", "spoilt", "text")), ("c", None), ("d", None)]
+    assert rows_of(good, "zone_name", "ring_no", "file_name", "ring.x") == [
+        ("moved", 0, "b", [0, 10, 0]),
+        ("twice", 1, "a", [0, 10, 0]),
+    ]
+    skipped = [
+        ("a", "twice"),
+        *(("b", name) for name in ("3d", "gap", "none", "quoted", "spoilt", "text")),
+        ("c", None),
+        ("d", None),
+    ]
     assert rows_of(bad, "file_name", "zone_name") == skipped
 
 
 def test_written_zone_files_read_back(spark, table, tmp_path, many_partitions):
-    rings = [(name, n, [(n, 0.125), (1, 1), (2, 1e-7)]) for name, count in (('a "b"', 1), ("many", 20), ("z", 1)) for n in range(count)]
+    rings = [
+        (name, n, [(n, 0.125), (1, 1), (2, 1e-7)])
+        for name, count in (('a "b"', 1), ("many", 20), ("z", 1))
+        for n in range(count)
+    ]
     zones = table(rings, "zone_name string, ring_no int, ring array<struct<x: double, y: double>>")
     write_zone_file(zones, f"{tmp_path}/file_name=all.json")
     assert rows_of(read_polygons(spark, str(tmp_path)).drop("file_name")) == rows_of(zones)
@@ -100,7 +123,11 @@ def test_written_zone_files_read_back(spark, table, tmp_path, many_partitions):
 def test_red_zones_are_written_under_both_namings(spark, tmp_path):
     vertices = surface.red_zones_from_map(spark, data_folder("sf0.001"), str(tmp_path))
     numbered, merged = (
-        json.loads("".join(part.read_text() for part in sorted((tmp_path / "red_zones" / f"file_name={name}.json").glob("part-*"))))
+        json.loads(
+            "".join(
+                part.read_text() for part in sorted((tmp_path / "red_zones" / f"file_name={name}.json").glob("part-*"))
+            )
+        )
         for name in ("numbered", "merged")
     )
     assert sum(map(len, numbered.values())) == vertices.count()
@@ -136,14 +163,27 @@ def test_csv_keeps_every_kind_of_text(spark, table, tmp_path):
 
 
 def test_plain_csv_files_are_named_by_stem_and_ordered_by_row(spark, tmp_path):
-    (tmp_path / "types_h0.csv").write_bytes(b"maker,model,designator,description,engine,count,wtc\r\n,,B,,,,M\r\n,,A,,,,H\r\n")
-    assert rows_of(delimited.read_aircraft_types(spark, str(tmp_path), numbered=False), "row_id", "wtc") == [(0, "M"), (1, "H")]
+    (tmp_path / "types_h0.csv").write_bytes(
+        b"maker,model,designator,description,engine,count,wtc\r\n,,B,,,,M\r\n,,A,,,,H\r\n"
+    )
+    catalogue = delimited.read_aircraft_types(spark, str(tmp_path), numbered=False)
+    assert rows_of(catalogue, "row_id", "wtc") == [(0, "M"), (1, "H")]
     datasets = delimited.read_horizon_datasets(spark, str(tmp_path), ", ".join(f"c{n} string" for n in range(7)))
     assert rows_of(datasets, "dataset_name", "c2") == [("types_h0", "A"), ("types_h0", "B")]
 
 
+def test_exported_forms_are_picked_by_header(spark, tmp_path):
+    header = "form_id,form_timestamp,planning_id,start,period,remarks,plr1,plr2,ptr1,ptr2,alr1,alr2,atr1,atr2"
+    row = "7,2023-06-01 02:00:00,x,2023-06-01 03:00:00,0100-UFN,,06,,,,,,,"
+    (tmp_path / "forms.csv").write_text(f"{header},mas_datetime,wfs_id\n{row},,9\n")
+    forms = delimited.read_runway_forms(spark, str(tmp_path), numbered=False, timeZone="Europe/Amsterdam")
+    assert rows_of(forms, "form_timestamp", "t_start", "plr1", "wfs_id") == [(0, 3_600, "06", 9)]
+
+
 def test_logged_scores_read_back(spark, table, tmp_path):
-    scores = table([(2.0, 1.0, 60.0, 90.0, None)], "rmse double, mae double, pct_2min double, pct_5min double, pct_7min double")
+    scores = table(
+        [(2.0, 1.0, 60.0, 90.0, None)], "rmse double, mae double, pct_2min double, pct_5min double, pct_7min double"
+    )
     append_results(scores, str(tmp_path), "first", model_type="mean", t=1.5)
     append_results(scores, str(tmp_path), "second")
     results = read_results(spark, str(tmp_path)).where(F.isnotnull("run_time"))

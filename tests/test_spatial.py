@@ -27,10 +27,13 @@ def holds(ring, x, y) -> bool:
     return inside
 
 
-@pytest.mark.parametrize("options", [{"cell_budget": 4}, {"cell_budget": 400, "broadcast_edges": 0}, {}])
+@pytest.mark.parametrize("options", [{"cell_budget": 4}, {"cell_budget": 400, "broadcast_entries": 0}, {}])
 def test_zone_sets_follow_the_even_odd_rule_and_include_outlines(table, options):
     rng = random.Random(0)
-    zones = [(f"z{n % 6}", [(rng.randint(-12, 12), rng.randint(-12, 12)) for _ in range(rng.randint(3, 9))]) for n in range(9)]
+    zones = [
+        (f"z{n % 6}", [(rng.randint(-12, 12), rng.randint(-12, 12)) for _ in range(rng.randint(3, 9))])
+        for n in range(9)
+    ]
     zones += [("keyhole", [(-8, -8), (8, -8), (8, 8), (-8, 8), (-8, -8), (-4, -4), (-4, 4), (4, 4), (4, -4), (-4, -4)])]
     zones += [("flat", [(0, 4), (8, 4), (3, 4)]), ("dot", [(1, 1)] * 3)]
     points = [(x / 2, y / 2) for x, y in product(range(-26, 27), repeat=2)]
@@ -52,7 +55,13 @@ def points():
     """Instants of 1 to 150 points on a 30 m grid, so that exact radii, ties and shared spots all occur."""
     rng = random.Random(1)
     rows = [
-        (t, f"{rng.choice('aZé')}{n}", 30.0 * rng.randint(-reach, reach), 30.0 * rng.randint(-reach, reach), rng.choice([[], [], [], ["q"], ["p", "r"]]))
+        (
+            t,
+            f"{rng.choice('aZé')}{n}",
+            30.0 * rng.randint(-reach, reach),
+            30.0 * rng.randint(-reach, reach),
+            rng.choice([[], [], [], ["q"], ["p", "r"]]),
+        )
         for t, (size, reach) in enumerate([(1, 5), (2, 0), (8, 9), (40, 3), (150, 35)])
         for n in range(size)
     ]
@@ -107,7 +116,13 @@ def test_nearest_point_has_no_distance_limit(table, targets_per_task):
     targets = [(n, 2.0 * rng.randint(-20, 20), 2.0 * rng.randint(-20, 20)) for n in range(300)]
     probes = [(n, float(rng.randint(-50, 50)), float(rng.randint(-50, 50))) for n in range(1_500)] + [(-1, 1e6, 0.0)]
     result = nearest_point_join(
-        table(probes, "probe int, x double, y double"), table(targets, "target int, x double, y double"), ["probe"], ["target"], targets_per_task
+        table(probes, "probe int, x double, y double"),
+        table(targets, "target int, x double, y double"),
+        ["probe"],
+        ["target"],
+        targets_per_task,
     )
-    expected = [(n, *min((math.sqrt((x - a) ** 2 + (y - b) ** 2), target) for target, a, b in targets)) for n, x, y in probes]
+    expected = [
+        (n, *min((math.sqrt((x - a) ** 2 + (y - b) ** 2), target) for target, a, b in targets)) for n, x, y in probes
+    ]
     assert rows_of(result, "probe", "distance", "target") == in_order(expected)

@@ -1,12 +1,15 @@
-"""Every job that has a SQL statement gives that statement's rows."""
+"""Every job that has a SQL statement gives that statement's rows, on ordinary, awkward and empty tables."""
+
+import uuid
 
 import pytest
 
 from holdshort.cli import jobs
 from holdshort.jobs.airport import Airport
+from holdshort.jobs.feedback import residual_database_exchange
 from holdshort.jobs.statements import statement, statement_files
 from holdshort.plans.maps import vertices
-from tests.support import assert_same_rows, data_folder, run_sql
+from tests.support import check_statement, data_folder
 
 # The file loaders are checked here on the tables that mirror their files.
 LOADED = {
@@ -17,13 +20,11 @@ LOADED = {
     "run_results_load": lambda spark, folder: Airport(spark, folder).run_results,
 }
 STATED = {name: job for name, job in jobs().items() if name in statement_files()} | LOADED
-
-
-@pytest.fixture(params=["sf0.001", "awkward_dir", "empty_dir"])
-def data_dir(request):
-    return data_folder(request.param) if request.param.startswith("sf") else request.getfixturevalue(request.param)
+STATED["residual_database_exchange"] = lambda spark, folder: residual_database_exchange(
+    spark, folder, table=f"errors_{uuid.uuid4().hex}"
+)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement(spark, name, data_dir):
-    assert_same_rows(STATED[name](spark, data_dir), run_sql(statement(name), data_dir))
+def test_job_matches_its_statement(spark, name, awkward_dir, empty_dir):
+    check_statement(spark, STATED[name], statement(name), [data_folder("sf0.001"), awkward_dir, empty_dir])

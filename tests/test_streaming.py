@@ -40,7 +40,9 @@ def stated(awkward_dir):
 
 
 def test_position_store_keeps_first_arrivals(replay, stated):
-    assert_same_rows(replay(live.update_position_store, "positions", last_table="/positions"), stated("*", "first_reports"))
+    assert_same_rows(
+        replay(live.update_position_store, "positions", last_table="/positions"), stated("*", "first_reports")
+    )
 
 
 def test_late_reports_extend_and_join_tracks(replay, stated):
@@ -62,14 +64,18 @@ def test_late_reports_link_others_to_a_queue(replay, stated, awkward_dir):
 
 def test_bursts_end_where_the_cleaned_log_has_a_row(replay, stated):
     bursts = replay(live.update_flight_bursts, "flight_log", last_table="/changes")
-    assert_same_rows(bursts.select("sfplid", "acid", "burst_end"), stated("sfplid, acid, t AS burst_end", "flight_log_clean"))
+    assert_same_rows(
+        bursts.select("sfplid", "acid", "burst_end"), stated("sfplid, acid, t AS burst_end", "flight_log_clean")
+    )
     assert_same_rows(bursts.agg(F.sum("n_updates").alias("n")), stated("count(*) AS n", "timed_updates"))
 
 
 def test_the_board_shows_the_latest_snapshot_and_counts_each_update_once(replay, stated):
     board = replay(live.update_flight_board, "flight_log", last_table="/changes")
     latest = "sfplid, acid, max(t) AS t, last(trwy ORDER BY t, log_id) AS trwy, count(*) AS n_updates"
-    assert_same_rows(board.select("sfplid", "acid", "t", "trwy", "n_updates"), stated(latest, "timed_updates", "GROUP BY ALL"))
+    assert_same_rows(
+        board.select("sfplid", "acid", "t", "trwy", "n_updates"), stated(latest, "timed_updates", "GROUP BY ALL")
+    )
 
 
 def test_a_saved_model_scores_the_stream_like_the_fitted_one(spark, replay, awkward_dir, tmp_path):

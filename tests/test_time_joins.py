@@ -33,9 +33,15 @@ def test_interval_joins(table, closed):
     ]
     left = table([(key, at(t)) for key, t in rows], "key string, t timestamp")
     right = table([(key, at(a), at(b)) for key, a, b in spans], "key string, start timestamp, end timestamp")
-    arguments, options = (left, right, ["key"], "t", "start", "end"), {"closed": closed, "open_ended": True, "bucket": 7}
+    arguments, options = (left, right, ["key"], "t", "start", "end"), {
+        "closed": closed,
+        "open_ended": True,
+        "bucket": 7,
+    }
     assert rows_of(interval_join(*arguments, **options)) == in_order(pairs)
-    assert rows_of(interval_anti_join(*arguments, **options)) == in_order(r for r in rows if r not in {p[:2] for p in pairs})
+    assert rows_of(interval_anti_join(*arguments, **options)) == in_order(
+        r for r in rows if r not in {p[:2] for p in pairs}
+    )
 
 
 def test_asof_join_takes_the_latest_row_at_or_before(table):
@@ -62,7 +68,10 @@ def test_counts_of_valid_facts_near_a_time(table, window):
         expected.append((known, about, sum(flags), len(flags)))
     result = count_valid_near(
         table([(at(known), at(about)) for known, about in [*probes, (None, 0)]], "known timestamp, about timestamp"),
-        table([(*map(at, fact[:3]), fact[3]) for fact in facts], "valid_from timestamp, valid_to timestamp, event timestamp, flag boolean"),
+        table(
+            [(*map(at, fact[:3]), fact[3]) for fact in facts],
+            "valid_from timestamp, valid_to timestamp, event timestamp, flag boolean",
+        ),
         *("known", "about", "event", window),
         {"flagged": F.col("flag"), "all": F.lit(True)},
     )
@@ -73,16 +82,31 @@ def test_the_best_fact_published_in_time_wins(table):
     rng = random.Random(3)
     facts = [
         (number, published, start, start + rng.choice([-1, 0, 1, 59, 1_800, 3_601, 40_000]))
-        for number, (published, start) in enumerate(zip(near_round_times(rng, 60, 9_000), near_round_times(rng, 60, 30_000)))
+        for number, (published, start) in enumerate(
+            zip(near_round_times(rng, 60, 9_000), near_round_times(rng, 60, 30_000))
+        )
+    ]
+    probes = [
+        (published + late, edge + shift)
+        for _, published, *edges in facts
+        for edge in edges
+        for late in (-1, 0)
+        for shift in (-1, 0)
     ]
-    probes = [(published + late, edge + shift) for _, published, *edges in facts for edge in edges for late in (-1, 0) for shift in (-1, 0)]
     expected = [
-        (known, about, max((n for n, published, start, end in facts if published <= known and start <= about < end), default=None))
+        (
+            known,
+            about,
+            max((n for n, published, start, end in facts if published <= known and start <= about < end), default=None),
+        )
         for known, about in probes
     ]
     result = latest_published_join(
         table([tuple(map(at, probe)) for probe in probes], "known timestamp, about timestamp"),
-        table([(fact[0], *map(at, fact[1:])) for fact in facts], "id int, t_publish timestamp, valid_from timestamp, valid_to timestamp"),
+        table(
+            [(fact[0], *map(at, fact[1:])) for fact in facts],
+            "id int, t_publish timestamp, valid_from timestamp, valid_to timestamp",
+        ),
         *("known", "about", ["id"], ["id"]),
     )
     assert rows_of(result) == in_order(expected)
