@@ -10,7 +10,7 @@ from holdshort.jobs.airport import Airport
 from holdshort.jobs.output import flatten
 from holdshort.plans import maps, movements, tracks
 from holdshort.session import checkpointed, concurrently
-from holdshort.sources.backfill import Slicing, backfill_slices
+from holdshort.sources.backfill import ROWS_PER_JOB, Slicing, backfill_slices
 from holdshort.sources.store import Store
 from holdshort.sources.tables import read_table
 from holdshort.sources.zones import write_zone_file
@@ -55,6 +55,7 @@ def track_states_backfill(
     stop: datetime | None = None,
     slice_seconds: int = 4 * DAY,
     lookback_seconds: int = 2 * DAY,
+    rows_per_job: int = ROWS_PER_JOB,
 ) -> DataFrame:
     """Reduce the reports slice by slice, so that a stopped run resumes with the unfinished slices.
 
@@ -72,6 +73,7 @@ def track_states_backfill(
         tracks.STATE_SCHEMA,
         start,
         stop,
+        rows_per_job,
     )
     return flatten(states.select(F.timestamp_seconds("slice").alias("slice_start"), "*").drop("slice"))
 

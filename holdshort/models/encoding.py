@@ -58,16 +58,18 @@ class Scaling:
 
 def impute_scale(train: DataFrame, features: Sequence[str], by: str | None = None) -> Scaling:
     """Fill nulls with the exact median, then standardise by the filled values' mean and population deviation."""
-    values = _numbers(train, features, by)
-    moments = values.groupBy("fit", "feature").agg(
-        F.expr("count(value) / count(*) AS known"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance")
-    )
-    # Filling mixes the known values with a spike at the median, which gives mean and variance in closed form.
-    known, (least, median, greatest) = F.col("known"), (F.col("quantiles")[i] for i in range(3))
-    shift = F.col("mean") - median
-    spread = F.when(least < greatest, F.sqrt(known * F.col("variance") + known * (1 - known) * shift**2)).otherwise(1.0)
-    statistics = moments.join(even_quantiles(values, ["fit", "feature"], "value", 2), ["fit", "feature"]).select(
-        "fit", "feature", F.array(median, median + known * shift, spread)
+    group = ["fit", "feature"]
+    counts = checkpointed(_numbers(train, features, by).groupBy(*group, "value").count())
+    medians = even_quantiles(counts, group, "value", 2, F.col("count")).select(*group, F.expr("quantiles[1] AS median"))
+    # Moments are taken around the median, where filled values add nothing and little is lost to rounding.
+    deviation = F.zeroifnull(F.col("value") - F.col("median"))
+    shift, square = (F.sum(F.col("count") * deviation**power) / F.sum("count") for power in (1, 2))
+    spread = F.when(square > 0, F.sqrt(square - shift**2)).otherwise(1.0)
+    statistics = (
+        counts.join(medians, group)
+        .groupBy(*group, "median")
+        .agg(F.array("median", F.col("median") + shift, spread))
+        .drop("median")
     )
     return Scaling(_per_feature(statistics, features), by)
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from holdshort.session import checkpointed
 
 # A finer grid takes longer to build and tags faster, so it grows with the cluster.
-CELLS_PER_CORE = 5_000
-MAX_CELLS = 500_000
+CELLS_PER_CORE = 8_000
+MAX_CELLS = 250_000
 BROADCAST_ENTRIES = 1_000_000
 
 # Edges point upwards (y1 <= y2); the last one closes the ring.
@@ -47,38 +47,54 @@ _RINGS_HOLDING_POINT = """
 """
 
 
+@dataclass(frozen=True)
+class _Axis:
+    """Cells of ``size`` along one axis, numbered ``first`` to ``last``. The two outermost have no outer limit."""
+
+    size: float
+    first: int
+    last: int
+
+    def cell(self, value: Column) -> Column:
+        return F.when(
+            value.isNotNull(), F.least(F.greatest(F.floor(value / self.size), F.lit(self.first)), F.lit(self.last))
+        )
+
+    def cells_spanning(self, values: Column) -> Column:
+        return F.sequence(self.cell(F.array_min(values)), self.cell(F.array_max(values)))
+
+    def limits(self, cell: Column) -> tuple[Column, Column]:
+        low = F.when(cell > self.first, cell * self.size).otherwise(-math.inf)
+        return low, F.when(cell < self.last, (cell + 1) * self.size).otherwise(math.inf)
+
+
 @dataclass(frozen=True)
 class ZoneIndex:
     """Named polygons, prepared once for tagging any number of points."""
 
     cells: DataFrame
-    cell_size: float
+    across: _Axis
+    up: _Axis
 
     @classmethod
     def build(
         cls, zones: DataFrame, cell_budget: int | None = None, broadcast_entries: int = BROADCAST_ENTRIES
     ) -> "ZoneIndex":
-        """Index rows of ``zone_name`` and ``ring``, an array of ``(x, y)``.
+        """Index rows of ``zone_name`` and ``ring``, an array of ``(x, y)``, on a grid of at most ``cell_budget`` cells.
 
-        The cell size is the power of two that keeps the rings' boxes near ``cell_budget`` cells. The index is
-        broadcast if it holds at most ``broadcast_entries`` names and edges, and joined by shuffle otherwise.
+        The index is broadcast if it holds at most ``broadcast_entries`` names and edges, and shuffled otherwise.
         """
-        budget = cell_budget or min(CELLS_PER_CORE * zones.sparkSession.sparkContext.defaultParallelism, MAX_CELLS)
         rings = checkpointed(zones.select("zone_name", "ring"))
-        width, height = (F.array_max(f"ring.{axis}") - F.array_min(f"ring.{axis}") for axis in "xy")
-        (needed,) = rings.agg(
-            F.greatest(F.sqrt(F.sum(width * height) / budget), F.sum(width + height) / budget)
-        ).first()
-        size = 2.0 ** math.ceil(math.log2(needed or 1))
-        cells = checkpointed(_index_cells(rings, size))
+        axes = _fit_grid(
+            rings, cell_budget or min(CELLS_PER_CORE * zones.sparkSession.sparkContext.defaultParallelism, MAX_CELLS)
+        )
+        cells = checkpointed(_index_cells(rings, *axes))
         (entries,) = cells.selectExpr("zeroifnull(sum(size(_covering) + size(flatten(_undecided.edges))))").first()
-        return cls(F.broadcast(cells) if entries <= broadcast_entries else cells.hint("merge"), size)
+        return cls(F.broadcast(cells) if entries <= broadcast_entries else cells.hint("merge"), *axes)
 
     def zone_sets(self, points: DataFrame, name: str = "locs", x: str = "x", y: str = "y") -> DataFrame:
         """Add the sorted, distinct names of the zones that hold each point. A null coordinate is in none."""
-        placed = points.withColumns(
-            {"_cx": F.floor(F.col(x) / self.cell_size), "_cy": F.floor(F.col(y) / self.cell_size)}
-        )
+        placed = points.withColumns({"_cx": self.across.cell(F.col(x)), "_cy": self.up.cell(F.col(y))})
         hits = _RINGS_HOLDING_POINT.format(x=f"`{x}`", y=f"`{y}`")
         names = f"""
             CASE WHEN _covering IS NULL THEN array()
@@ -94,24 +110,32 @@ def point_in_polygon_join(points: DataFrame, zones: DataFrame, x: str = "x", y:
     return tagged.withColumn("zone_name", F.explode_outer("zone_name"))
 
 
-def _index_cells(rings: DataFrame, size: float) -> DataFrame:
-    def cells_along(axis: str) -> Column:
-        values = F.col("ring")[axis]
-        return F.sequence(F.floor(F.array_min(values) / size), F.floor(F.array_max(values) / size))
+def _fit_grid(rings: DataFrame, budget: int) -> list[_Axis]:
+    """Spend the cells where most vertices are, so that one vast ring does not coarsen the grid for all.
+
+    The cell size is a power of two, which makes a point's cell exact.
+    """
+    middle = rings.select(F.inline("ring")).agg(*(F.percentile_approx(axis, [0.05, 0.95]) for axis in "xy")).first()
+    spans = [span or [0.0, 0.0] for span in middle]
+    size = 2.0 ** math.ceil(math.log2(max(high - low for low, high in spans) / math.sqrt(budget) or 1))
+    return [_Axis(size, math.floor(low / size), math.floor(high / size)) for low, high in spans]
+
 
+def _index_cells(rings: DataFrame, across: _Axis, up: _Axis) -> DataFrame:
+    (left, right), (bottom, top) = across.limits(F.col("_cx")), up.limits(F.col("_cy"))
     rows = (
-        rings.select("*", F.expr(_EDGES).alias("edges"))
-        .withColumn("_cy", F.explode(cells_along("y")))
-        .withColumns({"bottom": F.col("_cy") * size, "top": (F.col("_cy") + 1) * size})
+        rings.withColumns({"edges": F.expr(_EDGES), "columns": across.cells_spanning(F.col("ring.x"))})
+        .withColumn("_cy", F.explode(up.cells_spanning(F.col("ring.y"))))
+        .withColumns({"bottom": bottom, "top": top})
         .withColumn("clipped", F.expr(_CLIPPED_EDGES))
     )
     # An edge wholly to the left is never hit. One that spans the row wholly to the right is always hit.
     # The margin keeps rounding in the clipped ends from deciding an edge that touches the cell.
-    margin = size / 1024
+    margin = across.size / 1024
     always_hit = "c.spans_row AND c.ends[0] > right"
     return (
-        rows.select("zone_name", "clipped", "_cy", F.explode(cells_along("x")).alias("_cx"))
-        .withColumns({"left": F.col("_cx") * size - margin, "right": (F.col("_cx") + 1) * size + margin})
+        rows.select("zone_name", "clipped", "_cy", F.explode("columns").alias("_cx"))
+        .withColumns({"left": left - margin, "right": right + margin})
         .selectExpr(
             "_cx",
             "_cy",

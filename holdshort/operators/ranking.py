@@ -43,13 +43,17 @@ def ranked(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> D
     )
 
 
-def even_quantiles(df: DataFrame, by: Sequence[str], value: str, steps: Column | int) -> DataFrame:
+def even_quantiles(
+    df: DataFrame, by: Sequence[str], value: str, steps: Column | int, copies: Column | int = 1
+) -> DataFrame:
     """Per group, the count ``n`` of non-null values and their exact ``quantiles`` at 0, 1/steps, ..., 1.
 
     Quantiles interpolate linearly between sorted values; two steps give minimum, median and maximum.
-    ``steps`` may be an expression of the group columns and ``n``. Equal values are counted before any shuffle.
+    ``steps`` may be an expression of the group columns and ``n``. Equal values are counted before any shuffle,
+    each row as ``copies`` of its value.
     """
-    counts = df.where(F.isnotnull(value)).groupBy(*by, F.col(value).cast("double").alias("_value")).count()
+    values = df.where(F.isnotnull(value)).groupBy(*by, F.col(value).cast("double").alias("_value"))
+    counts = values.agg(F.sum(F.lit(copies)).alias("count"))
     within = before(Window.partitionBy("_range").orderBy("_value"))
     spans = _in_ranges(counts, by, ["_value"], F.col("count")).select(
         *by,

@@ -1,10 +1,9 @@
 """Resumable backfills of a time-sliced table."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +14,8 @@ from holdshort.sources import files
 from holdshort.sources.incremental import BatchTable
 from holdshort.sources.store import Store
 
+ROWS_PER_JOB = 2_000_000_000
+
 
 @dataclass(frozen=True)
 class Slicing:
@@ -27,13 +28,10 @@ class Slicing:
         """The start, in epoch seconds, of the slice that holds ``ts``."""
         return time_bucket(ts, self.step) * self.step
 
-    def readers(self, ts: str) -> Column:
-        """The starts of all slices that see ``ts``: its own and those that look back to it."""
-        return F.sequence(self.home(ts), F.unix_seconds(ts) + self.lookback, F.lit(self.step).cast("long"))
-
     def spread(self, df: DataFrame, ts: str) -> DataFrame:
-        """Copy each row into every ``slice`` that sees it."""
-        return df.withColumn("slice", F.explode(self.readers(ts)))
+        """Copy each row into every ``slice`` that sees it: its own and those that look back to it."""
+        readers = F.sequence(self.home(ts), F.unix_seconds(ts) + self.lookback, F.lit(self.step).cast("long"))
+        return df.withColumn("slice", F.explode(readers))
 
 
 def backfill_slices(
@@ -46,7 +44,7 @@ def backfill_slices(
     schema: str,
     start: datetime | None = None,
     stop: datetime | None = None,
-    slices_per_job: int = 256,
+    rows_per_job: int = ROWS_PER_JOB,
 ) -> DataFrame:
     """Fill the table ``name`` for every slice that has rows and overlaps ``[start, stop)``, and return it.
 
@@ -58,12 +56,13 @@ def backfill_slices(
     ledger = BatchTable(store, f"{name}_finished", "slice long")
     first = start and _instant(math.floor(start.timestamp() / step) * step)
     end = stop and _instant(math.ceil(stop.timestamp() / step) * step)
-    wanted = time_slice(df, ts, first, end).select(slicing.home(ts).alias("slice")).distinct()
-    pending = sorted(row["slice"] for row in wanted.join(ledger.read(), "slice", "left_anti").collect())
+    sizes = time_slice(df, ts, first, end).groupBy(slicing.home(ts).alias("slice")).count()
+    pending = dict(sorted(sizes.join(ledger.read(), "slice", "left_anti").collect()))
 
-    for slices in batched(pending, slices_per_job):
+    for slices in _jobs(pending, rows_per_job):
         span = time_slice(df, ts, _instant(slices[0]), _instant(slices[-1] + step), slicing.lookback)
-        rows = span.where(F.exists(slicing.readers(ts), _is_among(slices)))
+        seen = {home for own in slices for home in range(own, own - slicing.lookback - step, -step)}
+        rows = span.where(slicing.home(ts).isin(*seen))
         output = transform(rows).where((F.col("slice") == slicing.home(ts)) & F.col("slice").isin(*slices))
         writer = output.hint("rebalance", "slice").sortWithinPartitions("slice", ts).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(store.path(name), "overwrite", "slice")
@@ -75,8 +74,16 @@ def backfill_slices(
     return spark.read.schema(schema).parquet(store.path(name)).join(ledger.read(), "slice", "left_semi")
 
 
-def _is_among(slices: Sequence[int]) -> Callable[[Column], Column]:
-    return lambda start: start.isin(*slices)
+def _jobs(sizes: Mapping[int, int], rows_per_job: int) -> list[list[int]]:
+    """Gather consecutive slices until they hold enough rows to be worth a job of their own."""
+    jobs, rows = [], rows_per_job
+    for start, size in sizes.items():
+        if rows >= rows_per_job:
+            jobs.append([])
+            rows = 0
+        jobs[-1].append(start)
+        rows += size
+    return jobs
 
 
 def _instant(epoch: int) -> datetime | None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from holdshort.functions.text import json_entries
 from holdshort.operators.dedup import top_per_key, union_all
+from holdshort.session import checkpointed
 from holdshort.sources.deliveries import read_documents
 from holdshort.sources.feeds import Parsed
 
@@ -53,6 +54,7 @@ def write_zone_file(zones: DataFrame, path: str) -> None:
 
     The lines are sorted across the part files, so the parts in name order make up the document.
     """
+    zones = checkpointed(zones)
     names = zones.groupBy("zone_name").agg(F.min("ring_no").alias("first"), F.max("ring_no").alias("last"))
     first_name = names.agg(F.min("zone_name")).first()[0]
     several = F.col("first") < F.col("last")
