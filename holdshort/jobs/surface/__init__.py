@@ -9,7 +9,7 @@ from holdshort.functions.times import DAY, clean_epochs
 from holdshort.jobs.airport import Airport
 from holdshort.jobs.output import flatten
 from holdshort.plans import maps, movements, tracks
-from holdshort.session import checkpointed, concurrently
+from holdshort.session import checkpointed
 from holdshort.sources.backfill import ROWS_PER_JOB, Slicing, backfill_slices
 from holdshort.sources.store import Store
 from holdshort.sources.tables import read_table
@@ -131,13 +131,6 @@ def red_zones_from_map(spark: SparkSession, data_dir: str, out_dir: str | None =
     store = Store(spark, out_dir)
     zones = checkpointed(maps.polylines_to_zones(read_table(spark, data_dir, "map_shapes")).where("size(ring) > 0"))
     rings = zones.withColumnRenamed("shape_id", "ring_no")
-    concurrently(
-        spark,
-        [
-            lambda: write_zone_file(rings, store.path("red_zones/file_name=numbered.json")),
-            lambda: write_zone_file(
-                rings.withColumn("zone_name", F.lit("red_zone")), store.path("red_zones/file_name=merged.json")
-            ),
-        ],
-    )
+    for name, named in (("numbered", rings), ("merged", rings.withColumn("zone_name", F.lit("red_zone")))):
+        write_zone_file(named, store.claim(f"red_zones/file_name={name}.json"), "overwrite")
     return maps.vertices(zones, "ring")

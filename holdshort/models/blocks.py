@@ -1,7 +1,7 @@
 """Training rows packed into numpy blocks, for models that need many passes over them.
 
 A pass measures each block where it lies, adds the measurements up through a shuffle and finishes each sum on an
-executor. Only the finished results, such as coefficients or tree splits, are collected.
+executor. Only small results, such as coefficients, counts or tree splits, are collected.
 """
 
 from __future__ import annotations
@@ -65,9 +65,14 @@ class Blocks[B]:
         keys: Sequence[K],
         measure: Callable[[B], Iterable[tuple[K, Arrays]]],
         finish: Callable[[K, Arrays], Any] = lambda _, sums: sums,
+        *,
+        small: bool = False,
         fan_in: int = FAN_IN,
     ) -> dict[K, Any]:
-        """Sum the arrays that ``measure`` yields for each of ``keys``, and return ``finish`` of each sum."""
+        """Sum the arrays that ``measure`` yields for each of ``keys``, and return ``finish`` of each sum.
+
+        If a task's sums are ``small``, a megabyte at most, the last ``fan_in`` of them skip the final shuffle.
+        """
         slots = {key: slot for slot, key in enumerate(keys)}
 
         def measure_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +88,10 @@ class Blocks[B]:
             senders = math.ceil(senders / fan_in)
             salted = parts.withColumn("salt", F.spark_partition_id() % senders).repartition(self.tasks, "slot", "salt")
             parts = salted.mapInArrow(lambda batches: _send(_add_up(_receive(batches))), _PARTS)
-        finishers = min(len(keys), self.frame.sparkSession.sparkContext.defaultParallelism)
+        if small:
+            received = ((slot, _open(payload)) for slot, payload in sorted(parts.collect()))
+            return {keys[slot]: finish(keys[slot], sums) for slot, sums in _add_up(received, in_order=True)}
+        finishers = max(2, min(len(keys), self.frame.sparkSession.sparkContext.defaultParallelism))
         results = parts.repartitionById(finishers, "slot").sortWithinPartitions("slot").mapInArrow(finish_sums, _PARTS)
         return {keys[slot]: pickle.loads(payload) for slot, payload in results.collect()}
 
@@ -127,8 +135,12 @@ def _send(sums: Iterable[tuple[int, Arrays]]) -> Iterator[pa.RecordBatch]:
 
 def _receive(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Arrays]]:
     for batch in batches:
-        for slot, packed in zip(batch["slot"].to_pylist(), _unpickle(batch)):
-            yield slot, [_expand(*array) for array in packed]
+        for slot, payload in zip(batch["slot"].to_pylist(), batch["payload"]):
+            yield slot, _open(payload.as_buffer())
+
+
+def _open(payload: bytes) -> Arrays:
+    return [_expand(*array) for array in pickle.loads(payload)]
 
 
 def _shrink(array: np.ndarray) -> tuple:

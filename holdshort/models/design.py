@@ -1,18 +1,19 @@
 """The encoded training matrix of linear models, and weighted ridge regression over it.
 
 The matrix has an intercept, a few dense columns and one block of indicators per categorical feature. One pass
-gathers its normal equations. Matrices too wide for that are solved by conjugate gradients, which need only one
-vector per pass.
+gathers the normal equations of any number of regressions, where MLlib would take hundreds of passes for each.
+Matrices with too many categories for that go to MLlib.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +58,8 @@ def split_by_fit(
 
     An unseen category points one past the last column.
     """
+    if not batch.num_rows:
+        return
     fits, dense, codes = batch["fit"].to_numpy(), matrix(batch["dense"]), matrix(batch["codes"])
     for fit in layouts.keys() & np.unique(fits).tolist():
         index, layout = np.flatnonzero(fits == fit), layouts[fit]
@@ -185,7 +188,7 @@ class ColumnProducts:
         return self._sum(lambda _, dense, hot: transposed_times(dense, hot, times(dense, hot, picked), len(picked)))
 
     def _sum(self, measure: Callable[..., np.ndarray]) -> np.ndarray:
-        (total,) = self._blocks.reduce([0], lambda rows: [(0, [measure(*rows[1:])])])[0]
+        (total,) = self._blocks.reduce([0], lambda rows: [(0, [measure(*rows[1:])])], small=True)[0]
         return total
 
 
@@ -274,9 +277,11 @@ class Design:
         return NormalEquations(layout, *self.blocks.reduce([0], measure)[0], ridge)
 
     def solve[K: Hashable](self, problems: Mapping[K, RidgeProblem]) -> dict[K, tuple[np.ndarray, np.ndarray]]:
-        """Each problem's best weights and its summed further measurements. All problems share their passes."""
-        method = _solve_directly if self.is_narrow else _solve_iteratively
-        return method(self.blocks, self.layouts, problems)
+        """Each problem's best weights and its summed further measurements."""
+        if self.is_narrow:
+            return _solve_directly(self, problems)
+        fits = [partial(_solve_with_mllib, self, problem) for problem in problems.values()]
+        return dict(zip(problems, concurrently(self.encoded.sparkSession, fits)))
 
 
 def _weighed(problems: Mapping, rows: Rows) -> Iterator:
@@ -286,7 +291,9 @@ def _weighed(problems: Mapping, rows: Rows) -> Iterator:
             yield key, *problem.weigh(labels, times(dense, hot, problem.start))
 
 
-def _solve_directly(blocks: Blocks[Rows], layouts: Mapping[int, Layout], problems: Mapping) -> dict:
+def _solve_directly(design: Design, problems: Mapping[Hashable, RidgeProblem]) -> dict:
+    layouts = design.layouts
+
     def measure(rows: Rows) -> Iterator:
         fit, _, dense, hot = rows
         for key, weight, target, extra in _weighed(problems, rows):
@@ -297,55 +304,42 @@ def _solve_directly(blocks: Blocks[Rows], layouts: Mapping[int, Layout], problem
         equations = NormalEquations(layouts[problem.fit], products, target, problem.ridge)
         return equations.solve_sparse(problem.lasso) if problem.lasso else equations.solve(), extra
 
-    return blocks.reduce(list(problems), measure, finish)
+    return design.blocks.reduce(list(problems), measure, finish)
 
 
-def _solve_iteratively(
-    blocks: Blocks[Rows], layouts: Mapping[int, Layout], problems: Mapping, tolerance: float = 1e-5, passes: int = 1_000
-) -> dict:
-    """Conjugate gradients from each problem's start, preconditioned by the diagonal. There is no lasso here."""
+def _solve_with_mllib(design: Design, problem: RidgeProblem) -> tuple[np.ndarray, np.ndarray]:
+    layout = design.layouts[problem.fit]
 
-    def measure_start(rows: Rows) -> Iterator:
-        fit, _, dense, hot = rows
-        for key, weight, target, extra in _weighed(problems, rows):
-            missing = weight * (target - times(dense, hot, problems[key].start))
-            width = layouts[fit].width
-            yield key, [
-                transposed_times(dense, hot, missing, width),
-                transposed_times(dense**2, hot, weight, width),
-                extra,
-            ]
-
-    def search(problem: RidgeProblem, residual: np.ndarray, diagonal: np.ndarray, weights: np.ndarray):
-        """Yields search directions, is sent the matrix's product with each, and improves ``weights`` in place."""
-        penalty = np.where(np.arange(len(weights)) > 0, max(problem.ridge, _LEAST_RIDGE * diagonal[0]), 0.0)
-        residual = residual - penalty * weights
-        direction = residual / (diagonal + penalty)
-        size = initial_size = residual @ direction
-        while size > tolerance**2 * initial_size:
-            curvature = (yield direction) + penalty * direction
-            step = size / (direction @ curvature)
-            weights += step * direction
-            residual = residual - step * curvature
-            size, previous_size = residual @ (residual / (diagonal + penalty)), size
-            direction = residual / (diagonal + penalty) + size / previous_size * direction
-        yield None
-
-    starts = blocks.reduce(list(problems), measure_start)
-    solutions = {key: (problems[key].start.copy(), extra) for key, (_, _, extra) in starts.items()}
-    searches = {key: search(problems[key], *starts[key][:2], solutions[key][0]) for key in starts}
-    products = dict.fromkeys(searches, [None])
-    for _ in range(passes):
-        directions = {key: d for key, (product,) in products.items() if (d := searches[key].send(product)) is not None}
-        if not directions:
-            break
-
-        def measure(rows: Rows, directions: Mapping = directions) -> Iterator:
-            fit, _, dense, hot = rows
-            for key, weight, _, _ in _weighed({key: problems[key] for key in directions}, rows):
-                yield key, [
-                    transposed_times(dense, hot, weight * times(dense, hot, directions[key]), layouts[fit].width)
-                ]
-
-        products = blocks.reduce(list(directions), measure)
-    return solutions
+    def measure(rows: Rows) -> Iterator:
+        for key, weight, target, extra in _weighed({0: problem}, rows):
+            yield key, [np.array([weight.sum(), weight @ weight, weight @ target, weight @ target**2]), extra]
+
+    def add_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, dense, hot in split_by_fit(batch, {problem.fit: layout}):
+                weight, target, _ = problem.weigh(
+                    batch[LABEL].to_numpy().astype(float), times(dense, hot, problem.start)
+                )
+                yield pa.record_batch(
+                    {"dense": batch["dense"], "codes": batch["codes"], "weight": weight, "label": target}
+                )
+
+    (total, total_squares, first, second), extra = design.blocks.reduce([0], measure, small=True)[0]
+    variance = second / total - (first / total) ** 2
+    if variance <= 1e-12 * second / total:
+        return np.pad([first / total], (0, layout.width - 1)), extra
+    # MLlib averages its loss over the total weight, and divides its L2 term by the targets' sample deviation.
+    l1, l2 = problem.lasso / total, problem.ridge / total * np.sqrt(variance / (1 - total_squares / total**2))
+    regression = LinearRegression(
+        weightCol="weight",
+        regParam=l1 + l2,
+        elasticNetParam=l1 and l1 / (l1 + l2),
+        standardization=False,
+        solver="l-bfgs",
+        maxIter=1_000,
+        tol=1e-9,
+    )
+    own_rows = design.encoded.where(F.col("fit") == problem.fit)
+    weighted = own_rows.mapInArrow(add_weights, "dense array<double>, codes array<int>, weight double, label double")
+    model = regression.fit(design.preprocessor.vectors(weighted, problem.fit))
+    return np.concatenate([[model.intercept], model.coefficients.toArray()]), extra

@@ -91,15 +91,17 @@ class QuantileLevels:
                      WHEN _below > 0 THEN (_below - 1 + (`{name}` - _knots[_below - 1])
                                            / (_knots[_below] - _knots[_below - 1])) / (size(_knots) - 1) END
             """
+            # Sorting the value in among the knots counts those below it and those up to it.
             counts = {
-                "_below": f"size(filter(_knots, k -> k < `{name}`))",
-                "_upto": f"size(filter(_knots, k -> k <= `{name}`))",
+                "_below": F.expr(f"array_position(_merged, double(`{name}`)) - 1"),
+                "_upto": F.expr(f"size(_merged) - array_position(reverse(_merged), double(`{name}`))"),
             }
             rows = (
                 rows.withColumn("_knots", per_fit(knots, "array<double>", self.by))
-                .withColumns({column: F.expr(count) for column, count in counts.items()})
+                .withColumn("_merged", F.expr(f"sort_array(array_append(_knots, double(`{name}`)))"))
+                .withColumns(counts)
                 .withColumn(f"{name}_level", F.expr(level))
-                .drop("_knots", *counts)
+                .drop("_knots", "_merged", *counts)
             )
         return rows
 

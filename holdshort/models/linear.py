@@ -1,7 +1,7 @@
 """Linear predictors: least squares, ridge, lasso, elastic net, Huber and generalized linear models.
 
 Each is one or more penalized, weighted least-squares problems, so any number of settings and fits advance
-together in each pass. L1 penalties on very wide designs go to MLlib. Training rows need a unique ``sample_id``.
+together in each pass. Training rows need a unique ``sample_id``.
 """
 
 from __future__ import annotations
@@ -13,15 +13,13 @@ from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdshort.columns import ALL_FEATURES, LABEL, Roles
+from holdshort.columns import ALL_FEATURES, Roles
 from holdshort.models.design import Design, Layout, RidgeProblem, split_by_fit, times
 from holdshort.models.encoding import Preprocessor
 from holdshort.models.fits import Labels, fit_id
-from holdshort.session import concurrently
 
 MAX_PASSES = 200
 
@@ -32,6 +30,7 @@ class Learner:
     """A loss that is minimised by repeating a weighted ridge regression until it improves by under ``tolerance``."""
 
     tolerance: ClassVar[float] = np.inf
+    log_link: ClassVar[bool] = False
 
     def ridge(self, labels: Labels) -> float:
         return 0.0
@@ -82,14 +81,18 @@ class Tweedie(Learner):
     alpha: float = 1.0
     tolerance: ClassVar[float] = 1e-5
 
+    @property
+    def log_link(self) -> bool:
+        return self.power > 0
+
     def ridge(self, labels: Labels) -> float:
         return self.alpha * labels.rows
 
     def intercept(self, labels: Labels) -> float:
-        return np.log(labels.mean) if self.power else labels.mean
+        return np.log(labels.mean) if self.log_link else labels.mean
 
     def weigh(self, scale: float, labels: np.ndarray, predicted: np.ndarray) -> Weighing:
-        if not self.power:
+        if not self.log_link:
             return np.ones(len(labels)), labels, np.array([((labels - predicted) ** 2).sum()])
         if (labels <= 0).any():
             raise ValueError("a log link needs positive labels")
@@ -169,7 +172,7 @@ class LinearModels:
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for fit, index, dense, hot in split_by_fit(batch, layouts) if batch.num_rows else ():
+                for fit, index, dense, hot in split_by_fit(batch, layouts):
                     linear = times(dense, hot, weights[fit]).T
                     predictions = [np.exp(values) if log else values for values, log in zip(linear, logged)]
                     yield pa.record_batch(
@@ -189,13 +192,9 @@ def linear_models(
 
 
 def fit_learners(design: Design, learners: Mapping[str, Learner]) -> LinearModels:
-    sparse = {
-        name: learner for name, learner in learners.items() if isinstance(learner, ElasticNet) and not design.is_narrow
-    }
-    smooth = {name: learner for name, learner in learners.items() if name not in sparse}
-    solutions = fit_reweighted(design, smooth) | _fit_with_mllib(design, sparse)
+    solutions = fit_reweighted(design, learners)
     weights = {name: {fit: solutions[name, fit] for fit in design.training} for name in learners}
-    return LinearModels.on(design, weights, [name for name, learner in smooth.items() if getattr(learner, "power", 0)])
+    return LinearModels.on(design, weights, [name for name, learner in learners.items() if learner.log_link])
 
 
 def fit_reweighted(
@@ -228,32 +227,3 @@ def fit_reweighted(
                 scales[key], measured, objective
             ), objective
     return weights
-
-
-def _fit_with_mllib(design: Design, learners: Mapping[str, ElasticNet]) -> dict[tuple[str, int], np.ndarray]:
-    def fit_one(learner: ElasticNet, fit: int) -> np.ndarray:
-        labels = design.training[fit]
-        if not labels.spread:
-            return np.pad([labels.mean], (0, design.layouts[fit].width - 1))
-        # MLlib divides its L2 term by the sample deviation of the labels.
-        l1 = learner.alpha * learner.l1_ratio
-        l2 = learner.alpha * (1 - learner.l1_ratio) * labels.spread * (labels.rows / (labels.rows - 1)) ** 0.5
-        regression = LinearRegression(
-            labelCol=LABEL,
-            regParam=l1 + l2,
-            elasticNetParam=l1 / (l1 + l2),
-            standardization=False,
-            solver="l-bfgs",
-            maxIter=1_000,
-            tol=1e-7,
-        )
-        model = regression.fit(vectors[fit])
-        return np.concatenate([[model.intercept], model.coefficients.toArray()])
-
-    keys = [(name, fit) for name in learners for fit in design.training]
-    vectors = {
-        fit: design.preprocessor.vectors(design.encoded.where(F.col("fit") == fit), fit).select("features", LABEL)
-        for fit in {fit for _, fit in keys}
-    }
-    solutions = concurrently(design.encoded.sparkSession, [partial(fit_one, learners[name], fit) for name, fit in keys])
-    return dict(zip(keys, solutions))

@@ -94,7 +94,7 @@ def ransac_model(design: Design, trials: int = 100, seed: int = 0) -> Consensus:
         _, labels, dense, hot = block
         yield 0, [(np.abs(labels[:, None] - times(dense, hot, candidates)) <= margin).sum(axis=0)]
 
-    (inliers,) = design.blocks.reduce([0], count_inliers)[0]
+    (inliers,) = design.blocks.reduce([0], count_inliers, small=True)[0]
     best = candidates[:, inliers.argmax()]
     final = fit_reweighted(design, {"final": _Inliers(margin)}, best)["final", 0] if inliers.any() else best
     return Consensus(LinearModels.on(design, {"trial": {0: best}, "prediction": {0: final}}), margin)

@@ -1,9 +1,14 @@
 """Exact neighbour queries for instants that hold too many points for one task.
 
 Points on the same spot become one weighted site. Sites are packed into chunks of bounded size per grid cell,
-and each site is reduced against the chunks around it. Pairs of points are never written out or shuffled.
+and each chunk is reduced against the chunks around it. Pairs of points are never written out or shuffled.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +16,8 @@ from holdshort.operators.dedup import array_union_agg, top_places, union_all
 from holdshort.operators.graph import connected_components
 from holdshort.session import checkpointed, parallelism
 
-CHUNK_SITES = 256
-
-_SQUARED = "(o.x - site.x) * (o.x - site.x) + (o.y - site.y) * (o.y - site.y)"
+CHUNK_SITES = 2_000
+_ROWS_AT_ONCE = 32
 
 
 def connected_groups(points: DataFrame, ts: str, key: str, radius: float, labels: str | None) -> DataFrame:
@@ -21,26 +25,13 @@ def connected_groups(points: DataFrame, ts: str, key: str, radius: float, labels
 
     Cells are small enough for all their points to be linked, so components are found between cells.
     """
-    spot, cell = [ts, "x", "y"], [ts, "cell"]
-    sites = checkpointed(_in_cells(_sites(points, ts, key), radius / 1.5))
-    reached = checkpointed(
-        _against_chunks(sites, sites, ts, 2)
-        .selectExpr(
-            f"`{ts}`",
-            "site.x",
-            "site.y",
-            "cell",
-            "other_cell",
-            f"aggregate(others, 0L, (n, o) -> if({_SQUARED} <= {radius**2}D, n + o.weight, n)) AS n",
-        )
-        .where("n > 0")
-        .groupBy(*spot, "cell", "other_cell")
-        .agg(F.sum("n").alias("n"))
-    )
-    roots = connected_components(reached.selectExpr(f"`{ts}`", "cell AS src", "other_cell AS dst"), [ts])
+    spot = [ts, "x", "y"]
+    chunks = _chunks(checkpointed(_sites(points, ts, key)), ts, radius / 1.5)
+    reached = checkpointed(_compare_chunks(chunks, chunks, ts, 2, radius))
+    roots = connected_components(reached.withColumnsRenamed({"cell": "src", "other_cell": "dst"}), [ts])
     members = checkpointed(
-        points.join(reached.groupBy(*spot, "cell").agg(F.expr("sum(n) - 1 AS n_neighbours")), spot)
-        .join(roots.withColumnRenamed("node", "cell"), cell, "left")
+        points.join(reached.groupBy(*spot, "cell").agg((F.sum("weight") - 1).alias("n_neighbours")), spot)
+        .join(roots.withColumnRenamed("node", "cell"), [ts, "cell"], "left")
         .withColumn("root", F.coalesce("root", "cell"))
     )
     summary = [F.min(key).alias("group_id"), F.count("*").alias("group_size")]
@@ -56,73 +47,91 @@ def nearest_neighbours(points: DataFrame, ts: str, key: str, radius: float) -> D
     The search widens in steps. Sites in dense places settle in the fine grids, and those left for the coarse
     grids are far apart, so no step compares many sites with many.
     """
-    spot = [ts, "x", "y"]
-    stacks = (
-        top_places(points, spot, [key], 2)
-        .groupBy(*spot)
-        .agg(F.min(key).alias("_least"), F.max(key).alias("_second"))
-        .where("_least != _second")
-    )
-    other = F.when(F.col(key) == F.col("_least"), F.col("_second")).otherwise(F.col("_least"))
-    found = [
-        points.join(checkpointed(stacks), spot).select(ts, key, other.alias("nearest_id"), F.lit(0.0).alias("distance"))
-    ]
-
+    found = [_neighbours_on_the_spot(points, ts, key)]
     sites = checkpointed(_sites(points, ts, key))
     unsettled = sites.where("weight = 1")
-    closest = f"array_min(transform(filter(others, o -> o.id != site.id), o -> struct({_SQUARED} AS squared, o.id)))"
-    for reach in (radius / 64, radius / 8, radius):
+    for reach in (radius / 256, radius / 16, radius):
         settled = checkpointed(
-            _against_chunks(_in_cells(unsettled, reach), _in_cells(sites, reach), ts, 1)
-            .groupBy(ts, F.col("site.id").alias("id"))
-            .agg(F.expr(f"min({closest}) AS best"))
-            .where(F.col("best.squared") < reach**2)
-        )
-        found.append(
-            settled.select(
-                ts, F.col("id").alias(key), F.expr("best.id AS nearest_id"), F.expr("sqrt(best.squared) AS distance")
-            )
+            _compare_chunks(_chunks(unsettled, ts, reach), _chunks(sites, ts, reach), ts, 1, reach)
+            .where(F.col("squared") < reach**2)
+            .groupBy(ts, "id")
+            .agg(F.min(F.struct("squared", "nearest_id")).alias("best"))
+            .select(ts, "id", "best.nearest_id", F.sqrt("best.squared").alias("distance"))
         )
+        found.append(settled.withColumnRenamed("id", key))
         unsettled = unsettled.join(settled, [ts, "id"], "left_anti")
     return points.join(union_all(*found), [ts, key])
 
 
-def _sites(points: DataFrame, ts: str, key: str) -> DataFrame:
-    return points.groupBy(ts, "x", "y").agg(F.min(key).alias("id"), F.count("*").alias("weight"))
+def _neighbours_on_the_spot(points: DataFrame, ts: str, key: str) -> DataFrame:
+    """For points that share their spot, the least other key there."""
+    spot = [ts, "x", "y"]
+    stacks = top_places(points, spot, [key], 2).groupBy(*spot).agg(F.min(key).alias("_a"), F.max(key).alias("_b"))
+    other = F.when(F.col(key) == F.col("_a"), F.col("_b")).otherwise(F.col("_a"))
+    stacked = points.join(checkpointed(stacks.where("_a != _b")), spot)
+    return stacked.select(ts, key, other.alias("nearest_id"), F.lit(0.0).alias("distance"))
 
 
-def _in_cells(sites: DataFrame, size: float) -> DataFrame:
-    return sites.withColumn(
-        "cell", F.struct(F.floor(F.col("x") / size).alias("i"), F.floor(F.col("y") / size).alias("j"))
-    )
+def _sites(points: DataFrame, ts: str, key: str) -> DataFrame:
+    return points.groupBy(ts, "x", "y").agg(F.min(key).alias("id"), F.count("*").alias("weight"))
 
 
-def _chunks(sites: DataFrame, ts: str) -> DataFrame:
-    """Each cell's sites in arrays of about ``CHUNK_SITES``, numbered by ``chunk``."""
-    sizes = sites.groupBy(ts, "cell").agg(F.ceil(F.count("*") / CHUNK_SITES).alias("n_chunks"))
+def _chunks(sites: DataFrame, ts: str, size: float) -> DataFrame:
+    """The sites of each grid ``cell`` in arrays of about ``CHUNK_SITES``, numbered by ``chunk`` and sorted by id."""
+    cell = F.struct(F.floor(F.col("x") / size).alias("i"), F.floor(F.col("y") / size).alias("j"))
+    placed = sites.withColumn("cell", cell)
+    sizes = placed.groupBy(ts, "cell").agg(F.ceil(F.count("*") / CHUNK_SITES).alias("n_chunks"))
     return checkpointed(
-        sites.join(checkpointed(sizes), [ts, "cell"])
+        placed.join(checkpointed(sizes), [ts, "cell"])
         .groupBy(ts, "cell", F.pmod(F.xxhash64("id"), F.col("n_chunks")).alias("chunk"))
-        .agg(F.collect_list(F.struct("id", "x", "y", "weight")).alias("sites"))
+        .agg(F.sort_array(F.collect_list(F.struct("id", "x", "y", "weight"))).alias("sites"))
     )
 
 
-def _against_chunks(probes: DataFrame, targets: DataFrame, ts: str, rings: int) -> DataFrame:
-    """Each probe ``site`` beside every chunk of ``others`` whose cell is at most ``rings`` cells from its own.
+def _compare_chunks(own: DataFrame, others: DataFrame, ts: str, rings: int, radius: float) -> DataFrame:
+    """One row per own site and chunk of ``others`` that comes within ``radius``, up to ``rings`` cells away.
 
+    It holds the ``weight`` within the radius, and the ``nearest_id`` on another spot with its ``squared`` distance.
     Chunk numbers are matched first and the arrays fetched by chunk, so a full cell spreads over many tasks.
     """
-    own = _chunks(probes, ts)
-    others = (own if targets is probes else _chunks(targets, ts)).toDF(ts, "other_cell", "other_chunk", "others")
-    steps = range(-rings, rings + 1)
+    others = others.toDF(ts, "other_cell", "other_chunk", "others")
+    steps, tasks = range(-rings, rings + 1), parallelism(own.sparkSession)
     around = ", ".join(f"named_struct('i', cell.i + {i}, 'j', cell.j + {j})" for i in steps for j in steps)
-    tasks = parallelism(probes.sparkSession)
-    return (
+    context = [ts, "cell", "other_cell"]
+    pairs = (
         own.select(ts, "cell", "chunk", F.expr(f"explode(array({around})) AS other_cell"))
         .join(others.drop("others"), [ts, "other_cell"])
         .repartition(tasks, ts, "cell", "chunk")
         .join(own, [ts, "cell", "chunk"])
         .repartition(tasks, ts, "other_cell", "other_chunk")
         .join(others, [ts, "other_cell", "other_chunk"])
-        .select(ts, "cell", "other_cell", "others", F.explode("sites").alias("site"))
+        .select(*context, "sites", "others")
     )
+    results = pairs.select(*context, F.inline("sites")).selectExpr("*", "id AS nearest_id", "0D AS squared").schema
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            weight, nearest, squared = _reduce_pairs(batch["sites"], batch["others"], radius)
+            leading = batch.select(context).take(pc.list_parent_indices(batch["sites"])).columns
+            found = [weight, batch["others"].flatten().field("id").take(nearest), squared]
+            sites = [batch["sites"].flatten().field(name) for name in ("id", "x", "y")]
+            yield pa.record_batch([*leading, *sites, *found], results.names).filter(weight > 0)
+
+    return pairs.mapInArrow(compare, results.toNullable())
+
+
+def _reduce_pairs(sites: pa.ListArray, others: pa.ListArray, radius: float) -> tuple[np.ndarray, ...]:
+    """For each site, against the others of its row: the weight in reach, the closest one and its squared distance."""
+    x, y = (sites.flatten().field(name).to_numpy() for name in "xy")
+    other_x, other_y, other_weight = (others.flatten().field(name).to_numpy() for name in ("x", "y", "weight"))
+    starts, other_starts = (lists.offsets.to_numpy() - lists.offsets[0].as_py() for lists in (sites, others))
+    weight, nearest, squared = np.zeros(len(x), np.int64), np.zeros(len(x), np.int64), np.zeros(len(x))
+    for row in range(len(sites)):
+        theirs = slice(other_starts[row], other_starts[row + 1])
+        for start in range(starts[row], starts[row + 1], _ROWS_AT_ONCE):
+            ours = slice(start, min(start + _ROWS_AT_ONCE, starts[row + 1]))
+            gaps = (x[ours, None] - other_x[theirs]) ** 2 + (y[ours, None] - other_y[theirs]) ** 2
+            weight[ours] = (gaps <= radius**2) @ other_weight[theirs]
+            gaps[gaps == 0] = np.inf
+            nearest[ours], squared[ours] = theirs.start + gaps.argmin(axis=1), gaps.min(axis=1)
+    return weight, nearest, squared

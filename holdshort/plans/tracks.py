@@ -172,9 +172,12 @@ def zone_visitors(tagged: DataFrame, precision: int = 14) -> DataFrame:
     """
     month = F.trunc(wall_clock("t").cast("date"), "month").alias("month")
     return (
-        tagged.select(F.explode("locs").alias("zone_name"), month, "f_id")
+        tagged.select(F.explode_outer("locs").alias("zone_name"), month, "f_id")
+        .where(F.isnotnull("zone_name"))
+        .groupBy("zone_name", "month", "f_id")
+        .count()
         .groupBy("zone_name", "month")
-        .agg(F.count("*").alias("n"), F.hll_sketch_agg("f_id", precision).alias("sketch"))
+        .agg(F.sum("count").alias("n"), F.hll_sketch_agg("f_id", precision).alias("sketch"))
         .withColumn("month_label", F.explode(F.array(F.left(F.col("month").cast("string"), F.lit(7)), F.lit("all"))))
         .groupBy("zone_name", "month_label")
         .agg(F.sum("n").alias("n_reports"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_callsigns"))

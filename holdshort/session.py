@@ -19,7 +19,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The JVM does not compile longer methods, which the 45-column flight rows would otherwise produce.
+    # The JVM does not compile longer methods, which wide projections such as the feature scaling produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Micro-batches and training passes repeat their plans; these keep the generated code at hand.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -65,7 +65,7 @@ def backfill_slices(
         rows = span.where(slicing.home(ts).isin(*seen))
         output = transform(rows).where((F.col("slice") == slicing.home(ts)) & F.col("slice").isin(*slices))
         writer = output.hint("rebalance", "slice").sortWithinPartitions("slice", ts).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(store.path(name), "overwrite", "slice")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(store.claim(name), "overwrite", "slice")
         ledger.append(local_table(spark, zip(slices), ledger.schema).coalesce(1), ledger.next_batch())
 
     schema = f"{schema}, slice long"

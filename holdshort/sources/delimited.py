@@ -18,10 +18,10 @@ _NULL_MARKER = "\uffff"
 _FORM_HEADERS = {"start": "t_start", "period": "period_text"}
 
 
-def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Replace ``path`` with CSV that ``read_csv`` reads back unchanged. Maps are written as JSON."""
+def write_csv(df: DataFrame, path: str, mode: str = "error", partition_by: str | None = None) -> None:
+    """Write CSV that ``read_csv`` reads back unchanged. Maps are written as JSON."""
     maps = {field.name: F.to_json(field.name) for field in df.schema if isinstance(field.dataType, MapType)}
-    df.withColumns(maps).write.save(path, "csv", "overwrite", partition_by, **_DIALECT)
+    df.withColumns(maps).write.save(path, "csv", mode, partition_by, **_DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,11 +12,12 @@ from holdshort.session import fresh_folder
 from holdshort.sources import files
 from holdshort.sources.delimited import write_csv
 
+_CLAIMS = "_outputs"
 _SCHEMA_FILE = "_schema.json"
 
 
 class Store:
-    """Named outputs under one root. A write replaces the output of that name and touches nothing else.
+    """Named outputs under one root. A write replaces an earlier output of that name, and never anything else.
 
     Without a root, outputs go to a new folder inside the session's shared folder.
     """
@@ -27,6 +29,15 @@ class Store:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def claim(self, name: str) -> str:
+        """The path of an output that may be replaced. Fails if something that no store wrote is already there."""
+        marker = self.path(f"{_CLAIMS}/{quote(name, safe='')}")
+        if not files.exists(self.spark, marker):
+            if files.exists(self.spark, self.path(name)):
+                raise FileExistsError(f"{self.path(name)} is not an output of this library and will not be replaced")
+            files.write_text(self.spark, marker, "")
+        return self.path(name)
+
     def materialize(
         self,
         name: str,
@@ -43,7 +54,7 @@ class Store:
         """
         if sort_by:
             df = df.repartitionByRange(*partition_by, *sort_by).sortWithinPartitions(*partition_by, *sort_by)
-        df.write.parquet(self.path(name), "overwrite", list(partition_by))
+        df.write.parquet(self.claim(name), "overwrite", list(partition_by))
         stored = self._open(name, df.schema)
         if unique:
             require_unique(stored, unique)
@@ -63,7 +74,7 @@ class Store:
 
     def report(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Write ``df`` as CSV, for people and other tools."""
-        write_csv(df, self.path(name), partition_by)
+        write_csv(df, self.claim(name), "overwrite", partition_by)
 
     def _open(self, name: str, schema: StructType) -> DataFrame:
         table = self.spark.read.schema(schema).parquet(self.path(name))

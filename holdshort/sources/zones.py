@@ -49,7 +49,7 @@ def parse_zone_files(documents: DataFrame) -> Parsed:
     return Parsed(rings.where("ring IS NOT NULL"), skipped)
 
 
-def write_zone_file(zones: DataFrame, path: str) -> None:
+def write_zone_file(zones: DataFrame, path: str, mode: str = "error") -> None:
     """Write rows of ``zone_name``, ``ring_no`` and ``ring`` as one JSON object, a line per ring.
 
     The lines are sorted across the part files, so the parts in name order make up the document.
@@ -70,4 +70,4 @@ def write_zone_file(zones: DataFrame, path: str) -> None:
     )
     body = zones.join(names, "zone_name").select(F.lit(1).alias("section"), "zone_name", "ring_no", line.alias("line"))
     braces = zones.sparkSession.sql("VALUES (0, '{'), (2, '}') AS braces(section, line)")
-    union_all(body, braces).orderBy("section", "zone_name", "ring_no").select("line").write.mode("overwrite").text(path)
+    union_all(body, braces).orderBy("section", "zone_name", "ring_no").select("line").write.mode(mode).text(path)

@@ -84,9 +84,10 @@ def test_huber_comes_close_to_its_minimum(spark, data_dir, rows, train, learner)
     [
         lambda design: fit_learners(design, {"ridge": Ridge(30.0)}),
         lambda design: fit_learners(design, {"elastic_net": ElasticNet()}),
+        lambda design: fit_learners(design, {"huber": Huber(alpha=0.1)}),
         lambda design: greedy_sparse_model(design, steps=4)[0],
     ],
-    ids=["ridge", "elastic net", "greedy"],
+    ids=["ridge", "elastic net", "huber", "greedy"],
 )
 def test_designs_too_wide_for_normal_equations_give_the_same_weights(spark, data_dir, fit):
     with Design.learn(main_samples(spark, data_dir).train, ALL_FEATURES.only(["n_dep", "wtc", "trwy"])) as narrow:

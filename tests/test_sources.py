@@ -222,6 +222,15 @@ def test_a_table_that_fails_its_check_is_not_finished(spark, table):
     assert rows_of(store.stage("ids", pytest.fail)) == [(2,)]
 
 
+def test_a_store_only_replaces_its_own_outputs(spark, tmp_path):
+    (tmp_path / "theirs").mkdir()
+    (tmp_path / "theirs" / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        Store(spark, tmp_path).materialize("theirs", spark.range(1))
+    assert (tmp_path / "theirs" / "notes.txt").exists()
+    assert [Store(spark, tmp_path).materialize("ours", spark.range(n)).count() for n in (3, 2)] == [3, 2]
+
+
 def test_schema_check_names_every_problem(spark, table, tmp_path):
     table([(1,)], "file_name int").write.parquet(f"{tmp_path}/zone_files.parquet")
     with pytest.raises(DataCheckError, match="file_name is int, not string; .*body is missing.*positions is missing"):
