@@ -9,7 +9,8 @@ from holdshort.plans.maps import vertices
 from holdshort.session import checkpointed, concurrently
 from holdshort.sources import delimited, feeds
 from holdshort.sources.deliveries import LINE_ORDER, ingest_new_files, read_documents
-from holdshort.sources.incremental import BatchTable, PositionStore
+from holdshort.sources.incremental import BatchTable
+from holdshort.sources.position_store import PositionStore
 from holdshort.sources.results import parse_result_lines, read_result_lines
 from holdshort.sources.store import Store
 from holdshort.sources.tables import read_table

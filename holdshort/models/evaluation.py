@@ -36,6 +36,11 @@ def hit_rate(prediction: Column, tolerance: int = TOLERANCES["pct_2min"]) -> Col
     return F.try_divide(100.0 * F.count_if(error < tolerance), F.count(error))
 
 
+def accuracy(scored: DataFrame) -> float | None:
+    """The percent of all predictions that are off by less than two minutes."""
+    return scored.agg(hit_rate(F.col("prediction"))).first()[0]
+
+
 def baseline_mae() -> Column:
     """Mean absolute error of always predicting ``train_mean``."""
     return F.avg(F.abs(F.col("train_mean") - F.col(LABEL))).alias("baseline_mae")
@@ -97,7 +102,7 @@ def rolling_backtest(
     scored = predict_with_summary(trainer(in_folds(trains_on), by="fold"), in_folds(tests_on), "fold")
     window_months = per_fit({fold: window for fold, (window, _) in folds.items()}, "int", "fold")
     by = [window_months.alias("window_months"), "month_index", "n_train"]
-    return regression_report(scored, by, F.count("*").alias("n_test"), baseline_mae())
+    return regression_report(scored.where("n_train > 0"), by, F.count("*").alias("n_test"), baseline_mae())
 
 
 def weighted_fold_summary(folds: DataFrame) -> DataFrame:

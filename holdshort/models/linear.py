@@ -223,7 +223,6 @@ def fit_reweighted(
             objective = measured[0] + problems[key].ridge * (weights[key][1:] ** 2).sum()
             if abs(objectives.get(key, np.inf) - objective) <= learner.tolerance * max(objective, 1e-3):
                 unsettled.remove(key)
-            weights[key], scales[key], objectives[key] = solution, learner.rescale(
-                scales[key], measured, objective
-            ), objective
+            weights[key], objectives[key] = solution, objective
+            scales[key] = learner.rescale(scales[key], measured, objective)
     return weights

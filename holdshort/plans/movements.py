@@ -11,6 +11,8 @@ from holdshort.operators.sequence import with_neighbours
 from holdshort.plans.tracks import STATE
 
 TIMED_TYPES = ("arr", "dep")
+ARRIVAL_ENDS = ("runway_out", "red_zone_in")
+DEPARTURE_ENDS = ("red_zone_out", "runway_in")
 
 
 def with_previous_state(states: DataFrame) -> DataFrame:
@@ -59,19 +61,27 @@ def dwell_times(states: DataFrame) -> DataFrame:
     )
 
 
-def classify_movements(states: DataFrame) -> DataFrame:
-    """One row per track, with its direction and, for arrivals and departures, its taxi time and end points.
+def taxi_ends(s_missed: Column | None) -> dict[str, Column]:
+    """For each transition that can begin or end a taxi, its time, place and ``s_missed`` on rows where it happens."""
+    return {
+        name: F.when(happens, F.struct("t", place.alias("place"), F.lit(s_missed).cast("long").alias("s_missed")))
+        for name, (happens, place) in _transitions().items()
+        if name in ARRIVAL_ENDS + DEPARTURE_ENDS
+    }
+
+
+def outermost_ends() -> list[Column]:
+    """Aggregates of ``taxi_ends``, or of their own results: an arrival counts the first and a departure the last."""
+    return [*(F.min(name).alias(name) for name in ARRIVAL_ENDS), *(F.max(name).alias(name) for name in DEPARTURE_ENDS)]
+
+
+def movement_endpoints(tracks: DataFrame) -> DataFrame:
+    """Replace each track's ``outermost_ends`` by its direction, taxi time, runway and stand area.
 
-    Taxi-in runs from the first runway exit to the first stand entry, taxi-out from the last stand exit to the
-    last runway entry. A track with both is ``double`` and gets no time.
+    Taxi-in runs from runway exit to stand entry and taxi-out from stand exit to runway entry. A track with both is
+    ``double`` and gets no time.
     """
-    pick = {"runway_out": F.min, "red_zone_in": F.min, "red_zone_out": F.max, "runway_in": F.max}
-    moments = [
-        pick[name](F.when(happens, F.struct("t", place.alias("place"), "s_missed"))).alias(name)
-        for name, (happens, place) in _transitions().items()
-        if name in pick
-    ]
-    arrives, departs = F.expr("runway_out.t < red_zone_in.t"), F.expr("red_zone_out.t < runway_in.t")
+    arrives, departs = (F.col(first)["t"] < F.col(second)["t"] for first, second in (ARRIVAL_ENDS, DEPARTURE_ENDS))
     kind = F.col("movement_type")
 
     def by_direction(arrival: str, departure: str) -> Column:
@@ -79,28 +89,28 @@ def classify_movements(states: DataFrame) -> DataFrame:
 
     runway, stand = by_direction("runway_out", "runway_in"), by_direction("red_zone_in", "red_zone_out")
     start, end = F.least(runway["t"], stand["t"]), F.greatest(runway["t"], stand["t"])
-    callsign, track_start = split_track_id("f_id_sep")
-    return (
-        with_previous_state(states)
-        .groupBy("f_id_sep")
-        .agg(*moments)
-        .withColumn("movement_type", F.when(arrives & departs, "double").when(arrives, "arr").when(departs, "dep"))
-        .select(
-            "f_id_sep",
-            callsign.alias("f_id"),
-            track_start.alias("track_start"),
-            "movement_type",
-            start.alias("t_taxi_start"),
-            end.alias("t_taxi_end"),
-            seconds_between(start, end).alias("t_taxi"),
-            runway["place"].alias("rwy"),
-            stand["place"].alias("red_zone"),
-            runway["s_missed"].alias("s_missed_rwy"),
-            stand["s_missed"].alias("s_missed_red_zone"),
-        )
+    direction = F.when(arrives & departs, "double").when(arrives, "arr").when(departs, "dep")
+    return tracks.withColumn("movement_type", direction).select(
+        *tracks.drop(*ARRIVAL_ENDS, *DEPARTURE_ENDS).columns,
+        "movement_type",
+        start.alias("t_taxi_start"),
+        end.alias("t_taxi_end"),
+        seconds_between(start, end).alias("t_taxi"),
+        runway["place"].alias("rwy"),
+        stand["place"].alias("red_zone"),
+        runway["s_missed"].alias("s_missed_rwy"),
+        stand["s_missed"].alias("s_missed_red_zone"),
     )
 
 
+def classify_movements(states: DataFrame) -> DataFrame:
+    """One row per track, with its direction and, for arrivals and departures, its taxi time and end points."""
+    callsign, track_start = split_track_id("f_id_sep")
+    marked = with_previous_state(states).withColumns(taxi_ends(F.col("s_missed")))
+    ends = marked.groupBy("f_id_sep").agg(*outermost_ends())
+    return movement_endpoints(ends.withColumns({"f_id": callsign, "track_start": track_start}))
+
+
 def taxi_movements(states: DataFrame) -> DataFrame:
     """``classify_movements`` with ``t_spent``, the whole track's dwell times as a map from label to seconds."""
     entries = F.sort_array(F.collect_list(F.struct("label", "dwell_seconds")))

@@ -1,6 +1,6 @@
 """Jobs on the live position feed. Each stores the reports it has seen and revises only what new ones touch."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdshort.functions.times import time_bucket
@@ -8,10 +8,18 @@ from holdshort.operators.dedup import union_all
 from holdshort.operators.intervals import interval_join
 from holdshort.operators.polygons import ZoneIndex
 from holdshort.operators.sequence import sessionize
-from holdshort.plans.movements import TIMED_TYPES, classify_movements
-from holdshort.plans.tracks import RULES, SurfaceRules, is_slow, queue_lengths, queue_members, reduce_tracks
+from holdshort.plans.movements import (
+    ARRIVAL_ENDS,
+    DEPARTURE_ENDS,
+    TIMED_TYPES,
+    movement_endpoints,
+    outermost_ends,
+    taxi_ends,
+)
+from holdshort.plans.tracks import RULES, SurfaceRules, is_slow, queue_lengths, queue_members, tag_positions
 from holdshort.session import checkpointed
-from holdshort.sources.incremental import KeyedTable, PositionStore, spans_near
+from holdshort.sources.incremental import KeyedTable, spans_near
+from holdshort.sources.position_store import PositionStore
 from holdshort.sources.store import Store
 from holdshort.streaming.runner import StreamingJob
 
@@ -20,6 +28,9 @@ _TRACK = "f_id string, track_start timestamp, track_end timestamp, n_reports lon
 _MOVEMENT = (
     "movement_type string, t_taxi_start timestamp, t_taxi_end timestamp, t_taxi long, rwy string, red_zone string"
 )
+_BLOCK = "f_id string, block long, t timestamp, locs array<string>, last_locs array<string>, " + ", ".join(
+    f"{name} struct<t: timestamp, place: string, s_missed: long>" for name in ARRIVAL_ENDS + DEPARTURE_ENDS
+)
 
 
 class StoredPositions(StreamingJob):
@@ -55,9 +66,8 @@ class LiveTracks(StoredPositions):
             F.min("t").alias("track_start"), F.max("t").alias("track_end"), F.count("*").alias("n_reports")
         )
         stored = self.tracks.current(batch, spans_near(new_reports, ["f_id"], "t", "track_start", "track_end", gap))
-        spans = checkpointed(
-            sessionize(checkpointed(union_all(stored, fresh)), ["f_id"], "track_start", gap, "track_end")
-        )
+        known = checkpointed(union_all(stored, fresh))
+        spans = checkpointed(sessionize(known, ["f_id"], "track_start", gap, until="track_end"))
         changed = checkpointed(
             spans.groupBy("f_id", "session_start")
             .agg(
@@ -68,9 +78,8 @@ class LiveTracks(StoredPositions):
             .where("fresh > 0")
         )
         superseded = spans.where("block IS NULL").join(changed, ["f_id", "session_start"], "left_semi")
-        self.tracks.replace(
-            superseded, self.describe(changed.withColumnRenamed("session_start", "track_start"), batch), batch
-        )
+        revised = self.describe(changed.withColumnRenamed("session_start", "track_start"), batch)
+        self.tracks.replace(superseded, revised, batch)
 
     def describe(self, tracks: DataFrame, batch: int) -> DataFrame:
         """The rows to store for new and changed tracks."""
@@ -81,21 +90,56 @@ class LiveTracks(StoredPositions):
 
 
 class LiveTaxiTimes(LiveTracks):
-    """Measured taxi-in and taxi-out times, revised or withdrawn when late reports change a track."""
+    """Measured taxi-in and taxi-out times, revised or withdrawn when late reports change a track.
+
+    Each callsign's reports are summarised per block of one track gap. A batch reads only the blocks it touches and
+    combines the summaries, so a track that never falls silent is not read again from its start.
+    """
 
     schema = f"{_TRACK}, {_MOVEMENT}"
 
     def __init__(self, store: Store, zones: DataFrame, rules: SurfaceRules = RULES):
         super().__init__(store, rules)
         self.zones = ZoneIndex.build(zones)
+        self.blocks = KeyedTable(store, "blocks", _BLOCK, ["f_id", "block"])
+
+    def revise(self, new_reports: DataFrame, batch: int) -> None:
+        reports = self.positions.sharing_blocks(new_reports, ["f_id"], self.rules.track_gap, batch)
+        self.blocks.upsert(self._summarise(reports), batch)
+        super().revise(new_reports, batch)
+
+    def _summarise(self, reports: DataFrame) -> DataFrame:
+        """Per block: its first time and zones, its last zones, and the outermost taxi ends inside it."""
+        return (
+            tag_positions(reports, self.zones, self.rules)
+            .withColumn("block", time_bucket("t", self.rules.track_gap))
+            .withColumn("previous", F.lag(F.struct("locs")).over(Window.partitionBy("f_id", "block").orderBy("t")))
+            .where("locs IS DISTINCT FROM previous.locs")
+            .withColumns(taxi_ends(s_missed=None))
+            .groupBy("f_id", "block")
+            .agg(
+                F.min("t").alias("t"),
+                F.min_by("locs", "t").alias("locs"),
+                F.max_by("locs", "t").alias("last_locs"),
+                *outermost_ends(),
+            )
+        )
 
     def describe(self, tracks: DataFrame, batch: int) -> DataFrame:
         span = ("track_start", "track_end")
-        reports = interval_join(
-            self.positions.during(tracks, *span, batch + 1), tracks, ["f_id"], "t", *span, closed=True
+        limits = tracks.select("f_id", F.explode(F.array(*span)).alias("t"))
+        nearby = spans_near(limits, ["f_id"], "t", "t", "t", self.rules.track_gap)
+        blocks = interval_join(self.blocks.current(batch + 1, nearby), tracks, ["f_id"], "t", *span, closed=True)
+        before = F.lag(F.struct(F.col("last_locs").alias("locs"))).over(Window.partitionBy(*TRACK_KEY).orderBy("t"))
+        at_start = taxi_ends(s_missed=None)
+        both = F.array(F.struct(*at_start), F.struct(*(end.alias(name) for name, end in at_start.items())))
+        return (
+            blocks.withColumn("previous", before)
+            .select(*tracks.columns, F.inline(both))
+            .groupBy(*tracks.columns)
+            .agg(*outermost_ends())
+            .transform(movement_endpoints)
         )
-        states = reduce_tracks(reports, self.zones, self.rules, queues=False)
-        return tracks.join(classify_movements(states), list(TRACK_KEY))
 
     def result(self) -> DataFrame:
         return super().result().where(F.col("movement_type").isin(*TIMED_TYPES)).drop("track_end", "n_reports")
@@ -111,11 +155,10 @@ class LiveQueueLengths(StoredPositions):
         self.lengths = KeyedTable(store, "queue_lengths", schema, ["queue_name", "window_start"])
 
     def revise(self, new_reports: DataFrame, batch: int) -> None:
-        start = time_bucket("t", self.window) * self.window
-        bounds = {"first": F.timestamp_seconds(start), "last": F.timestamp_seconds(start + self.window - 1)}
-        touched = new_reports.where(is_slow(self.rules)).withColumns(bounds).select(*bounds).distinct()
-        nearby = self.positions.during(touched, *bounds, batch + 1).where(is_slow(self.rules))
-        reports = checkpointed(nearby.withColumns(bounds).join(touched, "first", "left_semi"))
+        slow = is_slow(self.rules)
+        reports = checkpointed(
+            self.positions.sharing_blocks(new_reports.where(slow), [], self.window, batch).where(slow)
+        )
         self.lengths.upsert(queue_lengths(queue_members(reports, self.zones, self.rules), self.window), batch)
 
     def result(self) -> DataFrame:

@@ -81,9 +81,7 @@ def test_speed_thresholds_are_inclusive(spark):
     holding = {15: ["35"], 16: [], None: []}
     airborne = {204: False, 205: True, None: False}
     assert evaluate(spark, lambda gs: tags.queue_names(zones, gs), holding, "long") == holding
-    assert evaluate(
-        spark, lambda gs: F.array_contains(tags.tag_airborne(zones, gs), "air"), airborne, "long"
-    ) == airborne
+    assert evaluate(spark, lambda gs: tags.mentions(tags.tag_airborne(zones, gs), "air"), airborne, "long") == airborne
 
 
 def test_a_runway_matches_only_a_whole_end_of_a_strip(spark):

@@ -160,9 +160,8 @@ def test_genetic_selection_reports_reproducible_costs_and_can_continue(spark, da
 
 
 def test_huber_beats_the_mean_at_its_own_horizon(spark, data_dir):
-    result = linear.huber_horizon_matrix(spark, data_dir).selectExpr(
-        "*", "abs(prediction - t_taxi) AS error"
-    ).toPandas()
+    predictions = linear.huber_horizon_matrix(spark, data_dir)
+    result = predictions.selectExpr("*", "abs(prediction - t_taxi) AS error").toPandas()
     errors = result.groupby(["train_horizon", "horizon"]).error.agg(["mean", "count"])
     for baseline in run_sql(statement("mean_baseline_horizons"), data_dir).to_pylist():
         mae, count = errors.loc[baseline["train_horizon"], baseline["test_horizon"]]
