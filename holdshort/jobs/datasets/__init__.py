@@ -17,26 +17,32 @@ RAW_DATASET = "raw_dep"
 _SAMPLE = ("sample_id", "horizon", "dtype")
 
 
-def export_horizons(rows: DataFrame, store: Store, name: str, columns: Sequence[str] = ("*",)) -> None:
-    """Replace the folder ``name`` by one CSV dataset per horizon, called ``<name>_h<horizon>``."""
-    store.report(name, rows.select(*columns, dataset_name(name)), partition_by="dataset")
-
-
-def export_datasets(departures: DataFrame, dataset: DataFrame, store: Store) -> None:
+def export_horizons(
+    rows: DataFrame, store: Store, name: str, columns: Sequence[str] = ("*",), parquet: bool = False
+) -> None:
+    """Replace the folder ``name`` by one CSV or Parquet dataset per horizon, called ``<name>_h<horizon>``."""
+    named = rows.select(*columns, dataset_name(name))
+    if parquet:
+        store.materialize(name, named, partition_by=["dataset"])
+    else:
+        store.report(name, named, partition_by="dataset")
+
+
+def export_datasets(departures: DataFrame, dataset: DataFrame, store: Store, parquet: bool = False) -> None:
     """Export the departures fit for modelling as they are, and as features, label and split only."""
-    concurrently(
-        store.spark,
-        [
-            lambda: export_horizons(modelling_filter(departures), store, RAW_DATASET),
-            lambda: export_horizons(dataset, store, READY_DATASET, select_by_role(dataset).columns),
-        ],
-    )
+    exports = [
+        lambda: export_horizons(modelling_filter(departures), store, RAW_DATASET, parquet=parquet),
+        lambda: export_horizons(dataset, store, READY_DATASET, select_by_role(dataset).columns, parquet),
+    ]
+    concurrently(store.spark, exports)
 
 
-def model_datasets_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def model_datasets_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, parquet: bool = False
+) -> DataFrame:
     """Filter the departures for modelling, add runway and calendar features, split by time and export per horizon."""
     airport = Airport(spark, data_dir)
-    export_datasets(airport.history, airport.dataset, Store(spark, out_dir))
+    export_datasets(airport.history, airport.dataset, Store(spark, out_dir), parquet)
     return airport.dataset.select(
         *(*_SAMPLE, "t_predict", "t_taxi_end", "t_taxi"),
         *("trwy", "center_crossing", "trwy_ext", "actype", "wtc", "depgnr", "sid"),

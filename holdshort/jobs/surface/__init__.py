@@ -102,7 +102,7 @@ def runway_taxi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def surface_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the whole airfield at every moment at which a flight asked for start-up."""
     requests = clean_epochs(read_table(spark, data_dir, "flight_log").selectExpr("asrt AS t"), ["t"])
-    return tracks.snapshot_at(read_table(spark, data_dir, "positions"), requests)
+    return tracks.snapshot_at(read_table(spark, data_dir, "positions").drop("ssr"), requests)
 
 
 def nearest_target(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -155,7 +155,7 @@ def snapshot_at(positions: DataFrame, instants: DataFrame, callsign: str | None
     """Every target, or one callsign, at the times in the column ``t`` of ``instants``."""
     rows = positions if callsign is None else positions.where(F.col("f_id") == callsign)
     shown = rows.join(instants.select("t").distinct(), "t", "left_semi")
-    return first_reports(shown, "trk", "x", "y", "fl", "gs", "heading", "mode_s")
+    return first_reports(shown, *shown.drop("t", "f_id", "report_id").columns)
 
 
 def nearest_targets(positions: DataFrame, rules: SurfaceRules = RULES) -> DataFrame:
