@@ -108,6 +108,7 @@ def load_run_results(spark: SparkSession, folder: str, out_dir: str | None = Non
 
 
 def tabulate_results(lines: DataFrame, store: Store) -> DataFrame:
+    """The records in numbered log ``lines``; the other lines are reported in the store."""
     records, skipped = parse_result_lines(lines)
     store.report("skipped_result_lines", skipped)
     return records

@@ -74,6 +74,7 @@ def times(dense: np.ndarray, hot: np.ndarray, weights: np.ndarray) -> np.ndarray
 
 
 def transposed_times(dense: np.ndarray, hot: np.ndarray, values: np.ndarray, width: int) -> np.ndarray:
+    """Each column's product with ``values``, which has one entry per row."""
     product = np.bincount(hot.ravel(), np.tile(values, len(hot)), width).astype(float)
     product[: dense.shape[1]] = values @ dense
     return product

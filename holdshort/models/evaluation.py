@@ -22,6 +22,8 @@ TRAINING_WINDOWS = (1, 3, 6, 9, 12, 0)
 
 
 class Model(Protocol):
+    """What evaluation needs from a fitted model."""
+
     training: Mapping[int, Labels]
 
     def predict(self, rows: DataFrame) -> DataFrame: ...
@@ -59,6 +61,7 @@ def regression_report(scored: DataFrame, by: Sequence[Column | str], *leading: C
 
 
 def predict_with_summary(model: Model, rows: DataFrame, by: str | None = None) -> DataFrame:
+    """Predictions beside the ``n_train`` and ``train_mean`` of each row's fit."""
     return with_training_summary(model.predict(rows), model.training, by)
 
 

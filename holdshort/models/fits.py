@@ -28,6 +28,7 @@ def fit_id(by: str | None) -> Column:
 
 
 def summarize_labels(train: DataFrame, by: str | None = None) -> dict[int, Labels]:
+    """The ``Labels`` of every fit that has rows."""
     summary = train.groupBy(fit_id(by)).agg(F.count("*"), F.avg(LABEL), F.stddev_pop(LABEL))
     return {fit: Labels(*values) for fit, *values in sorted(collect_at_most(summary, MAX_FITS, "fits at once"))}
 

@@ -192,6 +192,7 @@ def linear_models(
 
 
 def fit_learners(design: Design, learners: Mapping[str, Learner]) -> LinearModels:
+    """Fit every learner to every fit of a design that is already encoded."""
     solutions = fit_reweighted(design, learners)
     weights = {name: {fit: solutions[name, fit] for fit in design.training} for name in learners}
     return LinearModels.on(design, weights, [name for name, learner in learners.items() if learner.log_link])

@@ -17,10 +17,12 @@ BUCKET = "_bucket"
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
+    """The frame from the first row up to and including the current one."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def before(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows before the current one."""
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 

@@ -98,6 +98,7 @@ def request_time_differences(versions: DataFrame) -> DataFrame:
 
 
 def mismatches_observed(runway: str) -> Column:
+    """Whether the column ``runway`` names neither end of the strip that the aircraft was seen on."""
     return ~runway_matches(F.col(runway), F.col("rwy"))
 
 

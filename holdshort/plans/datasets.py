@@ -39,4 +39,5 @@ def select_by_role(dataset: DataFrame, roles: Roles = ALL_FEATURES, *keep: Colum
 
 
 def dataset_name(prefix: str, horizon: Column | str = "horizon") -> Column:
+    """The name of a horizon's dataset, such as ``ready_h30``."""
     return F.concat(F.lit(f"{prefix}_h"), horizon).alias("dataset")

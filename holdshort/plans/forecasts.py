@@ -75,6 +75,7 @@ def midpoint_ranges(steps: DataFrame, key: str, place: str, ts: str, pad: Column
 
 
 def fill_sentinel(df: DataFrame, column: str, sentinel: int, fallback: str) -> DataFrame:
+    """Where ``column`` holds the marker for "none", take ``fallback``: no gusts means gusts at wind speed."""
     return df.withColumn(column, F.when(F.col(column) == sentinel, F.col(fallback)).otherwise(F.col(column)))
 
 
@@ -105,5 +106,6 @@ def forecast_table(screened: DataFrame) -> DataFrame:
 
 
 def require_listed_hours(forecasts: DataFrame) -> None:
+    """Fail unless every rebuilt time falls in the clock hour that its forecast lists."""
     wrong = forecasts.where(F.pmod(time_bucket("t", HOUR), 24) != F.col("hour"))
     require_empty(wrong.select("forecast_id", "t", "hour"), "each step must fall in its listed hour")

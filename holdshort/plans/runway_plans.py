@@ -12,6 +12,7 @@ _USABLE = "form_timestamp IS NOT NULL AND valid_to IS NOT NULL"
 
 
 def with_periods(forms: DataFrame) -> DataFrame:
+    """Add each row's repaired ``period_minutes`` and the ``valid_to`` that follows from it."""
     return parse_period(forms, "period_text", "t_start")
 
 
@@ -32,6 +33,7 @@ def dedup_runway_plans(forms: DataFrame) -> DataFrame:
 
 
 def runway_plan_table(forms: DataFrame) -> DataFrame:
+    """The usable, deduplicated plans. Empty and overlapping ranges stay."""
     usable = with_periods(forms).where(_USABLE).fillna(UNUSED_SLOT, list(RUNWAY_SLOTS))
     return dedup_runway_plans(usable).selectExpr(
         "form_timestamp AS t_publish", "t_start AS valid_from", "valid_to", "wfs_id", *RUNWAY_SLOTS

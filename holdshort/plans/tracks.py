@@ -39,6 +39,7 @@ RULES = SurfaceRules()
 
 
 def track_id(start: str) -> Column:
+    """A track's ``f_id_sep``: its callsign and the epoch second of its ``start``."""
     return composite_id("f_id", F.unix_seconds(start)).alias("f_id_sep")
 
 
@@ -73,6 +74,7 @@ def tag_positions(positions: DataFrame, zones: ZoneIndex, rules: SurfaceRules =
 
 
 def is_slow(rules: SurfaceRules = RULES) -> Column:
+    """Whether a report can be part of a queue: it has a place and a known, low speed."""
     return F.coalesce(F.col("gs") <= rules.slow_speed, F.lit(False)) & F.isnotnull("x") & F.isnotnull("y")
 
 

@@ -25,10 +25,12 @@ class Parsed(NamedTuple):
 
 
 def read_positions(spark: SparkSession, path: str) -> DataFrame:
+    """The reports in a file or folder of position lines, without the bad lines."""
     return parse_position_lines(read_lines(spark, path)).good
 
 
 def read_flight_log(spark: SparkSession, path: str) -> DataFrame:
+    """The raw updates in a file or folder of flight-plan lines, without the bad lines."""
     return parse_flight_lines(read_lines(spark, path)).good
 
 

@@ -26,6 +26,7 @@ _VERTICES = """
 
 
 def read_polygons(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per usable ring in a folder of zone files."""
     return parse_zone_files(read_documents(spark, folder)).good
 
 
