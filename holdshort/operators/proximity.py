@@ -6,6 +6,7 @@ more than ``CROWD_LIMIT`` points never go to one task; they take the grid joins
 """
 
 from collections.abc import Callable, Iterator, Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -112,17 +113,18 @@ def _sweep_instants(
 
 
 def _whole_instants(batches: Iterator[pa.RecordBatch], ts: str) -> Iterator[pa.RecordBatch]:
-    """Re-cut time-sorted batches so that no instant is divided."""
+    """Re-cut time-sorted batches so that no instant is divided and the links of a batch fit in memory."""
     held = None
     for batch in batches:
         if not batch.num_rows:
             continue
         batch = batch if held is None else pa.concat_batches([held, batch])
         times = batch[ts].cast(pa.int64()).to_numpy()
-        cut = int(np.searchsorted(times, times[-1]))
-        held = batch.slice(cut)
-        if cut:
-            yield batch.slice(0, cut)
+        _, starts, sizes = np.unique(times, return_index=True, return_counts=True)
+        _, firsts = np.unique(np.cumsum(sizes**2) // CROWD_LIMIT**2, return_index=True)
+        for start, end in pairwise(np.union1d(starts[firsts], starts[-1])):
+            yield batch.slice(start, end - start)
+        held = batch.slice(starts[-1])
     if held is not None:
         yield held
 

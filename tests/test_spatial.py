@@ -6,7 +6,7 @@ from itertools import product
 
 import pytest
 
-from holdshort.operators import crowds
+from holdshort.operators import crowds, proximity
 from holdshort.operators.graph import connected_components
 from holdshort.operators.nearest import nearest_point_join
 from holdshort.operators.polygons import ZoneIndex, point_in_polygon_join
@@ -72,6 +72,7 @@ def points():
 def located(request, spark, table, points, monkeypatch):
     """The points and their crowded instants, with batches and chunks small enough to be cut everywhere."""
     monkeypatch.setattr(crowds, "CHUNK_SITES", 3)
+    monkeypatch.setattr(proximity, "CROWD_LIMIT", 2)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     frame = table([(at(t), *rest) for t, *rest in points], POINT_SCHEMA)
     yield frame, crowded_instants(frame, "t", request.param)
