@@ -58,7 +58,8 @@ def running(
     )
     results = {name: F.zeroifnull(measures[name].over(within)) + F.zeroifnull(carried[name]) for name in sums}
     results |= {name: F.greatest(measures[name].over(within), carried[name]) for name in maxima}
-    return rows.join(carry, [*keys, BUCKET]).withColumns(results).drop(BUCKET, *carried.values())
+    # The window needs this shuffle anyway, and size estimates are too low for exploded rows to risk a broadcast.
+    return rows.join(carry.hint("merge"), [*keys, BUCKET]).withColumns(results).drop(BUCKET, *carried.values())
 
 
 def with_neighbours(
