@@ -47,10 +47,12 @@ def track_match_funnel(spark: SparkSession, data_dir: str, out_dir: str | None =
     return audits.match_funnel(flights, movements)
 
 
-def unlogged_movement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the measured arrivals and departures that no logged flight accounts for."""
+def unlogged_movement_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count per runway, and list, the measured arrivals and departures that no logged flight accounts for."""
     movements, flights = Airport(spark, data_dir).together("taxi_times", "flights")
-    return audits.unlogged_movements(movements, flights).select("f_id_sep", "movement_type", "t_taxi", "rwy")
+    unlogged = checkpointed(audits.unlogged_movements(movements, flights))
+    Store(spark, out_dir).report("unlogged_movements", unlogged)
+    return audits.unlogged_counts(movements, unlogged)
 
 
 def track_flight_plans(spark: SparkSession, data_dir: str) -> DataFrame:

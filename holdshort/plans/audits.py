@@ -11,6 +11,7 @@ from holdshort.functions.times import DAY, HOUR, time_bucket
 from holdshort.operators.checks import all_null, table_diff
 from holdshort.operators.dedup import top_per_key
 from holdshort.operators.intervals import asof_join, interval_anti_join, interval_join
+from holdshort.operators.lookups import membership_flag
 from holdshort.operators.polygons import point_in_polygon_join
 from holdshort.operators.sequence import running, validity_ranges
 from holdshort.plans.departures import (
@@ -64,6 +65,13 @@ def unlogged_movements(movements: DataFrame, flights: DataFrame) -> DataFrame:
     return interval_anti_join(timed, ranges, ["f_id"], "track_start", *FLIGHT_RANGE)
 
 
+def unlogged_counts(movements: DataFrame, unlogged: DataFrame) -> DataFrame:
+    """Measured tracks per direction and runway, and how many of them are ``unlogged``."""
+    flagged = membership_flag(movements.where(F.isnotnull("t_taxi")), unlogged, "f_id_sep", "f_id_sep", "unlogged")
+    counts = [F.count("*").alias("n_tracks"), F.count_if("unlogged").alias("n_unlogged")]
+    return flagged.groupBy("movement_type", "rwy").agg(*counts)
+
+
 def plans_at_track_start(tracks: DataFrame, updates: DataFrame) -> DataFrame:
     """Each track beside the plan last logged for its callsign when it began; of two, the higher plan number."""
     plans = top_per_key(updates, ["acid", "t"], [F.desc("sfplid")]).selectExpr(
