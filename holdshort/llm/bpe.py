@@ -7,32 +7,58 @@ the same however the corpus is partitioned, and no text is shuffled.
 """
 
 import base64
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 from heapq import heappop, heappush
-from itertools import accumulate, pairwise
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holdshort.llm.slabs import cut_at, flattened, map_slabs, utf8
-from holdshort.llm.tokenizing import ID_BYTES, ChunkEncoder, packed
+from holdshort.llm.slabs import as_bytes, cut_at, flattened, joined, map_slabs, utf8
+from holdshort.llm.tokenizing import ID_BYTES, ChunkEncoder
 
 # What counts as a word for the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-_NONE = -1
-
-
-def read_ranks(path: str | Path) -> dict[bytes, int]:
-    """A ``.tiktoken`` file: per line a token in base64 and its rank, which is also its id."""
-    lines = filter(None, Path(path).read_bytes().splitlines())
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError(f"{path} does not rank every single byte")
-    return ranks
+REPLAY_SLAB_BYTES = 6 << 20
+
+# Stands for the gap between two words, and for the rank of a pair that spells no token.
+_NOTHING = 2**31 - 1
+
+
+class Vocabulary:
+    """Tokens by rank, which is also their id, and every pair of tokens that spells another."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        if any(bytes([byte]) not in ranks for byte in range(256)):
+            raise ValueError("a byte-level vocabulary must rank every single byte")
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self.tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
+        self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        merges = {
+            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        self._pairs, self._pair_ranks = np.array([*sorted(merges.items()), (2**63 - 1, _NOTHING)]).T.copy()
+
+    @classmethod
+    def read(cls, path: str | Path) -> "Vocabulary":
+        """From a ``.tiktoken`` file: per line a token in base64 and its rank."""
+        lines = filter(None, Path(path).read_bytes().splitlines())
+        return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+
+    def merge_ranks(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
+        """The rank of the token that each pair spells."""
+        pairs = np.int64(left) << 32 | right
+        places = self._pairs.searchsorted(pairs)
+        return np.where(self._pairs[places] == pairs, self._pair_ranks[places], _NOTHING)
 
 
 class MergeReplay:
@@ -42,89 +68,89 @@ class MergeReplay:
     in the index and are skipped when their turn comes.
     """
 
-    def __init__(self, words: Sequence[bytes], ranks: Mapping[bytes, int]):
-        self._ranks = ranks
-        self._spans = list(pairwise(accumulate(map(len, words), initial=0)))
-        self._tokens = [word[place : place + 1] for word in words for place in range(len(word))]
-        size = len(self._tokens)
-        self._before, self._after = list(range(-1, size - 1)), list(range(1, size + 1))
-        self._pair_at = [_NONE] * size
-        self._positions: dict[int, list[int]] = {}
+    def __init__(self, words: pa.Array, vocabulary: Vocabulary):
+        data, bounds = flattened(words)
+        self._vocabulary = vocabulary
+        self._tokens = np.insert(vocabulary.byte_ids[data], bounds, _NOTHING)
+        self._gaps = bounds + np.arange(len(bounds))
+        self._word = np.cumsum(self._tokens == _NOTHING, dtype=np.int32)
+        positions = np.arange(len(self._tokens), dtype=np.int32)
+        self._before, self._after = positions - 1, positions + 1
+        self._pair_at = np.full_like(positions, _NOTHING)
+        self._positions: dict[int, list[np.ndarray]] = {}
         self._pending: list[int] = []
-        for start, end in self._spans:
-            self._before[start] = self._after[end - 1] = _NONE
-            for position in range(start, end - 1):
-                self._index(position, position + 1)
+        self._index(positions[:-1])
 
-    def run(self) -> list[list[int]]:
-        """Apply every merge, lowest rank first and leftmost first within a rank, and return each word's ids."""
+    def run(self) -> pa.Array:
+        """Apply every merge, lowest rank first and leftmost first within a rank. Returns each word's packed ids."""
         while self._pending:
-            rank = self._pending[0]
-            positions = self._positions[rank]
-            position = heappop(positions)
-            if not positions:
-                del self._positions[heappop(self._pending)]
-            if self._pair_at[position] == rank:
-                self._merge(position)
-        return [[self._ranks[token] for token in self._tokens[start:end] if token] for start, end in self._spans]
-
-    def _index(self, left: int, right: int) -> None:
-        rank = self._pair_at[left] = self._ranks.get(self._tokens[left] + self._tokens[right], _NONE)
-        if rank in self._positions:
-            heappush(self._positions[rank], left)
-        elif rank != _NONE:
-            self._positions[rank] = [left]
-            heappush(self._pending, rank)
-
-    def _merge(self, left: int) -> None:
+            rank = heappop(self._pending)
+            listed = np.concatenate(self._positions.pop(rank), dtype=np.intp)
+            if len(current := np.sort(listed[self._pair_at[listed] == rank])):
+                self._merge(self._due(current, rank), rank)
+        remaining = np.flatnonzero(self._tokens != _NOTHING)
+        return cut_at(self._tokens[remaining].astype("<u4"), remaining.searchsorted(self._gaps))
+
+    def _index(self, positions: np.ndarray) -> None:
+        ranks = self._vocabulary.merge_ranks(self._tokens[positions], self._tokens[self._after[positions]])
+        self._pair_at[positions] = ranks
+        entries = np.sort((ranks << 32 | positions)[ranks != _NOTHING])
+        ranks, positions = entries >> 32, entries.astype(np.int32)
+        firsts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist()] if len(ranks) else []
+        for rank, (first, end) in zip(ranks[firsts].tolist(), pairwise([*firsts, len(ranks)]), strict=True):
+            if rank not in self._positions:
+                heappush(self._pending, rank)
+            self._positions.setdefault(rank, []).append(positions[first:end])
+
+    def _due(self, positions: np.ndarray, rank: int) -> np.ndarray:
+        """Those of a pair's positions that can merge at once, as if each word were merged from left to right."""
+        recurs = self._word[positions[1:]] == self._word[positions[:-1]]
+        if not recurs.any():
+            return positions
+        earlier, spells = positions[:-1][recurs], self._vocabulary.merge_ranks
+        left, right = self._tokens[self._before[earlier]], self._tokens[self._after[self._after[earlier]]]
+        if min(spells(left, rank).min(), spells(rank, right).min(), spells(rank, rank)) < rank:
+            # A merge would make a pair of lower rank, which goes ahead of the word's other positions.
+            self._index(positions[1:][recurs])
+            return positions[np.append(True, ~recurs)]
+        overlaps, places = np.append(False, self._after[positions[:-1]] == positions[1:]), np.arange(len(positions))
+        return positions[(places - np.maximum.accumulate(places * ~overlaps)) % 2 == 0]
+
+    def _merge(self, left: np.ndarray, rank: int) -> None:
         right = self._after[left]
-        before, after = self._before[left], self._after[right]
-        self._tokens[left] += self._tokens[right]
-        self._tokens[right] = b""
-        self._pair_at[left] = self._pair_at[right] = _NONE
-        self._after[left] = after
-        if before != _NONE:
-            self._index(before, left)
-        if after != _NONE:
-            self._before[after] = left
-            self._index(left, after)
-
-
-def encode(text: Column | str, ranks: Mapping[bytes, int]) -> Column:
-    """The packed ids of a whole text, without special tokens. A null or empty text has none.
-
-    A word that is itself a token takes that token's id, whether or not merges lead to it.
-    """
-    split = regex.compile(SPLIT_PATTERN)
+        onward = self._after[right]
+        self._tokens[left] = rank
+        self._tokens[right] = self._pair_at[right] = _NOTHING
+        self._after[left], self._before[onward] = onward, left
+        back = self._before[left]
+        self._index(np.concatenate([left, back[:1], back[1:][back[1:] != left[:-1]]]))
 
-    def encode_chunks(chunks: list[str]) -> list[list[int]]:
-        words = [[word.encode() for word in split.findall(chunk)] for chunk in chunks]
-        unranked = list({word for chunk in words for word in chunk if word not in ranks})
-        merged = dict(zip(unranked, MergeReplay(unranked, ranks).run(), strict=True))
-        return [[token for word in chunk for token in merged.get(word) or [ranks[word]]] for chunk in words]
 
-    def start() -> Callable[[pa.Array], pa.Array]:
-        encoder = ChunkEncoder(encode_chunks)
-        return lambda texts: packed(encoder(texts))
+def _encode_chunks(vocabulary: Vocabulary, chunks: Sequence[str]) -> list[bytes]:
+    """A word that is itself a token takes that token's id, whether or not merges lead to it."""
+    split = pa.array(map(regex.compile(SPLIT_PATTERN).findall, chunks), pa.list_(pa.binary()))
+    words = split.values.dictionary_encode()
+    whole = pc.index_in(words.dictionary, vocabulary.tokens)
+    whole_ids = cut_at(whole.fill_null(0).to_numpy().astype("<u4"), np.arange(len(whole) + 1))
+    ids = pc.if_else(whole.is_valid(), whole_ids, MergeReplay(words.dictionary, vocabulary).run())
+    return as_bytes(joined(ids.take(words.indices), split.offsets.to_numpy()))
 
-    return map_slabs(utf8(text), start, "binary")
 
+def _decode(tokens: pa.Array, ids: pa.Array) -> pa.Array:
+    data, bounds = flattened(ids)
+    spelled = tokens.take(data.view("<u4"))
+    if spelled.null_count:
+        raise IndexError("an id is not in the vocabulary")
+    return joined(spelled, bounds // ID_BYTES)
 
-def decode(ids: Column | str, ranks: Mapping[bytes, int]) -> Column:
-    """The bytes that packed ids stand for. Null ids give no bytes, and an id outside the vocabulary is an error."""
-
-    def start() -> Callable[[pa.Array], pa.Array]:
-        by_id = {rank: token for token, rank in ranks.items()}
-        vocabulary = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
 
-        def convert(values: pa.Array) -> pa.Array:
-            data, bounds = flattened(values)
-            tokens = vocabulary.take(data.view("<u4"))
-            if tokens.null_count:
-                raise IndexError("an id is not in the vocabulary")
-            spelled, token_bounds = flattened(tokens)
-            return cut_at(spelled, token_bounds[bounds // ID_BYTES])
+def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """The packed ids of a whole text, without special tokens. A null or empty text has none."""
+    start = partial(ChunkEncoder, partial(_encode_chunks, vocabulary))
+    return map_slabs(utf8(text), start, "binary", REPLAY_SLAB_BYTES)
 
-        return convert
 
-    return map_slabs(F.coalesce(ids, F.lit(b"")), start, "binary")
+def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
+    """The bytes that packed ids stand for. Null ids give no bytes, and an id outside the vocabulary is an error."""
+    convert = partial(_decode, vocabulary.tokens)
+    return map_slabs(F.coalesce(ids, F.lit(b"")), lambda: convert, "binary")

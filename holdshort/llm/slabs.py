@@ -12,15 +12,22 @@ from pyspark.sql import functions as F
 
 SLAB_BYTES = 2 << 20
 
+Converter = Callable[[pa.Array], pa.Array]
+
 
 def utf8(text: Column | str) -> Column:
     """The bytes of a text; a null text is empty."""
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def as_bytes(values: pa.Array) -> list[bytes]:
+    """The values of a binary array, by a quicker way than ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def decoded(values: pa.Array) -> list[str]:
     """Binary values as strings, with U+FFFD for bytes that are not UTF-8."""
-    return [value.decode(errors="replace") for value in values.to_pylist()]
+    return [value.decode(errors="replace") for value in as_bytes(values)]
 
 
 def flattened(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -33,8 +40,16 @@ def flattened(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def cut_at(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A binary array of the stretches of ``data`` between consecutive bounds, sharing its memory."""
-    offsets = pa.array(bounds.astype(np.int64) * data.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(data)])
+    if data.nbytes >= 2**31:
+        raise OverflowError("a binary array holds less than 2 GiB")
+    offsets = np.multiply(bounds, data.itemsize, dtype=np.int32, casting="unsafe")
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def joined(values: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """A binary array whose values each concatenate the rows of ``values`` between two consecutive bounds."""
+    data, value_bounds = flattened(values)
+    return cut_at(data, value_bounds[bounds])
 
 
 def slab_slices(bounds: np.ndarray, size: int) -> Iterator[slice]:
@@ -46,19 +61,19 @@ def slab_slices(bounds: np.ndarray, size: int) -> Iterator[slice]:
         first = last
 
 
-def slabs_of(values: pa.Array) -> Iterator[slice]:
+def slabs_of(values: pa.Array, slab_bytes: int = SLAB_BYTES) -> Iterator[slice]:
     """The slabs of a binary array."""
-    return slab_slices(flattened(values)[1], SLAB_BYTES)
+    return slab_slices(flattened(values)[1], slab_bytes)
 
 
-def map_slabs(values: Column, start: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str) -> Column:
+def map_slabs(values: Column, start: Callable[[], Converter], result_type: str, slab_bytes: int = SLAB_BYTES) -> Column:
     """Convert a non-null binary column slab by slab. Each task calls ``start`` once to get its converter."""
 
     def convert_slabs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         convert = None
         for batch in batches:
             convert = convert or start()
-            for rows in slabs_of(batch):
+            for rows in slabs_of(batch, slab_bytes):
                 yield convert(batch[rows])
 
     return F.arrow_udf(convert_slabs, result_type)(values)

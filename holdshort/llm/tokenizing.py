@@ -7,10 +7,13 @@ Ids travel *packed*: as one binary value of little-endian unsigned 32-bit intege
 memory and Spark can slice, join and hash without unpacking.
 """
 
+import codecs
 import json
 import os
 import string
+import struct
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -19,12 +22,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from holdshort.llm.slabs import cut_at, decoded, flattened, map_slabs, utf8
+from holdshort.llm.slabs import Converter, as_bytes, cut_at, decoded, flattened, joined, map_slabs, utf8
 
 ID_BYTES = 4
-ID_LISTS = pa.list_(pa.int32())
-MEMORY_BYTES = 24 << 20
+KNOWN_CHUNKS = 300_000
+KNOWN_CHUNK_BYTES = 32
 
+# Byte-level vocabularies spell a visible Latin-1 byte as itself, and the other bytes as the letters from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_LETTERS = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 _SPACES = [character.encode() for character in map(chr, range(0x3001)) if character.isspace()]
 _WIDE_SPACE_ENDINGS = [int.from_bytes(space[-2:]) for space in _SPACES if len(space) > 1]
 _IS_SPACE = np.isin(np.arange(256), list(string.whitespace.encode()))
@@ -36,9 +42,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
-def packed(ids: pa.ListArray) -> pa.Array:
-    """Lists of ids in packed form."""
-    return cut_at(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy())
+def unpacked(ids: pa.Array) -> pa.ListArray:
+    """Packed ids as lists of integers."""
+    data, bounds = flattened(ids)
+    return pa.ListArray.from_arrays(pa.array(bounds // ID_BYTES, pa.int32()), data.view("<i4"))
 
 
 def chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
@@ -57,32 +64,28 @@ def chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
 
 
 class ChunkEncoder:
-    """Encodes slabs of texts, passing each new chunk to ``encode`` and remembering up to ``MEMORY_BYTES`` of them."""
+    """Turns slabs of texts into packed ids. New chunks go to ``encode``, and ``KNOWN_CHUNKS`` are remembered."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
-        self._encode = encode
-        self._forget()
+    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+        self._encode, self._known = encode, {}
 
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
+    def __call__(self, texts: pa.Array) -> pa.Array:
         data, text_bounds = flattened(texts)
         bounds = chunk_bounds(data, text_bounds)
         chunks = cut_at(data, bounds).dictionary_encode()
-        ids = self._ids_of(chunks.dictionary).take(chunks.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(bounds, text_bounds)), ids.values)
+        ids = pa.array(self._ids_of(as_bytes(chunks.dictionary)), pa.binary())
+        return joined(ids.take(chunks.indices), np.searchsorted(bounds, text_bounds))
 
-    def _forget(self) -> None:
-        self._chunks, self._ids = pa.array([], pa.binary()), pa.array([], ID_LISTS)
-
-    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        if self._chunks.nbytes + self._ids.nbytes > MEMORY_BYTES:
-            self._forget()
-        places = pc.index_in(distinct, self._chunks).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        new = distinct.filter(is_new)
-        places[is_new] = len(self._chunks) + np.arange(len(new))
-        self._chunks = pa.concat_arrays([self._chunks, new])
-        self._ids = pa.concat_arrays([self._ids, pa.array(self._encode(decoded(new)), ID_LISTS)])
-        return self._ids.take(places)
+    def _ids_of(self, chunks: list[bytes]) -> list[bytes]:
+        """Frequent chunks are met early, so those that find the memory full are rare ones."""
+        ids = list(map(self._known.get, chunks))
+        new = [place for place, known in enumerate(ids) if known is None]
+        encoded = self._encode([chunks[place].decode(errors="replace") for place in new])
+        for place, chunk_ids in zip(new, encoded, strict=True):
+            ids[place] = chunk_ids
+            if len(self._known) < KNOWN_CHUNKS and len(chunks[place]) <= KNOWN_CHUNK_BYTES:
+                self._known[chunks[place]] = chunk_ids
+        return ids
 
 
 def _splits_into_chunks(definition: dict) -> bool:
@@ -97,10 +100,22 @@ def _splits_into_chunks(definition: dict) -> bool:
     )
 
 
-def _ended(ids: pa.ListArray, end_id: int) -> pa.ListArray:
-    bounds = ids.offsets.to_numpy()
-    values = np.insert(ids.values.to_numpy(), bounds[1:], end_id)
-    return pa.ListArray.from_arrays(pa.array(bounds + np.arange(len(bounds)), pa.int32()), values)
+def _encode_text(tokenizer: Tokenizer, text: str) -> bytes:
+    ids = tokenizer.encode(text, add_special_tokens=False).ids
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _encode_chunks(tokenizer: Tokenizer, chunks: list[str]) -> list[bytes]:
+    """Letters after at most one space are one match of the split pattern, so they go straight to the BPE model."""
+    tokenize = tokenizer.model.tokenize
+
+    def encode_word(word: str) -> bytes:
+        ids = [token.id for token in tokenize(codecs.charmap_decode(word.encode(), "strict", _BYTE_LETTERS)[0])]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    return [
+        encode_word(chunk) if chunk.removeprefix(" ").isalpha() else _encode_text(tokenizer, chunk) for chunk in chunks
+    ]
 
 
 def token_ids(text: Column | str, tokenizer_path: str | Path, end_id: int, *, as_array: bool = False) -> Column:
@@ -112,20 +127,17 @@ def token_ids(text: Column | str, tokenizer_path: str | Path, end_id: int, *, as
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     in_chunks = _splits_into_chunks(json.loads(definition))
 
-    def start() -> Callable[[pa.Array], pa.Array]:
+    def start() -> Converter:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-
-        def encode(texts: list[str]) -> list[list[int]]:
-            return [tokenizer.encode(one, add_special_tokens=False).ids for one in texts]
-
-        encoder = ChunkEncoder(encode)
+        encoder = ChunkEncoder(partial(_encode_chunks, tokenizer))
 
         def convert(texts: pa.Array) -> pa.Array:
-            ids = _ended(encoder(texts) if in_chunks else pa.array(encode(decoded(texts)), ID_LISTS), end_id)
-            return ids if as_array else packed(ids)
+            ids = encoder(texts) if in_chunks else pa.array([_encode_text(tokenizer, one) for one in decoded(texts)])
+            ended = pc.binary_join_element_wise(ids, end_id.to_bytes(ID_BYTES, "little"), b"")
+            return unpacked(ended) if as_array else ended
 
         return convert
 
