@@ -20,9 +20,9 @@ from holdshort.llm.slabs import decoded, map_slabs, utf8
 # Elements that structure running text, and so never compete to be the article themselves.
 PROSE = frozenset(
     "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre summary "
-    "table tbody td tfoot th thead tr ul".split()
+    "table tbody tfoot th thead tr ul".split()
 )
-CONTAINERS = frozenset("article center details div fieldset form main section".split())
+CONTAINERS = frozenset("article center details div fieldset form main section td".split())
 FURNITURE = frozenset("aside dialog footer header menu nav".split())
 BLOCKS = PROSE | CONTAINERS | FURNITURE | {"br", "hr"}
 LINK_BOXES = CONTAINERS | {"ol", "ul"}
@@ -102,7 +102,7 @@ class _Page:
     def __init__(self, html: str):
         self.elements, self.blocks = [_Element("body", None)], []
         self._open, self._open_tags = [self.elements[0]], Counter()
-        self._text, self._link_text, self._in_link = [], [], False
+        self._owner, self._text, self._link_text, self._in_link = self.elements[0], [], [], False
         position = 0
         for markup in _MARKUP.finditer(html):
             self._add_text(html[position : markup.start()])
@@ -116,14 +116,14 @@ class _Page:
 
     def _add_text(self, text: str) -> None:
         if text and not self._open[-1].is_hidden:
-            self._text.append(unescape(_OVERLONG_REFERENCE.sub("�", text)))
+            self._owner = self._open[-1]
+            self._text.append(unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)))
             if self._in_link:
                 self._link_text.append(self._text[-1])
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._text).split()):
-            owner = next(element for element in reversed(self._open) if not element.is_hidden)
-            self.blocks.append(_Block(owner, text, len(" ".join("".join(self._link_text).split()))))
+            self.blocks.append(_Block(self._owner, text, len(" ".join("".join(self._link_text).split()))))
         self._text, self._link_text = [], []
 
     def _start(self, tag: str, attributes: str) -> None:
