@@ -145,8 +145,8 @@ class ImportanceResampler:
 def _separating_count(weights: DataFrame, labels: DataFrame) -> int:
     """How many documents lie above the cut in log weight that misplaces the fewest labelled ones.
 
-    The cut is sought in a histogram of whole log weights, whose range the passage length bounds. Of several equally
-    good cuts the middle one is taken.
+    The cut is sought in a histogram of whole log weights, whose range the passage length bounds. It lies halfway
+    between the labelled documents on either side.
     """
     verdicts = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
     histogram = (
@@ -158,8 +158,10 @@ def _separating_count(weights: DataFrame, labels: DataFrame) -> int:
         .toArrow()
         .sort_by("level")
     )
-    documents, gains = histogram["documents"].to_numpy(), np.cumsum(histogram["gain"].to_numpy())
+    levels, documents, gains = (column.to_numpy() for column in histogram.columns)
+    gains = np.cumsum(gains)
     if gains.max(initial=0) == 0:
         return int(documents.sum())
     best = np.flatnonzero(gains == gains.max())
-    return int(documents[best[(len(best) - 1) // 2] + 1 :].sum())
+    highest_bad, lowest_good = levels[best[0]], levels[min(best[-1] + 1, len(levels) - 1)]
+    return int(documents[levels > (highest_bad + lowest_good) / 2].sum())

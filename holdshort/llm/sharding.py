@@ -77,12 +77,12 @@ def shard_of(key: Column | str, layout: Sequence[Shard]) -> Column:
 def assign_shards(rows: DataFrame, layout: Sequence[Shard], key: str = "doc_id") -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, gapless from 0 in key order, replacing columns of those names.
 
-    Rows with the same key share a shard and take neighbouring slots; null keys come first. Slots are counted over
+    Rows with the same key share a shard and take neighbouring slots; null keys come last. Slots are counted over
     ranges of keys, so no shard passes through one task.
     """
     row = F.struct("*").alias("row")
     placed = rows.drop("shard", "slot").select(shard_of(key, layout).alias("shard"), F.col(key).alias("key"), row)
-    return ranked(placed, ["shard"], ["key"]).select("row.*", "shard", F.col("rank").alias("slot"))
+    return ranked(placed, ["shard"], [F.asc_nulls_last("key")]).select("row.*", "shard", F.col("rank").alias("slot"))
 
 
 def moves(rows: DataFrame, old: Sequence[Shard], new: Sequence[Shard], key: str = "doc_id") -> DataFrame:

@@ -39,13 +39,13 @@ class TokenStore:
     ) -> None:
         """Store each row's ids, followed by ``end_id``, in ascending ``doc_id`` order. The path must be new.
 
-        A null or empty text is stored as the end id alone. Rows without an id come first, and rows with the same
+        A null or empty text is stored as the end id alone. Rows without an id come last, and rows with the same
         id follow each other in the order of their texts. Further columns are ignored; no rows give an empty store.
         """
         ordered = (
             docs.select(F.col("doc_id").cast("long"), "text")
-            .repartitionByRange(parallelism(self.spark), "doc_id")
-            .sortWithinPartitions("doc_id", "text")
+            .repartitionByRange(parallelism(self.spark), F.asc_nulls_last("doc_id"))
+            .sortWithinPartitions(F.asc_nulls_last("doc_id"), "text")
         )
         rows = ordered.select("doc_id", token_ids("text", tokenizer_path, end_id, as_array=True).alias("ids")).select(
             "doc_id",
