@@ -7,7 +7,7 @@ the same however the corpus is partitioned, and no text is shuffled.
 """
 
 import base64
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 from heapq import heappop, heappush
 from itertools import pairwise
@@ -20,12 +20,13 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holdshort.llm.slabs import as_bytes, cut_at, flattened, joined, map_slabs, utf8
-from holdshort.llm.tokenizing import ID_BYTES, ChunkEncoder
+from holdshort.llm.slabs import cut_at, decoded, flattened, joined, map_slabs, slabs_of, utf8
+from holdshort.llm.tokenizing import ENCODING_SLAB_BYTES, ID_BYTES, encode_by_chunks
 
 # What counts as a word for the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REPLAY_SLAB_BYTES = 6 << 20
+# Bytes of distinct words in one replay, which needs about 60 bytes of memory for each.
+REPLAY_BYTES = 1 << 20
 
 # Stands for the gap between two words, and for the rank of a pair that spells no token.
 _NOTHING = 2**31 - 1
@@ -126,14 +127,19 @@ class MergeReplay:
         self._index(np.concatenate([left, back[:1], back[1:][back[1:] != left[:-1]]]))
 
 
-def _encode_chunks(vocabulary: Vocabulary, chunks: Sequence[str]) -> list[bytes]:
+def _replay(vocabulary: Vocabulary, chunks: pa.Array) -> pa.Array:
     """A word that is itself a token takes that token's id, whether or not merges lead to it."""
-    split = pa.array(map(regex.compile(SPLIT_PATTERN).findall, chunks), pa.list_(pa.binary()))
+    split = pa.array(map(regex.compile(SPLIT_PATTERN).findall, decoded(chunks)), pa.list_(pa.binary()))
     words = split.values.dictionary_encode()
     whole = pc.index_in(words.dictionary, vocabulary.tokens)
     whole_ids = cut_at(whole.fill_null(0).to_numpy().astype("<u4"), np.arange(len(whole) + 1))
     ids = pc.if_else(whole.is_valid(), whole_ids, MergeReplay(words.dictionary, vocabulary).run())
-    return as_bytes(joined(ids.take(words.indices), split.offsets.to_numpy()))
+    return joined(ids.take(words.indices), split.offsets.to_numpy())
+
+
+def _encode_chunks(vocabulary: Vocabulary, chunks: pa.Array) -> pa.Array:
+    replays = [_replay(vocabulary, chunks[rows]) for rows in slabs_of(chunks, REPLAY_BYTES)]
+    return pa.concat_arrays(replays or [chunks])
 
 
 def _decode(tokens: pa.Array, ids: pa.Array) -> pa.Array:
@@ -146,8 +152,8 @@ def _decode(tokens: pa.Array, ids: pa.Array) -> pa.Array:
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The packed ids of a whole text, without special tokens. A null or empty text has none."""
-    start = partial(ChunkEncoder, partial(_encode_chunks, vocabulary))
-    return map_slabs(utf8(text), start, "binary", REPLAY_SLAB_BYTES)
+    convert = partial(encode_by_chunks, partial(_encode_chunks, vocabulary))
+    return map_slabs(utf8(text), lambda: convert, "binary", ENCODING_SLAB_BYTES)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:

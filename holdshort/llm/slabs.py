@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 SLAB_BYTES = 2 << 20
 
-Converter = Callable[[pa.Array], pa.Array]
+Converter = Callable[[pa.Array], pa.Array | pa.ChunkedArray]
 
 
 def utf8(text: Column | str) -> Column:
-    """The bytes of a text; a null text is empty."""
-    return F.coalesce(text, F.lit("")).cast("binary")
+    """The bytes of a text, with U+FFFD for any that are not UTF-8. A null text is empty."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit(""))).cast("binary")
 
 
 def as_bytes(values: pa.Array) -> list[bytes]:
@@ -26,8 +26,8 @@ def as_bytes(values: pa.Array) -> list[bytes]:
 
 
 def decoded(values: pa.Array) -> list[str]:
-    """Binary values as strings, with U+FFFD for bytes that are not UTF-8."""
-    return [value.decode(errors="replace") for value in as_bytes(values)]
+    """Binary values as strings."""
+    return list(map(bytes.decode, as_bytes(values)))
 
 
 def flattened(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,6 +74,6 @@ def map_slabs(values: Column, start: Callable[[], Converter], result_type: str,
         for batch in batches:
             convert = convert or start()
             for rows in slabs_of(batch, slab_bytes):
-                yield convert(batch[rows])
+                yield from pa.chunked_array(convert(batch[rows])).chunks
 
     return F.arrow_udf(convert_slabs, result_type)(values)

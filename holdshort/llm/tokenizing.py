@@ -1,19 +1,18 @@
 """Token ids of whole texts, computed once per distinct word.
 
 Byte-level BPE never merges across the matches of its split pattern. Texts are therefore cut into chunks at places
-where a match is certain to end, and a task sends only the chunks that it has not met yet through the tokenizer.
+where a match is certain to end, and only the distinct chunks of a large slab go through the tokenizer.
 
 Ids travel *packed*: as one binary value of little-endian unsigned 32-bit integers, which trainers can map into
 memory and Spark can slice, join and hash without unpacking.
 """
 
-import codecs
 import json
 import os
 import string
-import struct
-from collections.abc import Callable
+from array import array
 from functools import partial
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -21,16 +20,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from holdshort.llm.slabs import Converter, as_bytes, cut_at, decoded, flattened, joined, map_slabs, utf8
+from holdshort.llm.slabs import SLAB_BYTES, Converter, cut_at, decoded, flattened, joined, map_slabs, slabs_of, utf8
 
 ID_BYTES = 4
-KNOWN_CHUNKS = 300_000
-KNOWN_CHUNK_BYTES = 32
+ENCODING_SLAB_BYTES = 32 << 20
 
-# Byte-level vocabularies spell a visible Latin-1 byte as itself, and the other bytes as the letters from U+0100 on.
-_INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-_BYTE_LETTERS = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
+_CHUNKS_PER_TEXT = 64
+_TEXTS_PER_CALL = 16
 _SPACES = [character.encode() for character in map(chr, range(0x3001)) if character.isspace()]
 _WIDE_SPACE_ENDINGS = [int.from_bytes(space[-2:]) for space in _SPACES if len(space) > 1]
 _IS_SPACE = np.isin(np.arange(256), list(string.whitespace.encode()))
@@ -63,59 +61,65 @@ def chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
-class ChunkEncoder:
-    """Turns slabs of texts into packed ids. New chunks go to ``encode``, and ``KNOWN_CHUNKS`` are remembered."""
+def encode_by_chunks(encode: Converter, texts: pa.Array) -> pa.ChunkedArray:
+    """The packed ids of ``texts``, from one call that ``encode``s their distinct chunks.
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self._encode, self._known = encode, {}
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        data, text_bounds = flattened(texts)
+    Chunks are found a small slab at a time, to save memory. They are encoded in sorted order, which is a third
+    quicker because neighbours then need the same merges.
+    """
+    slabs, firsts = [], []
+    for rows in slabs_of(texts):
+        data, text_bounds = flattened(texts[rows])
         bounds = chunk_bounds(data, text_bounds)
-        chunks = cut_at(data, bounds).dictionary_encode()
-        ids = pa.array(self._ids_of(as_bytes(chunks.dictionary)), pa.binary())
-        return joined(ids.take(chunks.indices), np.searchsorted(bounds, text_bounds))
-
-    def _ids_of(self, chunks: list[bytes]) -> list[bytes]:
-        """Frequent chunks are met early, so those that find the memory full are rare ones."""
-        ids = list(map(self._known.get, chunks))
-        new = [place for place, known in enumerate(ids) if known is None]
-        encoded = self._encode([chunks[place].decode(errors="replace") for place in new])
-        for place, chunk_ids in zip(new, encoded, strict=True):
-            ids[place] = chunk_ids
-            if len(self._known) < KNOWN_CHUNKS and len(chunks[place]) <= KNOWN_CHUNK_BYTES:
-                self._known[chunks[place]] = chunk_ids
-        return ids
+        slabs.append(cut_at(data, bounds).dictionary_encode())
+        firsts.append(bounds.searchsorted(text_bounds))
+    slabs = pa.chunked_array(slabs).unify_dictionaries().chunks
+    order = pc.sort_indices(slabs[0].dictionary)
+    ids = encode(slabs[0].dictionary.take(order)).take(np.argsort(order))
+    return pa.chunked_array([joined(ids.take(slab.indices), bounds) for slab, bounds in zip(slabs, firsts)])
 
 
 def _splits_into_chunks(definition: dict) -> bool:
-    """Whether a tokenizer applies the byte-level split pattern to the unchanged text."""
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether a tokenizer is plain byte-level BPE: its tokens spell out the matches of the split pattern."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
+        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and all(letter in model["vocab"] for letter in ByteLevel.alphabet())
         and all(token["special"] for token in definition.get("added_tokens", []))
     )
 
 
-def _encode_text(tokenizer: Tokenizer, text: str) -> bytes:
-    ids = tokenizer.encode(text, add_special_tokens=False).ids
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-def _encode_chunks(tokenizer: Tokenizer, chunks: list[str]) -> list[bytes]:
-    """Letters after at most one space are one match of the split pattern, so they go straight to the BPE model."""
-    tokenize = tokenizer.model.tokenize
+class _Encoder:
+    """A tokenizer as one task uses it: on one core, on whole inputs, and with special tokens as ordinary text."""
 
-    def encode_word(word: str) -> bytes:
-        ids = [token.id for token in tokenize(codecs.charmap_decode(word.encode(), "strict", _BYTE_LETTERS)[0])]
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    return [
-        encode_word(chunk) if chunk.removeprefix(" ").isalpha() else _encode_text(tokenizer, chunk) for chunk in chunks
-    ]
+    def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._token_bytes = np.array([len(tokenizer.id_to_token(n) or "") for n in range(tokenizer.get_vocab_size())])
+
+    def whole(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text."""
+        ids, bounds = array("I"), [0]
+        for some in batched(decoded(texts), _TEXTS_PER_CALL):
+            for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                bounds.append(len(ids))
+        return cut_at(np.array(ids, "<u4"), np.array(bounds))
+
+    def chunks(self, chunks: pa.Array) -> pa.Array:
+        """The packed ids of each chunk. To save calls, chunks that cannot run together are encoded as one text."""
+        data, bounds = flattened(chunks)
+        ends_text = ~np.isin(bounds, chunk_bounds(data, bounds[:0]))
+        ends_text[::_CHUNKS_PER_TEXT] = True
+        ids = flattened(self.whole(cut_at(data, bounds[ends_text])))[0].view("<u4")
+        return cut_at(ids, np.cumsum(self._token_bytes[ids]).searchsorted(bounds, "right"))
 
 
 def token_ids(text: Column | str, tokenizer_path: str | Path, end_id: int, *, as_array: bool = False) -> Column:
@@ -125,20 +129,16 @@ def token_ids(text: Column | str, tokenizer_path: str | Path, end_id: int, *, as
     file is read here and travels with the tasks. Tokenizers that are not plain byte-level ones see whole texts.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    in_chunks = _splits_into_chunks(json.loads(definition))
-
-    def start() -> Converter:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        encoder = ChunkEncoder(partial(_encode_chunks, tokenizer))
-
-        def convert(texts: pa.Array) -> pa.Array:
-            ids = encoder(texts) if in_chunks else pa.array([_encode_text(tokenizer, one) for one in decoded(texts)])
-            ended = pc.binary_join_element_wise(ids, end_id.to_bytes(ID_BYTES, "little"), b"")
-            return unpacked(ended) if as_array else ended
-
-        return convert
-
-    return map_slabs(utf8(text), start, "array<int>" if as_array else "binary")
+    in_chunks, end = _splits_into_chunks(json.loads(definition)), end_id.to_bytes(ID_BYTES, "little")
+
+    def convert(encoder: _Encoder, texts: pa.Array) -> pa.ChunkedArray:
+        parts = encode_by_chunks(encoder.chunks, texts).chunks if in_chunks else [encoder.whole(texts)]
+        ended = (pc.binary_join_element_wise(ids, end, b"") for ids in parts)
+        return pa.chunked_array(list(map(unpacked, ended) if as_array else ended))
+
+    return map_slabs(
+        utf8(text),
+        lambda: partial(convert, _Encoder(definition)),
+        "array<int>" if as_array else "binary",
+        ENCODING_SLAB_BYTES if in_chunks else SLAB_BYTES,
+    )

@@ -11,10 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
-from holdshort.llm import bpe, tokenizing
+from holdshort.llm import bpe
 from holdshort.llm.queries import RANKS, TOKENIZER
-from holdshort.llm.slabs import cut_at, decoded, flattened, slabs_of
-from holdshort.llm.tokenizing import ChunkEncoder, chunk_bounds, token_ids, tokenizer_file
+from holdshort.llm.slabs import SLAB_BYTES, cut_at, decoded, flattened, slabs_of
+from holdshort.llm.tokenizing import chunk_bounds, encode_by_chunks, token_ids, tokenizer_file
 from tests.llm.corpus import DOCS, library_ids, odd_documents, packed, ranks_of
 from tests.support import in_order, rows_of
 
@@ -37,13 +37,21 @@ def test_slabs_cover_every_row_once_and_give_a_long_one_its_own():
     assert [values[rows].to_pylist() for rows in slabs_of(values, 4)] == [[b"ab", b"", b"cd"], [b"e" * 9], [b"f", b""]]
 
 
-def test_a_full_memory_costs_time_but_no_ids(monkeypatch):
-    monkeypatch.setattr(tokenizing, "KNOWN_CHUNKS", 2)
-    asked = []
-    encoder = ChunkEncoder(lambda chunks: asked.extend(chunks) or [chunk.upper().encode() for chunk in chunks])
-    for _ in range(2):
-        assert encoder(pa.array([b"one two two three", b""])).to_pylist() == [b"ONE TWO TWO THREE", b""]
-    assert asked == ["one", " two", " three", " three"]
+def test_each_distinct_chunk_is_encoded_once_across_slabs():
+    asked, texts = [], [b"one two two", b" two" * SLAB_BYTES, b"", b"one three."]
+
+    def shout(chunks: pa.Array) -> pa.Array:
+        asked.extend(chunks.to_pylist())
+        return pa.array([chunk.upper() for chunk in chunks.to_pylist()])
+
+    assert encode_by_chunks(shout, pa.array(texts)).to_pylist() == [text.upper() for text in texts]
+    assert asked == [b" three", b" two", b".", b"one"]
+
+
+def test_a_partition_of_nothing_but_empty_texts(table):
+    vocabulary = bpe.Vocabulary({bytes([byte]): byte for byte in range(256)})
+    ids = [token_ids("text", tokenizer_file(TOKENIZER), 7).alias("ended"), bpe.encode("text", vocabulary).alias("bare")]
+    assert rows_of(table([(1, None), (2, "")], DOCS).select(*ids)) == [(packed([7]), b"")] * 2
 
 
 @pytest.mark.parametrize("name", [TOKENIZER, "word_bpe_49k.json"])
