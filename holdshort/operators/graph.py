@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.operators.dedup import union_all
-from holdshort.session import checkpointed
+from holdshort.session import checkpointed, in_tasks_for
 
 
 def connected_components(edges: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -20,22 +20,29 @@ def connected_components(edges: DataFrame, by: Sequence[str]) -> DataFrame:
 
     def downwards(links: DataFrame) -> DataFrame:
         ordered = links.select(*by, F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-        return checkpointed(ordered.where("src != dst").distinct())
+        return ordered.where("src != dst").distinct()
 
     def least_neighbour(links: DataFrame) -> DataFrame:
         return links.groupBy(*node).agg(F.min("dst").alias("least"))
 
-    links = downwards(edges)
+    links = checkpointed(downwards(edges))
+    size = links.count()
+    links = in_tasks_for(links, size)
     while True:
         onward = least_neighbour(links).withColumnRenamed("src", "dst")
         hooked = links.join(onward, [*by, "dst"], "left").select(*node, F.coalesce("least", "dst").alias("dst"))
+        hooked = checkpointed(in_tasks_for(hooked, size))
         least = least_neighbour(hooked)
-        merged = downwards(
-            union_all(
-                hooked.join(least, node).select(*by, F.col("least").alias("src"), "dst"),
-                least.withColumnRenamed("least", "dst"),
-            )
-        )
-        if union_all(links, merged).groupBy(*node, "dst").count().where("count = 1").isEmpty():
+        siblings = in_tasks_for(hooked.join(least, node), size).select(*by, F.col("least").alias("src"), "dst")
+        merged = downwards(union_all(siblings, in_tasks_for(least, size).withColumnRenamed("least", "dst")))
+        merged = checkpointed(in_tasks_for(merged, size))
+        if _is_stars(merged, by, size):
             return merged.withColumnsRenamed({"src": "node", "dst": "root"})
         links = merged
+
+
+def _is_stars(links: DataFrame, by: Sequence[str], size: int) -> bool:
+    """Whether every node that points at a root has no other link, which is when no further step changes anything."""
+    ends = links.selectExpr(*by, "stack(2, src, true, dst, false) AS (node, points)")
+    degrees = ends.groupBy(*by, "node").agg(F.expr("bool_or(points) AND count(*) > 1 AS unsettled"))
+    return in_tasks_for(degrees, size).where("unsettled").isEmpty()

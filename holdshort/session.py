@@ -1,6 +1,7 @@
 """Session defaults, the shared working folder and lineage cuts."""
 
 import atexit
+import math
 import shutil
 import tempfile
 import threading
@@ -26,6 +27,7 @@ SESSION_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+ROWS_PER_TASK = 100_000
 
 _folder_lock = threading.Lock()
 
@@ -71,6 +73,14 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def in_tasks_for(df: DataFrame, rows: int) -> DataFrame:
+    """Compute about so many narrow ``rows`` in no more tasks than they or the cores need.
+
+    Loops use this so that a shrinking table does not pay for every shuffle partition in every step.
+    """
+    return df.coalesce(max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK)))
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it survives the loss of any executor."""
     shared_folder(df.sparkSession)
