@@ -18,6 +18,8 @@ from holdshort.jobs import (
     linear,
     live,
     loading,
+    refresh,
+    release,
     reports,
     searches,
     surface,
@@ -26,7 +28,8 @@ from holdshort.jobs import (
 from holdshort.session import build_session
 
 _JOB_MODULES = (
-    loading, surface, flights, departures, audits, datasets, baselines, linear, trees, searches, feedback, reports, live
+    *(loading, surface, flights, departures, refresh, audits),
+    *(datasets, baselines, linear, trees, searches, feedback, release, reports, live),
 )
 
 
@@ -62,6 +65,8 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         parser.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
     elif typing.get_origin(kind) is Mapping:
         parser.add_argument(option, type=_json_file, metavar="JSON_FILE")
+    elif typing.get_origin(parameter.annotation) is Sequence:
+        parser.add_argument(option, type=kind, nargs="+", default=parameter.default)
     else:
         parser.add_argument(option, type=_utc_time if kind is datetime else kind, default=parameter.default)
 

@@ -56,7 +56,7 @@ def unlogged_movement_audit(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def track_flight_plans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each track with the flight plan that the tower last saw for its callsign when the track began."""
+    """Label each track with the flight plan, if any, that the tower last saw for its callsign when it began."""
     airport = Airport(spark, data_dir)
     return audits.plans_at_track_start(track_summaries(airport.table("positions")), airport.flight_updates)
 
@@ -93,6 +93,13 @@ def runway_plan_overlap_audit(spark: SparkSession, data_dir: str, out_dir: str |
     return ambiguous
 
 
+def feature_join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count missing and double matches in the track, forecast and runway-plan joins, before a winner is chosen."""
+    airport = Airport(spark, data_dir)
+    inputs = airport.together("taxi_times", "horizon_states", "forecasts", "runway_plans")
+    return audits.join_fanout(airport.commercial_flights, *inputs)
+
+
 def runway_mismatch_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count planned and final runways that differ from the observed one, and list each flight with a final mismatch."""
     history = read_table(spark, data_dir, "departure_history")

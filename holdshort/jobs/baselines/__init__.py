@@ -9,7 +9,7 @@ from holdshort.jobs.airport import Airport
 from holdshort.jobs.datasets import export_datasets
 from holdshort.jobs.departures import FEATURE_LAYOUT
 from holdshort.jobs.output import log_scores
-from holdshort.models.baselines import hierarchical_mean_model, mean_model
+from holdshort.models.baselines import OPERATIONAL_LEVELS, hierarchical_mean_model, mean_model
 from holdshort.models.evaluation import Trainer, horizon_matrix, horizon_scores, rolling_backtest, weighted_fold_summary
 from holdshort.models.persistence import save_model
 from holdshort.operators.dedup import union_all
@@ -46,7 +46,7 @@ def save_lookup_model(spark: SparkSession, data_dir: str, model_dir: str) -> Dat
 
 def _lookup_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = datasets.extended_runway(Airport(spark, data_dir).main_departures)
-    return rolling_backtest(rows, hierarchical_mean_model).drop("baseline_mae")
+    return rolling_backtest(rows, hierarchical_mean_model, totals_by=OPERATIONAL_LEVELS[0]).drop("baseline_mae")
 
 
 def group_mean_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from holdshort.jobs.output import READY_DATASET
 from holdshort.models.encoding import build_preprocessor, impute_scale, one_hot, quantile_transform
 from holdshort.plans.datasets import dataset_name, modelling_filter, select_by_role
 from holdshort.session import concurrently
-from holdshort.sources.delimited import read_horizon_datasets
+from holdshort.sources.delimited import holds_line_breaks, read_horizon_datasets
 from holdshort.sources.store import Store
 
 RAW_DATASET = "raw_dep"
@@ -54,7 +54,7 @@ def horizon_files_read(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Export the whole departure archive as one CSV dataset per horizon, and read the folder back as one table."""
     history, store = Airport(spark, data_dir).history, Store(spark, out_dir)
     export_horizons(history, store, RAW_DATASET)
-    return read_horizon_datasets(spark, store.path(RAW_DATASET), history.schema)
+    return read_horizon_datasets(spark, store.path(RAW_DATASET), history.schema, holds_line_breaks(history))
 
 
 def _with_training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdshort.columns import MEASURES, RUNWAY_SLOTS, TRAFFIC_COUNTS
+from holdshort.columns import ALL_FEATURES, MEASURES, RUNWAY_SLOTS, TRAFFIC_COUNTS
+from holdshort.functions.text import flatten
 from holdshort.jobs.airport import Airport
-from holdshort.jobs.output import flatten
-from holdshort.plans import departures, forecasts, runway_plans
+from holdshort.plans import datasets, departures, forecasts, runway_plans
 from holdshort.plans.departures import PREDICTION_KEY
 from holdshort.sources.store import Store
 from holdshort.sources.tables import read_table
@@ -63,6 +63,14 @@ def departure_runway_plan_lookup(spark: SparkSession, data_dir: str) -> DataFram
     return departures.latest_plan_join(states, plans, columns).select(*PREDICTION_KEY, *columns)
 
 
+def departure_prediction_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each departure and horizon the features that the predictors take, from plans and forecasts alone."""
+    airport = Airport(spark, data_dir)
+    states, steps, plans = airport.together("horizon_states", "forecasts", "runway_plans")
+    known = departures.with_known_conditions(states, airport.flight_versions, steps, plans)
+    return datasets.extended_runway(known).select(*PREDICTION_KEY, "t_predict", *ALL_FEATURES.features)
+
+
 def departure_features_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store, per horizon, each departure's measured taxi time beside only what was known at prediction time."""
     inputs = Airport(spark, data_dir).together(

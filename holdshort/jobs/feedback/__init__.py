@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdshort.columns import CHOSEN_FEATURES, MAIN_HORIZON
 from holdshort.jobs.airport import Airport
-from holdshort.jobs.output import log_scores
+from holdshort.jobs.output import log_scores, timed
 from holdshort.jobs.samples import main_samples
 from holdshort.models.evaluation import regression_report
 from holdshort.models.feedback import FEEDBACK_TERMS, error_feedback, tune_feedback
@@ -34,24 +34,47 @@ def lookback_error_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feedback_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search windows and factors for a further feedback term that improves validation accuracy."""
-    return tune_feedback(_outside_predictions(spark, data_dir))
+    return tune_feedback(_outside_predictions(spark, data_dir)).drop("n_validate", "plain_pct_2min")
 
 
-def huber_error_feedback(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Correct the production linear model by its own recent errors; store the errors and log both TEST scores."""
-    store, samples = Store(spark, out_dir), main_samples(spark, data_dir, CHOSEN_FEATURES)
-    model = linear_models(samples.known, {"prediction": TUNED_HUBER}, CHOSEN_FEATURES)
-    errors = model.predict_columns(samples.all).withColumn("error_seconds", F.expr("t_taxi - prediction"))
-    adjusted = checkpointed(error_feedback(store.materialize("huber_errors", errors)))
-    variants = adjusted.where("dtype = 'TEST'").selectExpr(
+def _huber_errors(train: DataFrame, rows: DataFrame, store: Store, name: str) -> tuple[DataFrame, float]:
+    """Fit the production linear model and store its errors on ``rows``. Also returns the seconds of the fit."""
+    model, seconds = timed(linear_models, train, {"prediction": TUNED_HUBER}, CHOSEN_FEATURES)
+    errors = model.predict_columns(rows).withColumn("error_seconds", F.expr("t_taxi - prediction"))
+    return store.materialize(name, errors), seconds
+
+
+def _log_feedback(adjusted: DataFrame, store: Store, eval_type: str, fit_seconds: float) -> None:
+    variants = adjusted.selectExpr(
         "t_taxi",
         "stack(3, 'huber', prediction, 'huber_minus_feedback', adjusted_minus, 'huber_plus_feedback', adjusted_plus)"
         " AS (model_name, prediction)",
     )
-    log_scores(regression_report(variants, ["model_name"]), store, F.col("model_name"), MAIN_HORIZON, MAIN_HORIZON)
+    scores = regression_report(variants, ["model_name"])
+    log_scores(scores, store, F.col("model_name"), MAIN_HORIZON, MAIN_HORIZON, eval_type, fit_seconds)
+
+
+def huber_error_feedback(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Correct the production linear model by its own recent errors; store the errors and log both TEST scores."""
+    store, samples = Store(spark, out_dir), main_samples(spark, data_dir, CHOSEN_FEATURES)
+    errors, seconds = _huber_errors(samples.known, samples.all, store, "huber_errors")
+    adjusted = checkpointed(error_feedback(errors))
+    _log_feedback(adjusted.where("dtype = 'TEST'"), store, "holdout", seconds)
     return adjusted.select("sample_id", "dtype", "t_taxi", "prediction", *FEEDBACK_TERMS, *_ADJUSTED)
 
 
+def huber_feedback_tuning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Search the feedback window and factor that suit the production linear model's own errors.
+
+    The model learns from TRAIN alone. Its errors are stored, and its VALIDATE scores logged with and without feedback.
+    """
+    store, samples = Store(spark, out_dir), main_samples(spark, data_dir, CHOSEN_FEATURES)
+    errors, seconds = _huber_errors(samples.train, samples.known, store, "huber_tuning_errors")
+    _log_feedback(error_feedback(errors).where("dtype = 'VALIDATE'"), store, "tuning", seconds)
+    grid = tune_feedback(errors)
+    return grid.select(*grid.columns[:4], F.lit(samples.train.count()).cast("long").alias("n_train"), *grid.columns[4:])
+
+
 def residual_database_exchange(
     spark: SparkSession,
     data_dir: str,

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from holdshort.jobs.airport import Airport
 from holdshort.plans import flights
-from holdshort.plans.flight_history import FlightHistory
+from holdshort.plans.flight_history import VersionHistory
 from holdshort.session import concurrently
-from holdshort.sources.deliveries import LINE_ORDER
 from holdshort.sources.feeds import FLIGHT_SUFFIX, parse_flight_lines
 from holdshort.sources.store import Store
 
@@ -40,20 +39,8 @@ def flight_versions_build(spark: SparkSession, data_dir: str, out_dir: str | Non
 def flight_versions_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the delivered flight-plan lines into the stored versions, revising only the plans they touch."""
     airport = Airport(spark, data_dir)
-    history = FlightHistory(
-        Store(spark, out_dir), "flight_history", flights.VERSION_SCHEMA, ["flt_sep_id", "valid_from"]
-    )
+    history = VersionHistory(Store(spark, out_dir), airport.table("flight_log"), airport.table("aircraft_types"))
     lines = airport.table("feed_lines").where(F.col("file_name").endswith(FLIGHT_SUFFIX)).withColumn("part", F.lit(""))
-
-    def store_logged_versions() -> None:
-        if not history.table.changes.batches():
-            history.table.upsert(flights.flight_versions(airport.flight_updates), 0)
-
-    def derive(log: DataFrame) -> DataFrame:
-        # Logged rows have no file name, which ranks them before delivered rows of the same second.
-        updates = flights.clean_flight_log(log, airport.table("aircraft_types"), [*LINE_ORDER, "log_id"])
-        return flights.flight_versions(updates)
-
-    delivery, _ = concurrently(spark, [lambda: parse_flight_lines(lines).good, store_logged_versions])
-    history.merge(delivery, derive, history.table.changes.next_batch(), airport.table("flight_log"))
+    delivery, _ = concurrently(spark, [lambda: parse_flight_lines(lines).good, history.store_logged])
+    history.revise(delivery, history.table.changes.next_batch())
     return history.table.current()

@@ -7,43 +7,33 @@ from holdshort.plans import flights, forecasts, runway_plans
 from holdshort.plans.flight_history import FlightHistory
 from holdshort.plans.maps import vertices
 from holdshort.session import checkpointed, concurrently
-from holdshort.sources import delimited, feeds
-from holdshort.sources.deliveries import LINE_ORDER, ingest_new_files, read_documents
-from holdshort.sources.incremental import BatchTable
+from holdshort.sources import delimited
+from holdshort.sources.deliveries import FILES_PER_BATCH, LINE_ORDER, read_documents
+from holdshort.sources.ingest import ingest_flight_feed, ingest_position_feed
 from holdshort.sources.position_store import PositionStore
 from holdshort.sources.results import parse_result_lines, read_result_lines
 from holdshort.sources.store import Store
 from holdshort.sources.tables import read_table
 from holdshort.sources.zones import parse_zone_files
 
-_QUARANTINE = "file_name string, line_text string"
-
 
 def ingest_position_files(
-    spark: SparkSession, data_dir: str, inbox: str, out_dir: str | None = None, files_per_batch: int = 1_000
+    spark: SparkSession, data_dir: str, inbox: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Load new daily position files into the position store, and return all reports that files have added.
 
     The store starts as a copy of the positions table. Stored reports are never replaced; bad lines are quarantined.
     """
     store = Store(spark, out_dir)
-    positions, quarantine = PositionStore(store), BatchTable(store, "bad_position_lines", _QUARANTINE)
+    positions = PositionStore(store)
     if not positions.table.batches():
         positions.append(read_table(spark, data_dir, "positions"), 0)
-
-    def load(lines: DataFrame, batch: int) -> None:
-        good, bad = feeds.parse_position_lines(lines)
-        reports = good.withColumn("report_id", F.lit(None).cast("long"))
-        concurrently(
-            spark, [lambda: positions.add_new(reports, LINE_ORDER, batch), lambda: quarantine.append(bad, batch)]
-        )
-
-    ingest_new_files(inbox, feeds.POSITION_SUFFIX, store, "loaded_position_files", load, files_per_batch)
+    ingest_position_feed(inbox, store, positions, files_per_batch=files_per_batch)
     return positions.reports(positions.table.batches()[1:]).drop("report_id")
 
 
 def ingest_flight_files(
-    spark: SparkSession, data_dir: str, inbox: str, out_dir: str | None = None, files_per_batch: int = 1_000
+    spark: SparkSession, data_dir: str, inbox: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Load new daily flight-plan files and return the cleaned updates of all files loaded so far.
 
@@ -51,16 +41,11 @@ def ingest_flight_files(
     """
     store, catalogue = Store(spark, out_dir), read_table(spark, data_dir, "aircraft_types")
     history = FlightHistory(store, "flight_updates", flights.UPDATE_SCHEMA, ["sfplid", "acid", "t"])
-    quarantine = BatchTable(store, "bad_flight_lines", _QUARANTINE)
 
     def clean(log: DataFrame) -> DataFrame:
         return flights.clean_flight_log(log, catalogue, LINE_ORDER)
 
-    def load(lines: DataFrame, batch: int) -> None:
-        good, bad = feeds.parse_flight_lines(lines)
-        concurrently(spark, [lambda: history.merge(good, clean, batch), lambda: quarantine.append(bad, batch)])
-
-    ingest_new_files(inbox, feeds.FLIGHT_SUFFIX, store, "loaded_flight_files", load, files_per_batch)
+    ingest_flight_feed(inbox, store, lambda updates, batch: history.merge(updates, clean, batch), files_per_batch)
     return history.table.current()
 
 

@@ -19,7 +19,9 @@ def queue_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def queue_dwell_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unpack each departure's time-spent record into seconds per runway queue, and store a column per queue."""
     wide, long = queueing.widen_dwell(Airport(spark, data_dir).main_departures, "sample_id")
-    Store(spark, out_dir).materialize("queue_dwell", wide)
+    store = Store(spark, out_dir)
+    for number, table in enumerate(wide):
+        store.materialize(f"queue_dwell_{number}" if number else "queue_dwell", table)
     return long
 
 

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdshort.columns import ALL_FEATURES, Roles
+from holdshort.columns import ALL_FEATURES, MAIN_HORIZON, Roles
 from holdshort.jobs.airport import Airport
 from holdshort.plans.datasets import select_by_role
 from holdshort.session import checkpointed
@@ -38,6 +38,11 @@ class Samples:
         return self.all.where("dtype != 'TEST'")
 
 
+def final_samples(spark: SparkSession, data_dir: str) -> Samples:
+    """What a final model learns from, the main horizon, and is tested on: the TEST rows of every horizon."""
+    return Samples.of(Airport(spark, data_dir).dataset.where(f"horizon = {MAIN_HORIZON} OR dtype = 'TEST'"))
+
+
 def main_samples(spark: SparkSession, data_dir: str, roles: Roles = ALL_FEATURES) -> Samples:
     """The samples of the main horizon, on which models are compared and tuned."""
     return Samples.of(Airport(spark, data_dir).main_dataset, roles)

@@ -1,16 +1,17 @@
 """Jobs on the surface radar: tracks, zones, queues, taxi times and the airfield drawing."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdshort.functions.text import flatten
 from holdshort.functions.times import DAY, clean_epochs
 from holdshort.jobs.airport import Airport
-from holdshort.jobs.output import flatten
 from holdshort.plans import maps, movements, tracks
 from holdshort.session import checkpointed
-from holdshort.sources.backfill import ROWS_PER_JOB, Slicing, backfill_slices
+from holdshort.sources.backfill import SLICES_PER_COMMIT, Slicing, backfill_slices
 from holdshort.sources.store import Store
 from holdshort.sources.tables import read_table
 from holdshort.sources.zones import write_zone_file
@@ -55,7 +56,7 @@ def track_states_backfill(
     stop: datetime | None = None,
     slice_seconds: int = 4 * DAY,
     lookback_seconds: int = 2 * DAY,
-    rows_per_job: int = ROWS_PER_JOB,
+    slices_per_commit: int = SLICES_PER_COMMIT,
 ) -> DataFrame:
     """Reduce the reports slice by slice, so that a stopped run resumes with the unfinished slices.
 
@@ -66,14 +67,14 @@ def track_states_backfill(
     states = backfill_slices(
         airport.table("positions"),
         "t",
-        lambda positions: tracks.reduce_track_slices(positions, airport.zone_index, slicing),
+        partial(tracks.reduce_track_slices, zones=airport.zone_index, slicing=slicing),
         slicing,
         Store(spark, out_dir),
         f"track_states_by_{slice_seconds}s",
         tracks.STATE_SCHEMA,
         start,
         stop,
-        rows_per_job,
+        slices_per_commit,
     )
     return flatten(states.select(F.timestamp_seconds("slice").alias("slice_start"), "*").drop("slice"))
 

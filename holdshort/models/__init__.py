@@ -1,5 +1,5 @@
 """Taxi-time predictors, their tuning and their evaluation.
 
 Every fitted model has ``predict(rows)``, which adds a ``prediction`` column. Most trainers take ``by``, an integer
-column: they then make one *fit* per value, such as a horizon or a backtest fold, in shared passes over the data.
+column: they then make one *fit* per value, such as a horizon or a backtest fold.
 """

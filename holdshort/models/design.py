@@ -1,228 +1,58 @@
-"""The encoded training matrix of linear models, and weighted ridge regression over it.
+"""The encoded training rows of linear models, and MLlib's regression over them.
 
-The matrix has an intercept, a few dense columns and one block of indicators per categorical feature. One pass
-gathers the normal equations of any number of regressions, where MLlib would take hundreds of passes for each.
-Matrices with too many categories for that go to MLlib.
+Every model goes through the same quasi-Newton solver on sparse vectors. Its memory follows the number of columns and
+not their square, so one method serves a few gates and tens of thousands alike.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+import math
+import threading
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import cached_property, partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from holdshort.columns import LABEL, Roles
-from holdshort.models.blocks import Blocks, matrix, task_count
 from holdshort.models.encoding import Preprocessor, build_preprocessor
 from holdshort.models.fits import Labels, fit_id, per_fit, summarize_labels
 from holdshort.session import checkpointed, concurrently
+from holdshort.sources.store import Store
 
-MAX_EQUATION_CELLS = 25_000_000
-# Indicator blocks are collinear with the intercept. This share of the total weight picks the smallest solution.
-_LEAST_RIDGE = 1e-10
+TOLERANCE = 1e-6
+MAX_ITERATIONS = 10_000
+ROWS_PER_TASK = 250_000
 
-# A block of rows: its fit, labels, dense columns after a column of ones, and the indicator columns that are set.
-Rows = tuple[int, np.ndarray, np.ndarray, np.ndarray]
+# The value of a stacked fit's own constant column. It is so large that the penalty on its weight vanishes.
+_OWN_CONSTANT = 1e6
+_ROWS_AT_ONCE = 256
+_lapack_lock = threading.Lock()
 
 
-@dataclass(frozen=True)
-class Layout:
-    """Where each block of indicators starts; the last entry is the width of the matrix."""
-
-    starts: Sequence[int]
-
-    @classmethod
-    def of(cls, preprocessor: Preprocessor, fit: int) -> Layout:
-        return cls(np.cumsum([1 + len(preprocessor.dense_features), *preprocessor.block_sizes(fit)]).tolist())
-
-    @property
-    def width(self) -> int:
-        return self.starts[-1]
-
-    @property
-    def core(self) -> int:
-        """Columns before the last block, whose own products are diagonal and need not be stored."""
-        return self.starts[-2:][0]
-
-
-def split_by_fit(
-    batch: pa.RecordBatch, layouts: Mapping[int, Layout]
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per fit in a batch of encoded rows: the row numbers, the dense columns and the set indicator columns.
-
-    An unseen category points one past the last column.
-    """
-    if not batch.num_rows:
-        return
-    fits, dense, codes = batch["fit"].to_numpy(), matrix(batch["dense"]), matrix(batch["codes"])
-    for fit in layouts.keys() & np.unique(fits).tolist():
-        index, layout = np.flatnonzero(fits == fit), layouts[fit]
-        hot = np.where(codes[index] < 0, layout.width, codes[index] + np.array(layout.starts[:-1], np.int32))
-        yield fit, index, np.column_stack([np.ones(len(index)), dense[index]]), np.ascontiguousarray(hot.T)
-
-
-def times(dense: np.ndarray, hot: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The matrix times ``weights``, which is one vector or has one column per model."""
-    padded = np.concatenate([weights, np.zeros_like(weights[:1])])
-    return sum((padded[columns] for columns in hot), dense @ weights[: dense.shape[1]])
-
-
-def transposed_times(dense: np.ndarray, hot: np.ndarray, values: np.ndarray, width: int) -> np.ndarray:
-    """Each column's product with ``values``, which has one entry per row."""
-    product = np.bincount(hot.ravel(), np.tile(values, len(hot)), width).astype(float)
-    product[: dense.shape[1]] = values @ dense
-    return product
-
-
-def moments(
-    dense: np.ndarray, hot: np.ndarray, layout: Layout, weight: np.ndarray, target: np.ndarray
-) -> list[np.ndarray]:
-    """A block's share of the weighted products of all columns with the core columns, and with the target."""
-    later, earlier = np.tril_indices(len(hot), -1)
-    pairs = (hot[later].astype(np.intp) * layout.core + hot[earlier]).ravel()
-    products = np.bincount(pairs, np.tile(weight, len(later)), layout.width * layout.core)
-    products = products.astype(float, copy=False).reshape(layout.width, layout.core)
-    for column, values in enumerate(dense.T):
-        products[:, column] = transposed_times(dense, hot, weight * values, layout.width)
-    return [products, transposed_times(dense, hot, weight * target, layout.width)]
-
-
-class NormalEquations:
-    """Summed ``moments`` with a ridge penalty on all but the intercept."""
-
-    def __init__(self, layout: Layout, products: np.ndarray, target: np.ndarray, ridge: float = 0.0):
-        self.target, self.totals = target, products[:, 0]
-        self.ridge = max(ridge, _LEAST_RIDGE * self.totals[0], np.finfo(float).tiny)
-        self.cross = products[layout.core :]
-        self.core = np.tril(products[: layout.core]) + np.tril(products[: layout.core], -1).T
-        indicators = np.arange(layout.starts[0], layout.core)
-        self.core[indicators, indicators] = self.totals[indicators]
-
-    def diagonal(self) -> np.ndarray:
-        return np.concatenate([self.core.diagonal(), self.totals[len(self.core) :]])
-
-    def column(self, number: int) -> np.ndarray:
-        """The products of one column with all columns, without the penalty."""
-        size = len(self.core)
-        if number < size:
-            return np.concatenate([self.core[number], self.cross[:, number]])
-        own = np.where(np.arange(size, len(self.totals)) == number, self.totals[number], 0.0)
-        return np.concatenate([self.cross[number - size], own])
-
-    @cached_property
-    def _without_last_block(self) -> tuple[np.ndarray, np.ndarray]:
-        """The equations for the core columns once the last block has been eliminated."""
-        size = len(self.core)
-        root = np.sqrt(self.totals[size:] + self.ridge)
-        scaled = self.cross / root[:, None]
-        return self.core - scaled.T @ scaled, self.target[:size] - scaled.T @ (self.target[size:] / root)
-
-    def solve(self, used: np.ndarray | None = None) -> np.ndarray:
-        """The best weights for the ``used`` columns, by default all. The last block is used whole or not at all."""
-        size, weights = len(self.core), np.zeros(len(self.totals))
-        used = np.ones(len(weights), bool) if used is None else used
-        with_last = used[size:].any()
-        system, target = self._without_last_block if with_last else (self.core, self.target)
-        columns = np.flatnonzero(used[:size])
-        system = system[np.ix_(columns, columns)]
-        system[np.diag_indices_from(system)] += np.where(columns > 0, self.ridge, 0.0)
-        weights[columns] = np.linalg.solve(system, target[columns])
-        if with_last:
-            weights[size:] = (self.target[size:] - self.cross @ weights[:size]) / (self.totals[size:] + self.ridge)
-        return weights
-
-    def solve_sparse(self, lasso: float, iterations: int = 50_000) -> np.ndarray:
-        """The best weights with ``2 * lasso * |w|`` as a further penalty.
-
-        This is accelerated soft-thresholding with restarts (Beck and Teboulle, 2009) on the centred columns.
-        """
-        size, means = len(self.core), self.totals / self.totals[0]
-
-        def curvature(w: np.ndarray) -> np.ndarray:
-            head, tail = w[:size], w[size:]
-            product = np.concatenate(
-                [self.core @ head + tail @ self.cross, self.cross @ head + self.totals[size:] * tail]
-            )
-            return product - self.totals * (means @ w) + self.ridge * w
-
-        variation = self.diagonal() - self.totals * means
-        steps = np.where(variation > 1e-9 * self.diagonal(), 1 / (np.abs(variation) + self.ridge), 0.0)
-        steepest = np.random.default_rng(0).random(len(steps))
-        for _ in range(50):
-            steepest = steps * curvature(steepest / (np.linalg.norm(steepest) or 1))
-        steps /= 1.1 * np.linalg.norm(steepest) or 1
-
-        pull = self.target - means * self.target[0]
-        weights = ahead = np.zeros(len(steps))
-        streak, negligible = 0, 1e-14 * (steps @ pull**2)
-        for _ in range(iterations):
-            moved = ahead + steps * (pull - curvature(ahead))
-            previous, weights = weights, np.sign(moved) * np.maximum(np.abs(moved) - steps * lasso, 0)
-            if variation @ (weights - ahead) ** 2 <= negligible:
-                break
-            streak = streak + 1 if (variation * (weights - ahead)) @ (weights - previous) > 0 else 0
-            ahead = weights + streak / (streak + 3) * (weights - previous)
-        weights[0] = self.target[0] / self.totals[0] - means @ weights
-        return weights
-
-
-class ColumnProducts:
-    """The parts of unweighted ``NormalEquations`` that fit in a vector, for wide designs. A column costs a pass."""
-
-    def __init__(self, blocks: Blocks[Rows], width: int):
-        self._blocks, self._width = blocks, width
-        self.totals = self.column(0)
-        self.target = self._sum(lambda labels, dense, hot: transposed_times(dense, hot, labels, width))
-
-    def diagonal(self) -> np.ndarray:
-        width = self._width
-        return self._sum(lambda labels, dense, hot: transposed_times(dense**2, hot, np.ones(len(labels)), width))
-
-    def column(self, number: int) -> np.ndarray:
-        picked = (np.arange(self._width) == number).astype(float)
-        return self._sum(lambda _, dense, hot: transposed_times(dense, hot, times(dense, hot, picked), len(picked)))
-
-    def _sum(self, measure: Callable[..., np.ndarray]) -> np.ndarray:
-        (total,) = self._blocks.reduce([0], lambda rows: [(0, [measure(*rows[1:])])], small=True)[0]
-        return total
-
-
-@dataclass(frozen=True)
-class RidgeProblem:
-    """Minimise the weighted squared distance to a target plus ``ridge * w²`` and ``2 * lasso * |w|``.
-
-    ``weigh`` gets a block's labels and its predictions under ``start``. It returns the row weights, the targets and
-    an array of further measurements to be summed.
-    """
-
-    fit: int
-    ridge: float
-    start: np.ndarray
-    weigh: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
-    lasso: float = 0.0
+class ConvergenceError(RuntimeError):
+    """A solver ran out of iterations before it reached the minimum."""
 
 
 @dataclass(frozen=True)
 class Design:
-    """Encoded training rows of one or many fits. Use it as a context to free its cache."""
+    """Training rows of one or many fits. ``encoded`` has ``fit``, ``sample_id``, label, ``indices`` and ``values``."""
 
     preprocessor: Preprocessor
     by: str | None
     training: Mapping[int, Labels]
     encoded: DataFrame
-    blocks: Blocks[Rows]
-    max_cells: int = MAX_EQUATION_CELLS
 
     @classmethod
     def learn(cls, train: DataFrame, roles: Roles, by: str | None = None) -> Design:
         """Learn each fit's encoding from ``train`` and encode it."""
-        steps = [lambda: build_preprocessor(train, roles, by).widest_last(), lambda: summarize_labels(train, by)]
+        steps = [lambda: build_preprocessor(train, roles, by), lambda: summarize_labels(train, by)]
         preprocessor, training = concurrently(train.sparkSession, steps)
         return cls.of(preprocessor.encode(train), preprocessor, by, training)
 
@@ -234,113 +64,110 @@ class Design:
         by: str | None = None,
         training: Mapping[int, Labels] | None = None,
     ) -> Design:
-        """Pack rows that ``preprocessor`` has encoded. Each fit is dealt to as few tasks as its size allows."""
-        training = summarize_labels(encoded, by) if training is None else training
-        layouts = {fit: Layout.of(preprocessor, fit) for fit in training}
-        sizes = [labels.rows for labels in training.values()]
-        tasks = task_count(encoded.sparkSession, sum(sizes))
-        spans = {fit: [end - size, size] for fit, size, end in zip(training, sizes, np.cumsum(sizes).tolist())}
-        span = per_fit(spans, "array<long>", "fit")
-        content = F.xxhash64("sample_id")
-        task = ((span[0] + F.pmod(content, span[1])) * tasks / max(sum(sizes), 1)).cast("int")
-        rows = encoded.select(fit_id(by), "sample_id", LABEL, "dense", "codes")
-        rows = checkpointed(rows.repartitionById(tasks, task).sortWithinPartitions("fit", "sample_id"))
-
-        def convert(batch: pa.RecordBatch) -> Iterator[Rows]:
-            labels = batch[LABEL].to_numpy().astype(float)
-            return ((fit, labels[index], dense, hot) for fit, index, dense, hot in split_by_fit(batch, layouts))
-
-        return cls(preprocessor, by, training, rows, Blocks.pack(rows, tasks, convert))
-
-    def __enter__(self) -> Design:
-        return self
-
-    def __exit__(self, *_) -> None:
-        self.blocks.release()
-
-    @property
-    def layouts(self) -> dict[int, Layout]:
-        return {fit: Layout.of(self.preprocessor, fit) for fit in self.training}
+        """Store rows that ``preprocessor`` has encoded, so that each fit can be read without the others."""
+        rows = encoded.select(fit_id(by), "sample_id", LABEL, "indices", "values").hint("rebalance", "fit")
+        stored = Store(rows.sparkSession).materialize("design", rows, partition_by=["fit"])
+        return cls(preprocessor, by, summarize_labels(stored, "fit") if training is None else training, stored)
 
-    @property
-    def is_narrow(self) -> bool:
-        """Whether every fit's normal equations are small enough to be held at once."""
-        return all(layout.width * layout.core <= self.max_cells for layout in self.layouts.values())
 
-    def normal_equations(self, ridge: float = 0.0) -> NormalEquations:
-        """The unweighted equations of a narrow design with one fit."""
-        (layout,) = self.layouts.values()
+def linear_predictor(weights: Mapping[int, np.ndarray], by: str | None) -> Column:
+    """An encoded row times its fit's weights, of which the first is the intercept. Null for a fit without weights."""
+    own = per_fit({fit: vector.tolist() for fit, vector in weights.items()}, "array<double>", by)
+    terms = F.zip_with("indices", "values", lambda index, value: value * own[index + 1])
+    return F.aggregate(terms, own[0], lambda total, term: total + term)
 
-        def measure(rows: Rows) -> Iterator:
-            _, labels, dense, hot = rows
-            yield 0, moments(dense, hot, layout, np.ones(len(labels)), labels)
 
-        return NormalEquations(layout, *self.blocks.reduce([0], measure)[0], ridge)
+def count_within(encoded: DataFrame, weights: np.ndarray, margin: float) -> np.ndarray:
+    """For each row of ``weights``, how many labels that model predicts strictly within ``margin``.
 
-    def solve[K: Hashable](self, problems: Mapping[K, RidgeProblem]) -> dict[K, tuple[np.ndarray, np.ndarray]]:
-        """Each problem's best weights and its summed further measurements."""
-        if self.is_narrow:
-            return _solve_directly(self, problems)
-        fits = [partial(_solve_with_mllib, self, problem) for problem in problems.values()]
-        return dict(zip(problems, concurrently(self.encoded.sparkSession, fits)))
-
-
-def _weighed(problems: Mapping, rows: Rows) -> Iterator:
-    fit, labels, dense, hot = rows
-    for key, problem in problems.items():
-        if problem.fit == fit:
-            yield key, *problem.weigh(labels, times(dense, hot, problem.start))
-
-
-def _solve_directly(design: Design, problems: Mapping[Hashable, RidgeProblem]) -> dict:
-    layouts = design.layouts
-
-    def measure(rows: Rows) -> Iterator:
-        fit, _, dense, hot = rows
-        for key, weight, target, extra in _weighed(problems, rows):
-            yield key, [*moments(dense, hot, layouts[fit], weight, target), extra]
+    The searches compare a hundred models at a time, which is a matrix product and so a job for numpy.
+    """
+    intercepts, slopes = weights[:, 0], np.ascontiguousarray(weights[:, 1:].T)
 
-    def finish(key: Hashable, sums: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        (products, target, extra), problem = sums, problems[key]
-        equations = NormalEquations(layouts[problem.fit], products, target, problem.ridge)
-        return equations.solve_sparse(problem.lasso) if problem.lasso else equations.solve(), extra
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hits = np.zeros(len(intercepts), np.int64)
+        for rows in (part for batch in batches for part in pa.table(batch).to_batches(_ROWS_AT_ONCE)):
+            sizes = rows["indices"].value_lengths().to_numpy()
+            filled = np.arange(sizes.max(initial=0)) < sizes[:, None]
+            indices, values = np.zeros(filled.shape, int), np.zeros(filled.shape)
+            indices[filled], values[filled] = rows["indices"].flatten(), rows["values"].flatten()
+            predicted = intercepts + (values[:, None] @ slopes[indices])[:, 0]
+            hits += (np.abs(predicted - rows[LABEL].to_numpy()[:, None]) < margin).sum(axis=0)
+        yield pa.record_batch({"model": np.arange(len(hits)), "hits": hits})
 
-    return design.blocks.reduce(list(problems), measure, finish)
+    counts = encoded.select(LABEL, "indices", "values").mapInArrow(count, "model long, hits long")
+    totals = dict(counts.groupBy("model").sum("hits").collect())
+    return np.array([totals.get(model, 0) for model in range(len(weights))])
 
 
-def _solve_with_mllib(design: Design, problem: RidgeProblem) -> tuple[np.ndarray, np.ndarray]:
-    layout = design.layouts[problem.fit]
+def prepare_lapack(spark: SparkSession) -> None:
+    """Let the JVM's fallback LAPACK work out its machine constants, which hangs if two fits do so at once."""
+    with _lapack_lock:
+        spark._jvm.org.netlib.lapack.Dlamch.dlamch("e")
 
-    def measure(rows: Rows) -> Iterator:
-        for key, weight, target, extra in _weighed({0: problem}, rows):
-            yield key, [np.array([weight.sum(), weight @ weight, weight @ target, weight @ target**2]), extra]
 
-    def add_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, dense, hot in split_by_fit(batch, {problem.fit: layout}):
-                weight, target, _ = problem.weigh(
-                    batch[LABEL].to_numpy().astype(float), times(dense, hot, problem.start)
-                )
-                yield pa.record_batch(
-                    {"dense": batch["dense"], "codes": batch["codes"], "weight": weight, "label": target}
-                )
+def regress(rows: DataFrame, n_rows: int, width: int, tolerance: float = TOLERANCE, **settings) -> np.ndarray:
+    """MLlib's ``LinearRegression`` on encoded rows with a ``target`` and a ``weight``: the intercept, then the rest.
 
-    (total, total_squares, first, second), extra = design.blocks.reduce([0], measure, small=True)[0]
-    variance = second / total - (first / total) ** 2
-    if variance <= 1e-12 * second / total:
-        return np.pad([first / total], (0, layout.width - 1)), extra
-    # MLlib averages its loss over the total weight, and divides its L2 term by the targets' sample deviation.
-    l1, l2 = problem.lasso / total, problem.ridge / total * np.sqrt(variance / (1 - total_squares / total**2))
+    Rows are dealt and ordered by their ids alone, so the size of the cluster has no say in the result.
+    """
+    prepare_lapack(rows.sparkSession)
+    # SQL has no constructor for sparse vectors, but it reads them from JSON.
+    vector = F.expr(f"to_json(named_struct('features', struct(0 AS type, {width} AS size, indices, values)))")
+    features = F.from_json(vector, StructType().add("features", VectorUDT())).features.alias("features")
+    dealt = rows.repartition(math.ceil(n_rows / ROWS_PER_TASK), "sample_id").sortWithinPartitions("fit", "sample_id")
     regression = LinearRegression(
+        labelCol="target",
         weightCol="weight",
-        regParam=l1 + l2,
-        elasticNetParam=l1 and l1 / (l1 + l2),
-        standardization=False,
         solver="l-bfgs",
-        maxIter=1_000,
-        tol=1e-9,
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=tolerance,
+        **settings,
     )
-    own_rows = design.encoded.where(F.col("fit") == problem.fit)
-    weighted = own_rows.mapInArrow(add_weights, "dense array<double>, codes array<int>, weight double, label double")
-    model = regression.fit(design.preprocessor.vectors(weighted, problem.fit))
-    return np.concatenate([[model.intercept], model.coefficients.toArray()]), extra
+    model = regression.fit(checkpointed(dealt.select(features, "target", "weight")))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise ConvergenceError(f"the regression did not converge in {MAX_ITERATIONS} iterations")
+    return np.append(model.intercept, model.coefficients.toArray())
+
+
+def least_squares(
+    design: Design,
+    ridge: float = 0.0,
+    lasso: float = 0.0,
+    *,
+    target: Column | str = LABEL,
+    weight: Column | float = 1.0,
+    tolerance: float = TOLERANCE,
+) -> dict[int, np.ndarray]:
+    """Per fit, the weights that minimise the weighted squared errors plus ``ridge * w²`` and ``2 * lasso * |w|``.
+
+    Each fit gets columns of its own in one block-diagonal regression, so that all share the same passes.
+    """
+    if not design.training:
+        return {}
+    widths = {fit: 1 + design.preprocessor.width(fit) for fit in design.training}
+    starts = dict(zip(widths, accumulate(widths.values(), initial=0)))
+    start = per_fit(starts, "int", "fit")
+    rows = design.encoded.withColumns(
+        {
+            "target": F.coalesce(target).cast("double"),
+            "weight": F.lit(weight),
+            "indices": F.array_prepend(F.transform("indices", lambda index: index + start + 1), start),
+            "values": F.array_prepend("values", _OWN_CONSTANT),
+        }
+    )
+
+    # MLlib averages its loss over the total weight, and divides its L2 term by the targets' sample deviation.
+    # The terms are rounded so that the order in which these sums are taken does not reach the solver.
+    total, squares, first, second = rows.selectExpr(
+        "sum(weight)", "sum(weight * weight)", "sum(weight * target)", "sum(weight * target * target)"
+    ).first()
+    variance = max(second / total - (first / total) ** 2, 0) / max(1 - squares / total**2, 1e-12)
+    l1, l2 = (float(f"{term / total:.8g}") for term in (lasso, ridge * math.sqrt(variance)))
+
+    n_rows = sum(labels.rows for labels in design.training.values())
+    penalty = {"regParam": l1 + l2, "elasticNetParam": l1 and l1 / (l1 + l2)}
+    stacked = regress(rows, n_rows, sum(widths.values()), tolerance, **penalty)
+    blocks = {fit: stacked[1 + starts[fit] :][: widths[fit]] for fit in widths}
+    return {fit: np.append(stacked[0] + _OWN_CONSTANT * block[0], block[1:]) for fit, block in blocks.items()}

@@ -1,17 +1,15 @@
 """Feature encodings, learned from training rows only and applied as projections and joins."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from holdshort.columns import LABEL, Roles
-from holdshort.models.fits import MAX_FITS, fit_id, per_fit
+from holdshort.models.fits import MAX_FITS, constant, fit_id, per_fit
 from holdshort.operators.lookups import BROADCAST_ROWS, collect_at_most
 from holdshort.operators.ranking import even_quantiles, ranked
 from holdshort.session import checkpointed, concurrently
@@ -180,54 +178,48 @@ class Preprocessor:
         """Categories per feature. An encoding learned without ``by`` serves every fit."""
         return [sizes.get(fit if self.categories.by else 0, 0) for sizes in self.categories.sizes.values()]
 
-    def widest_last(self) -> "Preprocessor":
-        sizes = dict(sorted(self.categories.sizes.items(), key=lambda item: sum(item[1].values())))
-        return replace(self, categories=replace(self.categories, sizes=sizes))
+    def width(self, fit: int) -> int:
+        return len(self.dense_features) + sum(self.block_sizes(fit))
+
+    def column_features(self, fit: int) -> list[str]:
+        """The feature that each column stems from."""
+        blocks = zip(self.categories.sizes, self.block_sizes(fit), strict=True)
+        return [*self.dense_features, *(name for name, size in blocks for _ in range(size))]
+
+    def _block_starts(self) -> Column:
+        """Where each block of the row's fit starts, and then the width; null for a fit without training rows."""
+        fits = {fit for sizes in self.categories.sizes.values() for fit in sizes}
+        starts = {fit: list(accumulate(self.block_sizes(fit), initial=len(self.dense_features))) for fit in fits}
+        return per_fit(starts, "array<int>", self.categories.by)
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Replace the features by the arrays ``dense`` and ``codes``, where -1 is an unseen category."""
+        """Replace the features by a sparse row of ascending ``indices`` and ``values``. Unseen categories set none."""
         dense = [
             *(F.zeroifnull(f"{name}_level") for name in self.levels.knots),
             *map(self.scaling.column, self.scaling.statistics),
         ]
-        codes = [F.expr(f"coalesce(`{name}_code`, -1)") for name in self.categories.sizes]
-        return self.categories.transform(self.levels.transform(rows), "_code").select(
-            *rows.drop(*self.dense_features, *self.categories.sizes).columns,
-            F.array(*dense).cast("array<double>").alias("dense"),
-            F.array(*codes).cast("array<int>").alias("codes"),
+        codes, starts = F.array(*(f"{name}_code" for name in self.categories.sizes)), self._block_starts()
+        indicators = F.array_compact(F.transform(codes.cast("array<int>"), lambda code, block: code + starts[block]))
+        values = F.concat(F.array(*dense).cast("array<double>"), F.array_repeat(F.lit(1.0), F.size("_indicators")))
+        return (
+            self.categories.transform(self.levels.transform(rows), "_code")
+            .withColumn("_indicators", indicators)
+            .select(
+                *rows.drop(*self.dense_features, *self.categories.sizes).columns,
+                F.concat(constant(list(range(len(dense))), "array<int>"), "_indicators").alias("indices"),
+                values.alias("values"),
+            )
         )
 
     def entries(self, rows: DataFrame) -> DataFrame:
         """The sparse matrix as rows of ``column_no``, ``entry_value`` and the matrix's ``n_columns``."""
-        fits = {fit for sizes in self.categories.sizes.values() for fit in sizes}
-        starts = {fit: list(accumulate(self.block_sizes(fit), initial=len(self.dense_features))) for fit in fits}
-        cells = [f"{i}, dense[{i}]" for i in range(len(self.dense_features))]
-        cells += [f"_starts[{i}] + nullif(codes[{i}], -1), 1D" for i in range(len(self.categories.sizes))]
         return (
             self.encode(rows)
-            .withColumn("_starts", per_fit(starts, "array<int>", self.categories.by))
-            .selectExpr("*", f"stack({len(cells)}, {', '.join(cells)}) AS (column_no, entry_value)")
-            .withColumn("n_columns", F.coalesce(F.element_at("_starts", -1), F.size("dense")))
-            .where(F.isnotnull("column_no"))
-            .drop("dense", "codes", "_starts")
+            .selectExpr("*", "inline(arrays_zip(indices, values)) AS (column_no, entry_value)")
+            .withColumn("n_columns", F.coalesce(F.element_at(self._block_starts(), -1), F.size("indices")))
+            .drop("indices", "values")
         )
 
-    def vectors(self, encoded: DataFrame, fit: int = 0) -> DataFrame:
-        """Add ``features``, one fit's encoded rows as sparse MLlib vectors."""
-        dense = {f"_dense_{i}": F.expr(f"dense[{i}]") for i in range(len(self.dense_features))}
-        # An unseen category takes one extra index, which the encoder drops.
-        codes = [
-            F.expr(f"double(pmod(codes[{i}], {size + 1}))").alias(
-                f"_code_{i}", metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}}
-            )
-            for i, size in enumerate(self.block_sizes(fit))
-        ]
-        inputs, blocks = ([f"_{kind}_{i}" for i in range(len(codes))] for kind in ("code", "block"))
-        stages = [OneHotEncoder(inputCols=inputs, outputCols=blocks)] if codes else []
-        stages.append(VectorAssembler(inputCols=[*dense, *blocks], outputCol="features"))
-        flat = encoded.withColumns(dense).select("*", *codes)
-        return Pipeline(stages=stages).fit(flat).transform(flat).select(*encoded.columns, "features")
-
 
 def build_preprocessor(train: DataFrame, roles: Roles, by: str | None = None) -> Preprocessor:
     """Learn every feature's encoding from its role. ``train`` is read several times."""
@@ -244,12 +236,15 @@ class OrdinalEncoder:
     """One number per feature, for trees.
 
     Text becomes its category's mean training label, which is the best order for a split. Numbers stay as they are.
-    A null number or an unseen category takes the feature's median. ``cuts`` are candidate split points.
+    A null number or an unseen category takes the feature's median.
     """
 
     means: Categories
     medians: Mapping[str, float]
-    cuts: Mapping[str, Sequence[float]]
+
+    @property
+    def features(self) -> list[str]:
+        return list(self.medians)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return _fill(self.means.transform(rows), self.medians)
@@ -259,14 +254,13 @@ def _fill(rows: DataFrame, values: Mapping[str, float]) -> DataFrame:
     return rows.withColumns({name: F.expr(f"coalesce(double(`{name}`), {value!r}D)") for name, value in values.items()})
 
 
-def ordinal_encoder(train: DataFrame, features: Sequence[str], bins: int = 64) -> tuple[OrdinalEncoder, DataFrame]:
-    """The encoder, with at most ``bins`` bins per feature, and the encoded training rows."""
+def ordinal_encoder(train: DataFrame, features: Sequence[str]) -> tuple[OrdinalEncoder, DataFrame]:
+    """The encoder and the encoded training rows."""
     texts = [name for name in features if not isinstance(train.schema[name].dataType, NumericType)]
     codes = _texts(train, texts, None, LABEL).groupBy("fit", "feature", "value").agg(F.avg(LABEL).alias("code"))
     means = Categories.from_codes(codes, texts, None)
     coded = checkpointed(means.transform(train))
-    found = even_quantiles(_numbers(coded, features, None), ["fit", "feature"], "value", bins)
-    quantiles = {name: fits.get(0, [0.0]) for name, fits in _per_feature(found.drop("n"), features).items()}
-    medians = {name: values[len(values) // 2] for name, values in quantiles.items()}
-    encoder = OrdinalEncoder(means, medians, {name: sorted(set(values[1:-1])) for name, values in quantiles.items()})
-    return encoder, _fill(coded, medians)
+    found = even_quantiles(_numbers(coded, features, None), ["fit", "feature"], "value", 2)
+    middles = _per_feature(found.selectExpr("fit", "feature", "quantiles[1]"), features)
+    medians = {name: fits.get(0, 0.0) for name, fits in middles.items()}
+    return OrdinalEncoder(means, medians), _fill(coded, medians)

@@ -11,6 +11,7 @@ from holdshort.functions.times import wall_clock
 from holdshort.models.fits import Labels, constant, per_fit, with_training_summary
 from holdshort.operators.lookups import broadcast_if_small
 from holdshort.operators.ranking import even_quantiles
+from holdshort.session import checkpointed
 
 # Errors strictly under these many seconds count as hits.
 TOLERANCES = {"pct_2min": 120, "pct_5min": 300, "pct_7min": 420}
@@ -88,9 +89,16 @@ def month_index(df: DataFrame, ts: str) -> DataFrame:
 
 
 def rolling_backtest(
-    rows: DataFrame, trainer: Trainer, months: Sequence[int] = TEST_MONTHS, windows: Sequence[int] = TRAINING_WINDOWS
+    rows: DataFrame,
+    trainer: Trainer,
+    months: Sequence[int] = TEST_MONTHS,
+    windows: Sequence[int] = TRAINING_WINDOWS,
+    totals_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Score one fit per test month and training window. All folds are trained together."""
+    """Score one fit per test month and training window.
+
+    A trainer that needs only label ``totals_by`` some columns gets each month's totals instead of its rows.
+    """
     folds = dict(enumerate((window, month) for window in windows for month in months))
     trains_on = {
         index: [fold for fold, (window, month) in folds.items() if month - (window or month) <= index < month]
@@ -98,11 +106,13 @@ def rolling_backtest(
     }
     tests_on = {index: [fold for fold, (_, month) in folds.items() if month == index] for index in months}
     dated = month_index(rows, "t_taxi_end")
+    totals = [F.count("*").alias("n_rows"), F.sum(LABEL).alias(LABEL)]
+    train = dated if totals_by is None else checkpointed(dated.groupBy("month_index", *totals_by).agg(*totals))
 
-    def in_folds(membership: Mapping[int, list[int]]) -> DataFrame:
-        return dated.withColumn("fold", F.explode(per_fit(membership, "array<int>", "month_index")))
+    def in_folds(df: DataFrame, membership: Mapping[int, list[int]]) -> DataFrame:
+        return df.withColumn("fold", F.explode(per_fit(membership, "array<int>", "month_index")))
 
-    scored = predict_with_summary(trainer(in_folds(trains_on), by="fold"), in_folds(tests_on), "fold")
+    scored = predict_with_summary(trainer(in_folds(train, trains_on), by="fold"), in_folds(dated, tests_on), "fold")
     window_months = per_fit({fold: window for fold, (window, _) in folds.items()}, "int", "fold")
     by = [window_months.alias("window_months"), "month_index", "n_train"]
     return regression_report(scored.where("n_train > 0"), by, F.count("*").alias("n_test"), baseline_mae())

@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from holdshort.columns import ALL_FEATURES, Roles
-from holdshort.models.design import Design, Rows, times
-from holdshort.models.evaluation import TOLERANCES, accuracy
+from holdshort.columns import ALL_FEATURES, LABEL, Roles
+from holdshort.models.design import Design, count_within
+from holdshort.models.evaluation import TOLERANCES
 from holdshort.models.evolution import Evolution, Genome
-from holdshort.models.linear import Ridge, linear_models
-from holdshort.session import concurrently
+from holdshort.models.linear import Ridge
+from holdshort.models.products import column_products
+from holdshort.session import checkpointed
 
 # Percentage points of accuracy that a feature has to earn.
 FEATURE_COST = 0.1
 FEATURE_SEARCH = Evolution()
+SUBSETS_PER_TASK = 10
 
 Rater = Callable[[Sequence[list[str]]], list[float]]
 
@@ -47,46 +50,53 @@ def genetic_feature_selection(
         return [FEATURE_COST * len(names) - hits if names else 0.0 for names, hits in zip(subsets, rate(subsets))]
 
     genomes = [tuple(int(name in names) for name in features) for names in start]
-    with _subset_rater(train, validate, roles) as rate:
-        generations = list(search.run([2] * len(features), partial(cost, rate), genomes))
+    rate = _subset_rater(Design.learn(train, roles), validate)
+    generations = list(search.run([2] * len(features), partial(cost, rate), genomes))
     best = [(subset(genome), least_cost) for (least_cost, genome), *_ in generations]
     return best, [subset(genome) for _, genome in generations[-1]]
 
 
-@contextmanager
-def _subset_rater(train: DataFrame, validate: DataFrame, roles: Roles) -> Iterator[Rater]:
+def _subset_rater(design: Design, validate: DataFrame) -> Rater:
     """A function from feature subsets to the validation accuracy of their ridge models."""
-    with Design.learn(train, roles) as design:
-        if not design.is_narrow:
-            yield partial(_rate_by_refitting, train, validate, roles)
-            return
-        with Design.of(design.preprocessor.encode(validate), design.preprocessor) as held_out:
-            yield _rate_from_equations(design, held_out)
+    solve = _subset_solver(design, Ridge().alpha)
+    held_out = checkpointed(design.preprocessor.encode(validate).select(LABEL, "indices", "values"))
+    n_rows = held_out.count()
+    return lambda subsets: (100.0 * count_within(held_out, solve(subsets), TOLERANCES["pct_2min"]) / n_rows).tolist()
 
 
-def _rate_from_equations(design: Design, held_out: Design) -> Rater:
-    """Every subset's normal equations are part of the full set's, so the training rows are read only once."""
-    equations, preprocessor = design.normal_equations(Ridge().alpha), design.preprocessor
-    owners = np.array(["", *preprocessor.dense_features, *preprocessor.categories.sizes])
-    widths = [1] * (1 + len(preprocessor.dense_features)) + preprocessor.block_sizes(0)
+def _subset_solver(design: Design, alpha: float) -> Callable[[Sequence[list[str]]], np.ndarray]:
+    """A function that spreads feature subsets over the executors and returns a row of ridge weights for each.
 
-    def rate(subsets: Sequence[list[str]]) -> list[float]:
-        weights = np.column_stack([equations.solve(np.isin(owners, ["", *names]).repeat(widths)) for names in subsets])
-
-        def count_hits(rows: Rows) -> Iterator:
-            _, labels, dense, hot = rows
-            yield 0, [(np.abs(times(dense, hot, weights) - labels[:, None]) < TOLERANCES["pct_2min"]).sum(axis=0)]
-
-        (hits,) = held_out.blocks.reduce([0], count_hits, small=True)[0]
-        return (100.0 * hits / held_out.training[0].rows).tolist()
-
-    return rate
-
-
-def _rate_by_refitting(
-    train: DataFrame, validate: DataFrame, roles: Roles, subsets: Sequence[list[str]]
-) -> list[float]:
-    def rate(names: list[str]) -> float:
-        return accuracy(linear_models(train, {"ridge": Ridge()}, roles.only(names)).predict(validate))
-
-    return concurrently(train.sparkSession, [partial(rate, names) for names in subsets])
+    Every subset's equations are part of the column products of all features. The indicators of one feature exclude
+    each other, so those of the widest are eliminated beforehand and only the other columns are ever solved for.
+    """
+    spark, preprocessor = design.encoded.sparkSession, design.preprocessor
+    products = column_products(design.encoded, preprocessor.width(0))
+    owners = np.array(["", *preprocessor.column_features(0)])
+    _, widest = max(zip(preprocessor.block_sizes(0), preprocessor.categories.sizes), default=(0, None))
+    in_block = (owners == widest) & (np.arange(len(owners)) > len(preprocessor.dense_features))
+    block, rest, with_label = np.flatnonzero(in_block), np.flatnonzero(~in_block), products.column(-1)
+
+    plain = products.dense(rest, rest) + np.diag(alpha * (rest > 0))
+    cross, diagonal = products.dense(block, rest), products.diagonal()[block] + alpha
+    reduced = plain - (cross.T / diagonal) @ cross, with_label[rest] - (with_label[block] / diagonal) @ cross
+    shared = spark.sparkContext.broadcast({False: (plain, with_label[rest]), True: reduced, "cross": cross})
+
+    def ridge(names: list[str]) -> np.ndarray:
+        system, target = shared.value[widest in names]
+        used, weights = np.flatnonzero(np.isin(owners[rest], ["", *names])), np.zeros(len(owners))
+        weights[rest[used]] = np.linalg.solve(system[np.ix_(used, used)], target[used])
+        if widest in names:
+            weights[block] = (with_label[block] - shared.value["cross"] @ weights[rest]) / diagonal
+        return weights
+
+    def solve(subsets: Sequence[list[str]]) -> np.ndarray:
+        def solve_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.append_column("weights", pa.array([ridge(subsets[n]) for n in batch["id"].to_pylist()]))
+
+        tasks = math.ceil(len(subsets) / SUBSETS_PER_TASK)
+        solved = spark.range(0, len(subsets), 1, tasks).mapInArrow(solve_share, "id long, weights array<double>")
+        return np.stack(solved.toArrow().sort_by("id")["weights"].to_numpy())
+
+    return solve

@@ -1,20 +1,20 @@
 """Correcting predictions by the errors made on flights that finished taxiing shortly before."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdshort.columns import LABEL
-from holdshort.models.evaluation import hit_rate
+from holdshort.models.evaluation import TOLERANCES
 from holdshort.models.fits import constant
 from holdshort.operators.trailing import trailing_means
-from holdshort.session import parallelism
 
 # The tuned feedback terms: a look-back window in seconds (about an hour, about a week) and its factor.
 FEEDBACK_TERMS = {"short_error": (3_316.894, 0.08), "long_error": (608_838.948, 0.14)}
 # Twenty windows from 30 minutes to 21 days, evenly spaced on a log scale.
 TRIAL_WINDOWS = tuple(round(1_800 * 1_008 ** (number / 19), 3) for number in range(20))
+MAX_FACTOR_PCT = 100
 
 Terms = Mapping[str, tuple[float, float]]
 
@@ -44,31 +44,61 @@ def error_feedback(scored: DataFrame, terms: Terms = FEEDBACK_TERMS) -> DataFram
     )
 
 
+def _factors_while(holds: Callable[[Column], Column]) -> Column:
+    """How many percent factors from 0 on meet a condition that stays false once it is, by bisection."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when((count + step <= MAX_FACTOR_PCT + 1) & holds(count + step - 1), count + step).otherwise(count)
+
+    return F.aggregate(F.lit([2**bit for bit in reversed(range(MAX_FACTOR_PCT.bit_length()))]), F.lit(0), advance)
+
+
 def tune_feedback(
     scored: DataFrame, windows: Sequence[float] = TRIAL_WINDOWS, fixed: Terms = FEEDBACK_TERMS
 ) -> DataFrame:
     """VALIDATE accuracy for one more term on top of the ``fixed`` ones, per direction, window and percent factor.
 
-    ``is_best`` marks each direction's best setting if it beats the predictions without any feedback.
+    ``is_best`` marks each direction's best setting if it beats ``plain_pct_2min``, the accuracy without feedback.
+    The factors that bring a row within two minutes form an interval, so only its two ends are counted.
     """
-    known = scored.where("dtype != 'TEST'")
+    known, margin = scored.where("dtype != 'TEST'"), TOLERANCES["pct_2min"]
     all_windows = [*(window for window, _ in fixed.values()), *windows]
-    adjusted = F.expr("prediction + direction * (correction + factor_pct / 100 * extra)")
-    setting = ["direction", "window_no", "factor_pct"]
+
+    def rising_error(factor_pct: Column) -> Column:
+        feedback = F.col("direction") * (F.col("correction") + factor_pct / 100 * F.col("extra"))
+        return (F.col("prediction") + feedback - F.col(LABEL)) * F.expr("if(direction * extra < 0, -1, 1)")
+
+    ends = {
+        "first": _factors_while(lambda factor: rising_error(factor) <= -margin),
+        "end": _factors_while(lambda factor: rising_error(factor) < margin),
+    }
+    setting = ["direction", "window_no"]
+    plain_hits = F.count_if(F.abs(F.col("prediction") - F.col(LABEL)) < margin)
+    hits = "aggregate(changes, 0L, (total, at) -> total + if(at.factor <= factor_pct, at.change, 0))"
     place = F.row_number().over(Window.partitionBy("direction").orderBy(F.desc("pct_2min"), "window_no", "factor_pct"))
     return (
-        lookback_errors(known, all_windows, known.where("dtype = 'VALIDATE'"))
+        lookback_errors(known, all_windows, known.where("dtype = 'VALIDATE' AND prediction IS NOT NULL"))
         .selectExpr(LABEL, "prediction", f"{_correction(fixed)} AS correction", "trailing_means")
-        .repartition(parallelism(scored.sparkSession))
         .selectExpr("*", f"posexplode(slice(trailing_means, {len(fixed) + 1}, {len(windows)})) AS (window_no, extra)")
         .selectExpr("*", "explode(array(-1, 1)) AS direction")
-        .selectExpr("*", "explode(sequence(0, 100)) AS factor_pct")
+        .withColumns(ends)
+        .selectExpr("*", "stack(2, first, 1, end, -1) AS (factor, change)")
+        .groupBy(*setting, "factor")
+        .agg(F.sum("change").alias("change"), F.count("*").alias("n_ends"), plain_hits.alias("plain"))
         .groupBy(*setting)
-        .agg(hit_rate(adjusted).alias("pct_2min"), hit_rate(F.col("prediction")).alias("unadjusted"))
+        .agg(
+            F.expr("collect_list(struct(factor, change)) AS changes"),
+            F.expr("sum(n_ends) div 2 AS n_validate"),
+            F.expr("100D * sum(plain) / sum(n_ends) AS plain_pct_2min"),
+        )
+        .selectExpr("*", f"explode(sequence(0, {MAX_FACTOR_PCT})) AS factor_pct")
         .select(
             *setting,
+            "factor_pct",
             constant(list(windows), "array<double>")[F.col("window_no")].alias("window_seconds"),
-            "pct_2min",
-            ((place == 1) & F.expr("pct_2min > unadjusted")).alias("is_best"),
+            "n_validate",
+            "plain_pct_2min",
+            F.expr(f"100D * {hits} / n_validate AS pct_2min"),
         )
+        .withColumn("is_best", (place == 1) & F.expr("pct_2min > plain_pct_2min"))
     )

@@ -15,11 +15,10 @@ MAX_FITS = 1_000
 
 @dataclass(frozen=True)
 class Labels:
-    """Number, mean and standard deviation of a fit's training labels."""
+    """Number and mean of a fit's training labels."""
 
     rows: int
     mean: float
-    spread: float
 
 
 def fit_id(by: str | None) -> Column:
@@ -27,9 +26,14 @@ def fit_id(by: str | None) -> Column:
     return (F.lit(0) if by is None else F.col(by)).cast("long").alias("fit")
 
 
+def row_count(train: DataFrame) -> Column:
+    """Counts rows. In a table of totals, a row stands for ``n_rows`` of them and its label is their sum."""
+    return F.sum("n_rows") if "n_rows" in train.columns else F.count("*")
+
+
 def summarize_labels(train: DataFrame, by: str | None = None) -> dict[int, Labels]:
     """The ``Labels`` of every fit that has rows."""
-    summary = train.groupBy(fit_id(by)).agg(F.count("*"), F.avg(LABEL), F.stddev_pop(LABEL))
+    summary = train.groupBy(fit_id(by)).agg(row_count(train), F.sum(LABEL) / row_count(train))
     return {fit: Labels(*values) for fit, *values in sorted(collect_at_most(summary, MAX_FITS, "fits at once"))}
 
 

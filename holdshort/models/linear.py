@@ -1,141 +1,126 @@
-"""Linear predictors: least squares, ridge, lasso, elastic net, Huber and generalized linear models.
+"""Linear predictors on MLlib: least squares, ridge, lasso, elastic net, Huber and generalized linear models.
 
-Each is one or more penalized, weighted least-squares problems, so any number of settings and fits advance
-together in each pass. Training rows need a unique ``sample_id``.
+Training rows need a unique ``sample_id``. A solver that does not converge raises ``ConvergenceError``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import ClassVar
+from typing import Protocol
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdshort.columns import ALL_FEATURES, Roles
-from holdshort.models.design import Design, Layout, RidgeProblem, split_by_fit, times
+from holdshort.columns import ALL_FEATURES, LABEL, Roles
+from holdshort.models.design import ConvergenceError, Design, least_squares, linear_predictor, regress
 from holdshort.models.encoding import Preprocessor
-from holdshort.models.fits import Labels, fit_id
+from holdshort.models.fits import Labels, fit_id, per_fit
+from holdshort.session import concurrently
 
-MAX_PASSES = 200
+MAX_REWEIGHTINGS = 100
+# MLlib takes Huber thresholds above 1 only.
+LEAST_EPSILON = 1.001
 
-Weighing = tuple[np.ndarray, np.ndarray, np.ndarray]
 
+class Learner(Protocol):
+    """An objective that can be minimised over a design."""
 
-class Learner:
-    """A loss that is minimised by repeating a weighted ridge regression until it improves by under ``tolerance``."""
+    def fit(self, design: Design) -> dict[int, np.ndarray]:
+        """Each fit's weights, the intercept first."""
 
-    tolerance: ClassVar[float] = np.inf
-    log_link: ClassVar[bool] = False
 
-    def ridge(self, labels: Labels) -> float:
-        return 0.0
-
-    def lasso(self, labels: Labels) -> float:
-        return 0.0
-
-    def intercept(self, labels: Labels) -> float:
-        return labels.mean
-
-    def weigh(self, scale: float, labels: np.ndarray, predicted: np.ndarray) -> Weighing:
-        """Row weights, targets, and measurements whose first entry is the loss."""
-        return np.ones(len(labels)), labels, np.zeros(1)
-
-    def rescale(self, scale: float, measured: np.ndarray, objective: float) -> float:
-        return scale
+def _row_share(design: Design) -> Column:
+    """The weight that turns a sum over a fit's rows into their mean."""
+    return per_fit({fit: 1 / labels.rows for fit, labels in design.training.items()}, "double", "fit")
 
 
 @dataclass(frozen=True)
-class Ridge(Learner):
+class Ridge:
     """Squared errors plus ``alpha`` times the squared weights. Least squares is ``Ridge(0)``."""
 
     alpha: float = 1.0
 
-    def ridge(self, labels: Labels) -> float:
-        return self.alpha
+    def fit(self, design: Design) -> dict[int, np.ndarray]:
+        return least_squares(design, self.alpha)
 
 
 @dataclass(frozen=True)
-class ElasticNet(Learner):
+class ElasticNet:
     """Half the mean squared error plus ``alpha * (l1_ratio * |w| + (1 - l1_ratio) * w² / 2)``; a lasso at ratio 1."""
 
     alpha: float = 1.0
     l1_ratio: float = 0.5
 
-    def ridge(self, labels: Labels) -> float:
-        return self.alpha * (1 - self.l1_ratio) * labels.rows
-
-    def lasso(self, labels: Labels) -> float:
-        return self.alpha * self.l1_ratio * labels.rows
+    def fit(self, design: Design) -> dict[int, np.ndarray]:
+        lasso = self.alpha * self.l1_ratio
+        return least_squares(design, self.alpha - lasso, lasso, weight=_row_share(design))
 
 
 @dataclass(frozen=True)
-class Tweedie(Learner):
-    """Half the mean deviance plus ``alpha * w² / 2``. Power 0 is normal; 1 (Poisson) to 2 (gamma) use a log link."""
+class Tweedie:
+    """Half the mean deviance plus ``alpha * w² / 2``. Power 0 is normal; 1 (Poisson) to 2 (gamma) use a log link.
+
+    MLlib's own generalized regression stops at 4,096 columns, so a log link reweights the linear one until the log
+    predictions move by less than ``tolerance``, root mean square.
+    """
 
     power: float
     alpha: float = 1.0
-    tolerance: ClassVar[float] = 1e-5
-
-    @property
-    def log_link(self) -> bool:
-        return self.power > 0
+    tolerance: float = 1e-3
 
-    def ridge(self, labels: Labels) -> float:
-        return self.alpha * labels.rows
-
-    def intercept(self, labels: Labels) -> float:
-        return np.log(labels.mean) if self.log_link else labels.mean
-
-    def weigh(self, scale: float, labels: np.ndarray, predicted: np.ndarray) -> Weighing:
-        if not self.log_link:
-            return np.ones(len(labels)), labels, np.array([((labels - predicted) ** 2).sum()])
-        if (labels <= 0).any():
+    def fit(self, design: Design) -> dict[int, np.ndarray]:
+        if self.power == 0 or not design.training:
+            return least_squares(design, self.alpha, weight=_row_share(design))
+        if not design.encoded.where(F.col(LABEL) <= 0).isEmpty():
             raise ValueError("a log link needs positive labels")
-        mean = np.exp(predicted)
 
-        def gain(exponent: float) -> np.ndarray:
-            return (labels**exponent - mean**exponent) / exponent if exponent else np.log(labels / mean)
-
-        deviance = 2 * (labels * gain(1 - self.power) - gain(2 - self.power))
-        return mean ** (2 - self.power), predicted + labels / mean - 1, np.array([deviance.sum()])
+        predictor = per_fit({fit: math.log(labels.mean) for fit, labels in design.training.items()}, "double", "fit")
+        for _ in range(MAX_REWEIGHTINGS):
+            mean = F.exp(predictor)
+            target, weight = predictor + F.col(LABEL) / mean - 1, mean ** (2 - self.power) * _row_share(design)
+            weights = least_squares(design, self.alpha, target=target, weight=weight)
+            previous, predictor = predictor, linear_predictor(weights, "fit")
+            moves = design.encoded.groupBy("fit").agg(F.avg((predictor - previous) ** 2)).collect()
+            if all(move < self.tolerance**2 for _, move in moves):
+                return weights
+        raise ConvergenceError(f"the reweighting did not converge in {MAX_REWEIGHTINGS} steps")
 
 
 @dataclass(frozen=True)
-class Huber(Learner):
+class Huber:
     """Squared errors up to ``epsilon`` scales and absolute ones beyond, plus ``alpha`` times the squared weights.
 
     The scale is estimated along with the weights (Owen, "A robust hybrid of lasso and ridge regression", 2007).
+    Every fit has a scale of its own, so fits run side by side rather than stacked.
     """
 
     alpha: float = 0.0001
     epsilon: float = 1.35
-    tolerance: ClassVar[float] = 5e-4
-
-    # Scales that are tried in each pass, relative to the current one. Shrinking it faster would let rows that
-    # happen to fit early hold the weights in place.
-    _TRIALS: ClassVar[np.ndarray] = np.geomspace(1 / 4, 4, 129)
-
-    def ridge(self, labels: Labels) -> float:
-        return self.alpha
-
-    def weigh(self, scale: float, labels: np.ndarray, predicted: np.ndarray) -> Weighing:
-        size = np.abs(labels - predicted)
-        scales = scale * np.concatenate([[1.0], self._TRIALS])
-        ordered = np.sort(size)
-        inside = np.searchsorted(ordered, self.epsilon * scales)
-        sums, squares = (np.concatenate([[0.0], np.cumsum(ordered**power)]) for power in (1, 2))
-        outside = 2 * self.epsilon * (sums[-1] - sums[inside]) - self.epsilon**2 * scales * (len(size) - inside)
-        losses = len(size) * scales + squares[inside] / scales + outside
-        return 1 / np.maximum(scale, size / self.epsilon), labels, np.append(losses, len(size))
-
-    def rescale(self, scale: float, measured: np.ndarray, objective: float) -> float:
-        """The best scale tried, but none so small that it stops mattering to the objective."""
-        return max(scale * self._TRIALS[measured[1:-1].argmin()], self.tolerance * objective / measured[-1], 1e-9)
+    tolerance: float = 1e-5
+
+    def fit(self, design: Design) -> dict[int, np.ndarray]:
+        fits = [partial(self._fit_one, design, fit) for fit in design.training]
+        return dict(zip(design.training, concurrently(design.encoded.sparkSession, fits), strict=True))
+
+    def _fit_one(self, design: Design, fit: int) -> np.ndarray:
+        """The solver starts from zero weights and a scale of one, so labels are centred and brought near that size."""
+        labels = design.training[fit]
+        unit = abs(labels.mean) / 4 or 1.0
+        rows = design.encoded.where(F.col("fit") == fit)
+        weights = unit * regress(
+            rows.withColumns({"target": (F.col(LABEL) - labels.mean) / unit, "weight": F.lit(1.0)}),
+            labels.rows,
+            design.preprocessor.width(fit),
+            self.tolerance,
+            loss="huber",
+            epsilon=max(self.epsilon, LEAST_EPSILON),
+            regParam=self.alpha * unit / labels.rows,
+        )
+        return np.append(weights[0] + labels.mean, weights[1:])
 
 
 # The settings of the production model.
@@ -150,11 +135,11 @@ class LinearModels:
     by: str | None
     training: Mapping[int, Labels]
     weights: Mapping[str, Mapping[int, np.ndarray]]
-    log_link: tuple[str, ...] = ()
+    log_link: Sequence[str] = ()
 
     @classmethod
     def on(cls, design: Design, weights: Mapping[str, Mapping[int, np.ndarray]], log_link=()) -> LinearModels:
-        return cls(design.preprocessor, design.by, design.training, weights, tuple(log_link))
+        return cls(design.preprocessor, design.by, design.training, weights, log_link)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """One row per input row and ``model_name``, without the features. ``rows`` may already be encoded."""
@@ -163,67 +148,22 @@ class LinearModels:
 
     def predict_columns(self, rows: DataFrame) -> DataFrame:
         """Like ``predict``, with one column per model. Rows of a fit that had no training rows drop out."""
-        encoded = rows if "codes" in rows.columns else self.preprocessor.encode(rows)
-        kept = encoded.drop("dense", "codes").schema
-        names, logged = list(self.weights), [name in self.log_link for name in self.weights]
-        layouts = {fit: Layout.of(self.preprocessor, fit) for fit in self.training}
-        weights = {fit: np.column_stack([self.weights[name][fit] for name in names]) for fit in layouts}
-        columns = kept.names.copy()
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for fit, index, dense, hot in split_by_fit(batch, layouts):
-                    linear = times(dense, hot, weights[fit]).T
-                    predictions = [np.exp(values) if log else values for values, log in zip(linear, logged)]
-                    yield pa.record_batch(
-                        [*batch.select(columns).take(index).columns, *predictions], [*columns, *names]
-                    )
-
-        schema = encoded.select(*columns, *(F.lit(0.0).alias(name) for name in names)).schema
-        return encoded.withColumn("fit", fit_id(self.by)).mapInArrow(score, schema)
+        encoded = rows if "indices" in rows.columns else self.preprocessor.encode(rows)
+        linear = {name: linear_predictor(weights, self.by) for name, weights in self.weights.items()}
+        predictions = {name: F.exp(value) if name in self.log_link else value for name, value in linear.items()}
+        trained = encoded.where(fit_id(self.by).isin(list(self.training)))
+        return trained.withColumns(predictions).drop("indices", "values")
 
 
 def linear_models(
     train: DataFrame, learners: Mapping[str, Learner], roles: Roles = ALL_FEATURES, by: str | None = None
 ) -> LinearModels:
     """Encode ``train`` and fit every learner to every fit."""
-    with Design.learn(train, roles, by) as design:
-        return fit_learners(design, learners)
+    return fit_learners(Design.learn(train, roles, by), learners)
 
 
 def fit_learners(design: Design, learners: Mapping[str, Learner]) -> LinearModels:
-    """Fit every learner to every fit of a design that is already encoded."""
-    solutions = fit_reweighted(design, learners)
-    weights = {name: {fit: solutions[name, fit] for fit in design.training} for name in learners}
-    return LinearModels.on(design, weights, [name for name, learner in learners.items() if learner.log_link])
-
-
-def fit_reweighted(
-    design: Design, learners: Mapping[str, Learner], start: np.ndarray | None = None
-) -> dict[tuple[str, int], np.ndarray]:
-    """The weights per learner and fit. Those that have converged drop out of later passes."""
-    layouts, training = design.layouts, design.training
-    weights, scales, objectives = {}, {}, {}
-    for name, learner in learners.items():
-        for fit, labels in training.items():
-            flat = np.pad([float(learner.intercept(labels))], (0, layouts[fit].width - 1))
-            weights[name, fit], scales[name, fit] = flat if start is None else start, labels.spread or 1.0
-
-    def next_problem(name: str, fit: int) -> RidgeProblem:
-        learner, labels = learners[name], training[fit]
-        weigh = partial(learner.weigh, scales[name, fit])
-        return RidgeProblem(fit, learner.ridge(labels), weights[name, fit], weigh, learner.lasso(labels))
-
-    unsettled = list(weights)
-    for _ in range(MAX_PASSES):
-        if not unsettled:
-            break
-        problems = {key: next_problem(*key) for key in unsettled}
-        for key, (solution, measured) in design.solve(problems).items():
-            learner = learners[key[0]]
-            objective = measured[0] + problems[key].ridge * (weights[key][1:] ** 2).sum()
-            if abs(objectives.get(key, np.inf) - objective) <= learner.tolerance * max(objective, 1e-3):
-                unsettled.remove(key)
-            weights[key], objectives[key] = solution, objective
-            scales[key] = learner.rescale(scales[key], measured, objective)
-    return weights
+    """Fit the learners side by side to a design that is already encoded."""
+    fitted = concurrently(design.encoded.sparkSession, [partial(learner.fit, design) for learner in learners.values()])
+    log_link = [name for name, learner in learners.items() if isinstance(learner, Tweedie) and learner.power > 0]
+    return LinearModels.on(design, dict(zip(learners, fitted, strict=True)), log_link)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,14 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.columns import LABEL
-from holdshort.models.design import ColumnProducts, Design, Rows, times
+from holdshort.models.design import Design, count_within, least_squares, linear_predictor
 from holdshort.models.encoding import NULL_CATEGORY
-from holdshort.models.linear import Learner, LinearModels, Ridge, Weighing, fit_learners, fit_reweighted
+from holdshort.models.linear import Learner, LinearModels, fit_learners
+from holdshort.models.products import Products, column_products, require_cells
 from holdshort.operators.dedup import top_places
 from holdshort.operators.lookups import local_table
 from holdshort.operators.ranking import even_quantiles, ranked
 from holdshort.session import checkpointed
 
+# A trial only nominates inliers, so it need not be solved as closely as the final model.
+TRIAL_TOLERANCE = 1e-4
+
 
 def cross_validate(
     design: Design, timeline: DataFrame, learners: Mapping[str, Learner], folds: int = 5
@@ -33,22 +37,12 @@ def cross_validate(
     stretches = order.selectExpr("sample_id", f"{folds} * rank div group_rows AS fold")
     rows = checkpointed(design.encoded.drop("fit").join(stretches, "sample_id"))
     others = F.explode(F.expr(f"array_remove(sequence(0L, {folds - 1}L), fold)"))
-    with Design.of(rows.withColumn("fold", others), design.preprocessor, "fold") as without_fold:
-        scored = fit_learners(without_fold, learners).predict(rows)
+    without_fold = Design.of(rows.withColumn("fold", others), design.preprocessor, "fold")
+    scored = fit_learners(without_fold, learners).predict(rows)
     errors = scored.groupBy("model_name", "fold").agg(F.avg(F.pow(F.col("prediction") - F.col(LABEL), 2)).alias("mse"))
     return dict(errors.groupBy("model_name").agg(F.avg("mse")).collect())
 
 
-@dataclass(frozen=True)
-class _Inliers(Learner):
-    """Least squares on the rows that the starting weights predict within ``margin``."""
-
-    margin: float
-
-    def weigh(self, scale: float, labels: np.ndarray, predicted: np.ndarray) -> Weighing:
-        return (np.abs(labels - predicted) <= self.margin).astype(float), labels, np.zeros(1)
-
-
 @dataclass(frozen=True)
 class Consensus:
     """The winning ``trial``, the refit on its inliers, and the margin that defines an inlier."""
@@ -64,18 +58,18 @@ class Consensus:
         """Add ``prediction`` and, for labelled rows, whether each is an ``inlier`` of the winning trial."""
         scored = self.models.predict_columns(rows)
         if LABEL in scored.columns:
-            scored = scored.withColumn("inlier", F.abs(F.col(LABEL) - F.col("trial")) <= self.margin)
+            scored = scored.withColumn("inlier", F.abs(F.col(LABEL) - F.col("trial")) < self.margin)
         return scored.drop("trial")
 
 
 def ransac_model(design: Design, trials: int = 100, seed: int = 0) -> Consensus:
     """Random sample consensus: of many fits to minimal samples, refit on the inliers of the one that has most.
 
-    The margin is the labels' median absolute deviation. All trials are fitted in one pass and counted in another.
+    The margin is the labels' median absolute deviation. All trials are fitted together and counted in one pass.
     """
     if not design.training:
         return Consensus(LinearModels.on(design, {"trial": {}, "prediction": {}}), 0.0)
-    rows, size = design.training[0].rows, design.layouts[0].width
+    rows, size = design.training[0].rows, design.preprocessor.width(0) + 1
     deviations = design.encoded.withColumn(LABEL, F.abs(F.col(LABEL) - _median_label(design.encoded)))
     margin = _median_label(deviations) + 1e-6
 
@@ -86,18 +80,13 @@ def ransac_model(design: Design, trials: int = 100, seed: int = 0) -> Consensus:
         .withColumn("lot", lot)
         .where(F.col("lot") < 2**53 * (size + 10 * math.sqrt(size) + 50) / rows)
     )
-    samples = checkpointed(top_places(draws, ["trial"], ["lot", "sample_id"], size))
-    with Design.of(samples, design.preprocessor, "trial") as sampled:
-        candidates = np.column_stack(list(fit_reweighted(sampled, {"trial": Ridge(0.0)}).values()))
+    samples = Design.of(top_places(draws, ["trial"], ["lot", "sample_id"], size), design.preprocessor, "trial")
+    candidates = np.array(list(least_squares(samples, tolerance=TRIAL_TOLERANCE).values()))
 
-    def count_inliers(block: Rows) -> Iterator:
-        _, labels, dense, hot = block
-        yield 0, [(np.abs(labels[:, None] - times(dense, hot, candidates)) <= margin).sum(axis=0)]
-
-    (inliers,) = design.blocks.reduce([0], count_inliers, small=True)[0]
-    best = candidates[:, inliers.argmax()]
-    final = fit_reweighted(design, {"final": _Inliers(margin)}, best)["final", 0] if inliers.any() else best
-    return Consensus(LinearModels.on(design, {"trial": {0: best}, "prediction": {0: final}}), margin)
+    best = {0: candidates[count_within(design.encoded, candidates, margin).argmax()]}
+    inliers = design.encoded.where(F.abs(F.col(LABEL) - linear_predictor(best, None)) < margin)
+    final = least_squares(Design.of(inliers, design.preprocessor)) or best
+    return Consensus(LinearModels.on(design, {"trial": best, "prediction": final}), margin)
 
 
 def _median_label(rows: DataFrame) -> float:
@@ -107,41 +96,36 @@ def _median_label(rows: DataFrame) -> float:
 def greedy_sparse_model(design: Design, steps: int | None = None) -> tuple[LinearModels, DataFrame]:
     """Orthogonal matching pursuit, by default for a tenth of the columns. Returns the model and its steps.
 
-    One pass gathers the normal equations. They hold every column's covariance with every later residual.
-    A design too wide for them takes one pass per step instead.
+    One pass sums the column products, which hold every column's covariance with every later residual.
     """
     path, weights = [], {}
     if design.training:
-        path, weights[0] = _pursue(design, steps or max((design.layouts[0].width - 1) // 10, 1))
+        width = design.preprocessor.width(0)
+        path, weights[0] = _pursue(column_products(design.encoded, width), steps or max(width // 10, 1))
     return LinearModels.on(design, {"greedy": weights}), _describe_path(design, path)
 
 
-def _pursue(design: Design, steps: int) -> tuple[list[tuple[int, float]], np.ndarray]:
-    labels, width = design.training[0], design.layouts[0].width
-    equations = design.normal_equations() if design.is_narrow else ColumnProducts(design.blocks, width)
-    means, squares = equations.totals / labels.rows, equations.diagonal()
-    variation = squares - equations.totals * means
-    eligible = variation > 1e-9 * squares
-    covariance, error = equations.target - equations.totals * labels.mean, labels.rows * labels.spread**2
-
-    # Row k of the basis holds all columns' products with the k-th chosen one, made orthonormal to those before.
-    basis, coordinates, path = np.zeros((steps, len(means))), [], []
-    for step in range(steps):
-        strength = np.where(eligible, np.abs(covariance) / np.sqrt(np.where(eligible, variation, 1.0)), 0.0)
-        best = int(strength.argmax())
-        if strength[best] <= 1e-7 * math.sqrt(labels.rows) * labels.spread or not labels.spread:
+def _pursue(products: Products, steps: int) -> tuple[list[tuple[int, float]], np.ndarray]:
+    """Row k of ``basis`` combines the first k + 1 chosen columns into one of unit length, orthogonal to the earlier."""
+    require_cells((steps + 1) ** 2, "the basis of the chosen columns")
+    totals, squares, with_label = products.column(0), products.diagonal(), products.column(-1)
+    n_rows, variation = totals[0], squares - totals**2 / totals[0]
+    eligible = np.append(variation[:-1] > 1e-9 * squares[:-1], False) & (variation[-1] > 1e-12 * squares[-1])
+
+    basis, weights, chosen, path = np.zeros((steps + 1, steps + 1)), np.zeros(products.size), [0], []
+    basis[0, 0], weights[0] = n_rows**-0.5, totals[-1] / n_rows
+    for step in range(1, steps + 1):
+        covariance = with_label - products.times(weights)
+        strength = np.where(eligible, covariance**2 / np.where(eligible, variation, 1.0), 0.0)
+        if strength[best := int(strength.argmax())] <= 1e-14 * abs(variation[-1]):
             break
-        fresh = equations.column(best) - equations.totals * means[best] - basis[:step, best] @ basis[:step]
-        basis[step] = fresh / math.sqrt(fresh[best])
-        coordinates.append(covariance[best] / basis[step, best])
-        covariance, error = covariance - coordinates[-1] * basis[step], max(error - coordinates[-1] ** 2, 0.0)
-        eligible[best] = False
-        path.append((best, math.sqrt(error / labels.rows)))
-
-    chosen, weights = [column for column, _ in path], np.zeros(len(means))
-    weights[chosen] = np.linalg.solve(basis[: len(chosen), chosen], coordinates)
-    weights[0] = labels.mean - means @ weights
-    return path, weights
+        overlap = basis[:step, :step] @ products.column(best)[chosen]
+        fresh = np.append(-overlap @ basis[:step, :step], 1) / math.sqrt(squares[best] - overlap @ overlap)
+        basis[step, : step + 1], eligible[best] = fresh, False
+        chosen.append(best)
+        weights[chosen] += fresh * (fresh @ with_label[chosen])
+        path.append((best, math.sqrt(max(squares[-1] - weights @ with_label, 0.0) / n_rows)))
+    return path, weights[:-1]
 
 
 def _describe_path(design: Design, path: list[tuple[int, float]]) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.operators.dedup import array_union_agg, top_places, union_all
@@ -20,7 +20,7 @@ CHUNK_SITES = 2_000
 _ROWS_AT_ONCE = 32
 
 
-def connected_groups(points: DataFrame, ts: str, key: str, radius: float, labels: str | None) -> DataFrame:
+def connected_groups(points: DataFrame, ts: str, key: str, radius: float) -> DataFrame:
     """See ``proximity.connected_groups``.
 
     Cells are small enough for all their points to be linked, so components are found between cells.
@@ -35,12 +35,36 @@ def connected_groups(points: DataFrame, ts: str, key: str, radius: float, labels
         .withColumn("root", F.coalesce("root", "cell"))
     )
     summary = [F.min(key).alias("group_id"), F.count("*").alias("group_size")]
-    if labels:
-        summary.append(array_union_agg(labels).alias("group_labels"))
     groups = checkpointed(members.groupBy(ts, "root").agg(*summary))
     return members.join(groups, [ts, "root"]).drop("cell", "root")
 
 
+def share_labels(points: DataFrame, ts: str, key: str, radius: float, labels: str) -> DataFrame:
+    """See ``proximity.share_labels``. Nothing is counted, so two chunks are linked by their first pair in reach."""
+    size = radius / 1.5
+    points = checkpointed(points.withColumn("cell", _cell(size)))
+    chunks = _chunks(checkpointed(_sites(points, ts, key)), ts, size)
+    pairs = _chunk_pairs(chunks, chunks, ts, 2).where("cell < other_cell")
+    links = pairs.select(ts, "cell", "other_cell").schema
+
+    def touching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            in_reach = [_touch(own.values, other.values, radius) for own, other in zip(batch["sites"], batch["others"])]
+            yield batch.select(links.names).filter(pa.array(in_reach, pa.bool_()))
+
+    roots = connected_components(pairs.mapInArrow(touching, links).toDF(ts, "src", "dst"), [ts])
+    rooted = points.join(roots.withColumnRenamed("node", "cell"), [ts, "cell"], "left")
+    members = checkpointed(rooted.withColumn("root", F.coalesce("root", "cell")))
+    groups = checkpointed(members.groupBy(ts, "root").agg(array_union_agg(labels).alias("group_labels")))
+    return members.join(groups, [ts, "root"]).drop("cell", "root")
+
+
+def _touch(sites: pa.StructArray, others: pa.StructArray, radius: float) -> bool:
+    (x, y), (other_x, other_y) = ([side.field(name).to_numpy() for name in "xy"] for side in (sites, others))
+    strips = (slice(start, start + _ROWS_AT_ONCE) for start in range(0, len(x), _ROWS_AT_ONCE))
+    return any(((x[ours, None] - other_x) ** 2 + (y[ours, None] - other_y) ** 2).min() <= radius**2 for ours in strips)
+
+
 def nearest_neighbours(points: DataFrame, ts: str, key: str, radius: float) -> DataFrame:
     """See ``proximity.nearest_neighbours``.
 
@@ -76,10 +100,13 @@ def _sites(points: DataFrame, ts: str, key: str) -> DataFrame:
     return points.groupBy(ts, "x", "y").agg(F.min(key).alias("id"), F.count("*").alias("weight"))
 
 
+def _cell(size: float) -> Column:
+    return F.struct(F.floor(F.col("x") / size).alias("i"), F.floor(F.col("y") / size).alias("j"))
+
+
 def _chunks(sites: DataFrame, ts: str, size: float) -> DataFrame:
     """The sites of each grid ``cell`` in arrays of about ``CHUNK_SITES``, numbered by ``chunk`` and sorted by id."""
-    cell = F.struct(F.floor(F.col("x") / size).alias("i"), F.floor(F.col("y") / size).alias("j"))
-    placed = sites.withColumn("cell", cell)
+    placed = sites.withColumn("cell", _cell(size))
     sizes = placed.groupBy(ts, "cell").agg(F.ceil(F.count("*") / CHUNK_SITES).alias("n_chunks"))
     return checkpointed(
         placed.join(checkpointed(sizes), [ts, "cell"])
@@ -88,25 +115,31 @@ def _chunks(sites: DataFrame, ts: str, size: float) -> DataFrame:
     )
 
 
-def _compare_chunks(own: DataFrame, others: DataFrame, ts: str, rings: int, radius: float) -> DataFrame:
-    """One row per own site and chunk of ``others`` that comes within ``radius``, up to ``rings`` cells away.
+def _chunk_pairs(own: DataFrame, others: DataFrame, ts: str, rings: int) -> DataFrame:
+    """Each own chunk's ``sites`` beside the ``others`` of every chunk up to ``rings`` cells away.
 
-    It holds the ``weight`` within the radius, and the ``nearest_id`` on another spot with its ``squared`` distance.
     Chunk numbers are matched first and the arrays fetched by chunk, so a full cell spreads over many tasks.
     """
     others = others.toDF(ts, "other_cell", "other_chunk", "others")
     steps, tasks = range(-rings, rings + 1), parallelism(own.sparkSession)
     around = ", ".join(f"named_struct('i', cell.i + {i}, 'j', cell.j + {j})" for i in steps for j in steps)
-    context = [ts, "cell", "other_cell"]
-    pairs = (
+    return (
         own.select(ts, "cell", "chunk", F.expr(f"explode(array({around})) AS other_cell"))
         .join(others.drop("others"), [ts, "other_cell"])
         .repartition(tasks, ts, "cell", "chunk")
         .join(own, [ts, "cell", "chunk"])
         .repartition(tasks, ts, "other_cell", "other_chunk")
         .join(others, [ts, "other_cell", "other_chunk"])
-        .select(*context, "sites", "others")
+        .select(ts, "cell", "other_cell", "sites", "others")
     )
+
+
+def _compare_chunks(own: DataFrame, others: DataFrame, ts: str, rings: int, radius: float) -> DataFrame:
+    """One row per own site and chunk of ``others`` that comes within ``radius``, up to ``rings`` cells away.
+
+    It holds the ``weight`` within the radius, and the ``nearest_id`` on another spot with its ``squared`` distance.
+    """
+    context, pairs = [ts, "cell", "other_cell"], _chunk_pairs(own, others, ts, rings)
     results = pairs.select(*context, F.inline("sites")).selectExpr("*", "id AS nearest_id", "0D AS squared").schema
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 """Keyed joins between instants and time ranges, as equi-joins on ``(key, time bucket)``."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,11 +79,20 @@ def version_at(probes: DataFrame, versions: DataFrame, keys: Sequence[str], ts:
 
 
 def asof_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts: str, right_ts: str, bucket: int = DAY
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_ts: str,
+    right_ts: str,
+    bucket: int = DAY,
+    *,
+    how: Literal["inner", "left"] = "inner",
+    max_age: int | None = None,
 ) -> DataFrame:
     """Join each left row to the right row of its key with the latest time at or before its own.
 
-    Left rows without one drop out. Only distinct times pass through the window, however often they repeat.
+    A right row that is ``max_age`` seconds old or more is no match. Only distinct times pass through the window,
+    however often they repeat.
     """
     timeline = union_all(
         left.select(*keys, F.col(left_ts).alias("_at"), F.lit(True).alias("_asked")),
@@ -94,4 +104,6 @@ def asof_join(
         .where("_asked")
         .select(*keys, F.col("_at").alias(left_ts), right_ts)
     )
-    return left.join(matches, [*keys, left_ts]).join(right, [*keys, right_ts])
+    if max_age is not None:
+        matches = matches.where(F.unix_seconds(left_ts) - F.unix_seconds(right_ts) < max_age)
+    return left.join(matches.join(right, [*keys, right_ts]), [*keys, left_ts], how)

@@ -27,35 +27,46 @@ def crowded_instants(rows: DataFrame, ts: str, limit: int = CROWD_LIMIT) -> Data
     return rows.groupBy(ts).count().where(F.col("count") > limit).select(ts)
 
 
-def connected_groups(
-    points: DataFrame, ts: str, key: str, radius: float, labels: str | None = None, crowded: DataFrame | None = None
-) -> DataFrame:
+def connected_groups(points: DataFrame, ts: str, key: str, radius: float, crowded: DataFrame | None = None) -> DataFrame:
     """Group the points of each instant that are linked by chains of steps of at most ``radius``.
 
-    Adds ``group_id`` (the group's least ``key``), ``group_size``, ``n_neighbours`` (direct links) and, if
-    ``labels`` names an array column, ``group_labels``: the sorted union of the members' labels. ``crowded``
+    Adds ``group_id`` (the group's least ``key``), ``group_size`` and ``n_neighbours`` (direct links). ``crowded``
     may give the ``crowded_instants`` of a superset of the points that is cheaper to count.
     """
     added = {"group_id": points.schema[key].dataType, "group_size": LongType(), "n_neighbours": LongType()}
-    if labels:
-        added["group_labels"] = points.schema[labels].dataType
 
     def group(batch: pa.RecordBatch) -> list:
         a, b, _ = _links(batch, ts, radius)
         root = _roots(batch.num_rows, a, b)
         degree = np.bincount(np.concatenate([a, b]), minlength=batch.num_rows)
-        shared = [_share_labels(batch[labels], root)] if labels else []
-        return [batch[key].take(root), np.bincount(root)[root], degree, *shared]
+        return [batch[key].take(root), np.bincount(root)[root], degree]
 
-    return _by_crowd_size(
+    return by_crowd_size(
         points,
         ts,
+        lambda few: _sweep_instants(few.sortWithinPartitions(ts, key), ts, group, added),
+        lambda many: crowds.connected_groups(many, ts, key, radius),
         crowded,
-        lambda few: _sweep_instants(few, ts, key, group, added),
-        lambda many: crowds.connected_groups(many, ts, key, radius, labels),
     )
 
 
+def share_labels(points: DataFrame, ts: str, radius: float, labels: str) -> DataFrame:
+    """Add ``group_labels``, the sorted union of the ``labels`` arrays in each point's connected group.
+
+    This is for the ordinary instants of ``by_crowd_size``. Only instants with a label leave the JVM.
+    """
+    kind = points.schema[labels].dataType
+
+    def share(batch: pa.RecordBatch) -> list:
+        a, b, _ = _links(batch, ts, radius)
+        return [_share_labels(batch[labels], _roots(batch.num_rows, a, b))]
+
+    marked = points.withColumn("_labelled", F.max(F.size(labels) > 0).over(Window.partitionBy(ts)))
+    labelled, plain = (marked.where(F.col("_labelled") == flag).drop("_labelled") for flag in (True, False))
+    shared = _sweep_instants(labelled.sortWithinPartitions(ts), ts, share, {"group_labels": kind})
+    return shared.unionByName(plain.withColumn("group_labels", F.array().cast(kind)))
+
+
 def nearest_neighbours(
     points: DataFrame, ts: str, key: str, radius: float, crowded: DataFrame | None = None
 ) -> DataFrame:
@@ -75,41 +86,41 @@ def nearest_neighbours(
         np.minimum.at(partner, a[tied], b[tied])
         return [batch[key].take(partner), np.sqrt(least)]
 
-    return _by_crowd_size(
+    return by_crowd_size(
         points,
         ts,
-        crowded,
-        lambda few: _sweep_instants(few, ts, key, closest, added),
+        lambda few: _sweep_instants(few.sortWithinPartitions(ts, key), ts, closest, added),
         lambda many: crowds.nearest_neighbours(many, ts, key, radius),
+        crowded,
     ).where(F.col("distance") < radius)
 
 
-def _by_crowd_size(
+def by_crowd_size(
     points: DataFrame,
     ts: str,
-    crowded: DataFrame | None,
     ordinary: Callable[[DataFrame], DataFrame],
     crowd: Callable[[DataFrame], DataFrame],
+    crowded: DataFrame | None = None,
 ) -> DataFrame:
-    crowded = crowded_instants(points, ts) if crowded is None else crowded
+    """``ordinary`` of the instants that fit in a task, partitioned by time, and ``crowd`` of any others."""
+    crowded = broadcast_if_small(crowded_instants(points, ts) if crowded is None else crowded)
     if crowded.isEmpty():
-        return ordinary(points)
-    crowded = broadcast_if_small(crowded)
+        return ordinary(points.repartition(ts))
     many = checkpointed(points.join(crowded, ts, "left_semi"))
-    return ordinary(points.join(crowded, ts, "left_anti")).unionByName(crowd(many))
+    return ordinary(points.join(crowded, ts, "left_anti").repartition(ts)).unionByName(crowd(many))
 
 
 def _sweep_instants(
-    points: DataFrame, ts: str, key: str, compute: Callable[[pa.RecordBatch], list], added: Mapping[str, DataType]
+    points: DataFrame, ts: str, compute: Callable[[pa.RecordBatch], list], added: Mapping[str, DataType]
 ) -> DataFrame:
-    """Append the columns that ``compute`` derives from batches of whole instants, sorted by time and key."""
+    """Append the columns that ``compute`` derives from batches of whole instants. Partitions must be in time order."""
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_instants(batches, ts):
             yield pa.record_batch([*batch.columns, *compute(batch)], [*batch.schema.names, *added])
 
     schema = StructType([*points.schema, *(StructField(name, kind) for name, kind in added.items())])
-    return points.repartition(ts).sortWithinPartitions(ts, key).mapInArrow(extend, schema.toNullable())
+    return points.mapInArrow(extend, schema.toNullable())
 
 
 def _whole_instants(batches: Iterator[pa.RecordBatch], ts: str) -> Iterator[pa.RecordBatch]:

@@ -1,16 +1,17 @@
 """Audits of the data preparation: what each step keeps, loses or leaves ambiguous."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.columns import HORIZONS, MEASURES, RUNWAY_SLOTS
 from holdshort.functions.tags import runway_matches
-from holdshort.functions.times import DAY, HOUR, time_bucket
+from holdshort.functions.times import DAY, time_bucket
+from holdshort.operators.bitemporal import published_join, sum_published
 from holdshort.operators.checks import all_null, table_diff
-from holdshort.operators.dedup import top_per_key
-from holdshort.operators.intervals import asof_join, interval_anti_join, interval_join
+from holdshort.operators.dedup import top_per_key, union_all
+from holdshort.operators.intervals import asof_join, interval_anti_join
 from holdshort.operators.lookups import membership_flag
 from holdshort.operators.polygons import point_in_polygon_join
 from holdshort.operators.sequence import running, validity_ranges
@@ -21,9 +22,10 @@ from holdshort.plans.departures import (
     flight_summary,
     flight_tracks,
     is_matching_track,
+    match_tracks,
 )
-from holdshort.plans.flights import FLIGHT_RANGE
-from holdshort.session import checkpointed
+from holdshort.plans.flights import FLIGHT_RANGE, RULES
+from holdshort.session import checkpointed, concurrently
 
 
 def movement_counts(movements: DataFrame) -> DataFrame:
@@ -72,14 +74,18 @@ def unlogged_counts(movements: DataFrame, unlogged: DataFrame) -> DataFrame:
     return flagged.groupBy("movement_type", "rwy").agg(*counts)
 
 
-def plans_at_track_start(tracks: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each track beside the plan last logged for its callsign when it began; of two, the higher plan number."""
-    plans = top_per_key(updates, ["acid", "t"], [F.desc("sfplid")]).selectExpr(
-        "acid AS f_id", "t AS t_logged", "sfplid", "adep", "dest", "actype", "trwy", "depgnr"
-    )
+def plans_at_track_start(tracks: DataFrame, updates: DataFrame, max_age: int = RULES.flight_gap) -> DataFrame:
+    """Every track beside the plan last logged for its callsign when it began; of two, the higher plan number.
+
+    Callsigns recur, so a plan last heard of ``max_age`` seconds earlier or more belongs to another flight. A track
+    without a plan has nulls.
+    """
+    shown = ["sfplid", "adep", "dest", "actype", "trwy", "depgnr"]
+    plans = top_per_key(updates, ["acid", "t"], [F.desc("sfplid")]).selectExpr("acid AS f_id", "t AS t_logged", *shown)
     starts = checkpointed(tracks.select("f_id_sep", "f_id", "track_start"))
-    labelled = asof_join(starts, checkpointed(plans), ["f_id"], "track_start", "t_logged")
-    return labelled.select("f_id_sep", "track_start", *plans.columns)
+    labelled = asof_join(starts, checkpointed(plans), ["f_id"], "track_start", "t_logged", how="left", max_age=max_age)
+    age = (F.unix_seconds("track_start") - F.unix_seconds("t_logged")).alias("plan_age_seconds")
+    return labelled.select("f_id_sep", "track_start", "f_id", "t_logged", age, *shown)
 
 
 def zone_usage(reports: DataFrame, zones: DataFrame) -> DataFrame:
@@ -141,23 +147,75 @@ def horizon_coverage(covered: DataFrame, horizons: Sequence[int] = HORIZONS) ->
     )
 
 
+def _depths(facts: DataFrame, keys: Sequence[str], counts: Mapping[str, Column]) -> DataFrame:
+    """Cut each key's ranges into stretches, with the number of facts valid there that meet each condition."""
+    edges = (
+        facts.where("valid_from < valid_to")
+        .selectExpr("*", "stack(2, valid_from, 1, valid_to, -1) AS (_edge, _change)")
+        .groupBy(*keys, "_edge")
+        .agg(*(F.sum(F.col("_change") * counted.cast("int")).alias(name) for name, counted in counts.items()))
+    )
+    depths = running(edges, keys, time_bucket("_edge", DAY), ["_edge"], sums={name: name for name in counts})
+    return validity_ranges(checkpointed(depths), keys, "_edge")
+
+
 def ambiguous_plans(probes: DataFrame, plans: DataFrame) -> DataFrame:
     """Predictions for which a publication offers several runway plans, with the number of those plans.
 
     A sweep along each publication first finds the stretches where its plans overlap, so predictions meet only
     those and not every plan.
     """
-    edges = (
-        plans.where("valid_from < valid_to")
-        .selectExpr("t_publish", "stack(2, valid_from, 1, valid_to, -1) AS (t, change)")
-        .groupBy("t_publish", "t")
-        .agg(F.sum("change").alias("change"))
-    )
-    depths = checkpointed(running(edges, ["t_publish"], time_bucket("t", DAY), ["t"], sums={"n_plans": "change"}))
-    overlaps = validity_ranges(depths, ["t_publish"], "t").where("n_plans > 1")
+    overlaps = _depths(plans, ["t_publish"], {"n_plans": F.lit(True)}).where("n_plans > 1")
     predictions = probes.select(*PREDICTION_KEY, *PREDICTION_TIMES)
-    hits = interval_join(predictions, overlaps, [], "obt_predict", "valid_from", "valid_to", bucket=HOUR)
-    return hits.where("t_publish <= t_predict").select(*PREDICTION_KEY, "t_publish", "n_plans")
+    return published_join(predictions, overlaps, *PREDICTION_TIMES, ["t_publish", "n_plans"]).drop(*PREDICTION_TIMES)
+
+
+def candidate_counts(probes: DataFrame, facts: DataFrame, group: str) -> DataFrame:
+    """Per probe, the facts then published for its off-block time, their groups, and the groups that have several.
+
+    Probes and facts are never paired. Each publication of a group changes the three counts by some amount on each
+    stretch of time, and a probe adds up the changes that it can see.
+    """
+    ranges = facts.select(F.col(group).alias("group"), F.col("t_publish").alias("since"), "valid_from", "valid_to")
+    publications = ranges.select("group", F.col("since").alias("t_publish")).distinct()
+    known = ranges.join(publications, "group").where("since <= t_publish")
+    depths = _depths(known, ["group", "t_publish"], {"now": F.lit(True), "earlier": F.expr("since < t_publish")})
+    changes = {
+        "n_candidates": F.expr("now - earlier"),
+        "n_groups": F.expr("int(now > 0) - int(earlier > 0)"),
+        "n_ambiguous": F.expr("int(now > 1) - int(earlier > 1)"),
+    }
+    changed = depths.withColumns(changes).where("n_candidates > 0")
+    return sum_published(probes.select(*PREDICTION_TIMES), changed, *PREDICTION_TIMES, list(changes))
+
+
+def join_fanout(
+    flights: DataFrame, movements: DataFrame, states: DataFrame, forecasts: DataFrame, plans: DataFrame
+) -> DataFrame:
+    """For the track, forecast and runway-plan joins: probes without a candidate, and groups with more than one."""
+    matched = checkpointed(match_tracks(flights, movements).select("flt_sep_id", "n_candidates"))
+    probes = states.join(matched, "flt_sep_id", "left_semi")
+    tracks = flights.where(F.isnotnull("t0_predict")).join(matched, "flt_sep_id", "left").fillna(0, ["n_candidates"])
+    counted = {
+        "track": lambda: tracks.selectExpr(
+            "n_candidates", "int(n_candidates > 0) AS n_groups", "int(n_candidates > 1) AS n_ambiguous"
+        ),
+        "forecast": lambda: candidate_counts(probes, forecasts, "forecast_id"),
+        "runway_plan": lambda: candidate_counts(probes, plans, "t_publish"),
+    }
+    totals = [
+        counts.selectExpr(
+            f"'{name}' AS join_name",
+            "count(*) AS n_probes",
+            "count_if(n_candidates = 0) AS n_unmatched",
+            "zeroifnull(sum(n_candidates)) AS n_pairs",
+            "zeroifnull(max(n_candidates)) AS max_candidates",
+            "zeroifnull(sum(n_groups)) AS n_groups",
+            "zeroifnull(sum(n_ambiguous)) AS n_ambiguous",
+        )
+        for name, counts in zip(counted, concurrently(flights.sparkSession, counted.values()), strict=True)
+    ]
+    return union_all(*totals)
 
 
 def lacks_weather() -> Column:

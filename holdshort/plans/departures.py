@@ -13,6 +13,7 @@ from holdshort.operators.intervals import interval_join, version_at
 from holdshort.operators.lookups import lookup_join
 from holdshort.plans.flights import FLIGHT_RANGE
 from holdshort.session import checkpointed, concurrently
+from holdshort.sources.tables import CONDITION_FIELDS, PLAN_FIELDS
 
 TRAFFIC_WINDOW = 600
 
@@ -25,6 +26,12 @@ UPDATE_COLUMNS = (
     *("landplane", "civ_reg_gnr", "is_local", "dep_arr", *_PLAN_COLUMNS),
 )
 _TRACK_COLUMNS = ("t_taxi_start", "t_taxi_end", "rwy", "red_zone", "s_missed_rwy", "s_missed_red_zone", "t_spent")
+# The feature table with ``t_spent`` spelled out.
+FLAT_FEATURE_SCHEMA = (
+    f"flt_sep_id string, horizon long, t_predict timestamp, obt_predict timestamp, {PLAN_FIELDS}, final_trwy string, "
+    "t0_predict timestamp, f_id_sep string, t_taxi long, t_taxi_start timestamp, t_taxi_end timestamp, rwy string, "
+    f"red_zone string, s_missed_rwy long, s_missed_red_zone long, t_spent string, {CONDITION_FIELDS}"
+)
 
 
 def commercial_versions(versions: DataFrame) -> DataFrame:
@@ -117,6 +124,19 @@ def latest_plan_join(probes: DataFrame, plans: DataFrame, columns: Sequence[str]
     return latest_published_join(probes, plans, *PREDICTION_TIMES, priority, columns)
 
 
+def with_known_conditions(states: DataFrame, versions: DataFrame, forecasts: DataFrame, plans: DataFrame) -> DataFrame:
+    """Add to ``horizon_states`` the traffic, weather, runway plan and calendar as known at ``t_predict``."""
+    probes = states.select(*PREDICTION_KEY, *PREDICTION_TIMES)
+    lookups = [
+        lambda: traffic_counts(probes, versions),
+        lambda: latest_forecast_join(probes, forecasts),
+        lambda: latest_plan_join(probes, plans),
+    ]
+    for known in concurrently(states.sparkSession, [lambda look=look: checkpointed(look()) for look in lookups]):
+        states = states.join(known.drop(*PREDICTION_TIMES), list(PREDICTION_KEY))
+    return local_calendar(states, "t_predict")
+
+
 def departure_features(
     versions: DataFrame,
     movements: DataFrame,
@@ -128,16 +148,8 @@ def departure_features(
     """One row per matched departure and horizon. The inputs are read several times and should be stored."""
     matched = checkpointed(match_tracks(flight_summary(versions), movements))
     states = checkpointed(horizon_states(matched, versions, aircraft_types, horizons))
-    probes = states.select(*PREDICTION_KEY, *PREDICTION_TIMES)
-    lookups = [
-        lambda: traffic_counts(probes, versions),
-        lambda: latest_forecast_join(probes, forecasts),
-        lambda: latest_plan_join(probes, plans),
-    ]
-    features = states.join(matched, "flt_sep_id")
-    for known in concurrently(states.sparkSession, [lambda look=look: checkpointed(look()) for look in lookups]):
-        features = features.join(known.drop(*PREDICTION_TIMES), list(PREDICTION_KEY))
-    return local_calendar(features, "t_predict").select(
+    features = with_known_conditions(states, versions, forecasts, plans).join(matched, "flt_sep_id")
+    return features.select(
         *states.columns,
         *("final_trwy", "t0_predict", "f_id_sep", "t_taxi", *_TRACK_COLUMNS),
         *(*TRAFFIC_COUNTS, *MEASURES, *RUNWAY_SLOTS, *CALENDAR),

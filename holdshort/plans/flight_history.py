@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from holdshort.columns import PLAN_KEY
 from holdshort.operators.dedup import union_all
 from holdshort.operators.lookups import broadcast_if_small
+from holdshort.plans import flights
 from holdshort.session import concurrently
+from holdshort.sources.deliveries import LINE_ORDER
 from holdshort.sources.incremental import BatchTable, KeyedTable
 from holdshort.sources.store import Store
 from holdshort.sources.tables import FLIGHT_FIELDS
@@ -41,3 +43,24 @@ class FlightHistory:
         updates = self.deliveries.read(self.deliveries.batches(batch + 1))
         updates = updates if logged is None else union_all(updates, logged)
         self.table.replace(self.table.current(batch, touched), derive(touched(updates)), batch)
+
+
+class VersionHistory(FlightHistory):
+    """The flight versions of a ``log`` and of the deliveries that follow it."""
+
+    def __init__(self, store: Store, log: DataFrame, catalogue: DataFrame):
+        super().__init__(store, "flight_history", flights.VERSION_SCHEMA, ["flt_sep_id", "valid_from"])
+        self.log, self.catalogue = log, catalogue
+
+    def store_logged(self) -> None:
+        """Store the versions of the log as batch 0, unless an earlier run has."""
+        if not self.table.changes.has(0):
+            self.table.upsert(flights.flight_versions(flights.clean_flight_log(self.log, self.catalogue)), 0)
+
+    def revise(self, delivery: DataFrame, batch: int) -> None:
+        """Merge parsed lines. Logged rows have no file name, which ranks them before delivered ones of their second."""
+
+        def derive(updates: DataFrame) -> DataFrame:
+            return flights.flight_versions(flights.clean_flight_log(updates, self.catalogue, [*LINE_ORDER, "log_id"]))
+
+        self.merge(delivery, derive, batch, self.log)

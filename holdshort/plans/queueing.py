@@ -1,16 +1,19 @@
 """How long departures queue, read from their serialized time-spent records."""
 
+import json
+from collections.abc import Sequence
+from itertools import batched
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.columns import LOCAL_ZONE
 from holdshort.functions.text import entry_value, record_entries, strict_long
 from holdshort.functions.times import wall_clock
-from holdshort.operators.lookups import collect_at_most
 from holdshort.session import checkpointed
 
 QUEUE_SUFFIX = "_queue"
-MAX_QUEUE_COLUMNS = 10_000
+COLUMNS_PER_TABLE = 1_000
 
 # Both ends of 04/22 share one holding area, and 06 has none.
 SHARED_QUEUE = "04/22"
@@ -44,18 +47,23 @@ def queue_time_profile(departures: DataFrame, zone: str = LOCAL_ZONE) -> DataFra
     )
 
 
-def widen_dwell(departures: DataFrame, key: str, suffix: str = QUEUE_SUFFIX) -> tuple[DataFrame, DataFrame]:
-    """Zero-filled seconds for every label with ``suffix`` that occurs: as a column per label, and as rows."""
+def widen_dwell(departures: DataFrame, key: str, suffix: str = QUEUE_SUFFIX) -> tuple[list[DataFrame], DataFrame]:
+    """Zero-filled seconds for every label with ``suffix`` that occurs: as a column per label, and as rows.
+
+    The columns come in tables of ``COLUMNS_PER_TABLE``, since Spark plans much wider ones poorly.
+    """
     parsed = F.filter(record_entries(F.col("t_spent")), lambda entry: entry["key"].endswith(suffix))
     entries = checkpointed(departures.select(key, parsed.alias("entries")))
-    found = entries.select(F.explode("entries.key")).distinct()
-    labels = sorted(label for (label,) in collect_at_most(found, MAX_QUEUE_COLUMNS, "labels to make columns of"))
-    wide = entries.select(key, *(_seconds("entries", label) for label in labels)).toDF(key, *_column_names(labels))
-    long = entries.withColumn("label", F.explode(F.lit(labels).cast("array<string>")))
+    labels = sorted(label for (label,) in entries.select(F.explode("entries.key")).distinct().collect())
+    wide = [
+        entries.select(key, *(_seconds("entries", label) for label in some)).toDF(key, *_column_names(some))
+        for some in list(batched(labels, COLUMNS_PER_TABLE)) or [()]
+    ]
+    long = entries.withColumn("label", F.explode(F.from_json(F.lit(json.dumps(labels)), "array<string>")))
     return wide, long.select(key, "label", _seconds("entries", F.col("label")).alias("queue_seconds"))
 
 
-def _column_names(labels: list[str]) -> list[str]:
+def _column_names(labels: Sequence[str]) -> list[str]:
     """Number the labels that differ from an earlier one only in case, which column names ignore."""
     folded = [label.lower() for label in labels]
     return [label if folded.index(folded[i]) == i else f"{label}_{i}" for i, label in enumerate(labels)]

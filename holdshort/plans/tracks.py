@@ -1,7 +1,9 @@
 """From one-second position reports to tracks, zone tags, runway queues and state changes."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +11,16 @@ from pyspark.sql import functions as F
 from holdshort.functions.tags import AIRBORNE_SPEED, SLOW_SPEED, no_tags, queue_names, tag_airborne
 from holdshort.functions.text import composite_id
 from holdshort.functions.times import DAY, time_bucket, wall_clock
+from holdshort.operators import crowds
 from holdshort.operators.dedup import dedup_ordered
 from holdshort.operators.polygons import ZoneIndex
-from holdshort.operators.proximity import connected_groups, crowded_instants, nearest_neighbours
+from holdshort.operators.proximity import (
+    by_crowd_size,
+    connected_groups,
+    crowded_instants,
+    nearest_neighbours,
+    share_labels,
+)
 from holdshort.operators.runs import join_pieces, run_pieces, state_changes
 from holdshort.operators.sequence import session_summary
 from holdshort.session import checkpointed
@@ -46,7 +55,8 @@ def track_id(start: str) -> Column:
 def first_reports(positions: DataFrame, *columns: str) -> DataFrame:
     """The first report loaded for each time and callsign. Reports without a ``report_id`` are already unique."""
     if "report_id" in positions.columns:
-        positions = dedup_ordered(positions.select("t", "f_id", "report_id", *columns), ["t", "f_id"], "report_id")
+        numbered = positions.select("t", "f_id", F.zeroifnull("report_id").alias("report_id"), *columns)
+        positions = dedup_ordered(numbered, ["t", "f_id"], "report_id")
     return positions.select("t", "f_id", *columns)
 
 
@@ -84,23 +94,31 @@ def slow_groups(positions: DataFrame, rules: SurfaceRules = RULES) -> DataFrame:
     return connected_groups(slow, "t", "f_id", rules.link_distance, crowded=crowded_instants(positions, "t"))
 
 
-def _queued(tagged: DataFrame, positions: DataFrame, rules: SurfaceRules) -> DataFrame:
-    slow = tagged.where(is_slow(rules))
-    groups = connected_groups(slow, "t", "f_id", rules.link_distance, "own_queue", crowded_instants(positions, "t"))
-    return groups.select(*tagged.columns, F.col("group_labels").alias("queue"))
-
-
 def detect_queues(positions: DataFrame, zones: ZoneIndex, rules: SurfaceRules = RULES) -> DataFrame:
-    """Tagged reports with ``queue``: every runway whose holding area they reach through slow neighbours."""
-    tagged = tag_positions(positions, zones, rules)
-    moving = tagged.where(~is_slow(rules)).withColumn("queue", no_tags())
-    return _queued(tagged, positions, rules).unionByName(moving).drop("own_queue")
+    """Tagged reports with ``queue``: every runway whose holding area they reach through slow neighbours.
+
+    Ordinary instants are shuffled once, by time, for both their repeats and their neighbours.
+    """
+    linking = {"radius": rules.link_distance, "labels": "own_queue"}
+
+    def with_queues(share: Callable[[DataFrame], DataFrame], reports: DataFrame) -> DataFrame:
+        tagged = tag_positions(reports, zones, rules)
+        slow = share(tagged.where(is_slow(rules))).withColumnRenamed("group_labels", "queue")
+        return slow.unionByName(tagged.where(~is_slow(rules)).withColumn("queue", no_tags()))
+
+    return by_crowd_size(
+        positions,
+        "t",
+        partial(with_queues, partial(share_labels, ts="t", **linking)),
+        partial(with_queues, partial(crowds.share_labels, ts="t", key="f_id", **linking)),
+    )
 
 
 def queue_members(positions: DataFrame, zones: ZoneIndex, rules: SurfaceRules = RULES) -> DataFrame:
     """One row per report and runway queue it is in; ``at_threshold`` marks those in the holding area itself."""
     return (
-        _queued(tag_positions(positions, zones, rules).drop("locs"), positions, rules)
+        detect_queues(positions, zones, rules)
+        .where("size(queue) > 0")
         .withColumn("queue_name", F.explode("queue"))
         .selectExpr("t", "f_id", "queue_name", "array_contains(own_queue, queue_name) AS at_threshold")
     )
@@ -131,10 +149,14 @@ def reduce_tracks(
     Without ``queues`` the search for neighbours is skipped, which is enough for taxi times and movement types.
     """
     if queues:
-        reports = detect_queues(positions, zones, rules)
-    else:
-        reports = tag_positions(positions, zones, rules).withColumn("queue", no_tags()).drop("own_queue")
-    return _as_states(state_changes(reports, ["f_id"], "t", STATE, rules.track_gap, rules.cadence), "previous")
+        return reduce_reports(detect_queues(positions, zones, rules), rules)
+    return reduce_reports(tag_positions(positions, zones, rules).withColumn("queue", no_tags()), rules)
+
+
+def reduce_reports(reports: DataFrame, rules: SurfaceRules = RULES) -> DataFrame:
+    """``reduce_tracks`` for reports that already have their zones and queues."""
+    changes = state_changes(reports.drop("own_queue"), ["f_id"], "t", STATE, rules.track_gap, rules.cadence)
+    return _as_states(changes, "previous")
 
 
 def reduce_track_slices(
@@ -143,7 +165,8 @@ def reduce_track_slices(
     """``reduce_tracks`` as each ``slice`` would see it alone. Only reduced rows are copied into look-backs."""
     bucket = math.gcd(DAY, slicing.step, slicing.lookback)
     timing = (rules.track_gap, rules.cadence)
-    pieces = checkpointed(run_pieces(detect_queues(positions, zones, rules), ["f_id"], "t", STATE, *timing, bucket))
+    reports = detect_queues(positions, zones, rules).drop("own_queue")
+    pieces = checkpointed(run_pieces(reports, ["f_id"], "t", STATE, *timing, bucket))
     return _as_states(join_pieces(slicing.spread(pieces, "t"), ["slice", "f_id"], "t", STATE, *timing), "slice")
 
 
@@ -176,10 +199,8 @@ def zone_visitors(tagged: DataFrame, precision: int = 14) -> DataFrame:
     return (
         tagged.select(F.explode_outer("locs").alias("zone_name"), month, "f_id")
         .where(F.isnotnull("zone_name"))
-        .groupBy("zone_name", "month", "f_id")
-        .count()
         .groupBy("zone_name", "month")
-        .agg(F.sum("count").alias("n"), F.hll_sketch_agg("f_id", precision).alias("sketch"))
+        .agg(F.count("*").alias("n"), F.hll_sketch_agg("f_id", precision).alias("sketch"))
         .withColumn("month_label", F.explode(F.array(F.left(F.col("month").cast("string"), F.lit(7)), F.lit("all"))))
         .groupBy("zone_name", "month_label")
         .agg(F.sum("n").alias("n_reports"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_callsigns"))

@@ -1,20 +1,25 @@
 """Resumable backfills of a time-sliced table."""
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.functions.times import time_bucket, time_slice
 from holdshort.operators.lookups import local_table
+from holdshort.session import concurrently
 from holdshort.sources import files
 from holdshort.sources.incremental import BatchTable
 from holdshort.sources.store import Store
 
-ROWS_PER_JOB = 2_000_000_000
+# A stop loses at most the groups that are running: a few jobs of a few slices each.
+SLICES_PER_COMMIT = 8
+JOBS_AT_ONCE = 4
 
 
 @dataclass(frozen=True)
@@ -44,46 +49,38 @@ def backfill_slices(
     schema: str,
     start: datetime | None = None,
     stop: datetime | None = None,
-    rows_per_job: int = ROWS_PER_JOB,
+    slices_per_commit: int = SLICES_PER_COMMIT,
 ) -> DataFrame:
     """Fill the table ``name`` for every slice that has rows and overlaps ``[start, stop)``, and return it.
 
-    ``transform`` gets the input of many slices at once and returns ``schema`` plus ``slice``, normally by calling
-    ``slicing.spread`` as late as it can. Rows from a slice's look-back are dropped before writing. A slice is
-    recorded as finished after its folder is written, so an interrupted one is written again in full.
+    ``transform`` gets the input of ``slices_per_commit`` slices and returns ``schema`` plus ``slice``, normally by
+    calling ``slicing.spread`` as late as it can. Rows from a slice's look-back are dropped before writing. A group is
+    recorded as finished once its folders are written, so an interrupted one is written again in full.
     """
     spark, step = store.spark, slicing.step
     ledger = BatchTable(store, f"{name}_finished", "slice long")
     first = start and _instant(math.floor(start.timestamp() / step) * step)
     end = stop and _instant(math.ceil(stop.timestamp() / step) * step)
-    sizes = time_slice(df, ts, first, end).groupBy(slicing.home(ts).alias("slice")).count()
-    pending = dict(sorted(sizes.join(ledger.read(), "slice", "left_anti").collect()))
+    wanted = time_slice(df, ts, first, end).select(slicing.home(ts).alias("slice")).distinct()
+    pending = sorted(home for (home,) in wanted.join(ledger.read(), "slice", "left_anti").collect())
+    path = store.claim(name)
 
-    for slices in _jobs(pending, rows_per_job):
+    def commit(batch: int, slices: Sequence[int]) -> None:
         span = time_slice(df, ts, _instant(slices[0]), _instant(slices[-1] + step), slicing.lookback)
         seen = {home for own in slices for home in range(own, own - slicing.lookback - step, -step)}
         rows = span.where(slicing.home(ts).isin(*seen))
         output = transform(rows).where((F.col("slice") == slicing.home(ts)) & F.col("slice").isin(*slices))
         writer = output.hint("rebalance", "slice").sortWithinPartitions("slice", ts).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(store.claim(name), "overwrite", "slice")
-        ledger.append(local_table(spark, zip(slices), ledger.schema).coalesce(1), ledger.next_batch())
+        writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", "slice")
+        ledger.append(local_table(spark, zip(slices), ledger.schema).coalesce(1), batch)
+
+    groups = enumerate(batched(pending, slices_per_commit), ledger.next_batch())
+    concurrently(spark, [partial(commit, *group) for group in groups], JOBS_AT_ONCE)
 
     schema = f"{schema}, slice long"
-    if not files.exists(spark, store.path(name)):
+    if not files.exists(spark, path):
         return local_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(store.path(name)).join(ledger.read(), "slice", "left_semi")
-
-
-def _jobs(sizes: Mapping[int, int], rows_per_job: int) -> list[list[int]]:
-    """Gather consecutive slices until they hold enough rows to be worth a job of their own."""
-    jobs, rows = [], rows_per_job
-    for start, size in sizes.items():
-        if rows >= rows_per_job:
-            jobs.append([])
-            rows = 0
-        jobs[-1].append(start)
-        rows += size
-    return jobs
+    return spark.read.schema(schema).parquet(path).join(ledger.read(), "slice", "left_semi")
 
 
 def _instant(epoch: int) -> datetime | None:

@@ -24,19 +24,20 @@ def write_csv(df: DataFrame, path: str, mode: str = "error", partition_by: str |
     df.withColumns(maps).write.save(path, "csv", mode, partition_by, **_DIALECT)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, line_breaks: bool, **options) -> DataFrame:
     """Read CSV under a declared schema, failing on a record that does not fit it.
 
+    A file whose fields may hold ``line_breaks``, such as free text, cannot be split between tasks.
     ``options`` override the dialect, for example ``timeZone`` for times written without an offset.
     """
-    reading = {"multiLine": True, "mode": "FAILFAST", "nullValue": _NULL_MARKER}
+    reading = {"multiLine": line_breaks, "mode": "FAILFAST", "nullValue": _NULL_MARKER}
     return spark.read.schema(schema).options(**{**_DIALECT, **reading, **options}).csv(path)
 
 
 def read_aircraft_types(spark: SparkSession, path: str, numbered: bool = True, **options) -> DataFrame:
     """The type catalogue. Unless ``numbered``, it is one file without ``row_id`` and the row order stands in."""
     schema = StructType.fromDDL(SCHEMAS["aircraft_types"])
-    rows = read_csv(spark, path, schema if numbered else schema[1:], **options)
+    rows = read_csv(spark, path, schema if numbered else schema[1:], line_breaks=True, **options)
     return rows if numbered else _in_row_order(rows)
 
 
@@ -44,10 +45,10 @@ def read_runway_forms(spark: SparkSession, path: str, numbered: bool = True, **o
     """The runway forms. Unless ``numbered``, they are one export with many more columns, picked by header."""
     schema = StructType.fromDDL(SCHEMAS["runway_forms"])
     if numbered:
-        return read_csv(spark, path, schema, **options)
+        return read_csv(spark, path, schema, line_breaks=True, **options)
     header = [_FORM_HEADERS.get(name, name) for name in spark.read.options(**{**_DIALECT, **options}).csv(path).columns]
     layout = StructType([schema[name] if name in schema.names else StructField(name, StringType()) for name in header])
-    return _in_row_order(read_csv(spark, path, layout, **options)).select(*schema.names)
+    return _in_row_order(read_csv(spark, path, layout, line_breaks=True, **options)).select(*schema.names)
 
 
 def read_forecasts(
@@ -55,14 +56,23 @@ def read_forecasts(
 ) -> tuple[DataFrame, DataFrame]:
     """The value lists and the publication times of the weather forecasts, optionally from ``first_id`` on."""
     wanted = F.lit(True) if first_id is None else F.col("forecast_id") >= first_id
-    values = read_csv(spark, values_path, SCHEMAS["forecast_values"], **options)
-    return values.where(wanted), read_csv(spark, meta_path, SCHEMAS["forecast_meta"], **options).where(wanted)
+    values = read_csv(spark, values_path, SCHEMAS["forecast_values"], line_breaks=True, **options)
+    meta = read_csv(spark, meta_path, SCHEMAS["forecast_meta"], line_breaks=True, **options)
+    return values.where(wanted), meta.where(wanted)
 
 
-def read_horizon_datasets(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+def holds_line_breaks(df: DataFrame) -> bool:
+    """Whether any text of a table would span lines in CSV."""
+    texts = F.concat_ws("", *(name for name, kind in df.dtypes if kind == "string"))
+    return not df.where(texts.rlike("[\r\n]")).isEmpty()
+
+
+def read_horizon_datasets(
+    spark: SparkSession, folder: str, schema: StructType | str, line_breaks: bool = False
+) -> DataFrame:
     """All CSV datasets in ``folder``, each a file or a folder of parts, with its name as ``dataset_name``."""
     stem = F.regexp_extract("_metadata.file_path", r"([^/=]+?)(?:\.csv)?(?:/part-[^/]+)?$", 1)
-    return read_csv(spark, folder, schema, recursiveFileLookup=True).select(stem.alias("dataset_name"), "*")
+    return read_csv(spark, folder, schema, line_breaks, recursiveFileLookup=True).select(stem.alias("dataset_name"), "*")
 
 
 def _in_row_order(rows: DataFrame) -> DataFrame:

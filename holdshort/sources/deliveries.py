@@ -14,6 +14,7 @@ from holdshort.sources.incremental import BatchTable
 from holdshort.sources.store import Store
 
 LINE_ORDER = ("file_name", "part", "line_id")
+FILES_PER_BATCH = 1_000
 
 
 def _file_name(scan: DataFrame) -> Column:
@@ -49,7 +50,7 @@ def ingest_new_files(
     store: Store,
     ledger_name: str,
     load: Callable[[DataFrame, int], None],
-    files_per_batch: int = 1_000,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> list[int]:
     """Pass the lines of files not loaded before to ``load``, in name order, and return the new batch numbers.
 

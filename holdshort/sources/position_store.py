@@ -1,7 +1,6 @@
 """The store of position reports, which loaders and live jobs add to batch by batch."""
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,29 +8,30 @@ from pyspark.sql.types import StructType
 
 from holdshort.functions.times import HOUR, time_bucket
 from holdshort.operators.dedup import dedup_ordered, top_per_key
-from holdshort.sources.incremental import BatchTable
+from holdshort.operators.intervals import interval_join
+from holdshort.sources.incremental import CompactedTable, touched_hours
 from holdshort.sources.store import Store
 from holdshort.sources.tables import SCHEMAS
 
 REPORT_KEY = ("t", "f_id")
-MAX_SCAN_RANGES = 32
 
 
 class PositionStore:
-    """Reports in monthly partitions, sorted by time. A stored report is never replaced."""
+    """Reports, or just some of their ``columns``, in monthly partitions. A stored report is never replaced."""
 
-    def __init__(self, store: Store):
-        self.columns = StructType.fromDDL(SCHEMAS["positions"]).names
-        self.table = BatchTable(store, "positions", f"{SCHEMAS['positions']}, hour long, month date", ["month"])
+    def __init__(self, store: Store, columns: Sequence[str] | None = None):
+        schema = StructType.fromDDL(SCHEMAS["positions"])
+        self.columns = list(columns or schema.names)
+        fields = ", ".join(schema[name].simpleString() for name in self.columns).replace(":", " ")
+        self.table = CompactedTable(store, "positions", f"{fields}, hour long, month date", _in_time_order, ["month"])
 
     def reports(self, batches: Sequence[int] | None = None) -> DataFrame:
-        return self.table.read(batches).select(*self.columns)
+        return (self.table.history() if batches is None else self.table.read(batches)).select(*self.columns)
 
     def append(self, reports: DataFrame, batch: int) -> DataFrame:
         """Store ``reports`` as they are and return them from storage."""
         dated = reports.withColumn("hour", time_bucket("t", HOUR)).withColumn("month", F.expr(_month_of("hour")))
-        ordered = dated.hint("rebalance", "month").sortWithinPartitions("month", "t")
-        return self.table.append(ordered, batch).select(*self.columns)
+        return self.table.append(_in_time_order(dated), batch).select(*self.columns)
 
     def add_new(self, reports: DataFrame, order: Sequence[str], batch: int) -> DataFrame:
         """Store and return the first report, by ``order``, of each time and callsign not yet in the store."""
@@ -39,36 +39,35 @@ class PositionStore:
             fresh = dedup_ordered(reports, REPORT_KEY, *order)
         else:
             fresh = top_per_key(reports, REPORT_KEY, order)
-        if earlier := self.table.batches(before=batch):
-            stored = self._scan(earlier, reports.select(time_bucket("t", HOUR)))
-            fresh = fresh.join(stored, list(REPORT_KEY), "left_anti")
+        if batch:
+            second = F.unix_seconds("t")
+            fresh = fresh.join(self._scan(batch, touched_hours(reports, second, second)), list(REPORT_KEY), "left_anti")
         return self.append(fresh, batch)
 
     def sharing_blocks(self, reports: DataFrame, keys: Sequence[str], seconds: int, batch: int) -> DataFrame:
         """All reports up to ``batch`` that share their ``keys`` and a block of ``seconds`` with one of ``reports``."""
-        block = time_bucket("t", seconds).alias("_block")
+        block, start = time_bucket("t", seconds).alias("_block"), F.col("_block") * seconds
         touched = reports.select(*keys, block).distinct()
-        first, last = (F.floor((F.col("_block") * seconds + offset) / HOUR) for offset in (0, seconds - 1))
-        stored = self._scan(self.table.batches(before=batch + 1), touched.select(F.explode(F.sequence(first, last))))
-        return stored.select("*", block).join(touched, [*keys, "_block"], "left_semi").drop("_block", "report_id")
-
-    def _scan(self, batches: Sequence[int], hours: DataFrame) -> DataFrame:
-        """The reports of at least these hours. Other months are not opened and other row groups not read."""
-        ranges = _cover([hour for (hour,) in hours.distinct().collect()], MAX_SCAN_RANGES)
-        months = [f"month BETWEEN {_month_of(first)} AND {_month_of(last)}" for first, last in ranges]
-        within = [f"hour BETWEEN {first} AND {last}" for first, last in ranges]
-        stored = self.table.read(batches).where(" OR ".join(months) or "false").where(" OR ".join(within) or "false")
+        stored = self._scan(batch + 1, touched_hours(touched, start, start + seconds - 1))
+        return stored.select("*", block).join(touched, [*keys, "_block"], "left_semi").drop("_block")
+
+    def of_tracks(self, tracks: DataFrame, batch: int) -> DataFrame:
+        """All reports up to ``batch`` of each ``f_id`` from its ``track_start`` to its ``track_end``."""
+        span = ("track_start", "track_end")
+        stored = self._scan(batch + 1, touched_hours(tracks, *map(F.unix_seconds, span)))
+        return interval_join(stored, tracks.select("f_id", *span), ["f_id"], "t", *span, closed=True).drop(*span)
+
+    def _scan(self, before: int, hours: Sequence[tuple[int, int]]) -> DataFrame:
+        """The reports in these ranges of hours. Other months are not opened and other row groups not read."""
+        months = [f"month BETWEEN {_month_of(first)} AND {_month_of(last)}" for first, last in hours]
+        within = [f"hour BETWEEN {first} AND {last}" for first, last in hours]
+        stored = self.table.history(before).where(" OR ".join(months) or "false").where(" OR ".join(within) or "false")
         return stored.select(*self.columns)
 
 
-def _month_of(hour: int | str) -> str:
-    return f"trunc(date_from_unix_date(int(floor({hour} / 24))), 'month')"
+def _in_time_order(reports: DataFrame) -> DataFrame:
+    return reports.hint("rebalance", "month").sortWithinPartitions("month", "t")
 
 
-def _cover(numbers: Sequence[int], limit: int) -> list[tuple[int, int]]:
-    """At most ``limit`` closed ranges that hold all ``numbers``, split at the widest gaps."""
-    ordered = sorted(numbers)
-    gaps = [(a, b) for a, b in pairwise(ordered) if b - a > 1]
-    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: limit - 1]
-    ends = sorted([*ordered[:1], *ordered[-1:], *(end for gap in widest for end in gap)])
-    return list(zip(ends[::2], ends[1::2]))
+def _month_of(hour: int | str) -> str:
+    return f"trunc(date_from_unix_date(int(floor({hour} / 24))), 'month')"

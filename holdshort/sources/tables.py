@@ -15,6 +15,11 @@ POSITION_FIELDS = (
 FLIGHT_FIELDS = ", ".join(f"{name} {'long' if name in FLIGHT_NUMBERS else 'string'}" for name in FLIGHT_FIELD_PLACES)
 _MEASURE_FIELDS = ", ".join(f"{name} {'string' if name == 'rvrcat' else 'long'}" for name in MEASURES)
 _SLOT_FIELDS = ", ".join(f"{name} string" for name in RUNWAY_SLOTS)
+PLAN_FIELDS = "trwy string, actype string, depgnr string, sid string, center_crossing string, wtc string"
+CONDITION_FIELDS = (
+    f"n_civil long, n_dep long, n_arr long, {_MEASURE_FIELDS}, {_SLOT_FIELDS}, "
+    "local_doy int, local_dow int, local_mod int, local_week int"
+)
 
 SCHEMAS = {
     "positions": f"report_id long, {POSITION_FIELDS}",

@@ -21,7 +21,7 @@ class LiveBursts(StreamingJob):
         schema = (
             "sfplid long, acid string, burst_start timestamp, burst_end timestamp, n_updates long, last_log_id long"
         )
-        self.bursts = KeyedTable(store, "bursts", schema, [*PLAN_KEY, "burst_start"])
+        self.bursts = KeyedTable(store, "bursts", schema, [*PLAN_KEY, "burst_start"], ["burst_end"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable_updates(stream).select(*PLAN_KEY, "t", "log_id")
@@ -30,7 +30,7 @@ class LiveBursts(StreamingJob):
         fresh = rows.groupBy(*PLAN_KEY, F.col("t").alias("burst_start"), F.col("t").alias("burst_end")).agg(
             F.count("*").alias("n_updates"), F.max("log_id").alias("last_log_id")
         )
-        nearby = spans_near(rows, PLAN_KEY, "t", "burst_start", "burst_end", self.rules.burst_gap)
+        nearby = spans_near(rows, PLAN_KEY, ("t", "t"), ("burst_start", "burst_end"), self.rules.burst_gap)
         stored = checkpointed(self.bursts.current(batch, nearby))
         merged = (
             sessionize(stored.unionByName(fresh), PLAN_KEY, "burst_start", self.rules.burst_gap + 1, "burst_end")
@@ -48,30 +48,28 @@ class LiveBursts(StreamingJob):
 
 
 class FlightBoard(StreamingJob):
-    """The latest snapshot of every flight plan, from a streaming aggregate with one state row per plan."""
+    """The latest snapshot of every flight plan. The stored table is the only state, so the stream's does not grow."""
 
-    output_mode = "update"
     _SHOWN = ("t", "adep", "dest", "trwy", "depgnr", "atd", "ata", "obt_predict", "at_predict")
 
     def __init__(self, store: Store):
         super().__init__(store)
         schema = (
             "sfplid long, acid string, t timestamp, adep string, dest string, trwy string, depgnr string, "
-            "atd timestamp, ata timestamp, obt_predict timestamp, at_predict timestamp, n_updates long"
+            "atd timestamp, ata timestamp, obt_predict timestamp, at_predict timestamp, log_id long, n_updates long"
         )
         self.board = KeyedTable(store, "board", schema, PLAN_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        latest = F.max_by(F.struct(*self._SHOWN), F.struct("t", "log_id"))
-        return (
-            best_times(usable_updates(stream))
-            .groupBy(*PLAN_KEY)
-            .agg(latest.alias("latest"), F.count("*").alias("n_updates"))
-            .select(*PLAN_KEY, "latest.*", "n_updates")
-        )
+        updates = best_times(usable_updates(stream)).withColumn("n_updates", F.lit(1).cast("long"))
+        return updates.select(*self.board.columns)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.board.upsert(rows, batch)
+        touched = rows.select(*PLAN_KEY).distinct()
+        stored = self.board.current(batch, lambda board: board.join(touched, list(PLAN_KEY), "left_semi"))
+        latest = F.max_by(F.struct(*self._SHOWN, "log_id"), F.struct("t", "log_id")).alias("latest")
+        merged = stored.unionByName(rows).groupBy(*PLAN_KEY).agg(latest, F.sum("n_updates").alias("n_updates"))
+        self.board.upsert(merged.select("*", "latest.*"), batch)
 
     def result(self) -> DataFrame:
-        return self.board.current()
+        return self.board.current().drop("log_id")

@@ -1,5 +1,7 @@
 """Jobs on the live position feed. Each stores the reports it has seen and revises only what new ones touch."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,11 +21,13 @@ from holdshort.plans.movements import (
 from holdshort.plans.tracks import RULES, SurfaceRules, is_slow, queue_lengths, queue_members, tag_positions
 from holdshort.session import checkpointed
 from holdshort.sources.incremental import KeyedTable, spans_near
-from holdshort.sources.position_store import PositionStore
+from holdshort.sources.position_store import REPORT_KEY, PositionStore
 from holdshort.sources.store import Store
 from holdshort.streaming.runner import StreamingJob
 
 TRACK_KEY = ("f_id", "track_start")
+_SPAN = ("track_start", "track_end")
+_LOCATED = (*REPORT_KEY, "x", "y", "gs")
 _TRACK = "f_id string, track_start timestamp, track_end timestamp, n_reports long"
 _MOVEMENT = (
     "movement_type string, t_taxi_start timestamp, t_taxi_end timestamp, t_taxi long, rwy string, red_zone string"
@@ -34,11 +38,16 @@ _BLOCK = "f_id string, block long, t timestamp, locs array<string>, last_locs ar
 
 
 class StoredPositions(StreamingJob):
-    """The first report to arrive for each time and callsign."""
+    """The first report to arrive for each time and callsign. Jobs that derive a table keep only some ``columns``."""
+
+    columns: Sequence[str] | None = None
 
     def __init__(self, store: Store):
         super().__init__(store)
-        self.positions = PositionStore(store)
+        self.positions = PositionStore(store, self.columns)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*dict.fromkeys(["report_id", *self.positions.columns]))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.revise(self.positions.add_new(rows, ["report_id"], batch), batch)
@@ -53,19 +62,20 @@ class StoredPositions(StreamingJob):
 class LiveTracks(StoredPositions):
     """Ground tracks, extended and joined as reports arrive."""
 
+    columns = REPORT_KEY
     schema = _TRACK
 
     def __init__(self, store: Store, rules: SurfaceRules = RULES):
         super().__init__(store)
         self.rules = rules
-        self.tracks = KeyedTable(store, "tracks", self.schema, TRACK_KEY)
+        self.tracks = KeyedTable(store, "tracks", self.schema, TRACK_KEY, ["track_end"])
 
     def revise(self, new_reports: DataFrame, batch: int) -> None:
         gap = self.rules.track_gap
         fresh = new_reports.groupBy("f_id", time_bucket("t", gap).alias("block")).agg(
             F.min("t").alias("track_start"), F.max("t").alias("track_end"), F.count("*").alias("n_reports")
         )
-        stored = self.tracks.current(batch, spans_near(new_reports, ["f_id"], "t", "track_start", "track_end", gap))
+        stored = self.tracks.current(batch, spans_near(new_reports, ["f_id"], ("t", "t"), _SPAN, gap))
         known = checkpointed(union_all(stored, fresh))
         spans = checkpointed(sessionize(known, ["f_id"], "track_start", gap, until="track_end"))
         changed = checkpointed(
@@ -96,12 +106,13 @@ class LiveTaxiTimes(LiveTracks):
     combines the summaries, so a track that never falls silent is not read again from its start.
     """
 
+    columns = _LOCATED
     schema = f"{_TRACK}, {_MOVEMENT}"
 
     def __init__(self, store: Store, zones: DataFrame, rules: SurfaceRules = RULES):
         super().__init__(store, rules)
         self.zones = ZoneIndex.build(zones)
-        self.blocks = KeyedTable(store, "blocks", _BLOCK, ["f_id", "block"])
+        self.blocks = KeyedTable(store, "blocks", _BLOCK, ["f_id", "block"], ["t"])
 
     def revise(self, new_reports: DataFrame, batch: int) -> None:
         reports = self.positions.sharing_blocks(new_reports, ["f_id"], self.rules.track_gap, batch)
@@ -126,10 +137,8 @@ class LiveTaxiTimes(LiveTracks):
         )
 
     def describe(self, tracks: DataFrame, batch: int) -> DataFrame:
-        span = ("track_start", "track_end")
-        limits = tracks.select("f_id", F.explode(F.array(*span)).alias("t"))
-        nearby = spans_near(limits, ["f_id"], "t", "t", "t", self.rules.track_gap)
-        blocks = interval_join(self.blocks.current(batch + 1, nearby), tracks, ["f_id"], "t", *span, closed=True)
+        nearby = spans_near(tracks, ["f_id"], _SPAN, ("t", "t"), self.rules.track_gap)
+        blocks = interval_join(self.blocks.current(batch + 1, nearby), tracks, ["f_id"], "t", *_SPAN, closed=True)
         before = F.lag(F.struct(F.col("last_locs").alias("locs"))).over(Window.partitionBy(*TRACK_KEY).orderBy("t"))
         at_start = taxi_ends(s_missed=None)
         both = F.array(F.struct(*at_start), F.struct(*(end.alias(name) for name, end in at_start.items())))
@@ -148,11 +157,13 @@ class LiveTaxiTimes(LiveTracks):
 class LiveQueueLengths(StoredPositions):
     """Queue statistics per runway and window. A new report can only add members, so rows are never withdrawn."""
 
+    columns = _LOCATED
+
     def __init__(self, store: Store, zones: DataFrame, window: int = 600, rules: SurfaceRules = RULES):
         super().__init__(store)
         self.zones, self.window, self.rules = ZoneIndex.build(zones), window, rules
         schema = "queue_name string, window_start timestamp, queued_reports long, peak_length long, n_callsigns long"
-        self.lengths = KeyedTable(store, "queue_lengths", schema, ["queue_name", "window_start"])
+        self.lengths = KeyedTable(store, "queue_lengths", schema, ["window_start", "queue_name"])
 
     def revise(self, new_reports: DataFrame, batch: int) -> None:
         slow = is_slow(self.rules)

@@ -72,13 +72,14 @@ def huber_objective(x: np.ndarray, y: np.ndarray, w: np.ndarray, alpha: float, e
     return losses.min() + alpha * (w[1:] ** 2).sum(), scales[losses.argmin(), 0]
 
 
-def least_huber_objective(x: np.ndarray, y: np.ndarray, alpha: float, epsilon: float) -> float:
+def huber(x: np.ndarray, y: np.ndarray, alpha: float, epsilon: float) -> np.ndarray:
+    """Reweighted ridge regressions, with a scale that shrinks slowly."""
     w, scale = ridge(x, y, 1.0), y.std()
     for _ in range(150):
         w = ridge(x, y, alpha, 1 / np.maximum(scale, np.abs(y - x @ w) / epsilon))
-        objective, best = huber_objective(x, y, w, alpha, epsilon)
+        _, best = huber_objective(x, y, w, alpha, epsilon)
         scale = max(best, 0.9 * scale)
-    return objective
+    return w
 
 
 def rms(values) -> float:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from holdshort.jobs import audits, baselines, datasets, departures, feedback, linear, reports, surface
+from holdshort.jobs.airport import Airport
 from holdshort.operators import proximity
 from holdshort.plans import tracks
 from holdshort.sources.position_store import PositionStore
@@ -50,6 +51,7 @@ def plans(spark, monkeypatch):
         surface.nearest_map_vertex,
         surface.red_zones_from_map,
         audits.runway_plan_overlap_audit,
+        audits.feature_join_fanout_audit,
         baselines.group_mean_horizons,
         baselines.group_mean_backtest,
         datasets.model_feature_matrix,
@@ -82,6 +84,15 @@ def test_a_batch_scans_only_its_own_hours_of_the_position_store(spark):
     assert "GreaterThanOrEqual(hour," in plan
 
 
+def test_queues_shuffle_the_reports_once(spark):
+    airport = Airport(spark, data_folder("sf0.001"))
+    members = tracks.queue_members(airport.table("positions"), airport.zone_index)
+    members.collect()
+    plan = physical_plan(members).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"- Exchange hashpartitioning", plan)) == plan.count("FileScan") == 1
+    assert plan.count("MapInArrow") == 1 and "n_neighbours" not in plan
+
+
 def test_a_stuck_clock_does_not_reach_the_per_instant_sweep(spark):
     size = 3 * proximity.CROWD_LIMIT
     line = spark.range(size).selectExpr(

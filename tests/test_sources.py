@@ -159,7 +159,7 @@ def test_csv_keeps_every_kind_of_text(spark, table, tmp_path):
     texts = [None, "", " ", "06", "-", '"', '""', "a,b", "\\N", "null", "#x", " two\r\nlines\\", "é\r"]
     rows = table([(n, text, at(n)) for n, text in enumerate(texts)], "n long, text string, t timestamp")
     delimited.write_csv(rows, str(tmp_path / "rows"))
-    assert_same_rows(delimited.read_csv(spark, str(tmp_path / "rows"), rows.schema), rows)
+    assert_same_rows(delimited.read_csv(spark, str(tmp_path / "rows"), rows.schema, line_breaks=True), rows)
 
 
 def test_plain_csv_files_are_named_by_stem_and_ordered_by_row(spark, tmp_path):
@@ -208,12 +208,21 @@ def test_keyed_tables_apply_changes_in_batch_order(spark, table):
     for _ in range(2):
         stored.replace(stored.current(before=1), table([(2, "c"), (3, None), (4, "d")], schema), 1)
     assert stored.changes.read([1]).count() == 3
-    stored.compact()
     stored.upsert(table([(1, "e")], schema), 2)
     assert rows_of(stored.current()) == [(1, "e"), (2, "c"), (3, None), (4, "d")]
     assert rows_of(stored.current(before=1)) == [(1, "a"), (2, "b"), (3, None)]
 
 
+def test_compaction_keeps_every_state_of_a_keyed_table(spark, table, monkeypatch):
+    monkeypatch.setattr("holdshort.sources.incremental.COMPACTION_STEP", 2)
+    stored = KeyedTable(Store(spark), "things", "id int, value int", ["id"])
+    states = [[(key, batch // (key + 1)) for key in range(5) if key != batch] for batch in range(5)]
+    for batch in (0, 1, 2, 3, 3, 4):
+        stored.replace(stored.current(batch), table(states[batch], "id int, value int"), batch)
+    assert [rows_of(stored.current(batch + 1)) for batch in range(5)] == states
+    assert {path.split("/")[-3] for path in stored.current().inputFiles()} == {"changes", "changes_by_4"}
+
+
 def test_a_table_that_fails_its_check_is_not_finished(spark, table):
     store = Store(spark)
     with pytest.raises(DataCheckError):

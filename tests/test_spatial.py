@@ -2,6 +2,7 @@
 
 import math
 import random
+from functools import partial
 from itertools import product
 
 import pytest
@@ -93,7 +94,10 @@ def test_groups_are_chains_of_links(located, points):
         labels = sorted({label for member in group for label in member[4]})
         expected.append((*point[:2], min(member[1] for member in group), len(group), len(links[point[:2]]), labels))
     frame, crowded = located
-    result = connected_groups(frame, "t", "id", RADIUS, "labels", crowded)
+    few = partial(proximity.share_labels, ts="t", radius=RADIUS, labels="labels")
+    many = partial(crowds.share_labels, ts="t", key="id", radius=RADIUS, labels="labels")
+    labelled = proximity.by_crowd_size(frame, "t", few, many, crowded)
+    result = connected_groups(frame, "t", "id", RADIUS, crowded).join(labelled, ["t", "id"])
     assert rows_of(result, "t", "id", "group_id", "group_size", "n_neighbours", "group_labels") == in_order(expected)
 
 

@@ -1,16 +1,24 @@
 """Streaming jobs equal their batch counterparts, with late rows, restarts and a batch that crashes halfway."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from holdshort.jobs import baselines, live
+from holdshort.functions.times import DAY
+from holdshort.jobs import baselines, departures, live, release
 from holdshort.jobs.airport import Airport
 from holdshort.jobs.statements import statement
 from holdshort.models.baselines import hierarchical_mean_model
+from holdshort.models.persistence import load_model
+from holdshort.operators.lookups import local_table
 from holdshort.plans.datasets import extended_runway
+from holdshort.plans.tracks import track_summaries
 from holdshort.sources.incremental import BatchTable
-from tests.support import assert_same_rows, run_sql, stop_at
+from holdshort.sources.store import Store
+from holdshort.streaming.surface import LiveTracks
+from tests.support import assert_same_rows, at, run_sql, stop_at
 
 
 @pytest.fixture
@@ -85,3 +93,30 @@ def test_a_saved_model_scores_the_stream_like_the_fitted_one(spark, replay, awkw
     fitted = hierarchical_mean_model(airport.main_dataset.where("dtype != 'TEST'"))
     assert_same_rows(streamed, fitted.predict(extended_runway(airport.history)).select(*streamed.columns))
     assert streamed.select("level_used").distinct().count() == 3
+
+
+def test_released_models_score_departures_across_a_restart(spark, awkward_dir, tmp_path):
+    model_dir, feed, out = str(tmp_path / "models"), tmp_path / "feed", str(tmp_path / "out")
+    release.final_models_release(spark, awkward_dir, model_dir, trees=2)
+    departures.departure_prediction_inputs(spark, awkward_dir).repartition(2).write.parquet(str(feed))
+    with stop_at(BatchTable, "read", lambda _, batches=None: batches == [1]):
+        live.update_departure_predictions(spark, model_dir, str(feed), out, files_per_batch=1)
+    streamed = live.update_departure_predictions(spark, model_dir, str(feed), out, files_per_batch=1)
+
+    key = ["flt_sep_id", "horizon"]
+    assert_same_rows(streamed.select(key), run_sql(statement("departure_horizon_states"), awkward_dir).select(key))
+    for name in live.RELEASED_MODELS:
+        at_once = load_model(Store(spark, model_dir), name).predict(spark.read.parquet(str(feed)))
+        assert_same_rows(streamed.selectExpr(*key, f"{name}_seconds AS prediction"), at_once.select(*key, "prediction"))
+
+
+def test_a_long_feed_with_late_reports_opens_few_folders(spark):
+    job, schema, reports, opened = LiveTracks(Store(spark)), "report_id long, t timestamp, f_id string", [], []
+    for batch in range(18):
+        rows = [(2 * batch, at(batch * 20 * DAY), "A"), (2 * batch + 1, at(1_000 * batch), "A")]
+        job.apply(local_table(spark, rows, schema), batch)
+        reports += rows
+        for table in (job.positions.table, job.tracks.changes):
+            opened.append(len({re.sub("/(month=|part-).*", "", path) for path in table.history().inputFiles()}))
+    assert max(opened) == 8 and opened[-1] == 4
+    assert_same_rows(job.result(), track_summaries(local_table(spark, reports, schema)).select(job.result().columns))
