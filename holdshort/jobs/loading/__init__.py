@@ -1,7 +1,6 @@
 """Jobs that load delivered files into tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from holdshort.plans import flights, forecasts, runway_plans
 from holdshort.plans.flight_history import FlightHistory

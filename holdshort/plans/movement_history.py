@@ -41,14 +41,16 @@ class MovementHistory:
         gap = self.rules.track_gap
         present = checkpointed(self.positions.sharing_blocks(new_reports, [], 1, batch).select(*REPORT_KEY))
         nearby = checkpointed(self.table.current(batch, spans_near(present, ["f_id"], ("t", "t"), _SPAN, gap)))
-        reach = nearby.withColumns({"since": plus_seconds("track_start", -gap), "until": plus_seconds("track_end", gap)})
+        since, until = plus_seconds("track_start", -gap), plus_seconds("track_end", gap)
+        reach = nearby.withColumns({"since": since, "until": until})
         reached = interval_join(present, reach, ["f_id"], "t", "since", "until").select("f_id_sep").distinct()
         old = checkpointed(nearby.join(reached, "f_id_sep", "left_semi"))
 
-        own = checkpointed(self.positions.of_tracks(old, batch).select(*REPORT_KEY).union(new_reports.select(*REPORT_KEY)))
+        own = checkpointed(self.positions.of_tracks(old, batch).unionByName(new_reports).select(*REPORT_KEY))
         queued = detect_queues(checkpointed(self.positions.sharing_blocks(own, [], 1, batch)), self.zones, self.rules)
         self.table.replace(old, self._movements(queued.join(own, list(REPORT_KEY), "left_semi"), own), batch)
 
     def _movements(self, queued: DataFrame, instants: DataFrame) -> DataFrame:
         movements = taxi_movements(checkpointed(reduce_reports(queued, self.rules)))
-        return flatten(movements).join(track_summaries(instants, self.rules).select("f_id_sep", "track_end"), "f_id_sep")
+        ends = track_summaries(instants, self.rules).select("f_id_sep", "track_end")
+        return flatten(movements).join(ends, "f_id_sep")

@@ -72,7 +72,8 @@ def read_horizon_datasets(
 ) -> DataFrame:
     """All CSV datasets in ``folder``, each a file or a folder of parts, with its name as ``dataset_name``."""
     stem = F.regexp_extract("_metadata.file_path", r"([^/=]+?)(?:\.csv)?(?:/part-[^/]+)?$", 1)
-    return read_csv(spark, folder, schema, line_breaks, recursiveFileLookup=True).select(stem.alias("dataset_name"), "*")
+    rows = read_csv(spark, folder, schema, line_breaks, recursiveFileLookup=True)
+    return rows.select(stem.alias("dataset_name"), "*")
 
 
 def _in_row_order(rows: DataFrame) -> DataFrame:

@@ -4,12 +4,14 @@ from holdshort.functions.times import HOUR
 from holdshort.plans.audits import ambiguous_plans, candidate_counts, plans_at_track_start
 from tests.support import BASE_EPOCH, at, rows_of
 
+TRACKS = "f_id_sep string, f_id string, track_start timestamp"
+PROBES = "t_predict timestamp, obt_predict timestamp"
 RANGES = "source long, t_publish timestamp, valid_from timestamp, valid_to timestamp"
 
 
 def test_every_track_is_kept_with_a_fresh_plan_or_none(table):
     starts = {"fresh": 100, "tied": 100, "stale": 8 * HOUR, "nearly": 8 * HOUR - 1, "later": -1, "unknown": 0}
-    tracks = table([(name, name, at(t)) for name, t in starts.items()], "f_id_sep string, f_id string, track_start timestamp")
+    tracks = table([(name, name, at(t)) for name, t in starts.items()], TRACKS)
     logged = [(name, at(0), 1) for name in starts if name != "unknown"] + [("tied", at(0), 2), ("fresh", at(100), 3)]
     updates = table(logged, "acid string, t timestamp, sfplid long")
     updates = updates.selectExpr("*", *(f"'x' AS {name}" for name in ("adep", "dest", "actype", "trwy", "depgnr")))
@@ -27,7 +29,7 @@ def test_a_group_becomes_ambiguous_with_its_second_publication(table):
     ranges = [(1, 0, 100, 200), (1, 10, 150, 250), (2, 5, 0, 160), (2, 5, 300, 300)]
     facts = table([(source, *map(at, times)) for source, *times in ranges], RANGES)
     expected = [(-1, 155, 0, 0, 0), (9, 155, 2, 2, 0), (10, 155, 3, 2, 1), (10, 200, 1, 1, 0), (10, 300, 0, 0, 0)]
-    probes = table([(at(known), at(about)) for known, about, *_ in expected], "t_predict timestamp, obt_predict timestamp")
+    probes = table([(at(known), at(about)) for known, about, *_ in expected], PROBES)
     assert rows_of(candidate_counts(probes, facts, "source")) == expected
 
 
