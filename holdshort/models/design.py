@@ -15,7 +15,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,8 +30,9 @@ TOLERANCE = 1e-6
 MAX_ITERATIONS = 10_000
 ROWS_PER_TASK = 250_000
 
-# The value of a stacked fit's own constant column. It is so large that the penalty on its weight vanishes.
-_OWN_CONSTANT = 1e6
+# The value of a column that stands in for the intercept. It is so large that the penalty on its weight vanishes.
+OWN_CONSTANT = 1e6
+
 _ROWS_AT_ONCE = 256
 _lapack_lock = threading.Lock()
 
@@ -106,8 +107,14 @@ def prepare_lapack(spark: SparkSession) -> None:
         spark._jvm.org.netlib.lapack.Dlamch.dlamch("e")
 
 
-def regress(rows: DataFrame, n_rows: int, width: int, tolerance: float = TOLERANCE, **settings) -> np.ndarray:
-    """MLlib's ``LinearRegression`` on encoded rows with a ``target`` and a ``weight``: the intercept, then the rest.
+def with_own_constant(encoded: DataFrame, start: Column) -> DataFrame:
+    """Put ``OWN_CONSTANT`` in column ``start``, and a row's other columns after it."""
+    indices = F.array_prepend(F.transform("indices", lambda index: index + start + 1), start)
+    return encoded.withColumns({"indices": indices, "values": F.array_prepend("values", OWN_CONSTANT)})
+
+
+def regress(rows: DataFrame, n_rows: int, width: int, tolerance: float, **settings) -> LinearRegressionModel:
+    """MLlib's ``LinearRegression`` on encoded rows with a ``target`` and a ``weight``.
 
     Rows are dealt and ordered by their ids alone, so the size of the cluster has no say in the result.
     """
@@ -128,7 +135,7 @@ def regress(rows: DataFrame, n_rows: int, width: int, tolerance: float = TOLERAN
     model = regression.fit(checkpointed(dealt.select(features, "target", "weight")))
     if model.summary.totalIterations >= MAX_ITERATIONS:
         raise ConvergenceError(f"the regression did not converge in {MAX_ITERATIONS} iterations")
-    return np.append(model.intercept, model.coefficients.toArray())
+    return model
 
 
 def least_squares(
@@ -148,15 +155,8 @@ def least_squares(
         return {}
     widths = {fit: 1 + design.preprocessor.width(fit) for fit in design.training}
     starts = dict(zip(widths, accumulate(widths.values(), initial=0)))
-    start = per_fit(starts, "int", "fit")
-    rows = design.encoded.withColumns(
-        {
-            "target": F.coalesce(target).cast("double"),
-            "weight": F.lit(weight),
-            "indices": F.array_prepend(F.transform("indices", lambda index: index + start + 1), start),
-            "values": F.array_prepend("values", _OWN_CONSTANT),
-        }
-    )
+    rows = design.encoded.withColumns({"target": F.coalesce(target).cast("double"), "weight": F.lit(weight)})
+    rows = with_own_constant(rows, per_fit(starts, "int", "fit"))
 
     # MLlib averages its loss over the total weight, and divides its L2 term by the targets' sample deviation.
     # The terms are rounded so that the order in which these sums are taken does not reach the solver.
@@ -168,6 +168,7 @@ def least_squares(
 
     n_rows = sum(labels.rows for labels in design.training.values())
     penalty = {"regParam": l1 + l2, "elasticNetParam": l1 and l1 / (l1 + l2)}
-    stacked = regress(rows, n_rows, sum(widths.values()), tolerance, **penalty)
-    blocks = {fit: stacked[1 + starts[fit] :][: widths[fit]] for fit in widths}
-    return {fit: np.append(stacked[0] + _OWN_CONSTANT * block[0], block[1:]) for fit, block in blocks.items()}
+    model = regress(rows, n_rows, sum(widths.values()), tolerance, **penalty)
+    intercept, stacked = model.intercept, model.coefficients.toArray()
+    blocks = {fit: stacked[starts[fit] :][: widths[fit]] for fit in widths}
+    return {fit: np.append(intercept + OWN_CONSTANT * block[0], block[1:]) for fit, block in blocks.items()}

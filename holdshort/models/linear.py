@@ -16,15 +16,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.columns import ALL_FEATURES, LABEL, Roles
-from holdshort.models.design import ConvergenceError, Design, least_squares, linear_predictor, regress
+from holdshort.models.design import (
+    OWN_CONSTANT,
+    TOLERANCE,
+    ConvergenceError,
+    Design,
+    least_squares,
+    linear_predictor,
+    regress,
+    with_own_constant,
+)
 from holdshort.models.encoding import Preprocessor
 from holdshort.models.fits import Labels, fit_id, per_fit
+from holdshort.operators.dedup import union_all
+from holdshort.operators.lookups import local_table
 from holdshort.session import concurrently
 
 MAX_REWEIGHTINGS = 100
 # MLlib takes Huber thresholds above 1 only.
 LEAST_EPSILON = 1.001
 
+# The Huber solver starts from weights and a scale of one. It does best on labels in such parts of their mean.
+_UNITS_PER_MEAN = 32
+# A scale, in those units, below which the loss has too sharp a corner for the solver.
+_LEAST_SCALE = 0.05
+_ANCHOR_EPSILON = 1.35
+_ANCHOR_WEIGHT = 10.0
+
 
 class Learner(Protocol):
     """An objective that can be minimised over a design."""
@@ -107,20 +125,40 @@ class Huber:
         return dict(zip(design.training, concurrently(design.encoded.sparkSession, fits), strict=True))
 
     def _fit_one(self, design: Design, fit: int) -> np.ndarray:
-        """The solver starts from zero weights and a scale of one, so labels are centred and brought near that size."""
-        labels = design.training[fit]
-        unit = abs(labels.mean) / 4 or 1.0
+        labels, width = design.training[fit], design.preprocessor.width(fit)
+        unit = abs(labels.mean) / _UNITS_PER_MEAN or 1.0
         rows = design.encoded.where(F.col("fit") == fit)
-        weights = unit * regress(
-            rows.withColumns({"target": (F.col(LABEL) - labels.mean) / unit, "weight": F.lit(1.0)}),
-            labels.rows,
-            design.preprocessor.width(fit),
-            self.tolerance,
-            loss="huber",
-            epsilon=max(self.epsilon, LEAST_EPSILON),
-            regParam=self.alpha * unit / labels.rows,
-        )
-        return np.append(weights[0] + labels.mean, weights[1:])
+        rows = rows.withColumns({"target": (F.col(LABEL) - labels.mean) / unit, "weight": F.lit(1.0)})
+        epsilon, penalty = max(self.epsilon, LEAST_EPSILON), self.alpha * unit / labels.rows
+
+        model = regress(rows, labels.rows, width, self.tolerance, loss="huber", epsilon=epsilon, regParam=penalty)
+        weights = np.append(model.intercept, model.coefficients.toArray())
+        if model.scale < _LEAST_SCALE:
+            weights = _least_absolute(rows, labels.rows, penalty / epsilon, weights)
+        return np.append(unit * weights[0] + labels.mean, unit * weights[1:])
+
+
+def _least_absolute(rows: DataFrame, n_rows: int, penalty: float, stalled: np.ndarray) -> np.ndarray:
+    """The weights for twice the mean absolute error plus ``penalty * w²``, which is Huber's loss at a scale of zero.
+
+    The scale collapses when there are few rows per column, and the solver may then have ``stalled`` a percent short.
+    This fit keeps the loss smooth: one heavy row without features, whose error no weight can change, holds the scale.
+    """
+    anchor = local_table(
+        rows.sparkSession,
+        [([], [], _LEAST_SCALE, _ANCHOR_WEIGHT * n_rows)],
+        "indices array<int>, values array<double>, target double, weight double",
+    )
+    anchored = union_all(with_own_constant(rows, F.lit(0)), anchor)
+    settings = {"epsilon": _ANCHOR_EPSILON, "regParam": penalty * _ANCHOR_EPSILON / (1 + _ANCHOR_WEIGHT)}
+    model = regress(anchored, n_rows, len(stalled), TOLERANCE, loss="huber", fitIntercept=False, **settings)
+    constant, *slopes = model.coefficients.toArray()
+
+    def objective(weights: np.ndarray) -> float:
+        (error,) = rows.agg(F.avg(F.abs(F.col("target") - linear_predictor({0: weights}, None)))).first()
+        return 2 * error + penalty * (weights[1:] ** 2).sum()
+
+    return min(stalled, np.array([OWN_CONSTANT * constant, *slopes]), key=objective)
 
 
 # The settings of the production model.

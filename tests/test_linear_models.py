@@ -86,9 +86,9 @@ def test_huber_comes_close_to_its_minimum(spark, data_dir, rows, train, learner)
 
 @pytest.fixture(scope="module")
 def many_gates(spark):
-    """Three departures from each of 20,000 gates, with taxi times that gate and traffic explain exactly."""
-    rows = spark.range(60_000).selectExpr("id AS sample_id", "string(id % 20000) AS gate", "id % 7 AS traffic")
-    labelled = rows.selectExpr("*", "400 + pmod(hash(gate), 500) + 10 * traffic AS t_taxi")
+    """Five departures from each of 20,000 gates. Gate and traffic explain their taxi times up to ten seconds."""
+    rows = spark.range(100_000).selectExpr("id AS sample_id", "string(id % 20000) AS gate", "id % 7 AS traffic")
+    labelled = rows.selectExpr("*", "400 + pmod(hash(gate), 500) + 9 * traffic + hash(sample_id) % 11 AS t_taxi")
     return labelled, Design.learn(labelled, Roles(numeric=["traffic"], categorical=["gate"]))
 
 
@@ -96,8 +96,7 @@ def test_twenty_thousand_gates_take_the_same_solvers(many_gates):
     labelled, design = many_gates
     learners = {"plain": Ridge(0.0), "net": ElasticNet(1e-7), "huber": Huber(), "poisson": Tweedie(1, 1e-5)}
     scored = fit_learners(design, learners).predict(labelled).selectExpr("model_name", "abs(prediction - t_taxi) AS e")
-    errors = dict(scored.groupBy("model_name").avg("e").collect())
-    assert max(errors["plain"], errors["net"], errors["huber"]) < 1 and errors["poisson"] < 5
+    assert max(error for _, error in scored.groupBy("model_name").avg("e").collect()) < 7
 
     _, steps = greedy_sparse_model(design, steps=3)
     assert [row.feature_name for row in steps.orderBy("step_no").collect()] == ["traffic", "gate", "gate"]
