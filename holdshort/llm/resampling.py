@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdshort.llm.slabs import cut_at, flattened, map_slabs, slabs_of, utf8
+from holdshort.llm.slabs import cut_at, flattened, limit_arrow_batches, map_slabs, release_memory, slabs_of, utf8
 from holdshort.operators.lookups import broadcast_if_small
 from holdshort.operators.ranking import ranked
 from holdshort.session import checkpointed
@@ -58,6 +58,7 @@ def _count_ngrams(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         ngrams, rows = hashed_ngrams(slab["text"], buckets)
         raw += np.bincount(ngrams, minlength=buckets)
         target += np.bincount(ngrams[np.asarray(slab["in_target"])[rows]], minlength=buckets)
+    release_memory()
     used = np.flatnonzero(raw)
     yield pa.record_batch({"bucket": used, "raw": raw[used], "target": target[used]})
 
@@ -90,6 +91,7 @@ class ImportanceResampler:
 
     def log_ratios(self, docs: DataFrame, labels: DataFrame) -> np.ndarray:
         """Per bucket, the log of its probability in the target over that in the corpus; zero without a target."""
+        limit_arrow_batches()
         good = labels.where("quality = 1").select("doc_id").distinct()
         target = good.orderBy(F.xxhash64("doc_id", F.lit(self.seed))).limit(self.max_target_documents)
         marked = docs.select("doc_id", utf8("text").alias("text")).join(

@@ -7,12 +7,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLAB_BYTES = 2 << 20
 
-Converter = Callable[[pa.Array], pa.Array | pa.ChunkedArray]
+# From a slab to one result per row, in one array or in consecutive parts.
+Converter = Callable[[pa.Array], pa.Array | Iterator[pa.Array]]
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def utf8(text: Column | str) -> Column:
@@ -66,14 +69,51 @@ def slabs_of(values: pa.Array, slab_bytes: int = SLAB_BYTES) -> Iterator[slice]:
     return slab_slices(flattened(values)[1], slab_bytes)
 
 
+def limit_arrow_batches() -> None:
+    """Have Spark send texts to Python a few megabytes at a time, unless the session says otherwise.
+
+    Its default of 10,000 rows per batch ties up hundreds of megabytes outside an executor's heap.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, 2 * SLAB_BYTES)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system at the end of a task, since its worker lives on beside the next ones."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _gathered(batches: Iterator[pa.Array], slab_bytes: int) -> Iterator[pa.Array]:
+    """Cut and join batches into slabs."""
+    held = []
+
+    def drain() -> pa.Array:
+        slab, held[:] = pa.concat_arrays(held), []
+        return slab
+
+    for part in (batch[rows] for batch in batches for rows in slabs_of(batch)):
+        if held and sum(earlier.nbytes for earlier in held) + part.nbytes > slab_bytes:
+            yield drain()
+        held.append(part)
+    if held:
+        yield drain()
+
+
 def map_slabs(values: Column, start: Callable[[], Converter], result_type: str, slab_bytes: int = SLAB_BYTES) -> Column:
     """Convert a non-null binary column slab by slab. Each task calls ``start`` once to get its converter."""
 
-    def convert_slabs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def converted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         convert = None
-        for batch in batches:
+        for slab in _gathered(batches, slab_bytes):
             convert = convert or start()
-            for rows in slabs_of(batch, slab_bytes):
-                yield from pa.chunked_array(convert(batch[rows])).chunks
+            result = convert(slab)
+            yield from [result] if isinstance(result, pa.Array) else result
+
+    def convert_slabs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from converted(batches)
+        release_memory()
 
+    limit_arrow_batches()
     return F.arrow_udf(convert_slabs, result_type)(values)

@@ -11,6 +11,7 @@ import json
 import os
 import string
 from array import array
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import batched
 from pathlib import Path
@@ -22,7 +23,7 @@ from pyspark.sql import Column
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from holdshort.llm.slabs import SLAB_BYTES, Converter, cut_at, decoded, flattened, joined, map_slabs, slabs_of, utf8
+from holdshort.llm.slabs import SLAB_BYTES, cut_at, decoded, flattened, joined, map_slabs, slabs_of, utf8
 
 ID_BYTES = 4
 ENCODING_SLAB_BYTES = 32 << 20
@@ -61,8 +62,8 @@ def chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
-def encode_by_chunks(encode: Converter, texts: pa.Array) -> pa.ChunkedArray:
-    """The packed ids of ``texts``, from one call that ``encode``s their distinct chunks.
+def encode_by_chunks(encode: Callable[[pa.Array], pa.Array], texts: pa.Array) -> Iterator[pa.Array]:
+    """The packed ids of ``texts`` in parts, from one call that ``encode``s their distinct chunks.
 
     Chunks are found a small slab at a time, to save memory. They are encoded in sorted order, which is a third
     quicker because neighbours then need the same merges.
@@ -76,7 +77,7 @@ def encode_by_chunks(encode: Converter, texts: pa.Array) -> pa.ChunkedArray:
     slabs = pa.chunked_array(slabs).unify_dictionaries().chunks
     order = pc.sort_indices(slabs[0].dictionary)
     ids = encode(slabs[0].dictionary.take(order)).take(np.argsort(order))
-    return pa.chunked_array([joined(ids.take(slab.indices), bounds) for slab, bounds in zip(slabs, firsts)])
+    return (joined(ids.take(slab.indices), bounds) for slab, bounds in zip(slabs, firsts, strict=True))
 
 
 def _splits_into_chunks(definition: dict) -> bool:
@@ -131,10 +132,10 @@ def token_ids(text: Column | str, tokenizer_path: str | Path, end_id: int, *, as
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     in_chunks, end = _splits_into_chunks(json.loads(definition)), end_id.to_bytes(ID_BYTES, "little")
 
-    def convert(encoder: _Encoder, texts: pa.Array) -> pa.ChunkedArray:
-        parts = encode_by_chunks(encoder.chunks, texts).chunks if in_chunks else [encoder.whole(texts)]
+    def convert(encoder: _Encoder, texts: pa.Array) -> Iterator[pa.Array]:
+        parts = encode_by_chunks(encoder.chunks, texts) if in_chunks else [encoder.whole(texts)]
         ended = (pc.binary_join_element_wise(ids, end, b"") for ids in parts)
-        return pa.chunked_array(list(map(unpacked, ended) if as_array else ended))
+        return map(unpacked, ended) if as_array else ended
 
     return map_slabs(
         utf8(text),

@@ -44,7 +44,8 @@ def test_each_distinct_chunk_is_encoded_once_across_slabs():
         asked.extend(chunks.to_pylist())
         return pa.array([chunk.upper() for chunk in chunks.to_pylist()])
 
-    assert encode_by_chunks(shout, pa.array(texts)).to_pylist() == [text.upper() for text in texts]
+    parts = encode_by_chunks(shout, pa.array(texts))
+    assert [ids for part in parts for ids in part.to_pylist()] == [text.upper() for text in texts]
     assert asked == [b" three", b" two", b".", b"one"]
 
 
