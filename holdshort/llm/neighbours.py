@@ -88,8 +88,8 @@ def _tile_hits(queries: Block, candidates: Block, k: int) -> Iterator[dict]:
 
 def _merge_hits(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """Stream hits that are ordered by query through a heap of the ``k`` best."""
-    nearest = []
-    for query_id, tiles in groupby((row for batch in batches for row in batch.to_pylist()), lambda row: row["query_id"]):
+    rows, nearest = (row for batch in batches for row in batch.to_pylist()), []
+    for query_id, tiles in groupby(rows, lambda row: row["query_id"]):
         hits = ((-score, vec_id) for tile in tiles for score, vec_id in zip(tile["scores"], tile["vec_ids"]))
         nearest += [
             {"query_id": query_id, "rank": rank, "vec_id": vec_id, "score": -negated}

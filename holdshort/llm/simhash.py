@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from holdshort.llm.slabs import as_bytes, map_slabs, slab_slices, utf8
 from holdshort.operators.dedup import top_per_key, union_all
 from holdshort.operators.graph import connected_components
-from holdshort.operators.lookups import broadcast_if_small, local_table
-from holdshort.session import checkpointed
+from holdshort.operators.lookups import broadcast_if_small
+from holdshort.session import checkpointed, in_tasks_for
 
 BITS = 64
 HASH_SEED = 42
@@ -123,20 +123,24 @@ class SimHash:
         free, sections = [1 << bit for bit in range(BITS) if not mask >> bit & 1], self.max_distance + 1
         return [mask | _signed(sum(free[section::sections])) for section in range(sections)]
 
-    def _cells(self, nodes: DataFrame) -> DataFrame:
+    def _cells(self, nodes: DataFrame, n_nodes: int) -> DataFrame:
         """The ``nodes`` of every cell that has from two to ``cell_size`` of them."""
-        cell, settled = ["mask", "value"], []
-        members, masks = nodes.withColumn("mask", F.lit(0)), [0]
-        while masks:
-            splits = [(mask, finer) for mask in masks for finer in self._finer_masks(mask)]
-            members = members.join(local_table(nodes.sparkSession, splits, "mask long, finer long"), "mask")
-            members = members.selectExpr("node", "finer AS mask", "node.fingerprint & finer AS value")
-            members = checkpointed(members.distinct()) if settled else members
-            crowded = broadcast_if_small(members.groupBy(*cell).count().where(F.col("count") > self.cell_size))
+        cell, settled, n_placed = ["mask", "value"], [], 0
+        members, members_by_mask = nodes.withColumn("mask", F.lit(0)), {0: n_nodes}
+        while members_by_mask:
+            masks, size = list(members_by_mask), sum(members_by_mask.values()) * (self.max_distance + 1)
+            splits = F.map_from_arrays(F.lit(masks), F.lit([self._finer_masks(mask) for mask in masks]))
+            members = members.select("node", F.explode(splits[F.col("mask")]).alias("mask"))
+            members = members.selectExpr("*", "node.fingerprint & mask AS value")
+            members = checkpointed(in_tasks_for(members.distinct(), size)) if settled else members
+
+            counts = in_tasks_for(members.groupBy(*cell).count(), size)
+            crowded = broadcast_if_small(counts.where(F.col("count") > self.cell_size))
             settled.append(members.join(crowded, cell, "left_anti"))
-            members = members.join(crowded, cell, "left_semi")
-            masks = [row.mask for row in crowded.select("mask").distinct().collect()]
-        return union_all(*settled).groupBy(*cell).agg(F.collect_list("node").alias("nodes")).where("size(nodes) > 1")
+            members, n_placed = members.join(crowded, cell, "left_semi"), n_placed + size
+            members_by_mask = dict(crowded.groupBy("mask").sum("count").coalesce(1).collect())
+        cells = union_all(*settled).groupBy(*cell).agg(F.collect_list("node").alias("nodes"))
+        return in_tasks_for(cells.where("size(nodes) > 1"), n_placed)
 
     def components(self, docs: DataFrame) -> DataFrame:
         """Per row ``doc_id``, ``fingerprint``, ``component_id`` and whether the row ``is_first`` of its component.
@@ -151,10 +155,11 @@ class SimHash:
         salted = prints.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)))
         node = F.struct(F.min("doc_id").alias("doc_id"), "fingerprint").alias("node")
         equal = salted.dropna(subset="doc_id").groupBy("fingerprint")
-        nodes = checkpointed(equal.agg(node, F.collect_set("salt").alias("salts")))
+        nodes = checkpointed(in_tasks_for(equal.agg(node, F.collect_set("salt").alias("salts")), prints.count()))
 
         pivots = np.array([xxhash.xxh64_intdigest(b"pivot", number) for number in range(self.pivots)], np.uint64)
-        links = self._cells(nodes.select("node")).mapInArrow(partial(_links, pivots, self.max_distance), _LINKS)
+        cells = self._cells(nodes.select("node"), nodes.count())
+        links = cells.mapInArrow(partial(_links, pivots, self.max_distance), _LINKS)
         roots = nodes.join(connected_components(links, []), "node", "left").select(
             "fingerprint", F.explode("salts").alias("salt"), F.coalesce("root", "node").alias("root")
         )

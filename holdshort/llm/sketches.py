@@ -62,7 +62,8 @@ class BottomK:
         """One merged ``sketch`` per key, null keys included. A task ships at most ``size`` hashes to a key's merge."""
         hashes = parts.select(F.struct(*keys).alias("key"), F.explode_outer(sketch).alias("hash")).distinct()
         smallest = top_places(hashes, ["key"], [F.asc_nulls_last("hash")], self.size)
-        return smallest.groupBy("key").agg(F.sort_array(F.collect_list("hash")).alias("sketch")).select("key.*", "sketch")
+        merged = smallest.groupBy("key").agg(F.sort_array(F.collect_list("hash")).alias("sketch"))
+        return merged.select("key.*", "sketch")
 
     def resemblance(self, left: Column, right: Column) -> Column:
         """The estimated share of all shingles of two texts that both have; 1 if neither has any."""

@@ -22,7 +22,7 @@ LAYOUTS = {
     + "</section></main>",
     "clutter inside": f'<article>{BODY}<div class="ad">Buy</div><form><label>Mail</label><input></form>'
     f"<ul>{LINKS}</ul><p hidden>{NOISE}</p><button>Share</button></article>",
-    "misleading wrapper": f'<form><div class="has-sidebar"><div>{BODY}</div><div role="navigation">Up</div></div></form>',
+    "named wrapper": f'<form><div class="has-sidebar"><div>{BODY}</div><div role="navigation">Up</div></div></form>',
     "layout table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>Copyright, all of it</table>",
     "bare body": f"<html><head><title>Tab</title><style>p {{}}</style></head><body>{BODY}</body></html>",
     "scripts and remarks": f'<script>var end = "</p><p>";</script><!-- <p>{NOISE}</p> --><![if x]><div>{BODY}</div>',

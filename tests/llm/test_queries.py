@@ -63,7 +63,8 @@ def test_packing_has_every_piece_and_little_padding(spark, data_dir, docs):
 
 
 def test_quality_agrees_with_the_labels(spark, data_dir):
-    judged = queries.document_quality(spark, data_dir).join(queries.read_corpus_table(spark, data_dir, "labels"), "doc_id")
+    labels = queries.read_corpus_table(spark, data_dir, "labels")
+    judged = queries.document_quality(spark, data_dir).join(labels, "doc_id")
     assert judged.selectExpr("avg(int(keep = (quality = 1)))").first()[0] > 0.97
 
 

@@ -48,7 +48,8 @@ def test_pivots_discard_no_close_pair(max_distance):
     prints, cells = rng.integers(0, 2**64, 8, np.uint64).repeat(50) ^ flips, rng.integers(0, 3, 400)
     batches = close_pairs(cells, prints, rng.integers(0, 2**64, 16, np.uint64), max_distance)
     is_close = (np.bitwise_count(prints[:, None] ^ prints) <= max_distance) & (cells[:, None] == cells)
-    assert sorted(sorted(pair) for batch in batches for pair in zip(*batch)) == np.argwhere(np.triu(is_close, 1)).tolist()
+    found = sorted(sorted(pair) for batch in batches for pair in zip(*batch))
+    assert found == np.argwhere(np.triu(is_close, 1)).tolist()
 
 
 @pytest.mark.parametrize("cell_size", [2_048, 24], ids=["roomy cells", "crowded cells"])

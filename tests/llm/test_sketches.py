@@ -46,7 +46,7 @@ def test_short_texts_are_compared_exactly(table):
 
 def test_estimates_for_long_texts_are_close(table):
     words = prose(1, 12_000).split()
-    pairs = [(start, " ".join(words[:4_000]), " ".join(words[start : start + 7_000])) for start in range(0, 5_000, 1_000)]
+    pairs = [(n, " ".join(words[:4_000]), " ".join(words[n : n + 7_000])) for n in range(0, 5_000, 1_000)]
     for (_, a, b), (_, resemblance, containment, distinct) in zip(pairs, estimates(table(pairs, PAIRS), BottomK(512))):
         a, b = shingles(a), shingles(b)
         assert resemblance == pytest.approx(len(a & b) / len(a | b), abs=0.07)
