@@ -107,12 +107,19 @@ def prepare_lapack(spark: SparkSession) -> None:
         spark._jvm.org.netlib.lapack.Dlamch.dlamch("e")
 
 
-def with_own_constant(encoded: DataFrame, start: Column) -> DataFrame:
-    """Put ``OWN_CONSTANT`` in column ``start``, and a row's other columns after it."""
+def stacked(encoded: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
+    """Give each fit so many columns of its own in one block-diagonal matrix, the first of them ``OWN_CONSTANT``."""
+    start = per_fit(dict(zip(sizes, accumulate(sizes.values(), initial=0))), "int", "fit")
     indices = F.array_prepend(F.transform("indices", lambda index: index + start + 1), start)
     return encoded.withColumns({"indices": indices, "values": F.array_prepend("values", OWN_CONSTANT)})
 
 
+def unstacked(model: LinearRegressionModel, sizes: Mapping[int, int]) -> dict[int, np.ndarray]:
+    """Each fit's weights, the intercept first, from a regression on ``stacked`` rows."""
+    intercept, blocks = model.intercept, np.split(model.coefficients.toArray(), list(accumulate(sizes.values())))
+    return {fit: np.append(intercept + OWN_CONSTANT * block[0], block[1:]) for fit, block in zip(sizes, blocks)}
+
+
 def regress(rows: DataFrame, n_rows: int, width: int, tolerance: float, **settings) -> LinearRegressionModel:
     """MLlib's ``LinearRegression`` on encoded rows with a ``target`` and a ``weight``.
 
@@ -154,9 +161,7 @@ def least_squares(
     if not design.training:
         return {}
     widths = {fit: 1 + design.preprocessor.width(fit) for fit in design.training}
-    starts = dict(zip(widths, accumulate(widths.values(), initial=0)))
     rows = design.encoded.withColumns({"target": F.coalesce(target).cast("double"), "weight": F.lit(weight)})
-    rows = with_own_constant(rows, per_fit(starts, "int", "fit"))
 
     # MLlib averages its loss over the total weight, and divides its L2 term by the targets' sample deviation.
     # The terms are rounded so that the order in which these sums are taken does not reach the solver.
@@ -168,7 +173,4 @@ def least_squares(
 
     n_rows = sum(labels.rows for labels in design.training.values())
     penalty = {"regParam": l1 + l2, "elasticNetParam": l1 and l1 / (l1 + l2)}
-    model = regress(rows, n_rows, sum(widths.values()), tolerance, **penalty)
-    intercept, stacked = model.intercept, model.coefficients.toArray()
-    blocks = {fit: stacked[starts[fit] :][: widths[fit]] for fit in widths}
-    return {fit: np.append(intercept + OWN_CONSTANT * block[0], block[1:]) for fit, block in blocks.items()}
+    return unstacked(regress(stacked(rows, widths), n_rows, sum(widths.values()), tolerance, **penalty), widths)

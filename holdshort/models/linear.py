@@ -12,19 +12,19 @@ from functools import partial
 from typing import Protocol
 
 import numpy as np
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.columns import ALL_FEATURES, LABEL, Roles
 from holdshort.models.design import (
-    OWN_CONSTANT,
-    TOLERANCE,
     ConvergenceError,
     Design,
     least_squares,
     linear_predictor,
     regress,
-    with_own_constant,
+    stacked,
+    unstacked,
 )
 from holdshort.models.encoding import Preprocessor
 from holdshort.models.fits import Labels, fit_id, per_fit
@@ -113,52 +113,60 @@ class Huber:
     """Squared errors up to ``epsilon`` scales and absolute ones beyond, plus ``alpha`` times the squared weights.
 
     The scale is estimated along with the weights (Owen, "A robust hybrid of lasso and ridge regression", 2007).
-    Every fit has a scale of its own, so fits run side by side rather than stacked.
+    Every fit has a scale of its own, so fits run side by side rather than stacked. The solver stops once twenty
+    iterations have gained less than ``tolerance`` of the starting loss.
     """
 
     alpha: float = 0.0001
     epsilon: float = 1.35
-    tolerance: float = 1e-5
+    tolerance: float = 1e-4
 
     def fit(self, design: Design) -> dict[int, np.ndarray]:
-        fits = [partial(self._fit_one, design, fit) for fit in design.training]
-        return dict(zip(design.training, concurrently(design.encoded.sparkSession, fits), strict=True))
-
-    def _fit_one(self, design: Design, fit: int) -> np.ndarray:
-        labels, width = design.training[fit], design.preprocessor.width(fit)
-        unit = abs(labels.mean) / _UNITS_PER_MEAN or 1.0
-        rows = design.encoded.where(F.col("fit") == fit)
-        rows = rows.withColumns({"target": (F.col(LABEL) - labels.mean) / unit, "weight": F.lit(1.0)})
-        epsilon, penalty = max(self.epsilon, LEAST_EPSILON), self.alpha * unit / labels.rows
-
-        model = regress(rows, labels.rows, width, self.tolerance, loss="huber", epsilon=epsilon, regParam=penalty)
-        weights = np.append(model.intercept, model.coefficients.toArray())
-        if model.scale < _LEAST_SCALE:
-            weights = _least_absolute(rows, labels.rows, penalty / epsilon, weights)
-        return np.append(unit * weights[0] + labels.mean, unit * weights[1:])
-
-
-def _least_absolute(rows: DataFrame, n_rows: int, penalty: float, stalled: np.ndarray) -> np.ndarray:
-    """The weights for twice the mean absolute error plus ``penalty * w²``, which is Huber's loss at a scale of zero.
+        means = {fit: labels.mean for fit, labels in design.training.items()}
+        unit = max(map(abs, means.values()), default=0) / _UNITS_PER_MEAN or 1.0
+        target = (F.col(LABEL) - per_fit(means, "double", "fit")) / unit
+        rows = design.encoded.withColumns({"target": target, "weight": F.lit(1.0)})
+        epsilon, alpha = max(self.epsilon, LEAST_EPSILON), self.alpha * unit
+
+        def fit_one(fit: int) -> LinearRegressionModel:
+            n_rows, own = design.training[fit].rows, rows.where(F.col("fit") == fit)
+            settings = {"loss": "huber", "epsilon": epsilon, "regParam": alpha / n_rows}
+            return regress(own, n_rows, design.preprocessor.width(fit), self.tolerance, **settings)
+
+        models = dict(zip(means, concurrently(rows.sparkSession, [partial(fit_one, fit) for fit in means])))
+        weights = {fit: np.append(model.intercept, model.coefficients.toArray()) for fit, model in models.items()}
+        if stalled := {fit: weights[fit] for fit, model in models.items() if model.scale < _LEAST_SCALE}:
+            collapsed = rows.where(F.col("fit").isin(list(stalled)))
+            weights |= _least_absolute(collapsed, alpha / epsilon, stalled, self.tolerance / 100)
+        return {fit: np.append(unit * own[0] + means[fit], unit * own[1:]) for fit, own in weights.items()}
+
+
+def _least_absolute(
+    rows: DataFrame, alpha: float, stalled: Mapping[int, np.ndarray], tolerance: float
+) -> dict[int, np.ndarray]:
+    """Per fit, the weights for twice the absolute errors plus ``alpha * w²``, which is Huber's loss at scale zero.
 
     The scale collapses when there are few rows per column, and the solver may then have ``stalled`` a percent short.
     This fit keeps the loss smooth: one heavy row without features, whose error no weight can change, holds the scale.
+    All fits share that scale, so they can be stacked. Each keeps the better of its two solutions.
     """
+    sizes, n_rows = {fit: len(weights) for fit, weights in stalled.items()}, rows.count()
     anchor = local_table(
         rows.sparkSession,
         [([], [], _LEAST_SCALE, _ANCHOR_WEIGHT * n_rows)],
         "indices array<int>, values array<double>, target double, weight double",
     )
-    anchored = union_all(with_own_constant(rows, F.lit(0)), anchor)
-    settings = {"epsilon": _ANCHOR_EPSILON, "regParam": penalty * _ANCHOR_EPSILON / (1 + _ANCHOR_WEIGHT)}
-    model = regress(anchored, n_rows, len(stalled), TOLERANCE, loss="huber", fitIntercept=False, **settings)
-    constant, *slopes = model.coefficients.toArray()
+    penalty = alpha * _ANCHOR_EPSILON / (1 + _ANCHOR_WEIGHT) / n_rows
+    settings = {"loss": "huber", "fitIntercept": False, "epsilon": _ANCHOR_EPSILON, "regParam": penalty}
+    anchored = union_all(stacked(rows, sizes), anchor)
+    smooth = unstacked(regress(anchored, n_rows, sum(sizes.values()), tolerance, **settings), sizes)
 
-    def objective(weights: np.ndarray) -> float:
-        (error,) = rows.agg(F.avg(F.abs(F.col("target") - linear_predictor({0: weights}, None)))).first()
-        return 2 * error + penalty * (weights[1:] ** 2).sum()
+    def objectives(weights: Mapping[int, np.ndarray]) -> dict[int, float]:
+        errors = rows.groupBy("fit").agg(F.sum(F.abs(F.col("target") - linear_predictor(weights, "fit")))).collect()
+        return {fit: 2 * error + alpha * (weights[fit][1:] ** 2).sum() for fit, error in errors}
 
-    return min(stalled, np.array([OWN_CONSTANT * constant, *slopes]), key=objective)
+    before, after = objectives(stalled), objectives(smooth)
+    return {fit: smooth[fit] if after[fit] < before[fit] else stalled[fit] for fit in stalled}
 
 
 # The settings of the production model.
