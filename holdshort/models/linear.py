@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from holdshort.columns import ALL_FEATURES, LABEL, Roles
 from holdshort.models.design import (
+    TOLERANCE,
     ConvergenceError,
     Design,
     least_squares,
@@ -63,7 +64,8 @@ class Ridge:
     alpha: float = 1.0
 
     def fit(self, design: Design) -> dict[int, np.ndarray]:
-        return least_squares(design, self.alpha)
+        # Only the penalty settles collinear columns. That gains the objective little, but matters on unseen rows.
+        return least_squares(design, self.alpha, tolerance=TOLERANCE / 100 if self.alpha else TOLERANCE)
 
 
 @dataclass(frozen=True)
