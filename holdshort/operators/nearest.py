@@ -1,15 +1,17 @@
 """Exact nearest-point lookup against a set of fixed targets, without a distance limit."""
 
+import json
 import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from holdshort.operators.dedup import top_per_key
+from holdshort.operators.dedup import top_per_key, union_all
+from holdshort.operators.ranking import ranked
 from holdshort.session import checkpointed
 
 TARGETS_PER_TASK = 500_000
@@ -27,41 +29,65 @@ def nearest_point_join(
     """For each probe, its keys, the keys of the closest target and their ``distance``.
 
     Both sides have unique keys and ``x`` and ``y`` that are not null. Ties go to the least target keys. Up to
-    ``targets_per_task`` targets are broadcast. More are dealt into shards, and the best shard wins per probe.
+    ``targets_per_task`` targets are broadcast. More are cut into strips of that size from west to east. A probe
+    searches the closest strip, and then only those others that come as near as the target it found there.
     """
     targets = checkpointed(top_per_key(targets.select(*target_keys, "x", "y"), ["x", "y"], target_keys))
     probes = probes.select(*probe_keys, "x", "y")
-    fields = [*(probes.schema[key] for key in probe_keys), *(targets.schema[key] for key in target_keys)]
+    fields = [*probes.schema, *(targets.schema[key] for key in target_keys)]
     schema = StructType([*fields, StructField("distance", DoubleType())])
     preference = [(key, "ascending") for key in target_keys]
 
     def snap(points: pa.Table, candidates: pa.Table) -> pa.Table:
         points = points if candidates.num_rows else points.slice(0, 0)
         index, distance = _closest(_coordinates(points), _coordinates(candidates))
-        columns = [*points.select(probe_keys).columns, *candidates.select(target_keys).take(index).columns, distance]
-        return pa.table(columns, schema.names)
+        found = candidates.select(target_keys).take(index)
+        return pa.table([*points.select([*probe_keys, "x", "y"]).columns, *found.columns, distance], schema.names)
 
-    shards = math.ceil(targets.count() / targets_per_task)
-    if shards <= 1:
+    if targets.count() <= targets_per_task:
         shared = probes.sparkSession.sparkContext.broadcast(targets.toArrow().sort_by(preference))
 
         def snap_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for points in _larger_batches(batches):
                 yield from snap(points, shared.value).to_batches()
 
-        return probes.mapInArrow(snap_batches, schema)
+        return probes.mapInArrow(snap_batches, schema).drop("x", "y")
 
-    slices = max(math.ceil(probes.count() / PROBES_PER_TASK), 1)
-    left = _deal(probes, probe_keys, "slice", slices, "shard", shards).groupBy("slice", "shard")
-    right = _deal(targets, target_keys, "shard", shards, "slice", slices).groupBy("slice", "shard")
-    best = left.cogroup(right).applyInArrow(lambda points, shard: snap(points, shard.sort_by(preference)), schema)
-    return top_per_key(best, probe_keys, ["distance", *target_keys])
+    strip = F.expr(f"int(rank DIV {targets_per_task}) AS strip")
+    strips = checkpointed(ranked(targets, [], ["x", "y"]).select(*targets.columns, strip))
 
+    def search(visits: DataFrame) -> DataFrame:
+        meetings = _meetings(checkpointed(visits), strips, probe_keys)
+        return meetings.applyInArrow(lambda points, own: snap(points, own.sort_by(preference)), schema)
 
-def _deal(df: DataFrame, keys: Sequence[str], own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-    """Hash rows into ``n_own`` parts and copy each part to all ``n_other`` parts of the other side."""
-    copies = df.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-    return copies.withColumn(own, F.pmod(F.hash(*keys), n_own))
+    gaps = _gaps_to_strips(strips)
+    closest = checkpointed(search(probes.withColumn("strip", F.array_min(gaps).strip)))
+    rivals = F.filter(F.sort_array(gaps), lambda other, place: (place > 0) & (other.gap <= F.col("distance")))
+    others = search(closest.select(*probes.columns, F.explode(rivals.strip).alias("strip")))
+    return top_per_key(union_all(closest, others).drop("x", "y"), probe_keys, ["distance", *target_keys])
+
+
+def _gaps_to_strips(strips: DataFrame) -> Column:
+    """For the point ``x``, ``y``: an array with each ``strip`` and the ``gap`` to its bounding box."""
+    corners = F.array(F.min("x"), F.max("x"), F.min("y"), F.max("y"))
+    boxes = json.dumps([box for _, box in sorted(strips.groupBy("strip").agg(corners).collect())])
+
+    def gap(box: Column, strip: Column) -> Column:
+        across = F.greatest(box[0] - F.col("x"), F.col("x") - box[1], F.lit(0.0))
+        along = F.greatest(box[2] - F.col("y"), F.col("y") - box[3], F.lit(0.0))
+        return F.struct(F.sqrt(across * across + along * along).alias("gap"), strip.alias("strip"))
+
+    return F.transform(F.from_json(F.lit(boxes), "array<array<double>>"), gap)
+
+
+def _meetings(visits: DataFrame, strips: DataFrame, probe_keys: Sequence[str]) -> PandasCogroupedOps:
+    """Pair each strip's targets with the probes that visit it, which are dealt into slices where they are many."""
+    counts = dict(visits.groupBy("strip").count().collect())
+    needed = [math.ceil(counts.get(strip, 0) / PROBES_PER_TASK) for strip in range(max(counts, default=0) + 1)]
+    slices = F.get(F.from_json(F.lit(json.dumps(needed)), "array<int>"), "strip")
+    sliced = visits.withColumn("slice", F.pmod(F.hash(*probe_keys), slices))
+    copies = strips.where(slices > 0).withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return sliced.groupBy("strip", "slice").cogroup(copies.groupBy("strip", "slice"))
 
 
 def _larger_batches(batches: Iterator[pa.RecordBatch], rows: int = 200_000) -> Iterator[pa.Table]:
