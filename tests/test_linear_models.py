@@ -60,16 +60,16 @@ def test_least_squares(spark, data_dir, rows, train, problem):
 
 def test_ridge_lasso_and_elastic_net(spark, data_dir, rows, train, design, problem):
     result = by_sample(linear.penalized_linear_models(spark, data_dir), rows)
-    assert rms(result.ridge - design @ dense.ridge(*problem, 1.0)) < 0.5
-    assert rms((result.lasso - design @ dense.elastic_net(*problem, 1.0, 0.0))[train]) < 0.5
-    assert rms(result.elastic_net - design @ dense.elastic_net(*problem, 0.5, 0.5)) < 0.5
+    assert rms(result.ridge - design @ dense.ridge(*problem, 1.0)) < 0.1
+    assert rms((result.lasso - design @ dense.elastic_net(*problem, 1.0, 0.0))[train]) < 0.1
+    assert rms(result.elastic_net - design @ dense.elastic_net(*problem, 0.5, 0.5)) < 0.1
 
 
 def test_generalized_models(spark, data_dir, rows, train, design, problem):
     result = by_sample(linear.generalized_linear_models(spark, data_dir), rows)
-    assert rms(result.tweedie - design @ dense.ridge(*problem, train.sum())) < 0.5
-    assert rms(result.poisson - np.exp(design @ dense.log_link(*problem, 1))) < 0.5
-    assert rms(result.gamma - np.exp(design @ dense.log_link(*problem, 2))) < 0.5
+    assert rms(result.tweedie - design @ dense.ridge(*problem, train.sum())) < 0.1
+    assert rms(result.poisson - np.exp(design @ dense.log_link(*problem, 1))) < 0.25
+    assert rms(result.gamma - np.exp(design @ dense.log_link(*problem, 2))) < 0.25
 
 
 @pytest.mark.parametrize("learner", [TUNED_HUBER, Huber(), Huber(alpha=0.01, epsilon=1.05)])
@@ -174,13 +174,14 @@ def test_genetic_selection_reports_reproducible_costs_and_can_continue(spark, da
     assert search(generations=1, resume=True)[0].cost == history[-1].cost
 
 
-def test_huber_beats_the_mean_at_its_own_horizon(spark, data_dir):
+def test_huber_beats_the_mean_at_every_pair_of_horizons_once_there_are_enough_rows(spark):
+    data_dir = data_folder("sf0.1")
     predictions = linear.huber_horizon_matrix(spark, data_dir)
     result = predictions.selectExpr("*", "abs(prediction - t_taxi) AS error").toPandas()
     errors = result.groupby(["train_horizon", "horizon"]).error.agg(["mean", "count"])
     for baseline in run_sql(statement("mean_baseline_horizons"), data_dir).to_pylist():
         mae, count = errors.loc[baseline["train_horizon"], baseline["test_horizon"]]
-        assert count == baseline["n_test"] and mae < 0.95 * baseline["mae"]
+        assert count == baseline["n_test"] and mae < 0.9 * baseline["mae"]
 
 
 def test_the_backtest_has_the_folds_of_the_lookup_backtest(spark, data_dir):
