@@ -4,10 +4,11 @@ import math
 import random
 from functools import partial
 from itertools import product
+from unittest.mock import Mock
 
 import pytest
 
-from holdshort.operators import crowds, proximity
+from holdshort.operators import crowds, nearest, proximity
 from holdshort.operators.graph import connected_components
 from holdshort.operators.nearest import nearest_point_join
 from holdshort.operators.polygons import ZoneIndex, point_in_polygon_join
@@ -131,3 +132,14 @@ def test_nearest_point_has_no_distance_limit(table, targets_per_task):
         (n, *min((math.sqrt((x - a) ** 2 + (y - b) ** 2), target) for target, a, b in targets)) for n, x, y in probes
     ]
     assert rows_of(result, "probe", "distance", "target") == in_order(expected)
+
+
+def test_probes_visit_only_the_strips_within_reach(table, monkeypatch):
+    """Of ten strips, one draws most probes and is sliced. Probe -1 lies halfway between two strips."""
+    monkeypatch.setattr(nearest, "PROBES_PER_TASK", 7)
+    monkeypatch.setattr(nearest, "_meetings", meetings := Mock(wraps=nearest._meetings))
+    targets = table([(-n, float(n), 0.0) for n in range(100)], "target int, x double, y double")
+    probes = table([(-1, 59.5, 0.0), *((n, 25.0, 1.0) for n in range(30))], "probe int, x double, y double")
+    result = nearest_point_join(probes, targets, ["probe"], ["target"], targets_per_task=10)
+    assert rows_of(result) == [(-1, -60, 0.5), *((n, -25, 1.0) for n in range(30))]
+    assert [call.args[0].count() for call in meetings.call_args_list] == [31, 1]
