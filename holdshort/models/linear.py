@@ -140,9 +140,24 @@ class Huber:
         if stalled := {fit: weights[fit] for fit, model in models.items() if model.scale < _LEAST_SCALE}:
             collapsed = rows.where(F.col("fit").isin(list(stalled)))
             weights |= _least_absolute(collapsed, alpha / epsilon, stalled, self.tolerance / 100)
+        weights = {fit: _centred(own, design.preprocessor.block_sizes(fit)) for fit, own in weights.items()}
         return {fit: np.append(unit * own[0] + means[fit], unit * own[1:]) for fit, own in weights.items()}
 
 
+def _centred(weights: np.ndarray, block_sizes: Sequence[int]) -> np.ndarray:
+    """Move the mean weight of each feature's categories into the intercept, as the penalty does at the minimum.
+
+    No training row's prediction changes, so the solver stops long before. Rows with an unseen category depend on it.
+    """
+    centred, first = weights.copy(), len(weights) - sum(block_sizes)
+    for size in filter(None, block_sizes):
+        shift = centred[first : first + size].mean()
+        centred[first : first + size] -= shift
+        centred[0] += shift
+        first += size
+    return centred
+
+
 def _least_absolute(
     rows: DataFrame, alpha: float, stalled: Mapping[int, np.ndarray], tolerance: float
 ) -> dict[int, np.ndarray]:
