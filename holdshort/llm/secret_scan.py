@@ -2,7 +2,7 @@
 
 Long runs of key characters are candidates. A window slides over each stretch of one character class, and its Shannon
 entropy is kept current from the counts of the characters that enter and leave. A stretch is a secret if any window is
-about as disordered as random text of that class, unless the allow-list explains the candidate.
+about as disordered as random text of that class. Parts of a candidate that the allow-list explains are left out.
 """
 
 import math
@@ -57,15 +57,18 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_base36", "0-9A-Z", 20, 3.5),
     CharacterClass("entropy_base64", "0-9A-Za-z+/_-", 20, 3.75),
 )
-# Candidates that look random but are no secrets; a pattern may match anywhere in one.
+# Opens a pattern that leaves to entropy any run of 20 letters of one case, with or without digits among them.
+_KEYLESS = r"^(?!.*?(?![0-9]{20})(?:[0-9A-Z]{20}|[0-9a-z]{20}))"
+# What looks random but is no secret. A match explains a candidate only up to the nearest separator on either side.
 ALLOW_LIST = (
-    r"^[^0-9]*$|^[^A-Za-z]*$",  # words and numbers
-    r"^(?:[A-Z]?[a-z]{3,}+|[A-Z]{3,}+|[0-9]++|[A-Za-z]{0,2}+[0-9]*+[+/_-]++)++$",  # names and paths made of both
-    r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}",  # UUIDs
-    r"^sha(?:256|384|512)-",  # integrity digests of web resources
+    _KEYLESS + r"(?:[^0-9]*|[^A-Za-z]*)$",  # words and numbers
+    _KEYLESS + r"(?:[A-Z]?[a-z]{3,}+|[A-Z]{3,}+|[0-9]++|[A-Za-z]{0,2}+[0-9]*+[+/_-]++)++$",  # names and paths of both
+    r"(?i)(?<![0-9a-z]{20})[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-z]{20})",  # UUIDs with no key attached
+    r"^sha(?:256-.{1,43}|384-.{1,64}|512-.{1,86})",  # integrity digests of web resources
     r"(?i)example|placeholder|changeme|xxxxxx|abcdefgh|01234567|12345678",  # stand-ins and alphabets
 )
 
+_BETWEEN_SEPARATORS = re.compile("[^+/_-]+")
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
@@ -119,12 +122,30 @@ class SecretScanner:
             return
         shortest = min(window for _, _, window, _ in self.classes)
         for candidate in re.finditer(f"[{self.classes[-1].alphabet}]{{{shortest},}}", text):
-            if any(re.search(allowed, candidate[0]) for allowed in self.allow_list):
+            for part in self._unexplained(candidate, shortest):
+                for kind, alphabet, window, bits in self.classes:
+                    for stretch in re.compile(f"[{alphabet}]{{{window},}}").finditer(text, *part):
+                        if any(entropy >= bits for entropy in window_entropies(stretch[0], window)):
+                            yield Span(kind, *stretch.span())
+
+    def _unexplained(self, candidate: re.Match, shortest: int) -> Iterator[tuple[int, int]]:
+        """Where the allow-list has no explanation. What a match leaves over is judged as a candidate of its own."""
+        pending = [(candidate.start(), candidate[0])]
+        while pending:
+            offset, part = pending.pop()
+            explained = bytearray(len(part))
+            for allowed in self.allow_list:
+                for match in re.finditer(allowed, part):
+                    explained[match.start() : match.end()] = b"\1" * len(match[0])
+            if 1 not in explained:
+                yield offset, offset + len(part)
                 continue
-            for kind, alphabet, window, bits in self.classes:
-                for stretch in re.compile(f"[{alphabet}]{{{window},}}").finditer(text, *candidate.span()):
-                    if any(entropy >= bits for entropy in window_entropies(stretch[0], window)):
-                        yield Span(kind, *stretch.span())
+            for piece in _BETWEEN_SEPARATORS.finditer(part):
+                if explained.find(1, *piece.span()) >= 0:
+                    start, end = max(piece.start() - 1, 0), min(piece.end() + 1, len(part))
+                    explained[start:end] = b"\1" * (end - start)
+            for rest in re.finditer(b"\0{%d,}" % shortest, explained):
+                pending.append((offset + rest.start(), part[rest.start() : rest.end()]))
 
     def spans(self, text: Column | str) -> Column:
         """The spans of a text as an array of ``kind``, ``start`` and ``end``; empty for a null or empty text."""
