@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdshort.columns import ALL_FEATURES, LABEL, Roles
 from holdshort.models.design import Design, count_within
 from holdshort.models.evaluation import TOLERANCES
 from holdshort.models.evolution import Evolution, Genome
+from holdshort.models.fits import constant
 from holdshort.models.linear import Ridge
-from holdshort.models.products import column_products
+from holdshort.models.products import Block, column_products
 from holdshort.session import checkpointed
 
 # Percentage points of accuracy that a feature has to earn.
@@ -23,6 +25,8 @@ FEATURE_COST = 0.1
 FEATURE_SEARCH = Evolution()
 SUBSETS_PER_TASK = 10
 
+_INDICATORS_AT_ONCE = 1_024
+
 Rater = Callable[[Sequence[list[str]]], list[float]]
 
 
@@ -67,36 +71,58 @@ def _subset_rater(design: Design, validate: DataFrame) -> Rater:
 def _subset_solver(design: Design, alpha: float) -> Callable[[Sequence[list[str]]], np.ndarray]:
     """A function that spreads feature subsets over the executors and returns a row of ridge weights for each.
 
-    Every subset's equations are part of the column products of all features. The indicators of one feature exclude
-    each other, so those of the widest are eliminated beforehand and only the other columns are ever solved for.
+    Every subset's equations are part of the column products of all features. These are stored as one tile per pair
+    of features, and a subset is sent only the tiles among its own.
     """
-    spark, preprocessor = design.encoded.sparkSession, design.preprocessor
-    products = column_products(design.encoded, preprocessor.width(0))
-    owners = np.array(["", *preprocessor.column_features(0)])
-    _, widest = max(zip(preprocessor.block_sizes(0), preprocessor.categories.sizes), default=(0, None))
-    in_block = (owners == widest) & (np.arange(len(owners)) > len(preprocessor.dense_features))
-    block, rest, with_label = np.flatnonzero(in_block), np.flatnonzero(~in_block), products.column(-1)
-
-    plain = products.dense(rest, rest) + np.diag(alpha * (rest > 0))
-    cross, diagonal = products.dense(block, rest), products.diagonal()[block] + alpha
-    reduced = plain - (cross.T / diagonal) @ cross, with_label[rest] - (with_label[block] / diagonal) @ cross
-    shared = spark.sparkContext.broadcast({False: (plain, with_label[rest]), True: reduced, "cross": cross})
-
-    def ridge(names: list[str]) -> np.ndarray:
-        system, target = shared.value[widest in names]
-        used, weights = np.flatnonzero(np.isin(owners[rest], ["", *names])), np.zeros(len(owners))
-        weights[rest[used]] = np.linalg.solve(system[np.ix_(used, used)], target[used])
-        if widest in names:
-            weights[block] = (with_label[block] - shared.value["cross"] @ weights[rest]) / diagonal
-        return weights
+    preprocessor = design.preprocessor
+    # The constant and the label belong to no feature, and to every subset.
+    owners = np.array(["", *preprocessor.column_features(0), ""])
+    sizes = dict(zip(preprocessor.categories.sizes, preprocessor.block_sizes(0)))
+    is_indicator = np.arange(len(owners)) > len(preprocessor.dense_features)
+
+    owner = constant(owners.tolist(), "array<string>")
+    tiles = checkpointed(
+        column_products(design.encoded, preprocessor.width(0))
+        .where("i <= j")
+        .groupBy(owner[F.col("i")].alias("one"), owner[F.col("j")].alias("other"))
+        .agg(F.expr("sort_array(collect_list(struct(i, j, total))) AS entries"))
+        .select("one", "other", "entries.i", "entries.j", "entries.total")
+    )
 
     def solve(subsets: Sequence[list[str]]) -> np.ndarray:
-        def solve_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.append_column("weights", pa.array([ridge(subsets[n]) for n in batch["id"].to_pylist()]))
-
-        tasks = math.ceil(len(subsets) / SUBSETS_PER_TASK)
-        solved = spark.range(0, len(subsets), 1, tasks).mapInArrow(solve_share, "id long, weights array<double>")
+        def solve_one(own_tiles: pa.Table) -> pa.Table:
+            names = subsets[number := own_tiles["id"][0].as_py()]
+            widest = sorted(names, key=lambda name: sizes.get(name, 0))[-1:]
+            exclusive, used = np.isin(owners, widest) & is_indicator, np.isin(owners, ["", *names])
+            rest = np.flatnonzero(used & ~exclusive)[:-1]
+            weights = _ridge(Block.of(own_tiles, len(owners)), np.flatnonzero(exclusive), rest, alpha)
+            return pa.table({"id": [number], "weights": [weights]})
+
+        members = constant([["", *names] for names in subsets], "array<array<string>>")
+        dealt = (
+            tiles.select("*", F.posexplode(members).alias("id", "names"))
+            .where("array_contains(names, one) AND array_contains(names, other)")
+            .select("id", "i", "j", "total")
+            .repartition(math.ceil(len(subsets) / SUBSETS_PER_TASK), "id")
+        )
+        solved = dealt.groupBy("id").applyInArrow(solve_one, "id long, weights array<double>")
         return np.stack(solved.toArrow().sort_by("id")["weights"].to_numpy())
 
     return solve
+
+
+def _ridge(block: Block, exclusive: np.ndarray, rest: np.ndarray, alpha: float) -> np.ndarray:
+    """Ridge weights for the ``exclusive`` indicators of one feature and the ``rest`` of the columns; zero for others.
+
+    The indicators exclude each other, so they are eliminated beforehand and only the rest is ever solved for.
+    """
+    with_label, diagonal = block.column(-1), block.diagonal() + alpha
+    system, target = block.dense(rest, rest) + np.diag(alpha * (rest > 0)), with_label[rest]
+    for some in np.split(exclusive, range(_INDICATORS_AT_ONCE, len(exclusive), _INDICATORS_AT_ONCE)):
+        cross = block.dense(some, rest)
+        system -= (cross.T / diagonal[some]) @ cross
+        target -= (with_label[some] / diagonal[some]) @ cross
+    weights = np.zeros(block.size)
+    weights[rest] = np.linalg.solve(system, target)
+    weights[exclusive] = (with_label - block.times(weights))[exclusive] / diagonal[exclusive]
+    return weights[:-1]

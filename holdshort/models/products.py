@@ -1,11 +1,13 @@
 """The sums of products between a design's columns, which thousands of small regressions can share.
 
 Spark aggregates the products that occur, once. The searches over columns then never read the training rows again.
+The products stay a table; only the block of the columns that a regression uses ever becomes an array.
 """
 
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,14 +24,21 @@ def require_cells(cells: int, what: str) -> None:
         raise ValueError(f"{what} would take {cells:,} numbers, and the limit is {MAX_CELLS:,}")
 
 
-class Products(NamedTuple):
-    """A symmetric sparse matrix. Column 0 is the constant, the encoded ones follow, and the last is the label."""
+class Block(NamedTuple):
+    """The products among some columns, as a symmetric sparse matrix that numbers them like ``column_products``."""
 
     size: int
     rows: np.ndarray
     columns: np.ndarray
     sums: np.ndarray
 
+    @classmethod
+    def of(cls, tiles: pa.Table, size: int) -> "Block":
+        """Mirror the upper triangle, which comes as lists ``i``, ``j`` and ``total``."""
+        i, j, sums = (tiles[name].combine_chunks().flatten().to_numpy() for name in ("i", "j", "total"))
+        mirrored = i != j
+        return cls(size, np.append(i, j[mirrored]), np.append(j, i[mirrored]), np.append(sums, sums[mirrored]))
+
     def times(self, vector: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.sums * vector[self.columns], self.size)
 
@@ -48,8 +57,12 @@ class Products(NamedTuple):
         return block
 
 
-def column_products(encoded: DataFrame, width: int) -> Products:
-    """Sum the products of every two entries of a row, over all encoded rows of a matrix with ``width`` columns."""
+def column_products(encoded: DataFrame, width: int) -> DataFrame:
+    """Sum the products of every two entries of a row, over all encoded rows of a matrix with ``width`` columns.
+
+    Returns ``i``, ``j`` and ``total``, each pair in both orders. Column 0 is the constant, the encoded ones follow,
+    and the last is the label.
+    """
     indices = F.concat(F.array(F.lit(-1)), "indices", F.array(F.lit(width))).alias("index")
     values = F.concat(F.array(F.lit(1.0)), "values", F.array(F.col(LABEL).cast("double"))).alias("value")
     upper = checkpointed(
@@ -58,10 +71,7 @@ def column_products(encoded: DataFrame, width: int) -> Products:
         .selectExpr("entries", "inline(entries) AS (i, x)")
         .selectExpr("i", "x", "inline(entries) AS (j, y)")
         .where("i <= j")
-        .groupBy(F.col("i") + 1, F.col("j") + 1)
-        .agg(F.expr("sum(x * y)"))
+        .groupBy((F.col("i") + 1).alias("i"), (F.col("j") + 1).alias("j"))
+        .agg(F.expr("sum(x * y) AS total"))
     )
-    require_cells(2 * upper.count(), "the column products")
-    i, j, sums = (column.to_numpy() for column in upper.toArrow().columns)
-    mirrored = i != j
-    return Products(width + 2, np.append(i, j[mirrored]), np.append(j, i[mirrored]), np.append(sums, sums[mirrored]))
+    return upper.unionByName(upper.where("i != j").selectExpr("j AS i", "i AS j", "total"))

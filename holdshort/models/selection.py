@@ -7,14 +7,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from holdshort.columns import LABEL
 from holdshort.models.design import Design, count_within, least_squares, linear_predictor
 from holdshort.models.encoding import NULL_CATEGORY
+from holdshort.models.fits import constant
 from holdshort.models.linear import Learner, LinearModels, fit_learners
-from holdshort.models.products import Products, column_products, require_cells
+from holdshort.models.products import column_products
 from holdshort.operators.dedup import top_places
 from holdshort.operators.lookups import local_table
 from holdshort.operators.ranking import even_quantiles, ranked
@@ -101,31 +102,65 @@ def greedy_sparse_model(design: Design, steps: int | None = None) -> tuple[Linea
     path, weights = [], {}
     if design.training:
         width = design.preprocessor.width(0)
-        path, weights[0] = _pursue(column_products(design.encoded, width), steps or max(width // 10, 1))
+        path, weights[0] = _pursue(column_products(design.encoded, width), width, steps or max(width // 10, 1))
     return LinearModels.on(design, {"greedy": weights}), _describe_path(design, path)
 
 
-def _pursue(products: Products, steps: int) -> tuple[list[tuple[int, float]], np.ndarray]:
-    """Row k of ``basis`` combines the first k + 1 chosen columns into one of unit length, orthogonal to the earlier."""
-    require_cells((steps + 1) ** 2, "the basis of the chosen columns")
-    totals, squares, with_label = products.column(0), products.diagonal(), products.column(-1)
-    n_rows, variation = totals[0], squares - totals**2 / totals[0]
-    eligible = np.append(variation[:-1] > 1e-9 * squares[:-1], False) & (variation[-1] > 1e-12 * squares[-1])
+def _pursue(products: DataFrame, width: int, steps: int) -> tuple[list[tuple[int, float]], np.ndarray]:
+    """Spark picks each column, and only its products with the chosen ones are fetched for the refit.
 
-    basis, weights, chosen, path = np.zeros((steps + 1, steps + 1)), np.zeros(products.size), [0], []
-    basis[0, 0], weights[0] = n_rows**-0.5, totals[-1] / n_rows
-    for step in range(1, steps + 1):
-        covariance = with_label - products.times(weights)
-        strength = np.where(eligible, covariance**2 / np.where(eligible, variation, 1.0), 0.0)
-        if strength[best := int(strength.argmax())] <= 1e-14 * abs(variation[-1]):
+    Entry k of ``basis`` combines the first k + 1 chosen columns into one of unit length, orthogonal to the earlier.
+    """
+    label = width + 1
+    corners = products.where(F.col("i").isin(0, label) & F.col("j").isin(0, label) & F.expr("i <= j"))
+    n_rows, total, squares = (row.total for row in sorted(corners.collect()))
+    variation = unexplained = squares - total**2 / n_rows
+    candidates = _candidates(products, label, n_rows)
+
+    basis, fitted, chosen, path = [np.array([n_rows**-0.5])], np.array([total / n_rows]), [0], []
+    while len(path) < steps and variation > 1e-12 * squares:
+        best = _most_correlated(candidates, {label: 1.0, **dict(zip(chosen, (-fitted).tolist()))})
+        if best is None or best.strength <= 1e-14 * variation:
             break
-        overlap = basis[:step, :step] @ products.column(best)[chosen]
-        fresh = np.append(-overlap @ basis[:step, :step], 1) / math.sqrt(squares[best] - overlap @ overlap)
-        basis[step, : step + 1], eligible[best] = fresh, False
-        chosen.append(best)
-        weights[chosen] += fresh * (fresh @ with_label[chosen])
-        path.append((best, math.sqrt(max(squares[-1] - weights @ with_label, 0.0) / n_rows)))
-    return path, weights[:-1]
+        own = dict(best.entries)
+        with_chosen = np.array([own.get(column, 0.0) for column in chosen])
+        overlap = np.array([unit @ with_chosen[: len(unit)] for unit in basis])
+        fresh = np.append(np.zeros(len(chosen)), 1.0)
+        for share, unit in zip(overlap, basis):
+            fresh[: len(unit)] -= share * unit
+        length = math.sqrt(best.squares - overlap @ overlap)
+        basis.append(fresh / length)
+        chosen.append(best.i)
+        fitted = np.append(fitted, 0.0) + basis[-1] * best.covariance / length
+        unexplained -= (best.covariance / length) ** 2
+        path.append((best.i, math.sqrt(max(unexplained, 0.0) / n_rows)))
+    return path, np.bincount(chosen, fitted, width + 1)
+
+
+def _candidates(products: DataFrame, label: int, n_rows: float) -> DataFrame:
+    """Per encoded column ``i`` that is not constant: its products as ``entries``, its ``squares`` and ``variation``."""
+    columns = products.where(F.col("i").between(1, label - 1)).groupBy("i")
+    entries = F.expr("sort_array(collect_list(struct(j, total))) AS entries")
+    squares, total = F.expr("sum(if(j = i, total, 0))"), F.expr("sum(if(j = 0, total, 0))")
+    spread = columns.agg(entries, squares.alias("squares"), (squares - total * total / n_rows).alias("variation"))
+    return checkpointed(spread.where("variation > 1e-9 * squares"))
+
+
+def _most_correlated(candidates: DataFrame, residual: Mapping[int, float]) -> Row | None:
+    """The new column that correlates most with ``residual``, a weighted sum of columns, and its products with those.
+
+    Strengths are compared in single precision, so that ties go to the first column rather than to rounding errors.
+    """
+    weights = constant([residual.get(column) for column in range(max(residual) + 1)], "array<double>")
+    covariance = F.aggregate("entries", F.lit(0.0), lambda total, entry: total + entry.total * weights[entry.j])
+    return (
+        candidates.where(weights[F.col("i")].isNull())
+        .withColumn("entries", F.filter("entries", lambda entry: weights[entry.j].isNotNull()))
+        .withColumn("covariance", covariance)
+        .selectExpr("*", "float(covariance * covariance / variation) AS strength")
+        .orderBy(F.desc("strength"), "i")
+        .first()
+    )
 
 
 def _describe_path(design: Design, path: list[tuple[int, float]]) -> DataFrame:

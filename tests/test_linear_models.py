@@ -104,6 +104,23 @@ def test_twenty_thousand_gates_take_the_same_solvers(many_gates):
     assert "gate" in genetic_feature_selection(labelled, labelled, roles, search)[0][-1][0]
 
 
+def test_searches_hold_only_the_products_of_their_chosen_columns(many_gates, monkeypatch):
+    monkeypatch.setattr("holdshort.models.products.MAX_CELLS", 5_000)
+    labelled, design = many_gates
+    assert greedy_sparse_model(design, steps=2)[1].count() == 2
+    roles, search = Roles(["traffic"], ["gate"]), Evolution(population=8, generations=1)
+    names, cost = genetic_feature_selection(labelled, labelled, roles, search)[0][-1]
+    assert names == ["gate"] and cost == pytest.approx(0.1 - 100)
+
+
+def test_a_greedy_model_finds_the_two_slow_gates_among_fifty_thousand(spark):
+    label = "600 + 900 * int(id = 7) + 500 * int(id = 49999) AS t_taxi"
+    labelled = spark.range(50_100).selectExpr("id AS sample_id", "string(id) AS gate", "id % 7 AS traffic", label)
+    model, steps = greedy_sparse_model(Design.learn(labelled, Roles(["traffic"], ["gate"])))
+    assert [row.category for row in steps.orderBy("step_no").collect()] == ["7", "49999"]
+    assert model.predict(labelled).where("abs(prediction - t_taxi) < 1e-6").count() == 50_100
+
+
 def test_a_solver_that_does_not_converge_raises(many_gates, monkeypatch):
     monkeypatch.setattr("holdshort.models.design.MAX_ITERATIONS", 1)
     with pytest.raises(ConvergenceError):
