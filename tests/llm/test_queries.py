@@ -87,13 +87,22 @@ def test_secret_counts_and_digests(spark, tmp_path):
     # Made-up keys.
     texts = [None, f"é token={'a1' * 12} AKIA{'X' * 16} q7Zk2Vx9LmP4tR8wYb3NcJ6hG1sD5fAu"]
     folder = write_corpus(tmp_path, documents=[{"doc_id": n, "text": text} for n, text in enumerate(texts)])
-    base = "assign:8:32,hex:8:32,access:33:53"
+    base = "assign:2:32,hex:8:32,access:33:53"
     assert rows_of(queries.document_secrets(spark, folder)) == [
         (0, 0, 0, 0, sha256(b""), ""),
         (1, 1, 1, 1, sha256(base.encode()), f"{base},entropy_base64:54:86"),
     ]
 
 
+def test_an_assignment_is_reported_from_its_name_and_judged_by_its_value(spark, tmp_path):
+    # Made-up passwords.
+    texts = {"😀 'API_Key' : 'abc.de'": "assign:3:21", "password=abcde": "", "token=secret=abcdef": "assign:0:19"}
+    folder = write_corpus(tmp_path, documents=[{"doc_id": n, "text": text} for n, text in enumerate(texts)])
+    assert rows_of(queries.document_secrets(spark, folder), "doc_id", "base_sha256", "spans") == [
+        (n, sha256(spans.encode()), spans) for n, spans in enumerate(texts.values())
+    ]
+
+
 def test_bpe_round_trip(spark, data_dir, docs):
     assert rows_of(queries.bpe_round_trip(spark, data_dir)) == [
         (doc_id, len(ids := library_ids(text)), sha256(packed(ids)), sha256(text.encode())) for doc_id, text in docs
