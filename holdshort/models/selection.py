@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from holdshort.columns import LABEL
 from holdshort.models.design import Design, count_within, least_squares, linear_predictor
 from holdshort.models.encoding import NULL_CATEGORY
-from holdshort.models.fits import constant
+from holdshort.models.fits import Labels, constant
 from holdshort.models.linear import Learner, LinearModels, fit_learners
 from holdshort.models.products import column_products
-from holdshort.operators.dedup import top_places
+from holdshort.operators.dedup import top_places, union_all
 from holdshort.operators.lookups import local_table
 from holdshort.operators.ranking import even_quantiles, ranked
 from holdshort.session import checkpointed
@@ -36,14 +36,25 @@ def cross_validate(
         return {}
     order = ranked(timeline.select("horizon", "t_predict", "sample_id"), ["horizon"], ["t_predict", "sample_id"])
     stretches = order.selectExpr("sample_id", f"{folds} * rank div group_rows AS fold")
-    rows = checkpointed(design.encoded.drop("fit").join(stretches, "sample_id"))
-    others = F.explode(F.expr(f"array_remove(sequence(0L, {folds - 1}L), fold)"))
-    without_fold = Design.of(rows.withColumn("fold", others), design.preprocessor, "fold")
-    scored = fit_learners(without_fold, learners).predict(rows)
+    by_fold = Design.of(design.encoded.drop("fit").join(stretches, "sample_id"), design.preprocessor, "fold")
+    held_out = by_fold.encoded.withColumnRenamed("fit", "fold")
+    scored = fit_learners(_complements(by_fold), learners).predict(held_out)
     errors = scored.groupBy("model_name", "fold").agg(F.avg(F.pow(F.col("prediction") - F.col(LABEL), 2)).alias("mse"))
     return dict(errors.groupBy("model_name").agg(F.avg("mse")).collect())
 
 
+def _complements(design: Design) -> Design:
+    """A design in which each fit reads the stored rows of all the others, without a copy."""
+    rows = sum(labels.rows for labels in design.training.values())
+    total = sum(labels.rows * labels.mean for labels in design.training.values())
+    training = {
+        fit: Labels(rows - own.rows, (total - own.rows * own.mean) / (rows - own.rows))
+        for fit, own in design.training.items()
+    }
+    others = (design.vectors.where(F.col("fit") != fit).withColumn("fit", F.lit(fit).cast("long")) for fit in training)
+    return replace(design, training=training, vectors=union_all(*others))
+
+
 @dataclass(frozen=True)
 class Consensus:
     """The winning ``trial``, the refit on its inliers, and the margin that defines an inlier."""

@@ -32,3 +32,14 @@ def test_rare_categories_do_not_slow_a_strong_penalty_down(departures, design, m
     rows = departures.toPandas()
     x = dense.encode(rows, rows.sample_id > 0, ROLES).to_numpy()
     assert dense.rms(scored.prediction - np.exp(x @ dense.log_link(x, rows.t_taxi.to_numpy(float), 2))) < 0.25
+
+
+def test_folds_share_the_stored_rows(spark, departures, design):
+    class Counting:
+        def fit(self, folds: Design) -> dict[int, np.ndarray]:
+            assert spark.read.parquet(*folds.encoded.inputFiles()).count() == 5_000
+            assert dict(folds.encoded.groupBy("fit").count().collect()) == dict.fromkeys(range(5), 4_000)
+            return {fit: np.zeros(1 + folds.preprocessor.width(fit)) for fit in folds.training}
+
+    (squares,) = departures.agg(F.expr("avg(t_taxi * t_taxi)")).first()
+    assert cross_validate(design, departures, {"zero": Counting()}) == {"zero": pytest.approx(squares)}
