@@ -43,3 +43,10 @@ def test_folds_share_the_stored_rows(spark, departures, design):
 
     (squares,) = departures.agg(F.expr("avg(t_taxi * t_taxi)")).first()
     assert cross_validate(design, departures, {"zero": Counting()}) == {"zero": pytest.approx(squares)}
+
+
+def test_encoding_neither_joins_small_vocabularies_nor_sorts_per_row(departures, design):
+    plan = design.preprocessor.encode(departures)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "sort_array" not in plan
+    categories, rows = design.preprocessor.categories, departures.replace("2", "unseen", "gate")
+    assert sorted(categories.transform(rows).collect()) == sorted(categories.transform(rows, "", 0).collect())
