@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdshort.functions.times import HOUR, time_bucket
-from holdshort.operators.dedup import dedup_ordered, top_per_key
+from holdshort.operators.dedup import top_per_key, union_all
 from holdshort.operators.intervals import interval_join
+from holdshort.session import dealt_by
 from holdshort.sources.incremental import CompactedTable, touched_hours
 from holdshort.sources.store import Store
 from holdshort.sources.tables import SCHEMAS
@@ -30,19 +31,21 @@ class PositionStore:
 
     def append(self, reports: DataFrame, batch: int) -> DataFrame:
         """Store ``reports`` as they are and return them from storage."""
-        dated = reports.withColumn("hour", time_bucket("t", HOUR)).withColumn("month", F.expr(_month_of("hour")))
-        return self.table.append(_in_time_order(dated), batch).select(*self.columns)
+        return self.table.append(_in_time_order(_dated(reports)), batch).select(*self.columns)
 
     def add_new(self, reports: DataFrame, order: Sequence[str], batch: int) -> DataFrame:
-        """Store and return the first report, by ``order``, of each time and callsign not yet in the store."""
-        if len(order) == 1:
-            fresh = dedup_ordered(reports, REPORT_KEY, *order)
-        else:
-            fresh = top_per_key(reports, REPORT_KEY, order)
+        """Store and return the first report, by ``order``, of each time and callsign not yet in the store.
+
+        One sort by time finds the repeats, meets the stored keys and lays out the files.
+        """
+        rows = reports.select(*dict.fromkeys([*self.columns, *order]), F.lit(True).alias("_new"))
         if batch:
             second = F.unix_seconds("t")
-            fresh = fresh.join(self._scan(batch, touched_hours(reports, second, second)), list(REPORT_KEY), "left_anti")
-        return self.append(fresh, batch)
+            stored = self._scan(batch, touched_hours(reports, second, second))
+            rows = union_all(rows, stored.select(*REPORT_KEY, F.lit(False).alias("_new")).dropna())
+        key = ["month", *REPORT_KEY]
+        first = top_per_key(dealt_by(_dated(rows), *key, in_order=True), key, ["_new", *order])
+        return self.table.append(first.where("_new"), batch).select(*self.columns)
 
     def sharing_blocks(self, reports: DataFrame, keys: Sequence[str], seconds: int, batch: int) -> DataFrame:
         """All reports up to ``batch`` that share their ``keys`` and a block of ``seconds`` with one of ``reports``."""
@@ -65,6 +68,10 @@ class PositionStore:
         return stored.select(*self.columns)
 
 
+def _dated(reports: DataFrame) -> DataFrame:
+    return reports.withColumn("hour", time_bucket("t", HOUR)).withColumn("month", F.expr(_month_of("hour")))
+
+
 def _in_time_order(reports: DataFrame) -> DataFrame:
     return reports.hint("rebalance", "month").sortWithinPartitions("month", "t")
 

@@ -103,3 +103,15 @@ def test_a_stuck_clock_does_not_reach_the_per_instant_sweep(spark):
         F.min("n_neighbours"), F.max("n_neighbours")
     )
     assert groups.collect() == [("0", size, 2_400, 4_800)]
+
+
+def test_a_batch_is_shuffled_once_on_its_way_into_the_position_store(spark, plans):
+    def reports(first_id: int, count: int):
+        second = f"timestamp_seconds({BASE_EPOCH} + id DIV 2) AS t"
+        return spark.range(count).selectExpr(f"{first_id} + id AS report_id", second, "'A' AS f_id")
+
+    store = PositionStore(Store(spark), ["report_id", "t", "f_id"])
+    store.add_new(reports(100, 4), ["report_id"], 0)
+    store.add_new(reports(0, 8), ["report_id"], 1)
+    assert sorted(row.report_id for row in store.reports().collect()) == [4, 6, 100, 102]
+    assert plans[-1].count("Exchange") == 1
