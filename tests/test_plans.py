@@ -115,3 +115,9 @@ def test_a_batch_is_shuffled_once_on_its_way_into_the_position_store(spark, plan
     store.add_new(reports(0, 8), ["report_id"], 1)
     assert sorted(row.report_id for row in store.reports().collect()) == [4, 6, 100, 102]
     assert plans[-1].count("Exchange") == 1
+
+
+def test_taxi_times_shuffle_the_reports_once(spark, plans, awkward_dir):
+    airport = Airport(spark, awkward_dir)
+    tracks.reduce_tracks(airport.table("positions"), airport.zone_index, queues=False)
+    assert plans[-1].count("- Exchange") == plans[-1].count("FileScan") == 1
