@@ -121,3 +121,7 @@ def test_taxi_times_shuffle_the_reports_once(spark, plans, awkward_dir):
     airport = Airport(spark, awkward_dir)
     tracks.reduce_tracks(airport.table("positions"), airport.zone_index, queues=False)
     assert plans[-1].count("- Exchange") == plans[-1].count("FileScan") == 1
+
+
+def test_nearest_targets_shuffle_the_reports_once(spark, awkward_dir):
+    assert physical_plan(surface.nearest_target(spark, awkward_dir)).count("- Exchange") == 1
