@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from holdshort.operators.nearest import nearest_point_join
 from holdshort.operators.ranking import ranked
 from holdshort.plans.tracks import first_reports
+from holdshort.session import dealt_by
 
 
 def polylines_to_zones(shapes: DataFrame, layer: str = "red_lines", prefix: str = "red_zone") -> DataFrame:
@@ -43,7 +44,7 @@ def polyline_segments(shapes: DataFrame) -> DataFrame:
 
 def snap_to_drawing(positions: DataFrame, shapes: DataFrame) -> DataFrame:
     """For each located report, the closest vertex of the drawing."""
-    reports = first_reports(positions, "x", "y").dropna(subset=["x", "y"])
+    reports = first_reports(dealt_by(positions, "t", "f_id"), "x", "y").dropna(subset=["x", "y"])
     corners = vertices(shapes.select("shape_id", "points"), "points").dropna(subset=["x", "y"])
     nearest = nearest_point_join(reports, corners, ["t", "f_id"], ["shape_id", "vertex_no"])
     return nearest.withColumnRenamed("distance", "distance_m")

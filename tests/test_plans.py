@@ -125,3 +125,12 @@ def test_taxi_times_shuffle_the_reports_once(spark, plans, awkward_dir):
 
 def test_nearest_targets_shuffle_the_reports_once(spark, awkward_dir):
     assert physical_plan(surface.nearest_target(spark, awkward_dir)).count("- Exchange") == 1
+
+
+def test_reports_are_snapped_in_tasks_that_follow_their_number(spark, awkward_dir, monkeypatch):
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    rows = read_table(spark, awkward_dir, "positions").count()
+    monkeypatch.setattr("holdshort.session.ROWS_PER_SHUFFLE_TASK", rows // tasks)
+    snapped = surface.nearest_map_vertex(spark, awkward_dir)
+    assert "Aggregate" not in physical_plan(snapped).rpartition("Exchange")[2]
+    assert snapped.rdd.getNumPartitions() >= tasks
