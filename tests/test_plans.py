@@ -134,3 +134,8 @@ def test_reports_are_snapped_in_tasks_that_follow_their_number(spark, awkward_di
     snapped = surface.nearest_map_vertex(spark, awkward_dir)
     assert "Aggregate" not in physical_plan(snapped).rpartition("Exchange")[2]
     assert snapped.rdd.getNumPartitions() >= tasks
+
+
+def test_horizons_are_exported_without_a_sort(spark, awkward_dir):
+    datasets.horizon_files_read(spark, awkward_dir)
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 4
