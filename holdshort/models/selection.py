@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.columns import LABEL
@@ -23,6 +27,10 @@ from holdshort.session import checkpointed
 
 # A trial only nominates inliers, so it need not be solved as closely as the final model.
 TRIAL_TOLERANCE = 1e-4
+# The pursuit tries out its next steps among so many columns.
+SHORTLIST = 64
+
+_COLUMNS_AT_ONCE = 1_024
 
 
 def cross_validate(
@@ -117,35 +125,46 @@ def greedy_sparse_model(design: Design, steps: int | None = None) -> tuple[Linea
     return LinearModels.on(design, {"greedy": weights}), _describe_path(design, path)
 
 
-def _pursue(products: DataFrame, width: int, steps: int) -> tuple[list[tuple[int, float]], np.ndarray]:
-    """Spark picks each column, and only its products with the chosen ones are fetched for the refit.
+class _Refit(NamedTuple):
+    """Least squares on the ``chosen`` columns, and the squared error left ``unexplained`` after each of them.
 
     Entry k of ``basis`` combines the first k + 1 chosen columns into one of unit length, orthogonal to the earlier.
     """
+
+    chosen: list[int]
+    basis: list[np.ndarray]
+    weights: np.ndarray
+    unexplained: list[float]
+
+    def extended(self, column: int, with_chosen: np.ndarray, squares: float, covariance: float) -> _Refit:
+        """Add a column, given its products with the chosen ones, with itself and with the residual."""
+        overlap = np.array([unit @ with_chosen[: len(unit)] for unit in self.basis])
+        fresh = np.append(np.zeros(len(self.chosen)), 1.0)
+        for share, unit in zip(overlap, self.basis):
+            fresh[: len(unit)] -= share * unit
+        length = math.sqrt(squares - overlap @ overlap)
+        weights = np.append(self.weights, 0.0) + fresh / length * covariance / length
+        unexplained = self.unexplained[-1] - (covariance / length) ** 2
+        return _Refit([*self.chosen, column], [*self.basis, fresh / length], weights, [*self.unexplained, unexplained])
+
+
+def _pursue(products: DataFrame, width: int, steps: int) -> tuple[list[tuple[int, float]], np.ndarray]:
+    """Steps are tried out on a shortlist, and kept as far as Spark picks the same ones from all columns."""
     label = width + 1
     corners = products.where(F.col("i").isin(0, label) & F.col("j").isin(0, label) & F.expr("i <= j"))
     n_rows, total, squares = (row.total for row in sorted(corners.collect()))
-    variation = unexplained = squares - total**2 / n_rows
-    candidates = _candidates(products, label, n_rows)
-
-    basis, fitted, chosen, path = [np.array([n_rows**-0.5])], np.array([total / n_rows]), [0], []
-    while len(path) < steps and variation > 1e-12 * squares:
-        best = _most_correlated(candidates, {label: 1.0, **dict(zip(chosen, (-fitted).tolist()))})
-        if best is None or best.strength <= 1e-14 * variation:
-            break
-        own = dict(best.entries)
-        with_chosen = np.array([own.get(column, 0.0) for column in chosen])
-        overlap = np.array([unit @ with_chosen[: len(unit)] for unit in basis])
-        fresh = np.append(np.zeros(len(chosen)), 1.0)
-        for share, unit in zip(overlap, basis):
-            fresh[: len(unit)] -= share * unit
-        length = math.sqrt(best.squares - overlap @ overlap)
-        basis.append(fresh / length)
-        chosen.append(best.i)
-        fitted = np.append(fitted, 0.0) + basis[-1] * best.covariance / length
-        unexplained -= (best.covariance / length) ** 2
-        path.append((best.i, math.sqrt(max(unexplained, 0.0) / n_rows)))
-    return path, np.bincount(chosen, fitted, width + 1)
+    variation = squares - total**2 / n_rows
+    candidates, least = _candidates(products, label, n_rows), 1e-14 * variation
+
+    refit = _Refit([0], [np.array([n_rows**-0.5])], np.array([total / n_rows]), [variation])
+    trail = [refit] if variation > 1e-12 * squares else []
+    while trail:
+        for refit, shortlist in zip(trail, _most_correlated(candidates, trail, label, least)):
+            if shortlist[:1] != trail[-1].chosen[len(refit.chosen) :][:1]:
+                break
+        trail = list(islice(_try_out(candidates, refit, shortlist, label, least), steps + 1 - len(refit.chosen)))
+    errors = (math.sqrt(max(unexplained, 0.0) / n_rows) for unexplained in refit.unexplained)
+    return list(zip(refit.chosen, errors))[1:], np.bincount(refit.chosen, refit.weights, width + 1)
 
 
 def _candidates(products: DataFrame, label: int, n_rows: float) -> DataFrame:
@@ -157,21 +176,65 @@ def _candidates(products: DataFrame, label: int, n_rows: float) -> DataFrame:
     return checkpointed(spread.where("variation > 1e-9 * squares"))
 
 
-def _most_correlated(candidates: DataFrame, residual: Mapping[int, float]) -> Row | None:
-    """The new column that correlates most with ``residual``, a weighted sum of columns, and its products with those.
+def _products_with(candidates: DataFrame, columns: Sequence[int]) -> DataFrame:
+    """Narrow each candidate's ``entries`` to ``columns``, which include the label."""
+    wanted = constant((np.bincount(columns) > 0).tolist(), "array<boolean>")
+    return candidates.withColumn("entries", F.filter("entries", lambda entry: wanted[entry.j]))
+
+
+def _as_matrix(entries: pa.Array | pa.ChunkedArray, columns: Sequence[int]) -> np.ndarray:
+    j, totals = pc.list_flatten(entries).flatten()
+    matrix, rows = np.zeros((len(entries), len(columns))), np.arange(len(entries)).repeat(pc.list_value_length(entries))
+    matrix[rows, pc.index_in(j, pa.array(columns, j.type)).to_numpy()] = np.asarray(totals)
+    return matrix
+
+
+def _most_correlated(candidates: DataFrame, trail: Sequence[_Refit], label: int, least: float) -> list[list[int]]:
+    """For each of some successive refits, the new columns that correlate most with its residual, beyond ``least``.
 
     Strengths are compared in single precision, so that ties go to the first column rather than to rounding errors.
     """
-    weights = constant([residual.get(column) for column in range(max(residual) + 1)], "array<double>")
-    covariance = F.aggregate("entries", F.lit(0.0), lambda total, entry: total + entry.total * weights[entry.j])
-    return (
-        candidates.where(weights[F.col("i")].isNull())
-        .withColumn("entries", F.filter("entries", lambda entry: weights[entry.j].isNotNull()))
-        .withColumn("covariance", covariance)
-        .selectExpr("*", "float(covariance * covariance / variation) AS strength")
-        .orderBy(F.desc("strength"), "i")
-        .first()
-    )
+    columns, sizes = [label, *trail[-1].chosen], [1 + len(refit.chosen) for refit in trail]
+    residuals = np.zeros((len(trail), len(columns)))
+    for residual, refit, size in zip(residuals, trail, sizes):
+        residual[:size] = 1.0, *-refit.weights
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (part for batch in batches for part in pa.table(batch).to_batches(_COLUMNS_AT_ONCE)):
+            i, covariances = some["i"].to_numpy(), residuals @ _as_matrix(some["entries"], columns).T
+            for step, strengths in enumerate(np.float32(covariances**2 / some["variation"].to_numpy())):
+                new = np.flatnonzero((strengths > least) & ~np.isin(i, columns[: sizes[step]]))
+                best = new[np.lexsort((i[new], -strengths[new]))[:SHORTLIST]]
+                yield pa.record_batch({"step": np.full(len(best), step), "i": i[best], "strength": strengths[best]})
+
+    rated = _products_with(candidates, columns).mapInArrow(rate, "step long, i int, strength float")
+    leaders = top_places(rated, ["step"], [F.desc("strength"), "i"], SHORTLIST).select("step", "place", "i")
+    shortlists = [[] for _ in trail]
+    for step, _, column in sorted(leaders.collect()):
+        shortlists[step].append(column)
+    return shortlists
+
+
+def _try_out(candidates: DataFrame, refit: _Refit, shortlist: list[int], label: int, least: float) -> Iterator[_Refit]:
+    """The refits after the first of ``shortlist``, and after each further step if there were no other columns."""
+    if not shortlist:
+        return
+    listed = sorted(shortlist)
+    columns = [*listed, *refit.chosen, label]
+    block = _products_with(candidates.where(F.col("i").isin(listed)), columns).toArrow().sort_by("i")
+    products, variations = _as_matrix(block["entries"], columns), block["variation"].to_numpy()
+    earlier, taken = range(len(listed), len(columns) - 1), []
+    while True:
+        with_chosen = products[:, [*earlier, *taken]]
+        covariances = products[:, -1] - with_chosen @ refit.weights
+        strengths = np.float32(covariances**2 / variations)
+        strengths[taken] = 0.0
+        best = int(strengths.argmax()) if taken else listed.index(shortlist[0])
+        if strengths[best] <= least:
+            return
+        taken.append(best)
+        refit = refit.extended(listed[best], with_chosen[best], products[best, best], covariances[best])
+        yield refit
 
 
 def _describe_path(design: Design, path: list[tuple[int, float]]) -> DataFrame:

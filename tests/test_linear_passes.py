@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from holdshort.columns import Roles
 from holdshort.models.design import Design
 from holdshort.models.linear import Tweedie, fit_learners
-from holdshort.models.selection import cross_validate
+from holdshort.models.selection import cross_validate, greedy_sparse_model
 from tests import dense
 
 ROLES = Roles(numeric=["traffic"], categorical=["gate"], circular={"minute": 7})
@@ -50,3 +50,23 @@ def test_encoding_neither_joins_small_vocabularies_nor_sorts_per_row(departures,
     assert "Join" not in plan and "sort_array" not in plan
     categories, rows = design.preprocessor.categories, departures.replace("2", "unseen", "gate")
     assert sorted(categories.transform(rows).collect()) == sorted(categories.transform(rows, "", 0).collect())
+
+
+def test_a_pursuit_takes_fewer_jobs_than_steps_and_each_step_is_the_best(spark, departures, design):
+    context, steps = spark.sparkContext, 100
+    context.setLocalProperty("spark.jobGroup.id", "pursuit")
+    _, path = greedy_sparse_model(design, steps)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("pursuit")) < steps / 2
+
+    rows, taken = departures.toPandas(), path.orderBy("step_no").collect()
+    encoded, y = dense.encode(rows, rows.sample_id > 0, ROLES), rows.t_taxi.to_numpy(float)
+    x, chosen, residual = encoded.to_numpy(), [0], y - y.mean()
+    gram, spread = x.T @ x, np.where(x.std(axis=0) > 0, x.std(axis=0), np.inf)
+    assert len(taken) == steps
+    for step in taken:
+        correlation = np.abs(residual @ x) / spread / len(y) / residual.std()
+        chosen.append(encoded.columns.get_loc((step.feature_name, step.category or "")))
+        assert correlation[chosen[-1]] > correlation.max() - 1e-6
+        residual = y - x[:, chosen] @ np.linalg.solve(gram[np.ix_(chosen, chosen)], y @ x[:, chosen])
+        assert step.train_rmse == pytest.approx(dense.rms(residual))
