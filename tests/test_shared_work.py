@@ -6,8 +6,11 @@ from pyspark.ml.feature import PCA
 from pyspark.ml.regression import LinearRegression
 
 from holdshort.columns import ALL_FEATURES
+from holdshort.jobs import trees
+from holdshort.models import boosting
 from holdshort.models.evolution import Evolution
 from holdshort.models.model_search import pipeline_search
+from tests.support import at, rows_of, write_tables
 
 
 def counting(owner: object, name: str):
@@ -27,3 +30,13 @@ def test_a_search_fits_each_preprocessing_and_each_recipe_once(spark):
     assert (recipe["preprocessing"], recipe["family"]) == ("principal_components", "ridge")
     # The winner is fitted once more, on both sets.
     assert (projections.call_count, regressions.call_count) == (2, 3)
+
+
+def test_the_losses_of_a_sweep_share_one_encoding(spark, tmp_path):
+    usable = {"horizon": 30, "t_taxi": 600, "temp": 9, "depgnr": "D7", "s_missed_rwy": 0, "s_missed_red_zone": 0}
+    history = [{"sample_id": n, "t_predict": at(n), **usable} for n in range(4)]
+    folder = write_tables(tmp_path, departure_history=history)
+    with counting(boosting, "ordinal_encoder") as encodings:
+        predictions = trees.tree_model_sweep(spark, folder, trees=1)
+    assert encodings.call_count == 1
+    assert rows_of(predictions, "model_name", "prediction") == [(loss, 600.0) for loss in sorted(trees.LOSSES)]
