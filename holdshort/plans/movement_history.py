@@ -1,16 +1,19 @@
 """Keeping the stored movements current as late position reports are delivered."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdshort.functions.text import flatten
-from holdshort.functions.times import plus_seconds
+from holdshort.functions.times import DAY, plus_seconds, time_bucket
 from holdshort.operators.intervals import interval_join
+from holdshort.operators.lookups import broadcast_if_small
 from holdshort.operators.polygons import ZoneIndex
+from holdshort.operators.sequence import BUCKET, session_blocks
 from holdshort.plans.movements import taxi_movements
-from holdshort.plans.tracks import RULES, SurfaceRules, detect_queues, reduce_reports, track_summaries
-from holdshort.session import checkpointed
+from holdshort.plans.tracks import RULES, STATE, SurfaceRules, detect_queues, reduce_reports, track_id
+from holdshort.session import checkpointed, dealt_by
 from holdshort.sources.incremental import KeyedTable, spans_near
-from holdshort.sources.position_store import REPORT_KEY, PositionStore
+from holdshort.sources.position_store import BROADCAST_KEYS, REPORT_KEY, PositionStore
 from holdshort.sources.store import Store
 
 _SPAN = ("track_start", "track_end")
@@ -31,7 +34,7 @@ class MovementHistory:
     def start_from(self, positions: DataFrame) -> None:
         """Store ``positions`` and all their movements as batch 0."""
         stored = self.positions.append(positions, 0)
-        self.table.upsert(self._movements(detect_queues(stored, self.zones, self.rules), stored), 0)
+        self.table.upsert(self._movements(detect_queues(stored, self.zones, self.rules), self._blocks(stored)), 0)
 
     def revise(self, new_reports: DataFrame, batch: int) -> None:
         """Derive again the tracks that newly stored reports extend or join, or whose queues they may have changed.
@@ -39,18 +42,30 @@ class MovementHistory:
         A report changes queues only at its own instant, so other tracks are read as neighbours but not revised.
         """
         gap = self.rules.track_gap
-        present = checkpointed(self.positions.sharing_blocks(new_reports, [], 1, batch).select(*REPORT_KEY))
+        present = checkpointed(self.positions.sharing_seconds(new_reports, batch).select(*REPORT_KEY))
         nearby = checkpointed(self.table.current(batch, spans_near(present, ["f_id"], ("t", "t"), _SPAN, gap)))
         since, until = plus_seconds("track_start", -gap), plus_seconds("track_end", gap)
-        reach = nearby.withColumns({"since": since, "until": until})
+        reach = nearby.select("f_id_sep", "f_id", since.alias("since"), until.alias("until"))
+        reach = broadcast_if_small(reach, BROADCAST_KEYS)
         reached = interval_join(present, reach, ["f_id"], "t", "since", "until").select("f_id_sep").distinct()
         old = checkpointed(nearby.join(reached, "f_id_sep", "left_semi"))
 
         own = checkpointed(self.positions.of_tracks(old, batch).unionByName(new_reports).select(*REPORT_KEY))
-        queued = detect_queues(checkpointed(self.positions.sharing_blocks(own, [], 1, batch)), self.zones, self.rules)
-        self.table.replace(old, self._movements(queued.join(own, list(REPORT_KEY), "left_semi"), own), batch)
+        blocks = self._blocks(own)
+        queued = (
+            detect_queues(self.positions.sharing_seconds(own, batch), self.zones, self.rules)
+            .withColumn("block", time_bucket("t", gap))
+            .join(broadcast_if_small(blocks.select("f_id", "block"), BROADCAST_KEYS), ["f_id", "block"], "left_semi")
+        )
+        self.table.replace(old, self._movements(queued, blocks), batch)
 
-    def _movements(self, queued: DataFrame, instants: DataFrame) -> DataFrame:
-        movements = taxi_movements(checkpointed(reduce_reports(queued, self.rules)))
-        ends = track_summaries(instants, self.rules).select("f_id_sep", "track_end")
-        return flatten(movements).join(ends, "f_id_sep")
+    def _blocks(self, reports: DataFrame) -> DataFrame:
+        """Whole tracks as their blocks of one track gap. No other track of a callsign reaches into such a block."""
+        return checkpointed(session_blocks(reports, ["f_id"], "t", self.rules.track_gap, F.count("*").alias("n")))
+
+    def _movements(self, queued: DataFrame, blocks: DataFrame) -> DataFrame:
+        (n_reports,) = blocks.agg(F.zeroifnull(F.sum("n"))).first()
+        reports = queued.select(*REPORT_KEY, *STATE, time_bucket("t", DAY).alias(BUCKET))
+        states = checkpointed(reduce_reports(dealt_by(reports, "f_id", BUCKET, rows=n_reports), self.rules))
+        ends = blocks.groupBy(track_id("session_start")).agg(F.max("last").alias("track_end"))
+        return flatten(taxi_movements(states)).join(ends, "f_id_sep")

@@ -9,12 +9,15 @@ from pyspark.sql.types import StructType
 from holdshort.functions.times import HOUR, time_bucket
 from holdshort.operators.dedup import top_per_key, union_all
 from holdshort.operators.intervals import interval_join
-from holdshort.session import dealt_by
+from holdshort.operators.lookups import broadcast_if_small
+from holdshort.session import checkpointed, dealt_by
 from holdshort.sources.incremental import CompactedTable, touched_hours
 from holdshort.sources.store import Store
 from holdshort.sources.tables import SCHEMAS
 
 REPORT_KEY = ("t", "f_id")
+# Up to so many minutes, blocks or tracks are sent to the stored reports. Beyond that, the reports are shuffled.
+BROADCAST_KEYS = 1_500_000
 
 
 class PositionStore:
@@ -40,13 +43,23 @@ class PositionStore:
         """
         rows = reports.select(*dict.fromkeys([*self.columns, *order]), F.lit(True).alias("_new"))
         if batch:
-            second = F.unix_seconds("t")
-            stored = self._scan(batch, touched_hours(reports, second, second))
-            rows = union_all(rows, stored.select(*REPORT_KEY, F.lit(False).alias("_new")).dropna())
+            stored = self.sharing_seconds(reports, batch - 1).select(*REPORT_KEY, F.lit(False).alias("_new"))
+            rows = union_all(rows, checkpointed(stored.dropna()))
         key = ["month", *REPORT_KEY]
         first = top_per_key(dealt_by(_dated(rows), *key, in_order=True), key, ["_new", *order])
         return self.table.append(first.where("_new"), batch).select(*self.columns)
 
+    def sharing_seconds(self, reports: DataFrame, batch: int) -> DataFrame:
+        """All reports up to ``batch`` that fall in the same second as one of ``reports``.
+
+        The seconds travel as one word of bits per minute, so the clock bounds their size however dense the traffic.
+        """
+        minute, start = time_bucket("t", 60).alias("_minute"), F.col("_minute") * 60
+        bit = F.expr("shiftleft(1L, int(pmod(unix_seconds(t), 60)))")
+        touched = broadcast_if_small(reports.groupBy(minute).agg(F.bit_or(bit).alias("_seconds")), BROADCAST_KEYS)
+        stored = self._scan(batch + 1, touched_hours(touched, start, start)).select("*", minute)
+        return stored.join(touched, "_minute").where(F.col("_seconds").bitwiseAND(bit) != 0).select(*self.columns)
+
     def sharing_blocks(self, reports: DataFrame, keys: Sequence[str], seconds: int, batch: int) -> DataFrame:
         """All reports up to ``batch`` that share their ``keys`` and a block of ``seconds`` with one of ``reports``."""
         block, start = time_bucket("t", seconds).alias("_block"), F.col("_block") * seconds
@@ -58,7 +71,8 @@ class PositionStore:
         """All reports up to ``batch`` of each ``f_id`` from its ``track_start`` to its ``track_end``."""
         span = ("track_start", "track_end")
         stored = self._scan(batch + 1, touched_hours(tracks, *map(F.unix_seconds, span)))
-        return interval_join(stored, tracks.select("f_id", *span), ["f_id"], "t", *span, closed=True).drop(*span)
+        spans = broadcast_if_small(tracks.select("f_id", *span), BROADCAST_KEYS)
+        return interval_join(stored, spans, ["f_id"], "t", *span, closed=True).drop(*span)
 
     def _scan(self, before: int, hours: Sequence[tuple[int, int]]) -> DataFrame:
         """The reports in these ranges of hours. Other months are not opened and other row groups not read."""

@@ -10,10 +10,11 @@ from holdshort.jobs import audits, baselines, datasets, departures, feedback, li
 from holdshort.jobs.airport import Airport
 from holdshort.operators import proximity
 from holdshort.plans import tracks
+from holdshort.plans.movement_history import MovementHistory
 from holdshort.sources.position_store import PositionStore
 from holdshort.sources.store import Store
 from holdshort.sources.tables import read_table
-from tests.support import BASE_EPOCH, data_folder
+from tests.support import BASE_EPOCH, data_folder, rows_of
 
 UNSCALABLE = re.compile(
     r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|(Sort|Window|MapInArrow) .*\n.*Exchange SinglePartition"
@@ -139,3 +140,37 @@ def test_reports_are_snapped_in_tasks_that_follow_their_number(spark, awkward_di
 def test_horizons_are_exported_without_a_sort(spark, awkward_dir):
     datasets.horizon_files_read(spark, awkward_dir)
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 4
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Nothing is broadcast for its estimated size alone."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def standing(spark, callsign: str, *seconds: int):
+    """Reports of a target that stands still over a range of seconds."""
+    key = [f"timestamp_seconds({BASE_EPOCH} + id) AS t", f"'{callsign}' AS f_id"]
+    zeros = [f"0L AS {name}" for name in ("trk", "ssr", "fl", "gs", "heading", "mode_s")]
+    return spark.range(*seconds, numPartitions=1).selectExpr("id AS report_id", *key, "0D AS x", "0D AS y", *zeros)
+
+
+def test_only_reports_of_the_same_seconds_leave_the_store(spark, large_tables):
+    store = PositionStore(Store(spark))
+    store.append(standing(spark, "A", -200, 200), 0)
+    found = store.sharing_seconds(standing(spark, "B", -118, 300, 59), 0)
+    assert "- Exchange" not in physical_plan(found)
+    assert rows_of(found, "t") == [(second,) for second in range(-118, 200, 59)]
+
+
+def test_late_reports_revise_movements_without_joining_reports_by_a_shuffle(spark, plans, awkward_dir, large_tables):
+    history = MovementHistory(Store(spark), Airport(spark, awkward_dir).zone_index)
+    history.start_from(standing(spark, "A", 0, 6_001, 3_000).union(standing(spark, "B", 0, 9)))
+    late = history.positions.add_new(standing(spark, "A", 1_500, 1_501), ["report_id"], 1)
+    plans.clear()
+    history.revise(late, 1)
+    assert not [plan for plan in plans if "hour:bigint" in plan and "SortMergeJoin" in plan]
+    spans = rows_of(history.table.current(), "f_id", "track_start", "track_end")
+    assert spans == [("A", 0, 3_000), ("A", 6_000, 6_000), ("B", 0, 8)]
