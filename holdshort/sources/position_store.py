@@ -61,11 +61,15 @@ class PositionStore:
         return stored.join(touched, "_minute").where(F.col("_seconds").bitwiseAND(bit) != 0).select(*self.columns)
 
     def sharing_blocks(self, reports: DataFrame, keys: Sequence[str], seconds: int, batch: int) -> DataFrame:
-        """All reports up to ``batch`` that share their ``keys`` and a block of ``seconds`` with one of ``reports``."""
-        block, start = time_bucket("t", seconds).alias("_block"), F.col("_block") * seconds
-        touched = reports.select(*keys, block).distinct()
+        """All reports up to ``batch`` that share their ``keys`` and a block of ``seconds`` with one of ``reports``.
+
+        If that takes a shuffle, a later step by the same keys and ``time_bucket`` needs none of its own.
+        """
+        shared = {**{f"_{key}": F.col(key) for key in keys}, "_block": time_bucket("t", seconds)}
+        touched = broadcast_if_small(reports.withColumns(shared).select(*shared).distinct(), BROADCAST_KEYS)
+        start = F.col("_block") * seconds
         stored = self._scan(batch + 1, touched_hours(touched, start, start + seconds - 1))
-        return stored.select("*", block).join(touched, [*keys, "_block"], "left_semi").drop("_block")
+        return stored.join(touched, [own == F.col(name) for name, own in shared.items()], "left_semi")
 
     def of_tracks(self, tracks: DataFrame, batch: int) -> DataFrame:
         """All reports up to ``batch`` of each ``f_id`` from its ``track_start`` to its ``track_end``."""

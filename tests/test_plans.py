@@ -14,6 +14,7 @@ from holdshort.plans.movement_history import MovementHistory
 from holdshort.sources.position_store import PositionStore
 from holdshort.sources.store import Store
 from holdshort.sources.tables import read_table
+from holdshort.streaming.surface import LiveTaxiTimes
 from tests.support import BASE_EPOCH, data_folder, rows_of
 
 UNSCALABLE = re.compile(
@@ -174,3 +175,14 @@ def test_late_reports_revise_movements_without_joining_reports_by_a_shuffle(spar
     assert not [plan for plan in plans if "hour:bigint" in plan and "SortMergeJoin" in plan]
     spans = rows_of(history.table.current(), "f_id", "track_start", "track_end")
     assert spans == [("A", 0, 3_000), ("A", 6_000, 6_000), ("B", 0, 8)]
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_live_taxi_times_summarise_stored_reports_in_one_shuffle(
+    spark, awkward_dir, large_tables, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr("holdshort.sources.position_store.BROADCAST_KEYS", broadcast_keys)
+    job = LiveTaxiTimes(Store(spark), Airport(spark, awkward_dir).zones)
+    stored = job.positions.append(standing(spark, "A", 0, 9), 0)
+    plan = physical_plan(job._summarise(job.positions.sharing_blocks(stored, ["f_id"], job.rules.track_gap, 0)))
+    assert plan.count("- Exchange hashpartitioning(f_id") == 1
