@@ -49,6 +49,10 @@ class StoredPositions(StreamingJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*dict.fromkeys(["report_id", *self.positions.columns]))
 
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """The batch is just some columns of the feed's files, which are smaller than a copy would be."""
+        return rows
+
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.revise(self.positions.add_new(rows, ["report_id"], batch), batch)
 
@@ -167,9 +171,7 @@ class LiveQueueLengths(StoredPositions):
 
     def revise(self, new_reports: DataFrame, batch: int) -> None:
         slow = is_slow(self.rules)
-        reports = checkpointed(
-            self.positions.sharing_blocks(new_reports.where(slow), [], self.window, batch).where(slow)
-        )
+        reports = self.positions.sharing_blocks(new_reports.where(slow), [], self.window, batch).where(slow)
         self.lengths.upsert(queue_lengths(queue_members(reports, self.zones, self.rules), self.window), batch)
 
     def result(self) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from holdshort.jobs import audits, baselines, datasets, departures, feedback, linear, reports, surface
+from holdshort.jobs import audits, baselines, datasets, departures, feedback, linear, live, reports, surface
 from holdshort.jobs.airport import Airport
 from holdshort.operators import proximity
 from holdshort.plans import tracks
@@ -186,3 +186,12 @@ def test_live_taxi_times_summarise_stored_reports_in_one_shuffle(
     stored = job.positions.append(standing(spark, "A", 0, 9), 0)
     plan = physical_plan(job._summarise(job.positions.sharing_blocks(stored, ["f_id"], job.rules.track_gap, 0)))
     assert plan.count("- Exchange hashpartitioning(f_id") == 1
+
+
+def test_live_queues_keep_no_copy_of_the_reports_beside_the_store(spark, awkward_dir, tmp_path, monkeypatch):
+    frame, copied = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df: copied.extend(df.columns) or checkpoint(df))
+    standing(spark, "A", 0, 9).write.parquet(feed := str(tmp_path / "feed"))
+    live.update_queue_lengths(spark, awkward_dir, feed, out := str(tmp_path / "out"))
+    assert PositionStore(Store(spark, out), ["t"]).reports().count() == 9 and "f_id" not in copied
