@@ -195,3 +195,12 @@ def test_live_queues_keep_no_copy_of_the_reports_beside_the_store(spark, awkward
     standing(spark, "A", 0, 9).write.parquet(feed := str(tmp_path / "feed"))
     live.update_queue_lengths(spark, awkward_dir, feed, out := str(tmp_path / "out"))
     assert PositionStore(Store(spark, out), ["t"]).reports().count() == 9 and "f_id" not in copied
+
+
+def test_reports_are_tagged_once_on_their_way_to_queues(spark, awkward_dir):
+    airport = Airport(spark, awkward_dir)
+    queued = tracks.detect_queues(airport.table("positions"), airport.zone_index)
+    assert physical_plan(queued).count("BroadcastHashJoin") == 1
+    members = tracks.queue_members(airport.table("positions"), airport.zone_index)
+    expected = rows_of(members, "t", "f_id", "queue_name")
+    assert expected and rows_of(queued.select("t", "f_id", F.explode("queue"))) == expected
