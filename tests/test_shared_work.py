@@ -5,9 +5,9 @@ from unittest.mock import patch
 from pyspark.ml.feature import PCA
 from pyspark.ml.regression import LinearRegression
 
-from holdshort.columns import ALL_FEATURES
-from holdshort.jobs import trees
-from holdshort.models import boosting
+from holdshort.columns import ALL_FEATURES, Roles
+from holdshort.jobs import searches, trees
+from holdshort.models import boosting, encoding
 from holdshort.models.evolution import Evolution
 from holdshort.models.model_search import pipeline_search
 from tests.support import at, rows_of, write_tables
@@ -40,3 +40,20 @@ def test_the_losses_of_a_sweep_share_one_encoding(spark, tmp_path):
         predictions = trees.tree_model_sweep(spark, folder, trees=1)
     assert encodings.call_count == 1
     assert rows_of(predictions, "model_name", "prediction") == [(loss, 600.0) for loss in sorted(trees.LOSSES)]
+
+
+def test_feature_sets_share_the_encoding_of_their_training_rows(spark, tmp_path):
+    usable = {"horizon": 30, "temp": 9, "depgnr": "D7", "s_missed_rwy": 0, "s_missed_red_zone": 0}
+    history = [{"sample_id": n, "t_predict": at(n), "t_taxi": 600 + 20 * (n % 5), **usable} for n in range(20)]
+    with counting(encoding, "one_hot") as encodings:
+        scores = searches.feature_set_comparison(spark, write_tables(tmp_path, departure_history=history), trees=0)
+    assert (encodings.call_count, scores.count()) == (2, 15)
+
+
+def test_part_of_an_encoding_is_the_encoding_of_those_features(spark):
+    rows = spark.range(60).selectExpr("id", "id % 5 AS a", "id % 6 AS b", "string(id % 7) AS c", "id % 8 AS d")
+    roles = Roles(numeric=["a", "b"], categorical=["c", "d"], circular={"d": 4})
+    some = roles.only(["b", "d"])
+    part, learned = encoding.build_preprocessor(rows, roles).only(some), encoding.build_preprocessor(rows, some)
+    assert rows_of(part.encode(rows)) == rows_of(learned.encode(rows))
+    assert rows_of(part.categories.vocabulary) == rows_of(learned.categories.vocabulary)
