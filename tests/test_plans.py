@@ -5,15 +5,20 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from holdshort.columns import Roles
 from holdshort.jobs import audits, baselines, datasets, departures, feedback, linear, live, reports, surface
 from holdshort.jobs.airport import Airport
+from holdshort.models.boosting import Boosting, boosted_models
+from holdshort.models.linear import Ridge, linear_models
 from holdshort.operators import proximity
 from holdshort.plans import tracks
 from holdshort.plans.movement_history import MovementHistory
 from holdshort.sources.position_store import PositionStore
 from holdshort.sources.store import Store
 from holdshort.sources.tables import read_table
+from holdshort.streaming.scoring import PREDICTION_INPUTS, LiveDeparturePredictions
 from holdshort.streaming.surface import LiveTaxiTimes
 from tests.support import BASE_EPOCH, data_folder, rows_of
 
@@ -204,3 +209,20 @@ def test_reports_are_tagged_once_on_their_way_to_queues(spark, awkward_dir):
     members = tracks.queue_members(airport.table("positions"), airport.zone_index)
     expected = rows_of(members, "t", "f_id", "queue_name")
     assert expected and rows_of(queued.select("t", "f_id", F.explode("queue"))) == expected
+
+
+def test_departures_are_scored_where_they_lie(spark, plans, large_tables):
+    fields = {field.name: (F.col("id") % 4).cast(field.dataType) for field in StructType.fromDDL(PREDICTION_INPUTS)}
+    rows = spark.range(90).withColumns(fields | {"flt_sep_id": F.col("id").cast("string")})
+    train, rows = rows.selectExpr("*", "id AS sample_id", "600 + 50 * n_dep AS t_taxi"), rows.drop("id")
+    models = {
+        "ridge": linear_models(train, {"ridge": Ridge()}, Roles(["n_dep"], ["depgnr"])),
+        "boosted": boosted_models(train, {"boosted": Boosting(trees=1, features=("n_dep", "depgnr"))}),
+    }
+    job = LiveDeparturePredictions(Store(spark), models)
+    job.apply(rows, 0)
+    assert "Exchange" not in plans[-1]
+    assert rows_of(job.result(), "flt_sep_id", "n_dep", "depgnr") == rows_of(rows, "flt_sep_id", "n_dep", "depgnr")
+    for name, model in models.items():
+        expected = rows_of(model.predict(rows), "flt_sep_id", "prediction")
+        assert rows_of(job.result(), "flt_sep_id", f"{name}_seconds") == expected
