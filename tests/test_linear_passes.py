@@ -1,12 +1,14 @@
 """Linear models store their rows once and read them seldom."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from holdshort.columns import Roles
-from holdshort.models.design import Design
-from holdshort.models.linear import Tweedie, fit_learners
+from holdshort.models.design import ConvergenceError, Design
+from holdshort.models.linear import TUNED_HUBER, Huber, Tweedie, fit_learners
 from holdshort.models.selection import cross_validate, greedy_sparse_model
 from tests import dense
 
@@ -70,3 +72,45 @@ def test_a_pursuit_takes_fewer_jobs_than_steps_and_each_step_is_the_best(spark,
         assert correlation[chosen[-1]] > correlation.max() - 1e-6
         residual = y - x[:, chosen] @ np.linalg.solve(gram[np.ix_(chosen, chosen)], y @ x[:, chosen])
         assert step.train_rmse == pytest.approx(dense.rms(residual))
+
+
+@pytest.fixture(scope="module")
+def noisy(departures):
+    """Labels that are up to two minutes off, and 2,000 s for one in twenty. Odd ``half`` are slower in traffic."""
+    label = "t_taxi + hash(sample_id) % 120 + 2000 * int(sample_id % 40 < 2) + 20 * traffic * (sample_id % 2)"
+    return departures.withColumns({"t_taxi": F.expr(label), "half": F.col("sample_id") % 2})
+
+
+@pytest.fixture
+def large_fits(monkeypatch):
+    """A few thousand rows span several tasks."""
+    monkeypatch.setattr("holdshort.models.linear.ROWS_PER_TASK", 1_000, raising=False)
+
+
+def excess_loss(rows, predicted, learner: Huber) -> float:
+    """By what share the model behind the ``predicted`` labels of ``rows`` misses the dense solver's objective."""
+    x, y = dense.encode(rows, rows.sample_id > 0, ROLES).to_numpy(), rows.t_taxi.to_numpy(float)
+    own = dense.ridge(x, predicted.set_index("sample_id").prediction[rows.sample_id].to_numpy(), 1e-7)
+    reached, least = (
+        dense.huber_objective(x, y, weights, learner.alpha, learner.epsilon)[0]
+        for weights in (own, dense.huber(x, y, learner.alpha, learner.epsilon))
+    )
+    return reached / least - 1
+
+
+def test_large_huber_fits_reach_their_minima_without_a_regression_each(noisy, large_fits, monkeypatch):
+    monkeypatch.delattr("holdshort.models.linear.regress")
+    predicted = fit_learners(Design.learn(noisy, ROLES, "half"), {"m": TUNED_HUBER}).predict(noisy).toPandas()
+    for _, rows in noisy.toPandas().groupby("half"):
+        assert excess_loss(rows, predicted, TUNED_HUBER) < 0.002
+
+
+def test_a_large_huber_fit_does_not_depend_on_partitioning(design, large_fits):
+    scattered = replace(design, vectors=design.vectors.repartition(5))
+    assert Huber(alpha=1.0).fit(design)[0].tolist() == Huber(alpha=1.0).fit(scattered)[0].tolist()
+
+
+def test_a_large_huber_fit_that_does_not_converge_raises(design, large_fits, monkeypatch):
+    monkeypatch.setattr("holdshort.models.robust.MAX_ITERATIONS", 2)
+    with pytest.raises(ConvergenceError):
+        Huber().fit(design)
