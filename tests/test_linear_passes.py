@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from holdshort.columns import Roles
 from holdshort.models.design import ConvergenceError, Design
+from holdshort.models.encoding import build_preprocessor
 from holdshort.models.linear import TUNED_HUBER, Huber, Tweedie, fit_learners
 from holdshort.models.selection import cross_validate, greedy_sparse_model
 from tests import dense
+from tests.support import rows_of
 
 ROLES = Roles(numeric=["traffic"], categorical=["gate"], circular={"minute": 7})
 
@@ -114,3 +116,20 @@ def test_a_large_huber_fit_that_does_not_converge_raises(design, large_fits, mon
     monkeypatch.setattr("holdshort.models.robust.MAX_ITERATIONS", 2)
     with pytest.raises(ConvergenceError):
         Huber().fit(design)
+
+
+def test_rows_are_encoded_by_the_batch_with_their_own_fit(table):
+    schema = "fold long, traffic long, gate string, minute long"
+    train = table([(0, 1, "", 10), (0, 3, None, 20), (1, 4, "B", 0), (1, 8, "C", 40)], schema)
+    rows = table([(0, None, None, 15), (0, 3, "", None), (1, 2, "C", 10), (1, 6, "", 50), (2, 1, "B", 5)], schema)
+    preprocessor = build_preprocessor(train, ROLES, "fold")
+    plan = preprocessor.encode(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "lambdafunction" not in plan
+    for broadcast_rows in (0, 100):
+        assert rows_of(preprocessor.encode(rows, broadcast_rows)) == [
+            (0, [0, 1, 2], [0.0, 1.0, 1.0]),
+            (0, [0, 1, 3], [0.5, 0.0, 1.0]),
+            (1, [0, 1], [1.0, 0.0]),
+            (1, [0, 1, 3], [0.25, -2.0, 1.0]),
+            (2, [0, 1], [0.0, 0.0]),
+        ]
