@@ -133,3 +133,17 @@ def test_rows_are_encoded_by_the_batch_with_their_own_fit(table):
             (1, [0, 1, 3], [0.25, -2.0, 1.0]),
             (2, [0, 1], [0.0, 0.0]),
         ]
+
+
+def test_huber_settings_share_their_passes_over_a_large_fit(spark, noisy, large_fits):
+    learners = {f"huber_{n}": Huber(alpha=10.0**-n, epsilon=1.05 + n / 10) for n in range(4)}
+    context, design, jobs = spark.sparkContext, Design.learn(noisy, ROLES), []
+    for copies in (["a"], ["a", "b"]):
+        context.setLocalProperty("spark.jobGroup.id", group := f"huber grid {copies}")
+        models = fit_learners(design, {name + copy: learner for name, learner in learners.items() for copy in copies})
+        context.setLocalProperty("spark.jobGroup.id", None)
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(group)))
+    assert jobs[0] == jobs[1]
+    rows, predicted = noisy.toPandas(), models.predict(noisy).toPandas()
+    for name in ("huber_0", "huber_3"):
+        assert excess_loss(rows, predicted[predicted.model_name == f"{name}b"], learners[name]) < 0.002
