@@ -91,7 +91,8 @@ def _dated(reports: DataFrame) -> DataFrame:
 
 
 def _in_time_order(reports: DataFrame) -> DataFrame:
-    return reports.hint("rebalance", "month").sortWithinPartitions("month", "t")
+    """Sorted in tasks that follow the number of reports. Their compressed size says little about the memory needed."""
+    return dealt_by(reports, "month", *REPORT_KEY, in_order=True).sortWithinPartitions("month", "t")
 
 
 def _month_of(hour: int | str) -> str:

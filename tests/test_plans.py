@@ -226,3 +226,14 @@ def test_departures_are_scored_where_they_lie(spark, plans, large_tables):
     for name, model in models.items():
         expected = rows_of(model.predict(rows), "flt_sep_id", "prediction")
         assert rows_of(job.result(), "flt_sep_id", f"{name}_seconds") == expected
+
+
+def test_stored_reports_are_compacted_in_tasks_that_follow_their_number(spark, monkeypatch):
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("holdshort.session.ROWS_PER_SHUFFLE_TASK", 100)
+    monkeypatch.setattr("holdshort.sources.incremental.COMPACTION_STEP", 2)
+    store = PositionStore(Store(spark), ["t", "f_id"])
+    for batch, callsign in enumerate("AB"):
+        store.add_new(standing(spark, callsign, 0, 50 * tasks), ["report_id"], batch)
+    sizes = [rows for _, rows in store.reports().groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 100 * tasks and max(sizes) < 200
